@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions.numbers import cents, or_zero, ratio
 from quayline.operators.joins import join_groups
 from quayline.semantic.groups import evaluate
-from quayline.semantic.measures import Scenario, aggregates_for, measure_column
+from quayline.semantic.measures import Scenario, aggregates_for, measure_columns
 
 # The slider positions, as whole percent, units and basis points so that no step drifts.
 SURCHARGE_PERCENTS = range(0, 51, 5)
@@ -40,7 +40,7 @@ def scenario_grid(lines: DataFrame) -> DataFrame:
             "surcharge_pct",
             "moq_threshold",
             "shift_bp",
-            *(measure_column(name, scenario).alias(name) for name in measures),
+            *measure_columns(measures, scenario),
         )
     )
 

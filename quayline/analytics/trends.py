@@ -18,7 +18,7 @@ from quayline.semantic.periods import (
     preceding_weeks,
     rolling_months,
 )
-from quayline.session import materialise
+from quayline.session import materialise, measured
 
 BASELINE_WEEKS = 8
 
@@ -73,13 +73,12 @@ def to_date(lines: DataFrame) -> DataFrame:
 def year_over_year(lines: DataFrame) -> DataFrame:
     """Each category's monthly sales and orders against the same month a year before."""
     keys, measures = ["category_name", "month_start"], ["net_sales", "orders"]
-    months = materialise(evaluate(dated(lines), measures, keys))
-    latest = months.agg(F.max("month_start")).first()[0]
+    months, bounds = measured(evaluate(dated(lines), measures, keys), latest=F.max("month_start"))
     year_before = months.select(
         "category_name",
         F.add_months("month_start", 12).alias("month_start"),
         *(F.col(name).alias(f"{name}_last_year") for name in measures),
-    ).where(F.col("month_start") <= latest)
+    ).where(F.col("month_start") <= bounds["latest"])
 
     columns = []
     for name in measures:

@@ -9,28 +9,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SOURCE_TIME = r"^\d\d?/\d\d?/(?!0000)\d{4} (?:[01]?\d|2[0-3]):[0-5]\d\z"
+SECONDS_PER_DAY = 86_400
 
 
 def source_date(text: Column) -> Column:
     """The UTC date of a source time."""
-    return F.when(text.rlike(SOURCE_TIME), _iso_date(text).try_cast("date"))
-
-
-def source_timestamp(text: Column) -> Column:
-    """The instant of a source time."""
-    iso = F.concat(_iso_date(text), F.lit(" "), F.substring_index(text, " ", -1), F.lit(":00Z"))
-    return F.when(text.rlike(SOURCE_TIME), iso.try_cast("timestamp"))
-
-
-def _iso_date(text: Column) -> Column:
     year = F.substring(F.substring_index(text, "/", -1), 1, 4)
     month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    return F.concat(year, F.lit("-"), month_and_day)
+    iso = F.concat(year, F.lit("-"), month_and_day)
+    return F.when(text.rlike(SOURCE_TIME), iso.try_cast("date"))
+
+
+def source_timestamp(text: Column, date: Column) -> Column:
+    """The instant of a source time, given its :func:`source_date`, which has checked its form."""
+    hour, minute = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    midnight = F.unix_date(date).cast("bigint") * SECONDS_PER_DAY
+    return F.timestamp_seconds(midnight + hour * 3600 + minute * 60)
 
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def date_key(date: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """The commercial rates: freight, handling, service levels, penalties and rebates."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -56,6 +57,7 @@ LOWEST_REBATE_RATE = 0.01
 CANCELED = "Shipping canceled"
 
 
+@cache
 def shipping_term(term: str) -> Column:
     """One attribute of :class:`ShippingTerms` for the row's exact ``shipping_mode``."""
     mode = F.col("shipping_mode")

@@ -1,12 +1,16 @@
 """Tidying of labels, and the canonical keys under which their spellings meet."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What a wrongly decoded letter turns into.
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\ufffd"
 
-# The spellings of the United States that share the key USA. Case matters.
+# The key of the United States, and the spellings that share it. Case matters.
+USA_KEY = "USA"
 USA_SPELLINGS = (
     "EE. UU.",
     "EE.UU.",
@@ -20,18 +24,22 @@ USA_SPELLINGS = (
 
 def tidy(label: Column | str) -> Column:
     """Strip outer blanks, then make each run of ASCII white space one blank."""
-    return F.regexp_replace(F.trim(label), r"\s+", " ")
+    trimmed = F.trim(label)
+    # Few labels need the pattern, and these searches cost a fifth of it.
+    is_untidy = reduce(operator.or_, map(trimmed.contains, ("  ", *"\t\n\v\f\r")))
+    return F.when(is_untidy, F.regexp_replace(trimmed, r"\s+", " ")).otherwise(trimmed)
 
 
 def label_key(label: Column | str) -> Column:
     """Keep only letters, numbers and single blanks, in upper case. Accents stay."""
     plain = F.regexp_replace(label, r"[^\p{L}\p{N} ]", "")
-    return F.upper(F.regexp_replace(plain, "  +", " "))
+    spaced = F.when(plain.contains("  "), F.regexp_replace(plain, " +", " ")).otherwise(plain)
+    return F.upper(spaced)
 
 
 def country_key(country: Column) -> Column:
     """The key of a tidied country label, with all spellings of the USA unified."""
-    return F.when(country.isin(*USA_SPELLINGS), "USA").otherwise(label_key(country))
+    return F.when(country.isin(*USA_SPELLINGS), USA_KEY).otherwise(label_key(country))
 
 
 def zipcode_key(zipcode: Column) -> Column:

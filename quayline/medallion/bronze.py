@@ -34,6 +34,12 @@ def audited(rows: DataFrame, batch_id: str | Column) -> DataFrame:
     return rows.withColumns({"_ingest_ts": F.current_timestamp(), "_batch_id": F.lit(batch_id)})
 
 
+def with_clean_names(rows: DataFrame) -> DataFrame:
+    """Give a table that was uploaded under display headers unique snake-case column names."""
+    names = unique_names(F.transform(F.lit(rows.columns), snake_case))
+    return rows.toDF(*rows.sparkSession.range(1).select(names).first()[0])
+
+
 def column_mapping(landing: DataFrame) -> DataFrame:
     """For each file and header position, the display name and its unique snake-case name."""
     raw, clean = F.col("raw_names"), F.col("clean_names")
@@ -55,26 +61,27 @@ def parse_records(landing: DataFrame) -> DataFrame:
     Each non-header line gives one row with an ``outcome``. A loaded row has the typed columns,
     null where a field is empty, absent or no number. A rejected row has its ``line`` instead.
     """
-    records = (
-        lookup(landing, _column_positions(landing), ["file_name"], "inner")
-        .where(F.col("line_no") != F.col("header_line_no"))
-        .withColumn("fields", split_record(F.col("line")))
-    )
-    fits_header = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
+    fields = F.col("fields")
+    in_schema_order = F.transform("positions", lambda at: unquote(F.element_at(fields, at)))
     outcome = (
-        F.when(~fits_header, MALFORMED)
-        .when(_typed(_field("order_item_id"), "bigint").isNull(), BAD_ID)
+        F.when(F.isnull("texts"), MALFORMED)
+        .when(F.expr(_typed_field("order_item_id")).isNull(), BAD_ID)
         .otherwise(LOADED)
     )
-    is_loaded = F.col("outcome") == LOADED
-    as_text = records.withColumn("outcome", outcome).select(
-        "file_name",
-        "line_no",
-        "outcome",
-        F.when(~is_loaded, F.col("line")).alias("line"),
-        *(F.when(is_loaded, _field(name)).alias(name) for name in ORDER_LINES),
+    return (
+        lookup(landing, _column_positions(landing), ["file_name"], "inner")
+        .where(F.col("line_no") != F.col("header_line_no"))
+        .withColumn("fields", split_record(F.col("line")))
+        .withColumn("texts", F.when(F.array_size(fields) == F.col("width"), in_schema_order))
+        .withColumn("outcome", outcome)
+        .selectExpr(
+            "file_name",
+            "line_no",
+            "outcome",
+            f"if(outcome = '{LOADED}', NULL, line) AS line",
+            *(f"if(outcome = '{LOADED}', {_typed_field(n)}, NULL) AS {n}" for n in ORDER_LINES),
+        )
     )
-    return as_text.withColumns({name: _typed(F.col(name), to) for name, to in ORDER_LINES.items()})
 
 
 def _column_positions(landing: DataFrame) -> DataFrame:
@@ -90,13 +97,10 @@ def _column_positions(landing: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
-    position = F.col("positions")[list(ORDER_LINES).index(name)]
-    return unquote(F.element_at("fields", position))
-
-
-def _typed(text: Column, data_type: str) -> Column:
+def _typed_field(name: str) -> str:
+    """SQL for one column's value, from the record's ``texts`` in schema order."""
+    text, data_type = f"texts[{list(ORDER_LINES).index(name)}]", ORDER_LINES[name]
     if data_type == "string":
-        return F.when(text != "", text)
+        return f"if({text} = '', NULL, {text})"
     shape = _DECIMAL if data_type == "double" else _INTEGER
-    return F.when(text.rlike(shape), text.try_cast(data_type))
+    return f"if({text} RLIKE r'{shape}', try_cast({text} AS {data_type}), NULL)"

@@ -74,11 +74,9 @@ def merge_fixes(warehouse: Warehouse, seed: DataFrame, batches: DataFrame) -> Da
         }
     )
     table = MergeTable(warehouse, "silver.text_fixes", seeded.schema, "shard")
-    if not table.exists():
-        table.replace_partitions(seeded)
     entries = batches.withColumnsRenamed({"batch_no": "last_batch_no", "entry_id": "last_entry_id"})
     entries = entries.withColumns({"is_seeded": F.lit(False), "shard": shard})
-    table.upsert(entries, FIX_KEY, ["last_batch_no", "last_entry_id"], keep=["is_seeded"])
+    table.upsert(entries, FIX_KEY, ["last_batch_no", "last_entry_id"], ["is_seeded"], seeded)
     return table.read()
 
 
@@ -98,13 +96,13 @@ def merge_lines(warehouse: Warehouse, first_load: DataFrame, feed: DataFrame) ->
         }
     )
     table = MergeTable(warehouse, "bronze.order_lines_latest", initial.schema, "home_month")
-    if not table.exists():
-        table.replace_partitions(initial)
     with unapplied_batches(warehouse, "audit.order_lines_latest_batches", feed) as due:
         if due is not None:
             origin = {"is_first_load": F.lit(False), "home_month": home_month}
             changes = bronze_changes(due).withColumns(origin)
-            table.upsert(changes, ["order_item_id"], VERSION, keep=["is_first_load"])
+            table.upsert(changes, ["order_item_id"], VERSION, keep=["is_first_load"], seed=initial)
+        elif not table.exists():
+            table.replace_partitions(initial)
     return table.read()
 
 

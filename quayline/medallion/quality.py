@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.numbers import or_zero, ratio
-from quayline.functions.text import is_corrupt
+from quayline.functions.numbers import ratio
+from quayline.functions.text import REPLACEMENT_CHARACTER, is_corrupt
 from quayline.medallion.corrections import CORRECTED_LABELS
 from quayline.medallion.star import DIMENSION_KEYS, FACTS, RELATIONSHIPS, TABLE_KEYS, Star
 from quayline.operators.reshape import constant_rows, spread_rows, stack
@@ -38,21 +38,22 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """
 
     def profile(name: str, data_type: str) -> Column:
-        value = F.col(name)
-        text = value if data_type == "string" else F.lit(None).cast("string")
-        findings = {
-            "corrupt_rows": F.count_if(is_corrupt(text)),
-            "padded_rows": F.count_if(text.startswith(" ") | text.endswith(" ")),
-            "max_length": or_zero(F.max(F.length(text))),
-        }
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            _nulls(name).alias("null_rows"),
-            *(F.when(F.lit(data_type == "string"), v).alias(k) for k, v in findings.items()),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
+        value = f"`{name}`"
+        corrupt = padded = longest = "NULL"
+        if data_type == "string":
+            corrupt = f"count(1) FILTER (WHERE contains({value}, '{REPLACEMENT_CHARACTER}'))"
+            padded = f"count(1) FILTER (WHERE {value} LIKE ANY (' %', '% '))"
+            longest = f"coalesce(max(length({value})), 0)"
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_PRECISION})"
+        findings = (
+            "count(1) AS row_count",
+            f"count(1) - count({value}) AS null_rows",
+            f"bigint({corrupt}) AS corrupt_rows",
+            f"bigint({padded}) AS padded_rows",
+            f"int({longest}) AS max_length",
+            f"hll_sketch_estimate({sketch}) AS distinct_values",
         )
+        return F.struct(F.lit(name).alias("column_name"), *map(F.expr, findings))
 
     profiles = F.array(*(profile(name, data_type) for name, data_type in rows.dtypes))
     return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))

@@ -1,12 +1,13 @@
 """Silver: typed, then standardised, then corrected order lines. No step drops or adds a row."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import source_date, source_timestamp
-from quayline.functions.text import country_key, label_key, tidy, zipcode_key
+from quayline.functions.text import USA_KEY, country_key, label_key, tidy, zipcode_key
 from quayline.medallion.bronze import AUDIT_COLUMNS
 from quayline.medallion.corrections import CORRECTED_LABELS
 from quayline.operators.joins import Lookup
@@ -48,8 +49,6 @@ def typed(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Columns are chosen by name, so neither the personal ones nor any that the source adds later
     can slip through. ``carry`` names further columns to keep as they are.
     """
-    ordered, shipped = F.col("order_ts_raw"), F.col("ship_ts_raw")
-    is_late = F.col("days_for_shipping_real") > F.col("days_for_shipment_scheduled")
     renamed = bronze.selectExpr(
         *carry,
         *(
@@ -58,15 +57,21 @@ def typed(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         ),
         *AUDIT_COLUMNS,
     )
-    return renamed.withColumns(
-        {
-            "order_ts": source_timestamp(ordered),
-            "ship_ts": source_timestamp(shipped),
-            "order_date": source_date(ordered),
-            "ship_date": source_date(shipped),
-            "is_late_by_days": F.when(is_late, 1).otherwise(0),
-        }
-    )
+    dates, dependants = _derived_columns()
+    return renamed.withColumns(dates).withColumns(dependants)
+
+
+@cache
+def _derived_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The dates, and what builds on them. Every job needs these, so they are built only once."""
+    ordered, shipped = F.col("order_ts_raw"), F.col("ship_ts_raw")
+    is_late = F.col("days_for_shipping_real") > F.col("days_for_shipment_scheduled")
+    dates = {"order_date": source_date(ordered), "ship_date": source_date(shipped)}
+    return dates, {
+        "order_ts": source_timestamp(ordered, F.col("order_date")),
+        "ship_ts": source_timestamp(shipped, F.col("ship_date")),
+        "is_late_by_days": F.when(is_late, 1).otherwise(0),
+    }
 
 
 def standardised(lines: DataFrame, labels: Sequence[str] = STANDARDISED_LABELS) -> DataFrame:
@@ -75,15 +80,23 @@ def standardised(lines: DataFrame, labels: Sequence[str] = STANDARDISED_LABELS)
     Labels that have their key already are left alone, so gold can ask for the keys it needs and
     pays nothing when it reads a stored silver table.
     """
-    tidied, keys = {}, {}
-    for label in labels:
-        if f"{label}_key" in lines.columns:
-            continue
-        is_zipcode, is_country = label.endswith("_zipcode"), label.endswith("_country")
-        key_of = zipcode_key if is_zipcode else country_key if is_country else label_key
-        tidied[f"{label}_std"] = F.col(label) if is_zipcode else tidy(label)
-        keys[f"{label}_key"] = key_of(F.col(f"{label}_std"))
-    return lines.withColumns(tidied).withColumns(keys) if keys else lines
+    missing = [label for label in labels if f"{label}_key" not in lines.columns]
+    if not missing:
+        return lines
+    tidied = lines.withColumns({f"{label}_std": _tidied(label) for label in missing})
+    return tidied.withColumns({f"{label}_key": _key(label) for label in missing})
+
+
+@cache
+def _tidied(label: str) -> Column:
+    return F.col(label) if label.endswith("_zipcode") else tidy(label)
+
+
+@cache
+def _key(label: str) -> Column:
+    kind = label.rpartition("_")[2]
+    key_of = {"zipcode": zipcode_key, "country": country_key}.get(kind, label_key)
+    return key_of(F.col(f"{label}_std"))
 
 
 def corrected(
@@ -96,14 +109,17 @@ def corrected(
     """
     lines = standardised(lines, labels)
     for label in labels:
-        tidied = F.col(f"{label}_std")
+        tidied, key = F.col(f"{label}_std"), F.col(f"{label}_key")
         found = fixes.join(lines, on={"field": F.lit(CORRECTED_LABELS[label]), "bad_value": tidied})
+        # A label without a fix keeps its key, except that clean keys don't unify the USA.
+        own_key = F.when(key == USA_KEY, label_key(tidied)).otherwise(key)
         outcome = {
             f"{label}_clean": F.coalesce("good_value", tidied),
+            f"{label}_clean_key": F.coalesce("good_key", own_key),
             f"{label}_has_fix": F.isnotnull("good_value"),
         }
-        lines = found.withColumns(outcome).drop("good_value")
-    return lines.withColumns({f"{name}_clean_key": label_key(f"{name}_clean") for name in labels})
+        lines = found.withColumns(outcome).drop("good_value", "good_key")
+    return lines
 
 
 def promote_corrections(lines: DataFrame) -> DataFrame:

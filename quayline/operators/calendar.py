@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.operators.joins import join_groups
-from quayline.session import materialise
+from quayline.session import measured
 
 
 def fill_periods(
@@ -17,9 +17,9 @@ def fill_periods(
     ``step`` is an interval such as ``'1 month'``. ``last`` is an aggregate over ``series`` that
     ends the calendar earlier. Added rows have null values; every row gets ``first_period``.
     """
-    series = materialise(series)
-    first, end = series.agg(F.min(period), F.max(period) if last is None else last).first()
-    first, end = F.lit(first).cast("date"), F.lit(end).cast("date")
+    last = F.max(period) if last is None else last
+    series, bounds = measured(series, first=F.min(period), end=last)
+    first, end = (F.lit(bounds[name]).cast("date") for name in ("first", "end"))
     periods = F.sequence(first, end, F.expr(f"INTERVAL {step}"))
     groups = series.select(*by, first.alias("first_period")).distinct()
     return join_groups(groups.withColumn(period, F.explode(periods)), series, [*by, period], "left")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.session import materialise
+from quayline.session import measured
 
 BROADCAST_LIMIT_SETTING = "spark.quayline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -34,11 +34,10 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = materialise(table)
+        self.table, stats = measured(table, size=F.sum(_row_bytes(table)))
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        size = _size_in_bytes(self.table)
-        self.is_empty = size == 0
-        self.is_small = size <= int(limit)
+        self.is_empty = stats["size"] is None
+        self.is_small = self.is_empty or stats["size"] <= int(limit)
 
     def join(
         self, rows: DataFrame, how: str = "left", on: Mapping[str, Column] | None = None
@@ -72,12 +71,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).join(rows, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """Roughly what the rows take in Spark's binary form: a word per field, plus their text."""
+def _row_bytes(table: DataFrame) -> Column:
+    """Roughly what a row takes in Spark's binary form: a word per field, plus its text."""
     size = F.lit(8 * (len(table.columns) + 1))
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
         elif data_type.startswith(("array", "map", "struct")):
             size += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+    return size

@@ -88,18 +88,21 @@ class MergeTable:
         key: Sequence[str],
         version: Sequence[str] = (),
         keep: Sequence[str] = (),
+        seed: DataFrame | None = None,
     ) -> None:
         """Update or insert ``changes``, except where the stored row has a higher ``version``.
 
         A stored row keeps its partition and its ``keep`` columns when it is updated. So rows
-        never move, and no partition ever has to be removed.
+        never move, and no partition ever has to be removed. A table that doesn't exist yet starts
+        as ``seed``, and is written once, with the changes already in it.
         """
         changes = changes.select(*self.schema.names)
-        if not self.exists():
+        is_new = not self.exists()
+        if is_new and seed is None:
             self.replace_partitions(newest(changes, key, version) if version else changes)
             return
 
-        stored, changes = self.read(), materialise(changes)
+        stored, changes = seed if is_new else self.read(), materialise(changes)
         changed = Lookup(changes.select(*key).distinct(), key)
         rivals = (
             changed.join(stored, "semi")
@@ -113,8 +116,9 @@ class MergeTable:
             F.max_by(F.struct(*fixed), F.struct("_is_stored", *version)).alias("_old"),
         )
         winners = materialise(winners.select(*key, "_new.*", "_old.*"))
-        touched = stored.where(F.col(self.partition).isin(self.partitions_of(winners)))
-        self.replace_partitions(changed.join(touched, "anti").unionByName(winners))
+        if not is_new:
+            stored = stored.where(F.col(self.partition).isin(self.partitions_of(winners)))
+        self.replace_partitions(changed.join(stored, "anti").unionByName(winners))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, while a large one is still split over tasks."""

@@ -7,7 +7,7 @@ from quayline.analytics import customers, delivery, sales, scenarios, sketches,
 from quayline.functions.tariffs import CANCELED
 from quayline.medallion.dimensions import current_customers
 from quayline.medallion.star import build_star
-from quayline.plans.inputs import corrected_lines, typed_lines
+from quayline.plans.inputs import corrected_lines, current_lines, typed_lines
 from quayline.semantic import security
 from quayline.semantic.measures import Scenario
 from quayline.semantic.query import MeasureQuery, answer
@@ -28,6 +28,7 @@ FREIGHT_STRESS_TEST = MeasureQuery(
 def measure_query(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     query: MeasureQuery = FREIGHT_STRESS_TEST,
     user: security.User | None = None,
 ) -> DataFrame:
@@ -40,7 +41,7 @@ def measure_query(
         reach = security.market_rights(rights).dropna().groupBy("email_key").count()
         widest = reach.orderBy(F.desc("count"), "email_key").first()
         user = security.User(security.MARKET_MANAGER, widest.email_key if widest else None)
-    return answer(query, typed_lines(spark, data_dir), user, rights)
+    return answer(query, current_lines(Warehouse(spark, output), data_dir), user, rights)
 
 
 def commercial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The jobs restated in DuckDB SQL, as an independent check of their results.
 
 ``sql/<job>.sql`` runs against the raw tables as views of the same names. It may use the
-relations that ``sql/shared/`` defines, such as ``lines`` and ``fixes``.
+relations that ``sql/shared/`` defines, such as ``lines`` and ``fixes``. DuckDB has no XXH64, so
+a few statements also need a function ``surrogate_key``, which their caller must supply.
 """
 
 from importlib.resources import files
@@ -15,6 +16,11 @@ def names() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in found if name.endswith(".sql"))
 
 
+def is_self_contained(name: str) -> bool:
+    """Whether there is a statement of this name that runs in a plain DuckDB."""
+    return name in names() and "surrogate_key(" not in statement(name)
+
+
 def statement(name: str) -> str:
     """One statement, complete with the shared relations."""
     shared = (_FOLDER / "shared" / "relations.sql").read_text(encoding="utf-8")

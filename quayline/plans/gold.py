@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.medallion import dimensions, facts, quality, silver
-from quayline.medallion.star import DIMENSION_KEYS, build_star
+from quayline.medallion.star import DIMENSION_KEYS, Star, build_star
 from quayline.operators.checks import require_same_rows, require_unique
 from quayline.operators.joins import Lookup
 from quayline.operators.reshape import stack
@@ -144,22 +144,29 @@ def customer_first_purchase(
     return firsts.table
 
 
+def _built_star(warehouse: Warehouse, lines: DataFrame) -> Star:
+    """The star that the last build stored, or without one, the star that ``lines`` give."""
+    star = build_star(lines)
+    if all(warehouse.exists(f"gold.{name}") for name in star):
+        return {name: warehouse.read(f"gold.{name}") for name in star}
+    return star
+
+
 def gold_sanity_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build both facts and check their grain, null keys and ranges."""
-    lines = typed_lines(spark, data_dir)
-    both = {"fact_sales": facts.fact_sales(lines), "fact_fulfilment": facts.fact_fulfilment(lines)}
-    return quality.fact_findings(*store_gold(Warehouse(spark, output), both).values())
+    """Check the grain, null keys and ranges of both built facts."""
+    star = _built_star(Warehouse(spark, output), typed_lines(spark, data_dir))
+    return quality.fact_findings(star["fact_sales"], star["fact_fulfilment"])
 
 
 def gold_fk_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the star and check that every fact row finds its member in each dimension."""
+    """Check that every row of the built facts finds its member in each dimension."""
     warehouse = Warehouse(spark, output)
-    star = store_gold(warehouse, build_star(typed_lines(spark, data_dir)))
+    star = _built_star(warehouse, typed_lines(spark, data_dir))
     return warehouse.overwrite("audit.key_coverage", quality.key_coverage(star))
 
 
 def gold_check_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the star and list all its checks as observed against expected, with their severity."""
+    """List all checks of the built star as observed against expected, with their severity."""
     warehouse, lines = Warehouse(spark, output), typed_lines(spark, data_dir)
-    star = store_gold(warehouse, build_star(lines))
-    return warehouse.overwrite("audit.gold_checks", quality.star_checks(star, lines.count()))
+    checks = quality.star_checks(_built_star(warehouse, lines), lines.count())
+    return warehouse.overwrite("audit.gold_checks", checks)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quayline.medallion import silver
 from quayline.medallion.bronze import INITIAL_BATCH, audited
 from quayline.medallion.corrections import CORRECTED_LABELS, effective_fixes
+from quayline.plans.storing import CORRECTED_TABLE
 from quayline.reports.selection import reported
 from quayline.sources import files
 from quayline.sources.landing import read_csv_files
 from quayline.sources.raw import read_table, table_path
+from quayline.sources.warehouse import Warehouse
 
 
 def landing_path(spark: SparkSession, data_dir: str) -> str:
@@ -37,6 +39,13 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.typed(bronze_lines(spark, data_dir))
 
 
+def current_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The silver lines that the last refresh published; before any refresh, the first load."""
+    if warehouse.exists(CORRECTED_TABLE):
+        return warehouse.read(CORRECTED_TABLE)
+    return typed_lines(warehouse.spark, data_dir)
+
+
 def corrected_lines(
     spark: SparkSession, data_dir: str, labels: Sequence[str] = tuple(CORRECTED_LABELS)
 ) -> DataFrame:

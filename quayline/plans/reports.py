@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.medallion.bronze import INITIAL_BATCH
-from quayline.plans.inputs import report_lines, typed_lines
+from quayline.plans.inputs import current_lines, report_lines, typed_lines
 from quayline.reports import (
     cards,
     discounts,
@@ -154,5 +154,5 @@ def scenario_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_pack_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all nine pages for executives and each market as one snapshot; list its contents."""
-    rights = read_table(spark, data_dir, "user_markets")
-    return pack.publish(Warehouse(spark, output), typed_lines(spark, data_dir), rights)
+    warehouse, rights = Warehouse(spark, output), read_table(spark, data_dir, "user_markets")
+    return pack.publish(warehouse, current_lines(warehouse, data_dir), rights)

@@ -18,7 +18,7 @@ from quayline.operators.reshape import spread_rows, stack
 from quayline.reports import cards, discounts, executive, operations, retention, revenue, trust
 from quayline.reports.selection import filter_domains, reported
 from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User, secured
-from quayline.session import concurrently, fresh_folder
+from quayline.session import concurrently
 from quayline.sources import files
 from quayline.sources.warehouse import Warehouse
 
@@ -119,14 +119,15 @@ def publish(warehouse: Warehouse, lines: DataFrame, user_markets: DataFrame) ->
         rows = add(name, compute())
         return rows.select(F.lit(page).alias("page"), F.lit(name).alias("dataset"), *AUDIENCE)
 
-    # All pages read one frozen copy, so they agree even if silver is refreshed meanwhile.
-    frozen = stored(lines.select(*PACK_COLUMNS), fresh_folder(spark))
-    writes = {
-        name: partial(add_dataset, page, name, compute)
-        for page, datasets in pages(frozen).items()
-        for name, compute in datasets.items()
-    }
-    written = stack(concurrently(spark, writes).values())
+    with files.scratch_folder(spark) as scratch:
+        # All pages read one frozen copy, so they agree even if silver is refreshed meanwhile.
+        frozen = stored(lines.select(*PACK_COLUMNS), f"{scratch}/lines")
+        writes = {
+            name: partial(add_dataset, page, name, compute)
+            for page, datasets in pages(frozen).items()
+            for name, compute in datasets.items()
+        }
+        written = stack(concurrently(spark, writes).values())
     add("user_markets", user_markets)
     manifest = add("manifest", written.groupBy(*written.columns).agg(F.count("*").alias("rows")))
     files.mark(spark, f"{warehouse.path(PUBLISHED)}/{snapshot}")

@@ -7,7 +7,7 @@ from quayline.functions.numbers import or_zero
 from quayline.operators.joins import lookup
 from quayline.semantic.attributes import with_attributes
 from quayline.semantic.audiences import audience_totals, number_audiences
-from quayline.semantic.measures import LEVERS, Scenario, measure_column
+from quayline.semantic.measures import LEVERS, Scenario, measure_columns
 from quayline.semantic.security import visible_markets
 from quayline.session import materialise
 
@@ -53,7 +53,7 @@ def view_totals(lines: DataFrame, views: DataFrame, user_markets: DataFrame) ->
     totals = audience_totals(
         lines, views.select("view_id", "slot"), visible.select("slot", *cells.columns), measures
     )
-    return totals.select("view_id", *(measure_column(name).alias(name) for name in measures))
+    return totals.select("view_id", *measure_columns(measures))
 
 
 def view_scenarios(lines: DataFrame, views: DataFrame) -> DataFrame:
@@ -79,5 +79,5 @@ def view_scenarios(lines: DataFrame, views: DataFrame) -> DataFrame:
         audience_totals(lines, views, seen.select("slot", "market"), measures)
         .join(seen.groupBy("slot").agg(F.sum("short").alias("short")), "slot", "left")
         .withColumn("lines_below_moq", or_zero("short"))
-        .select("view_id", *LEVERS, *(measure_column(m, scenario).alias(m) for m in measures))
+        .select("view_id", *LEVERS, *measure_columns(measures, scenario))
     )

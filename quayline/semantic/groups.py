@@ -24,7 +24,7 @@ from quayline.semantic.measures import (
     OverEntities,
     Scenario,
     aggregates_for,
-    measure_column,
+    measure_columns,
 )
 
 Levels = Mapping[str, Sequence[str]]
@@ -61,7 +61,7 @@ def evaluate(
         stack(parts)
         .groupBy(*keys)
         .agg(*totals)
-        .select(*keys, *(measure_column(name, scenario).alias(name) for name in measures))
+        .select(*keys, *measure_columns(measures, scenario))
     )
 
 

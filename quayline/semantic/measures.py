@@ -8,6 +8,7 @@ at hand and never added up from smaller groups.
 import inspect
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, fields
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -359,13 +360,20 @@ def aggregates_for(measures: Iterable[str]) -> dict[str, Aggregate]:
     return needed
 
 
-def measure_column(
-    name: str, scenario: Scenario = BASE_CASE, aggregate: Callable[[str], Column] = F.col
-) -> Column:
-    """A measure in terms of its aggregates, which by default are columns of the same names."""
-    if name in LEVERS:
-        return F.lit(getattr(scenario, name))
-    measure = MEASURES[name]
-    if isinstance(measure, Aggregate):
-        return aggregate(name)
-    return measure.compute(*(measure_column(part, scenario, aggregate) for part in measure.inputs))
+def measure_columns(
+    measures: Iterable[str],
+    scenario: Scenario = BASE_CASE,
+    aggregate: Callable[[str], Column] = F.col,
+) -> list[Column]:
+    """``measures`` in terms of their aggregates, which by default are columns of the same names."""
+
+    @cache
+    def value(name: str) -> Column:
+        if name in LEVERS:
+            return F.lit(getattr(scenario, name))
+        measure = MEASURES[name]
+        if isinstance(measure, Aggregate):
+            return aggregate(name)
+        return measure.compute(*map(value, measure.inputs))
+
+    return [value(name).alias(name) for name in measures]

@@ -24,7 +24,7 @@ from quayline.semantic.measures import (
     OverLines,
     Scenario,
     aggregates_for,
-    measure_column,
+    measure_columns,
 )
 
 BLOCK = "_block"
@@ -88,7 +88,7 @@ def evaluate_slots(
             counted = F.when(F.getbit(_reach(mask, name), "_bit") == 1, F.col(f"_{name}"))
             return aggregates[name].finish(aggregates[name].merge(counted))
 
-        values = (measure_column(name, scenario, total).alias(name) for name in measures)
+        values = measure_columns(measures, scenario, total)
         return F.when(total("lines") > 0, F.struct(*values)).alias(mask)
 
     return per_slot.agg(*map(measures_under, masks))

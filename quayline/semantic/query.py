@@ -123,7 +123,7 @@ def answer(query: MeasureQuery, lines: DataFrame, user: User, user_markets: Data
 
 def _with_history(selected: DataFrame, all_lines: DataFrame, query: MeasureQuery) -> DataFrame:
     """Tell new from returning customers by their first purchase, which no filter may move."""
-    history = first_purchases(all_lines).select("customer_id", "first_purchase_date", "cohort_month")
+    history = first_purchases(all_lines)["customer_id", "first_purchase_date", "cohort_month"]
     first_year = min(map(int, query.include.get("order_year", ())), default=datetime.MINYEAR)
     start = query.start or datetime.date(first_year, 1, 1)
     first, ordered = F.col("first_purchase_date"), F.col("order_date")

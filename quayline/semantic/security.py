@@ -16,7 +16,7 @@ from quayline.medallion.star import FACTS, Star
 from quayline.operators.joins import Lookup, join_groups
 from quayline.operators.reshape import constant_rows, stack
 from quayline.semantic.audiences import audience_totals, number_audiences
-from quayline.semantic.measures import measure_column
+from quayline.semantic.measures import measure_columns
 from quayline.session import materialise
 
 EXECUTIVE = "Executive"
@@ -98,7 +98,7 @@ def user_totals(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
             "user_role",
             "user_email",
             or_zero("markets").alias("markets"),
-            *(measure_column(name).alias(name) for name in measures),
+            *measure_columns(measures),
         )
     )
 

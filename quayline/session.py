@@ -6,10 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -17,11 +17,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-SESSION_SETTINGS = {
+# These can be given only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh compiles far more than the default 100 classes, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,15 +27,32 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These affect only speed, so a job may switch them on in any session that doesn't set them.
+TUNING_DEFAULTS = {
+    # The JVM never compiles a longer method, and fused wide projections easily exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Beyond this many groups in a task, sketches are built by sorting all of its lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. No result depends on any of them."""
-    builder = SparkSession.builder.appName("quayline")
+    builder = SparkSession.builder.appName("quayline").config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with those tuning defaults applied that its owner has left unset."""
+    for setting, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,6 +90,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise ``rows``, and compute some aggregates over all of them in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialise(rows.observe(observation, *named)), observation.get
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

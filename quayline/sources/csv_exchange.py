@@ -7,10 +7,11 @@ Blanks, commas, quotes, backslashes and line breaks inside a value survive the r
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.errors import DataContractError
+from quayline.operators.checks import row_counts
 from quayline.session import concurrently
 from quayline.sources.schemas import ddl
 
@@ -40,14 +41,16 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Export each table to ``<folder>/<name>`` and check that its files hold all its rows."""
 
-    def export(name: str) -> None:
-        rows, path = tables[name], f"{folder}/{name}"
-        write_csv(rows, path)
-        exported = spark.read.options(**DIALECT).schema(rows.schema).csv(path).count()
-        if exported != (expected := rows.count()):
-            raise DataContractError(f"{name} has {expected} rows, but its export has {exported}")
+    def export(name: str) -> int:
+        written = Observation()
+        write_csv(tables[name].observe(written, F.count("*").alias("rows")), f"{folder}/{name}")
+        return written.get["rows"]
 
-    concurrently(spark, {name: partial(export, name) for name in tables})
+    expected = concurrently(spark, {name: partial(export, name) for name in tables})
+    reader = spark.read.options(**DIALECT)
+    found = row_counts({n: reader.csv(f"{folder}/{n}", rows.schema) for n, rows in tables.items()})
+    if found != expected:
+        raise DataContractError(f"the tables have {expected} rows, but their exports {found}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.session import tuned
 from quayline.sources import files
 from quayline.sources.schemas import RAW_TABLES, ddl
 
@@ -18,7 +19,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table against its declared schema."""
-    return spark.read.schema(ddl(RAW_TABLES[table])).parquet(table_path(data_dir, table))
+    return tuned(spark).read.schema(ddl(RAW_TABLES[table])).parquet(table_path(data_dir, table))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,5 +28,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r"\.parquet$", "[.]parquet", path)
-    reader = spark.readStream.schema(ddl(RAW_TABLES[table]))
+    reader = tuned(spark).readStream.schema(ddl(RAW_TABLES[table]))
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(path)
