@@ -1,5 +1,7 @@
 """How many days the shipping mode, the region and the season each add to a delivery."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -26,35 +28,45 @@ def fit_delay_effects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(*FACTORS)
         .agg(F.count("*").alias("lines"), F.avg("days_for_shipping_real").alias("mean_days"))
     ).dropna()
-    spark = lines.sparkSession
-    if cells.isEmpty():
-        unfitted = cells.withColumn("fitted_days", F.col("mean_days"))
-        return unfitted, spark.createDataFrame([], EFFECTS_SCHEMA)
-
-    indices, dummies = ([f"{factor}_{part}" for factor in FACTORS] for part in ("index", "dummy"))
+    # MLlib refuses an empty level, so each gets a mark in front.
+    marked = cells.withColumns({f"{f}_level": F.concat(F.lit("="), f) for f in FACTORS})
     indexer = StringIndexer(
-        inputCols=list(FACTORS), outputCols=indices, stringOrderType="alphabetAsc"
-    ).fit(cells)
-    levels = dict(zip(FACTORS, indexer.labelsArray))
+        inputCols=_columns(FACTORS, "level"),
+        outputCols=_columns(FACTORS, "index"),
+        stringOrderType="alphabetAsc",
+    ).fit(marked)
+    levels = {f: [label[1:] for label in labels] for f, labels in zip(FACTORS, indexer.labelsArray)}
+
     # A factor with a single level explains nothing that the baseline doesn't.
-    varying = [i for i, factor in enumerate(FACTORS) if len(levels[factor]) > 1]
-    encoders = [OneHotEncoder(inputCol=indices[i], outputCol=dummies[i]) for i in varying]
-    assembler = VectorAssembler(
-        inputCols=["baseline", *(dummies[i] for i in varying)], outputCol="features"
-    )
+    if varying := [factor for factor in FACTORS if len(levels[factor]) > 1]:
+        indexed = indexer.transform(marked)
+        model = _regression(varying).fit(indexed)
+        fitted = model.transform(indexed).select(*cells.columns, "fitted_days")
+        days = [model.stages[-1].intercept, *model.stages[-1].coefficients]
+    else:
+        fitted = cells.withColumn("fitted_days", F.col("mean_days"))
+        days = [only_cell.mean_days for only_cell in cells.take(1)]
+
+    names = [("baseline", None)] + [(f, level) for f in FACTORS for level in levels[f][:-1]]
+    effects = [(*name, float(effect)) for name, effect in zip(names, days)]
+    effects += [(factor, last, 0.0) for factor in FACTORS for last in levels[factor][-1:]]
+    return fitted, lines.sparkSession.createDataFrame(effects, EFFECTS_SCHEMA)
+
+
+def _columns(factors: Sequence[str], role: str) -> list[str]:
+    return [f"{factor}_{role}" for factor in factors]
+
+
+def _regression(factors: Sequence[str]) -> Pipeline:
+    dummies = _columns(factors, "dummy")
+    encoder = OneHotEncoder(inputCols=_columns(factors, "index"), outputCols=dummies)
+    assembler = VectorAssembler(inputCols=dummies, outputCol="features")
+    # Iterations are needed only where factors can't be told apart, or have thousands of levels.
     regression = LinearRegression(
         labelCol="mean_days",
         weightCol="lines",
         predictionCol="fitted_days",
-        fitIntercept=False,
-        maxIter=10_000,
-        tol=0.0,
+        maxIter=2000,
+        tol=1e-15,
     )
-    indexed = indexer.transform(cells).withColumn("baseline", F.lit(1.0))
-    model = Pipeline(stages=[*encoders, assembler, regression]).fit(indexed)
-
-    names = [("baseline", None)] + [(f, level) for f in FACTORS for level in levels[f][:-1]]
-    effects = [(*name, float(days)) for name, days in zip(names, model.stages[-1].coefficients)]
-    effects += [(factor, levels[factor][-1], 0.0) for factor in FACTORS]
-    fitted = model.transform(indexed).select(*cells.columns, "fitted_days")
-    return fitted, spark.createDataFrame(effects, EFFECTS_SCHEMA).coalesce(1)
+    return Pipeline(stages=[encoder, assembler, regression])

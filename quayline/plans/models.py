@@ -11,7 +11,7 @@ from quayline.models.classification import classifier_quality
 from quayline.models.delay_effects import fit_delay_effects
 from quayline.models.margin_erosion import fit_margin_on_discount
 from quayline.plans.inputs import typed_lines
-from quayline.session import concurrently, materialise
+from quayline.session import materialise
 from quayline.sources.warehouse import Warehouse
 
 
@@ -34,11 +34,13 @@ def late_delivery_model(
     as_of: datetime.date = late_delivery.HOLDOUT_START,
 ) -> DataFrame:
     """Learn from the orders before ``as_of``, and give later ones their chance of being late."""
+    warehouse = Warehouse(spark, output)
     orders = materialise(late_delivery.order_features(typed_lines(spark, data_dir)))
-    model = late_delivery.train(orders.where(F.col("order_date") < as_of))
-    scored = late_delivery.score(model, orders.where(F.col("order_date") >= as_of))
-    outcomes = scored.select("is_late", "late_probability")
-    _store_classifier(Warehouse(spark, output), "late_delivery", model, outcomes)
+    is_past = F.col("order_date") < as_of
+    model = _stored_model(warehouse, "late_delivery", late_delivery.train(orders.where(is_past)))
+    scored = late_delivery.score(model, orders.where(~is_past))
+    quality = classifier_quality(scored, "is_late", "late_probability")
+    warehouse.overwrite("models.late_delivery_quality", quality)
     return scored
 
 
@@ -49,27 +51,23 @@ def customer_lapse_model(
     as_of: datetime.date = customer_lapse.SCORING_DAY,
 ) -> DataFrame:
     """Give each customer their chance of not buying in the six months from ``as_of``."""
+    warehouse = Warehouse(spark, output)
     snapshots = materialise(customer_lapse.customer_snapshots(typed_lines(spark, data_dir), as_of))
-    model = customer_lapse.train(snapshots)
+    model = _stored_model(warehouse, "customer_lapse", customer_lapse.train(snapshots))
     scored = customer_lapse.score(model, snapshots)
-    outcomes = scored.select("lapsed", "lapse_probability")
-    _store_classifier(Warehouse(spark, output), "customer_lapse", model, outcomes)
+    quality = classifier_quality(scored, "lapsed", "lapse_probability")
+    warehouse.overwrite("models.customer_lapse_quality", quality)
     return scored
 
 
-def _store_classifier(
-    warehouse: Warehouse, name: str, model: PipelineModel, outcomes: DataFrame
-) -> None:
-    """Save a model, and its quality on ``outcomes``: a label and a probability per row."""
-
-    def save() -> None:
-        model.write().overwrite().save(warehouse.path(f"models.{name}"))
-
-    def judge() -> None:
-        quality = classifier_quality(outcomes, *outcomes.columns)
-        warehouse.overwrite(f"models.{name}_quality", quality)
+def _stored_model(warehouse: Warehouse, name: str, model: PipelineModel) -> PipelineModel:
+    """Save a model, and return it as later scoring will find it.
 
-    concurrently(warehouse.spark, {"save": save, "judge": judge})
+    That copy also lacks the training summary, which holds the session and can't be sent to tasks.
+    """
+    folder = warehouse.path(f"models.{name}")
+    model.write().overwrite().save(folder)
+    return PipelineModel.load(folder)
 
 
 def customer_value_segments(
