@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import month_number
-from quayline.functions.numbers import cents, money_sum, or_zero, ratio
+from quayline.functions.numbers import cents, money_sum, or_zero, ratio, settled
 from quayline.operators.calendar import fill_periods
+from quayline.operators.joins import lookup
 from quayline.operators.ranking import value_ranks
 from quayline.reports.retention import customer_months
 from quayline.semantic.attributes import purchases, qualifying
@@ -24,6 +25,27 @@ def cost_to_serve(lines: DataFrame) -> DataFrame:
     return evaluate(lines, ["net_sales", "profit", *costs, *margin], ["customer_id"])
 
 
+def profit_curve(lines: DataFrame) -> DataFrame:
+    """Customers in tenths from most to least profitable, with the profit earned up to each.
+
+    Customers with equal profit stay together. A cumulative share above 1 is what the loss-making
+    tail gives away again.
+    """
+    amounts = ["net_sales", "cost_to_serve", "true_net_profit"]
+    known = evaluate(lines.where(F.isnotnull("customer_id")), amounts, ["customer_id"])
+    customers = materialise(known.withColumn("true_net_profit", settled("true_net_profit")))
+    ranked = lookup(customers, value_ranks(customers, "true_net_profit"), ["true_net_profit"])
+    decile = F.expr("int((rank - 1) * 10 DIV group_size + 1)").alias("decile")
+    deciles = ranked.groupBy(decile).agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("true_net_profit") < 0).alias("loss_makers"),
+        *(money_sum(name).alias(name) for name in amounts),
+    )
+    profit = F.sum("true_net_profit")
+    so_far, total = profit.over(Window.orderBy("decile")), profit.over(Window.partitionBy())
+    return deciles.withColumn("cumulative_profit_share", ratio(so_far, settled(total)))
+
+
 def repeat_customers(lines: DataFrame) -> DataFrame:
     """Customers with two or more orders, per year and market, per year and overall."""
     counts = ["active_customers", "orders", "repeat_customers"]

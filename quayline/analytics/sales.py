@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import year_month
-from quayline.functions.numbers import cents, money_sum, ratio
+from quayline.functions.numbers import cents, money_sum, or_zero, ratio
 from quayline.medallion.star import Star, join_dimensions
 from quayline.operators.joins import Lookup, join_groups
 from quayline.operators.ranking import with_rank
+from quayline.semantic.attributes import dated
 from quayline.semantic.groups import evaluate
-from quayline.session import concurrently, materialise
+from quayline.session import concurrently, materialise, measured
 
 
 def commercial_kpis(lines: DataFrame) -> DataFrame:
@@ -74,6 +75,39 @@ def product_rank_share(lines: DataFrame) -> DataFrame:
     return with_totals.select(*sales.columns, share, "sales_rank", "overall_rank")
 
 
+def profit_bridge(lines: DataFrame) -> DataFrame:
+    """Split each category's change in profit on the year before into five effects that add up.
+
+    A product sold in both years is first scaled to this year's units, which gives the volume
+    effect. What then still differs is due to its list price, its discount or its cost. Products
+    sold in only one of the years make up the range effect.
+    """
+    keys = ["category_name", "product_card_id", "order_year"]
+    amounts = ["quantity", "gross_sales", "net_sales", "profit"]
+    year = F.col("order_year")
+    sold, years = measured(evaluate(dated(lines), amounts, keys), min=F.min(year), max=F.max(year))
+    before = sold.withColumn("order_year", year + 1).select(*keys, F.struct(*amounts).alias("was"))
+
+    is_comparable = (F.col("quantity") > 0) & (F.col("was.quantity") > 0)
+    scale = F.when(is_comparable, ratio("quantity", "was.quantity"))
+    gross, net, profit = (F.col(name) - F.col("was")[name] * scale for name in amounts[1:])
+    steps = {
+        "profit_last_year": F.col("was.profit"),
+        "volume_effect": F.col("was.profit") * (scale - 1),
+        "price_effect": gross,
+        "discount_effect": net - gross,
+        "cost_effect": profit - net,
+        "range_effect": F.when(scale.isNull(), or_zero("profit") - or_zero("was.profit")),
+        "profit": F.col("profit"),
+    }
+    return (
+        join_groups(sold, before, keys, "full")
+        .where((year > years["min"]) & (year <= years["max"]))
+        .groupBy("category_name", "order_year")
+        .agg(*(or_zero(F.sum(step)).alias(name) for name, step in steps.items()))
+    )
+
+
 def sales_slice(star: Star) -> DataFrame:
     """The sales fact by quarter, customer segment, department and category."""
     attributes = {

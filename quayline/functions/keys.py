@@ -28,7 +28,7 @@ DISCOUNT_BANDS = (
 def surrogate_key(*parts: Column | str) -> Column:
     """A 64-bit hash of canonical keys, as text so that no spreadsheet or BI tool rounds it.
 
-    Facts and dimensions each compute it from their own row, so loading a fact needs no join.
+    It depends on nothing but the row, so a key stays the same from one rebuild to the next.
     """
     return F.xxhash64(*(F.coalesce(part, F.lit("")) for part in parts)).cast("string")
 

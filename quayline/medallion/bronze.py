@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.text import snake_case, unique_names
 from quayline.operators.joins import lookup
+from quayline.operators.reshape import spread_rows
 from quayline.sources.landing import file_headers, split_record, unquote
 from quayline.sources.schemas import ORDER_LINES
 
@@ -61,11 +62,65 @@ def parse_records(landing: DataFrame) -> DataFrame:
     Each non-header line gives one row with an ``outcome``. A loaded row has the typed columns,
     null where a field is empty, absent or no number. A rejected row has its ``line`` instead.
     """
+    return _judged_records(landing).selectExpr(
+        "file_name",
+        "line_no",
+        "outcome",
+        f"if(outcome = '{LOADED}', NULL, line) AS line",
+        *(f"if(outcome = '{LOADED}', {_typed(name)}, NULL) AS {name}" for name in ORDER_LINES),
+    )
+
+
+def schema_drift(landing: DataFrame) -> DataFrame:
+    """The columns that files lack or add, and files without a usable header, with their reach."""
+    names, known = F.col("names"), F.lit(list(ORDER_LINES))
+    differences = {
+        "missing": F.array_except(known, names),
+        "unexpected": F.array_except(names, known),
+        "no_header": F.when(names.isNull(), F.array(F.lit(None).cast("string"))),
+    }
+    headers = file_headers(landing).withColumn(
+        "names", unique_names(F.transform("raw_names", snake_case))
+    )
+    findings = ({"finding": kind, "columns": found} for kind, found in differences.items())
+    return (
+        spread_rows(headers, ["file_name", "records"], findings)
+        .withColumn("column_name", F.explode("columns"))
+        .groupBy("finding", "column_name")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("records").alias("records"),
+            F.min("file_name").alias("first_file"),
+        )
+    )
+
+
+def unreadable_numbers(landing: DataFrame) -> DataFrame:
+    """Per numeric column, the loaded fields that held something but had to become null."""
+    lost = (
+        {"column_name": name, "text": F.expr(f"if({_typed(name)} IS NULL, {_text(name)}, NULL)")}
+        for name, data_type in ORDER_LINES.items()
+        if data_type != "string"
+    )
+    return (
+        spread_rows(_judged_records(landing), ["file_name", "outcome"], lost)
+        .where(F.when(F.col("outcome") == LOADED, F.col("text")) != "")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("fields"),
+            F.count_distinct("file_name").alias("files"),
+            F.min("text").alias("example"),
+        )
+    )
+
+
+def _judged_records(landing: DataFrame) -> DataFrame:
+    """Each record with its ``outcome`` and, if it fits its header, ``texts`` in schema order."""
     fields = F.col("fields")
     in_schema_order = F.transform("positions", lambda at: unquote(F.element_at(fields, at)))
     outcome = (
         F.when(F.isnull("texts"), MALFORMED)
-        .when(F.expr(_typed_field("order_item_id")).isNull(), BAD_ID)
+        .when(F.expr(_typed("order_item_id")).isNull(), BAD_ID)
         .otherwise(LOADED)
     )
     return (
@@ -74,13 +129,6 @@ def parse_records(landing: DataFrame) -> DataFrame:
         .withColumn("fields", split_record(F.col("line")))
         .withColumn("texts", F.when(F.array_size(fields) == F.col("width"), in_schema_order))
         .withColumn("outcome", outcome)
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "outcome",
-            f"if(outcome = '{LOADED}', NULL, line) AS line",
-            *(f"if(outcome = '{LOADED}', {_typed_field(n)}, NULL) AS {n}" for n in ORDER_LINES),
-        )
     )
 
 
@@ -97,9 +145,13 @@ def _column_positions(landing: DataFrame) -> DataFrame:
     )
 
 
-def _typed_field(name: str) -> str:
-    """SQL for one column's value, from the record's ``texts`` in schema order."""
-    text, data_type = f"texts[{list(ORDER_LINES).index(name)}]", ORDER_LINES[name]
+def _text(name: str) -> str:
+    return f"texts[{list(ORDER_LINES).index(name)}]"
+
+
+def _typed(name: str) -> str:
+    """SQL for one column's value. As text, all 46 reach the JVM in one call."""
+    text, data_type = _text(name), ORDER_LINES[name]
     if data_type == "string":
         return f"if({text} = '', NULL, {text})"
     shape = _DECIMAL if data_type == "double" else _INTEGER

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import date_key, month_key, source_date
+from quayline.functions.dates import date_key, date_of_key, month_key, source_date, year_month
 from quayline.functions.numbers import or_zero, ratio
 from quayline.medallion import quality, silver
 from quayline.medallion.bronze import audited
@@ -15,15 +15,15 @@ from quayline.medallion.star import Star
 from quayline.operators.joins import Lookup, join_groups, lookup
 from quayline.operators.merge import MergeTable, newest
 from quayline.operators.reshape import stack
-from quayline.semantic.attributes import with_attributes
 from quayline.semantic.groups import evaluate
 from quayline.session import materialise
 from quayline.sources.warehouse import Warehouse
 
+LINE = ("order_item_id",)
 # What makes one version of a line newer than another. Arrival plays no part.
 VERSION = ("changed_at", "change_id")
 
-SUMMARY_KEYS = ("order_month_key", "year_month", "market")
+SUMMARY_KEYS = ("order_month_key", "market")
 SUMMARY_MEASURES = ("lines", "net_sales", "late_orders")
 
 
@@ -100,7 +100,7 @@ def merge_lines(warehouse: Warehouse, first_load: DataFrame, feed: DataFrame) ->
         if due is not None:
             origin = {"is_first_load": F.lit(False), "home_month": home_month}
             changes = bronze_changes(due).withColumns(origin)
-            table.upsert(changes, ["order_item_id"], VERSION, keep=["is_first_load"], seed=initial)
+            table.upsert(changes, LINE, VERSION, keep=["is_first_load"], seed=initial)
         elif not table.exists():
             table.replace_partitions(initial)
     return table.read()
@@ -120,46 +120,47 @@ def refresh_monthly_summary(warehouse: Warehouse, lines: DataFrame, feed: DataFr
 
     with unapplied_batches(warehouse, "audit.monthly_summary_batches", feed) as due:
         if due is not None:
-            # Every month in which any version of a changed line stood may have counted it.
-            changed = due.select("order_item_id").distinct()
-            history = lookup(stack([loaded, versions]), changed, ["order_item_id"], "semi")
-            is_stale = F.col("order_month_key").isin(summary.partitions_of(history))
-            summary.replace_partitions(_restated(loaded, versions, is_stale))
+            summary.replace_partitions(_restated(summary, loaded, versions, due))
 
     def labelled(figures: DataFrame, when: str) -> DataFrame:
         return figures.withColumnsRenamed({name: f"{name}_{when}" for name in SUMMARY_MEASURES})
 
     after = labelled(summary.read(), "after")
     figures = [f"{name}_{when}" for name in SUMMARY_MEASURES for when in ("before", "after")]
+    month = year_month(date_of_key(F.nullifzero("order_month_key") * 100 + 1)).alias("year_month")
     return (
         join_groups(after, labelled(before, "before"), SUMMARY_KEYS, "left")
-        .select("year_month", "market", *(or_zero(name).alias(name) for name in figures), "touched")
+        .select(month, "market", *(or_zero(name).alias(name) for name in figures), "touched")
         .where("lines_before > 0 OR lines_after > 0")
     )
 
 
 def _summary_lines(lines: DataFrame, *carry: str) -> DataFrame:
-    return with_attributes(lines, ["year_month"]).select(
-        or_zero(month_key("order_date")).alias("order_month_key"),
-        "year_month",
-        "market",
-        "order_item_id",
-        "order_id",
-        "net_sales",
-        "late_delivery_risk",
-        *carry,
+    month = or_zero(month_key("order_date")).alias("order_month_key")
+    figures = ("order_id", "net_sales", "late_delivery_risk")
+    return lines.select(month, "market", *LINE, *figures, *carry)
+
+
+def _restated(
+    summary: MergeTable, loaded: DataFrame, versions: DataFrame, due: DataFrame
+) -> DataFrame:
+    """The summary of the months that are stale. A group that lost all its lines stays, as zeros."""
+    latest = materialise(newest(versions, LINE, VERSION).drop(*VERSION))
+    in_feed = Lookup(latest.select(*LINE), LINE)
+    superseded = materialise(in_feed.join(loaded, "semi"))
+
+    # Every month in which any version of a due line stood may have counted it.
+    history = lookup(stack([superseded, versions]), due.select(*LINE).distinct(), LINE, "semi")
+    is_stale = F.col("order_month_key").isin(summary.partitions_of(history))
+
+    unchanged = in_feed.join(loaded, "anti").where(is_stale).distinct()
+    figures = evaluate(stack([unchanged, latest.where(is_stale)]), SUMMARY_MEASURES, SUMMARY_KEYS)
+    groups = (
+        stack([summary.read().select(*SUMMARY_KEYS), superseded, latest])
+        .where(is_stale)
+        .groupBy(*SUMMARY_KEYS)
+        .agg((F.count("order_item_id") > 0).alias("touched"))
     )
-
-
-def _restated(loaded: DataFrame, versions: DataFrame, is_stale: Column) -> DataFrame:
-    """The summary of the stale months. A group that lost all its lines stays, with zeros."""
-    latest = materialise(newest(versions, ["order_item_id"], VERSION).drop(*VERSION))
-    in_feed = latest.select("order_item_id", F.lit(True).alias("touched"))
-    old, new = lookup(loaded.where(is_stale), in_feed, ["order_item_id"]), latest.where(is_stale)
-    current = old.where(F.isnull("touched")).drop("touched").distinct().unionByName(new)
-    sightings = stack([old, new.withColumn("touched", F.lit(True)), versions.where(is_stale)])
-    groups = sightings.groupBy(*SUMMARY_KEYS).agg((F.count("touched") > 0).alias("touched"))
-    figures = evaluate(current, SUMMARY_MEASURES, SUMMARY_KEYS)
     return join_groups(groups, figures, SUMMARY_KEYS, "left").fillna(0, SUMMARY_MEASURES)
 
 

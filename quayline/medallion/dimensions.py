@@ -5,7 +5,10 @@ customer moves, a city has two spellings. The quality checks report that. To sli
 :func:`current_customers` and :func:`one_member_per_key`, which never multiply its rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import date_key, month_key, year_month
@@ -16,8 +19,9 @@ from quayline.medallion.silver import (
     HOME_LABELS,
     standardised,
 )
-from quayline.operators.joins import lookup
+from quayline.operators.joins import Lookup, lookup
 from quayline.operators.reshape import constant_rows
+from quayline.session import concurrently
 
 CUSTOMER_PROFILE = ("customer_segment", *HOME_LABELS, "latitude", "longitude")
 PRODUCT_ATTRIBUTES = (
@@ -30,15 +34,39 @@ PRODUCT_ATTRIBUTES = (
     "product_status",
 )
 
+# The surrogate keys, and the labels whose canonical keys each of them hashes.
+HASH_KEYS = {"geo_key": DESTINATION_LABELS, "channel_key": CHANNEL_LABELS}
+
+
+def with_hash_keys(rows: DataFrame, keys: Iterable[str] = tuple(HASH_KEYS)) -> DataFrame:
+    """Add those of the surrogate ``keys`` that the rows lack, computed from their own labels."""
+    for key in keys:
+        if key not in rows.columns:
+            labels = HASH_KEYS[key]
+            rows = standardised(rows, labels).withColumn(key, surrogate_key(*_keys_of(labels)))
+    return rows
+
+
+def look_up_hash_keys(lines: DataFrame) -> DataFrame:
+    """Like :func:`with_hash_keys`, but cleaning each spelling once and not on every line.
+
+    Cleaning labels is half the work of building a fact from typed lines. If there are too many
+    spellings to broadcast, or the lines are cleaned already, each line computes its own key.
+    """
+
+    def measure(key: str) -> Lookup:
+        return Lookup(_spellings(lines, key).select(*HASH_KEYS[key], key), HASH_KEYS[key])
 
-def geo_key() -> Column:
-    """The surrogate key of a standardised row's destination."""
-    return surrogate_key(*_keys_of(DESTINATION_LABELS)).alias("geo_key")
+    costly = [key for key, labels in HASH_KEYS.items() if set(_keys_of(labels)) - {*lines.columns}]
+    measuring = {key: partial(measure, key) for key in costly}
+    for spellings in concurrently(lines.sparkSession, measuring).values():
+        if spellings.is_small:
+            lines = spellings.join(lines)
+    return with_hash_keys(lines)
 
 
-def channel_key() -> Column:
-    """The surrogate key of a standardised row's market, region and shipping mode."""
-    return surrogate_key(*_keys_of(CHANNEL_LABELS)).alias("channel_key")
+def _spellings(lines: DataFrame, key: str) -> DataFrame:
+    return with_hash_keys(lines.select(*HASH_KEYS[key]).distinct(), [key])
 
 
 def _keys_of(labels: tuple[str, ...]) -> list[str]:
@@ -89,14 +117,14 @@ def dim_department(lines: DataFrame) -> DataFrame:
 
 def dim_geo(lines: DataFrame) -> DataFrame:
     """Every spelling of a destination, with its surrogate key."""
-    places = standardised(lines.select(*DESTINATION_LABELS).distinct(), DESTINATION_LABELS)
-    return places.select(geo_key(), *DESTINATION_LABELS).toDF("geo_key", "country", "state", "city")
+    places = _spellings(lines, "geo_key").select("geo_key", *DESTINATION_LABELS)
+    return places.toDF("geo_key", "country", "state", "city")
 
 
 def dim_channel(lines: DataFrame) -> DataFrame:
     """Every spelling of a market, region and shipping mode, with its surrogate key."""
-    channels = standardised(lines.select(*CHANNEL_LABELS).distinct(), CHANNEL_LABELS)
-    return channels.select(channel_key(), *CHANNEL_LABELS, *_keys_of(CHANNEL_LABELS))
+    channels = _spellings(lines, "channel_key")
+    return channels.select("channel_key", *CHANNEL_LABELS, *_keys_of(CHANNEL_LABELS))
 
 
 def dim_market(lines: DataFrame) -> DataFrame:
@@ -125,13 +153,13 @@ def one_member_per_key(dimension: DataFrame, key: str) -> DataFrame:
     attributes = [name for name in dimension.columns if name != key]
     order = F.struct(*(part for name in attributes for part in (F.isnull(name), F.col(name))))
     member = F.min_by(F.struct(*attributes), order).alias("member")
-    return dimension.dropna(subset=key).groupBy(key).agg(member).select(key, "member.*")
+    return dimension.where(F.isnotnull(key)).groupBy(key).agg(member).select(key, "member.*")
 
 
 def current_customers(lines: DataFrame) -> DataFrame:
     """One row per customer: the profile on their latest line, and how many they have had."""
     profiles = (
-        lines.dropna(subset="customer_id")
+        lines.where(F.isnotnull("customer_id"))
         .groupBy("customer_id", *CUSTOMER_PROFILE)
         .agg(F.max(F.struct("order_ts", "order_item_id")).alias("latest"))
     )
@@ -143,11 +171,35 @@ def current_customers(lines: DataFrame) -> DataFrame:
     return customers.select("customer_id", "current.*", "profiles")
 
 
+def customer_history(lines: DataFrame) -> DataFrame:
+    """One row per customer and stretch of days with one profile; the last has no ``valid_to``.
+
+    The last line of a day speaks for that day, so even the largest account brings only one row
+    per day to the window. Lines without a date have no place in a history.
+    """
+    known = lines.where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
+    latest = F.max_by(F.struct(*CUSTOMER_PROFILE), F.struct("order_ts", "order_item_id"))
+    by_day = Window.partitionBy("customer_id").orderBy("valid_from")
+    return (
+        known.groupBy("customer_id", F.col("order_date").alias("valid_from"))
+        .agg(latest.alias("profile"))
+        .withColumn("is_same", F.lag("profile").over(by_day).eqNullSafe(F.col("profile")))
+        .where("NOT is_same")
+        .select(
+            "customer_id",
+            F.row_number().over(by_day).alias("version"),
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(by_day), 1).alias("valid_to"),
+            "profile.*",
+        )
+    )
+
+
 def first_purchases(lines: DataFrame) -> DataFrame:
     """Each customer's first purchase date and cohort, over all lines and free of any filter."""
     first = F.min("order_date")
     return (
-        lines.dropna(subset="customer_id")
+        lines.where(F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(
             first.alias("first_purchase_date"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quayline.functions.dates import date_key
 from quayline.functions.keys import discount_band_key
 from quayline.medallion.bronze import AUDIT_COLUMNS
-from quayline.medallion.dimensions import channel_key, geo_key
-from quayline.medallion.silver import CHANNEL_LABELS, DESTINATION_LABELS, standardised
+from quayline.medallion.dimensions import HASH_KEYS, with_hash_keys
+from quayline.medallion.silver import DESTINATION_LABELS
 
 LINE_IDS = (
     "order_item_id",
@@ -31,11 +31,10 @@ def shipping_days_variance() -> Column:
 
 def fact_sales(lines: DataFrame) -> DataFrame:
     """What each line sold and earned."""
-    return standardised(lines, DESTINATION_LABELS + CHANNEL_LABELS).select(
+    return with_hash_keys(lines).select(
         *LINE_IDS,
         date_key("order_date").alias("order_date_key"),
-        geo_key(),
-        channel_key(),
+        *HASH_KEYS,
         discount_band_key(F.col("discount_rate")).alias("discount_band_key"),
         *AMOUNTS,
         F.col("quantity").cast("bigint"),
@@ -48,12 +47,11 @@ def fact_sales(lines: DataFrame) -> DataFrame:
 
 def fact_fulfilment(lines: DataFrame) -> DataFrame:
     """How each line was delivered, dated both by its order and by its shipment."""
-    return standardised(lines, DESTINATION_LABELS + CHANNEL_LABELS).select(
+    return with_hash_keys(lines).select(
         *LINE_IDS,
         date_key("order_date").alias("order_date_key"),
         date_key("ship_date").alias("ship_date_key"),
-        geo_key(),
-        channel_key(),
+        *HASH_KEYS,
         F.col("days_for_shipping_real").cast("bigint"),
         F.col("days_for_shipment_scheduled").cast("bigint"),
         shipping_days_variance().alias("shipping_days_variance"),

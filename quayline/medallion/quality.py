@@ -9,6 +9,7 @@ from quayline.functions.numbers import ratio
 from quayline.functions.text import REPLACEMENT_CHARACTER, is_corrupt
 from quayline.medallion.corrections import CORRECTED_LABELS
 from quayline.medallion.star import DIMENSION_KEYS, FACTS, RELATIONSHIPS, TABLE_KEYS, Star
+from quayline.operators.joins import join_groups
 from quayline.operators.reshape import constant_rows, spread_rows, stack
 
 KEY_COLUMNS = ("order_item_id", "order_id", "customer_id", "product_card_id")
@@ -163,12 +164,12 @@ def flag_orphans(usage: DataFrame, star: Star) -> DataFrame:
         star[dimension].select(
             F.lit(name).alias("dimension"),
             F.col(DIMENSION_KEYS[dimension]).cast("bigint").alias("key"),
-            F.lit(True).alias("is_member"),
         )
         for name, (_, dimension) in RELATIONSHIPS.items()
         if dimension in star
     )
-    matched = usage.join(members.distinct(), ["dimension", "key"], "left")
+    known = members.distinct().withColumn("is_member", F.lit(True))
+    matched = join_groups(usage, known, ["dimension", "key"], "left")
     is_orphan = F.isnotnull("key") & F.isnull("is_member")
     return matched.withColumn("is_orphan", is_orphan).drop("is_member")
 

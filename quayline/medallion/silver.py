@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from quayline.functions.dates import source_date, source_timestamp
 from quayline.functions.text import USA_KEY, country_key, label_key, tidy, zipcode_key
 from quayline.medallion.bronze import AUDIT_COLUMNS
-from quayline.medallion.corrections import CORRECTED_LABELS
-from quayline.operators.joins import Lookup
+from quayline.medallion.corrections import CORRECTED_LABELS, Corrections
 from quayline.sources.schemas import ORDER_LINES, PERSONAL_COLUMNS
 
 # Source columns that get a business name.
@@ -100,29 +99,24 @@ def _key(label: str) -> Column:
 
 
 def corrected(
-    lines: DataFrame, fixes: Lookup, labels: Sequence[str] = tuple(CORRECTED_LABELS)
+    lines: DataFrame, fixes: Corrections, labels: Sequence[str] = tuple(CORRECTED_LABELS)
 ) -> DataFrame:
-    """Add ``<label>_clean``, ``<label>_clean_key`` and ``<label>_has_fix`` for places.
+    """Add to each place ``<label>_fix``, if it has one, and ``<label>_clean`` with its key.
 
-    ``fixes`` comes from ``corrections.effective_fixes``. A tidied label is replaced once, on an
-    exact match; nothing is guessed.
+    A tidied label is replaced once, on an exact match; nothing is guessed.
     """
-    lines = standardised(lines, labels)
+    cleaned = {}
     for label in labels:
-        tidied, key = F.col(f"{label}_std"), F.col(f"{label}_key")
-        found = fixes.join(lines, on={"field": F.lit(CORRECTED_LABELS[label]), "bad_value": tidied})
+        fix, key = F.col(f"{label}_fix"), F.col(f"{label}_key")
+        clean = cleaned[f"{label}_clean"] = F.coalesce(fix, f"{label}_std")
         # A label without a fix keeps its key, except that clean keys don't unify the USA.
-        own_key = F.when(key == USA_KEY, label_key(tidied)).otherwise(key)
-        outcome = {
-            f"{label}_clean": F.coalesce("good_value", tidied),
-            f"{label}_clean_key": F.coalesce("good_key", own_key),
-            f"{label}_has_fix": F.isnotnull("good_value"),
-        }
-        lines = found.withColumns(outcome).drop("good_value", "good_key")
-    return lines
+        keeps_key = fix.isNull() & (key != USA_KEY)
+        cleaned[f"{label}_clean_key"] = F.when(keeps_key, key).otherwise(label_key(clean))
+    return fixes.look_up(standardised(lines, labels), labels).withColumns(cleaned)
 
 
 def promote_corrections(lines: DataFrame) -> DataFrame:
     """Let the corrected labels stand in for the stored ones, so that gold is keyed on them."""
-    promoted = lines.withColumns({label: F.col(f"{label}_clean") for label in CORRECTED_LABELS})
-    return standardised(promoted.drop(*(f"{label}_key" for label in CORRECTED_LABELS)))
+    labels = [label for label in CORRECTED_LABELS if f"{label}_clean" in lines.columns]
+    promoted = lines.withColumns({label: F.col(f"{label}_clean") for label in labels})
+    return standardised(promoted.drop(*(f"{label}_key" for label in labels)), labels)

@@ -1,6 +1,6 @@
 """Guarantees that a job verifies on what it has stored, and stops on."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,14 @@ def require_unique(rows: DataFrame, key: str) -> None:
         raise DataContractError(f"{key} {repeated[key]} occurs {repeated['count']} times")
 
 
-def require_text(rows: DataFrame, columns: Sequence[str]) -> None:
+def require_text(rows: DataFrame, columns: Collection[str]) -> None:
     """Check that those of ``columns`` which the table has are text."""
     wrong = {name: kind for name, kind in rows.dtypes if name in columns and kind != "string"}
     if wrong:
         raise DataContractError(f"these columns must be text: {wrong}")
 
 
-def require_absent(rows: DataFrame, columns: Sequence[str]) -> None:
+def require_absent(rows: DataFrame, columns: Collection[str]) -> None:
     """Check that a table has none of ``columns``."""
     if present := [name for name in columns if name in rows.columns]:
         raise DataContractError(f"these columns must not be stored: {present}")

@@ -36,8 +36,9 @@ class Lookup:
         self.keys = list(keys)
         self.table, stats = measured(table, size=F.sum(_row_bytes(table)))
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_empty = stats["size"] is None
-        self.is_small = self.is_empty or stats["size"] <= int(limit)
+        self.size_in_bytes = stats["size"] or 0
+        self.is_empty = self.size_in_bytes == 0
+        self.is_small = self.size_in_bytes <= int(limit)
 
     def join(
         self, rows: DataFrame, how: str = "left", on: Mapping[str, Column] | None = None

@@ -8,7 +8,7 @@ finishes a replacement that was interrupted. One job writes a table at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,29 +58,29 @@ class MergeTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that occurs in ``rows``, which may be derived from the table."""
-        writer = self._clustered(rows).write.mode("overwrite")
+        # Gather each partition into few files, while a large one is still split over tasks.
+        clustered = rows.select(*self.schema.names).hint("rebalance", self.partition)
         if self.exists():
-            writer.parquet(self.pending)
+            clustered.write.mode("overwrite").parquet(self.pending)
             self._apply_pending()
         else:
-            writer = writer.partitionBy(self.partition).option("partitionOverwriteMode", "static")
-            writer.parquet(self.folder)
+            self._writer(clustered, "static").mode("overwrite").parquet(self.folder)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key isn't stored yet. Rows with one key must be copies.
+        """Append those of some distinct rows whose key isn't stored yet.
 
-        Copies share a partition, so only the partitions of ``rows`` are searched, and in them
-        only the range of the first key column.
+        A key must always belong to the same partition. So only the partitions of ``rows`` are
+        searched, and in them only the range of the first key column.
         """
-        if not self.exists():
-            self.replace_partitions(rows.distinct())
-            return
-        partitions, lowest, highest = rows.agg(
-            F.collect_set(self.partition), F.min(key[0]), F.max(key[0])
-        ).first()
-        nearby = F.col(self.partition).isin(partitions) & F.col(key[0]).between(lowest, highest)
-        new = join_groups(rows.distinct(), self.read().where(nearby).select(*key), key, "anti")
-        self._clustered(new).write.partitionBy(self.partition).mode("append").parquet(self.folder)
+        mode = "overwrite"
+        if self.exists():
+            partitions, low, high = rows.agg(
+                F.collect_set(self.partition), F.min(key[0]), F.max(key[0])
+            ).first()
+            nearby = F.col(self.partition).isin(partitions) & F.col(key[0]).between(low, high)
+            rows = join_groups(rows, self.read().where(nearby).select(*key), key, "anti")
+            mode = "append"
+        self._writer(rows, "static").mode(mode).parquet(self.folder)
 
     def upsert(
         self,
@@ -120,15 +120,14 @@ class MergeTable:
             stored = stored.where(F.col(self.partition).isin(self.partitions_of(winners)))
         self.replace_partitions(changed.join(stored, "anti").unionByName(winners))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files, while a large one is still split over tasks."""
-        return rows.select(*self.schema.names).hint("rebalance", self.partition)
+    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        writer = rows.select(*self.schema.names).write.partitionBy(self.partition)
+        return writer.option("partitionOverwriteMode", overwrite_mode)
 
     def _apply_pending(self) -> None:
         applied = f"{self.pending}/_APPLIED"
         if not files.is_committed(self.spark, self.pending) or files.exists(self.spark, applied):
             return
         rows = self.spark.read.schema(self.schema).parquet(self.pending)
-        writer = rows.write.partitionBy(self.partition).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder)
+        self._writer(rows, "dynamic").mode("overwrite").parquet(self.folder)
         files.mark(self.spark, applied)

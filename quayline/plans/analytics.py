@@ -1,13 +1,14 @@
-"""Jobs that answer business questions over all lines, without the report's year filter."""
+"""Jobs that answer business questions beyond the report. Unless stated, all years count."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.analytics import customers, delivery, sales, scenarios, sketches, trade_terms, trends
 from quayline.functions.tariffs import CANCELED
+from quayline.medallion.corrections import CORRECTED_DESTINATION
 from quayline.medallion.dimensions import current_customers
-from quayline.medallion.star import build_star
-from quayline.plans.inputs import corrected_lines, current_lines, typed_lines
+from quayline.medallion.star import build_dimensions, build_facts
+from quayline.plans.inputs import corrected_lines, current_lines, report_lines, typed_lines
 from quayline.semantic import security
 from quayline.semantic.measures import Scenario
 from quayline.semantic.query import MeasureQuery, answer
@@ -59,10 +60,16 @@ def product_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_rank_share(typed_lines(spark, data_dir))
 
 
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's profit moved between full years: volume, price, discount, cost, range."""
+    return sales.profit_bridge(report_lines(spark, data_dir))
+
+
 def star_sales_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by quarter, current customer segment, department and category, through the star."""
     lines = typed_lines(spark, data_dir)
-    return sales.sales_slice(build_star(lines) | {"dim_customer": current_customers(lines)})
+    star = build_facts(lines) | build_dimensions(lines)
+    return sales.sales_slice(star | {"dim_customer": current_customers(lines)})
 
 
 def fulfilment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +94,7 @@ def delivery_otd_otif(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where delays concentrate, by destination city under corrected labels."""
-    lines = corrected_lines(spark, data_dir, ["order_country", "order_city"])
-    return delivery.delay_hotspots(lines)
+    return delivery.delay_hotspots(corrected_lines(spark, data_dir, CORRECTED_DESTINATION))
 
 
 def customer_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +102,11 @@ def customer_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cost_to_serve(typed_lines(spark, data_dir))
 
 
+def customer_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of true net profit each tenth of the customers earns or gives away."""
+    return customers.profit_curve(typed_lines(spark, data_dir))
+
+
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with two or more orders within each year and market."""
     return customers.repeat_customers(typed_lines(spark, data_dir))

@@ -41,6 +41,16 @@ def bronze_clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.column_mapping(landing(spark, data_dir))
 
 
+def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which columns delivered files lack or add, and how many records that affects."""
+    return bronze.schema_drift(landing(spark, data_dir))
+
+
+def bronze_unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per column, the junk numbers that the load turns into nulls without rejecting them."""
+    return bronze.unreadable_numbers(landing(spark, data_dir))
+
+
 def bronze_audit(
     spark: SparkSession,
     data_dir: str,
@@ -48,7 +58,7 @@ def bronze_audit(
     batch_id: str = bronze.INITIAL_BATCH,
 ) -> DataFrame:
     """Store the raw order lines unchanged, stamped with load time and batch id."""
-    stamped = bronze_lines(spark, data_dir, batch_id)
+    stamped = bronze_lines(spark, data_dir, batch_id, spread=True)
     return Warehouse(spark, output).overwrite("bronze.order_lines", stamped).drop("_ingest_ts")
 
 

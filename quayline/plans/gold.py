@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.medallion import dimensions, facts, quality, silver
-from quayline.medallion.star import DIMENSION_KEYS, Star, build_star
+from quayline.medallion.corrections import CORRECTED_DESTINATION, Corrections
+from quayline.medallion.star import DIMENSION_KEYS, FACTS, TABLE_KEYS, build_facts, build_star
 from quayline.operators.checks import require_same_rows, require_unique
 from quayline.operators.joins import Lookup
 from quayline.operators.reshape import stack
-from quayline.plans.inputs import corrected_lines, typed_lines
+from quayline.plans.inputs import current_lines, keyed_lines, typed_lines
 from quayline.plans.storing import store_gold
+from quayline.sources.raw import read_table
 from quayline.sources.warehouse import Warehouse
 
 
@@ -33,7 +35,7 @@ def gold_star_build(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def gold_fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sales fact, with date, geography, channel and discount-band keys."""
-    fact = facts.fact_sales(typed_lines(spark, data_dir))
+    fact = facts.fact_sales(keyed_lines(spark, data_dir))
     return _store(Warehouse(spark, output), "fact_sales", fact).drop("market", "_ingest_ts")
 
 
@@ -41,7 +43,7 @@ def gold_fact_fulfilment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the delivery fact, with both date roles and the shipping variance."""
-    fact = facts.fact_fulfilment(typed_lines(spark, data_dir))
+    fact = facts.fact_fulfilment(keyed_lines(spark, data_dir))
     return _store(Warehouse(spark, output), "fact_fulfilment", fact).drop("market", "_ingest_ts")
 
 
@@ -91,8 +93,10 @@ def gold_dim_geo_corrected(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the destinations keyed on their corrected labels, with one row for each key."""
-    lines = silver.promote_corrections(corrected_lines(spark, data_dir))
-    places = dimensions.one_member_per_key(dimensions.dim_geo(lines), "geo_key")
+    spellings = typed_lines(spark, data_dir).select(*silver.DESTINATION_LABELS).distinct()
+    fixes = Corrections(read_table(spark, data_dir, "text_fixes"))
+    repaired = silver.promote_corrections(silver.corrected(spellings, fixes, CORRECTED_DESTINATION))
+    places = dimensions.one_member_per_key(dimensions.dim_geo(repaired), "geo_key")
     return _store(Warehouse(spark, output), "dim_geo_corrected", places)
 
 
@@ -134,6 +138,14 @@ def dim_customer_current(
     return stored
 
 
+def dim_customer_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store each customer's profiles with the days on which they held, to report sales as-was."""
+    history = dimensions.customer_history(typed_lines(spark, data_dir))
+    return _store(Warehouse(spark, output), "dim_customer_history", history)
+
+
 def customer_first_purchase(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -144,29 +156,23 @@ def customer_first_purchase(
     return firsts.table
 
 
-def _built_star(warehouse: Warehouse, lines: DataFrame) -> Star:
-    """The star that the last build stored, or without one, the star that ``lines`` give."""
-    star = build_star(lines)
-    if all(warehouse.exists(f"gold.{name}") for name in star):
-        return {name: warehouse.read(f"gold.{name}") for name in star}
-    return star
-
-
 def gold_sanity_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check the grain, null keys and ranges of both built facts."""
-    star = _built_star(Warehouse(spark, output), typed_lines(spark, data_dir))
-    return quality.fact_findings(star["fact_sales"], star["fact_fulfilment"])
+    """Check the grain, null keys and ranges of both facts, as stored or else newly built."""
+    stored = Warehouse(spark, output).read_all("gold", FACTS)
+    built = stored or build_facts(typed_lines(spark, data_dir))
+    return quality.fact_findings(built["fact_sales"], built["fact_fulfilment"])
 
 
 def gold_fk_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check that every row of the built facts finds its member in each dimension."""
+    """Check that every fact row finds its members, in the star as stored or else newly built."""
     warehouse = Warehouse(spark, output)
-    star = _built_star(warehouse, typed_lines(spark, data_dir))
+    star = warehouse.read_all("gold", TABLE_KEYS) or build_star(typed_lines(spark, data_dir))
     return warehouse.overwrite("audit.key_coverage", quality.key_coverage(star))
 
 
 def gold_check_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List all checks of the built star as observed against expected, with their severity."""
-    warehouse, lines = Warehouse(spark, output), typed_lines(spark, data_dir)
-    checks = quality.star_checks(_built_star(warehouse, lines), lines.count())
-    return warehouse.overwrite("audit.gold_checks", checks)
+    """List all checks of the star as observed against expected, with their severity."""
+    warehouse = Warehouse(spark, output)
+    lines = current_lines(warehouse, data_dir)
+    star = warehouse.read_all("gold", TABLE_KEYS) or build_star(lines)
+    return warehouse.overwrite("audit.gold_checks", quality.star_checks(star, lines.count()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.text import is_corrupt
 from quayline.medallion import changes
-from quayline.medallion.star import build_star
+from quayline.medallion.star import build_dimensions
 from quayline.operators.checks import require_unique
 from quayline.plans.inputs import bronze_lines, typed_lines
 from quayline.session import materialise
@@ -54,7 +54,7 @@ def incremental_fk_check(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count, and save, the keys in each daily batch that the dimensions don't hold yet."""
-    star = build_star(typed_lines(spark, data_dir))
+    star = build_dimensions(typed_lines(spark, data_dir))
     checked = ("dim_date", "dim_customer", "dim_product", "dim_category", "dim_department")
     dimensions = {name: star[name] for name in checked}
     usage = materialise(changes.batch_key_usage(read_table(spark, data_dir, FEED), dimensions))

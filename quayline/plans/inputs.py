@@ -1,4 +1,4 @@
-"""The frames from which jobs start. All are lazy, so a job reads only the columns it uses."""
+"""The frames from which jobs start. Lines stay lazy, so a job reads only the columns it uses."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.medallion import silver
 from quayline.medallion.bronze import INITIAL_BATCH, audited
-from quayline.medallion.corrections import CORRECTED_LABELS, effective_fixes
+from quayline.medallion.corrections import CORRECTED_LABELS, Corrections
+from quayline.medallion.dimensions import look_up_hash_keys
 from quayline.plans.storing import CORRECTED_TABLE
 from quayline.reports.selection import reported
 from quayline.sources import files
@@ -29,9 +30,11 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_files(spark, path)
 
 
-def bronze_lines(spark: SparkSession, data_dir: str, batch_id: str = INITIAL_BATCH) -> DataFrame:
+def bronze_lines(
+    spark: SparkSession, data_dir: str, batch_id: str = INITIAL_BATCH, spread: bool = False
+) -> DataFrame:
     """The first load, stamped for audit."""
-    return audited(read_table(spark, data_dir, "order_lines"), batch_id)
+    return audited(read_table(spark, data_dir, "order_lines", spread), batch_id)
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,11 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.typed(bronze_lines(spark, data_dir))
 
 
+def keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines with the surrogate keys that the facts store."""
+    return look_up_hash_keys(typed_lines(spark, data_dir))
+
+
 def current_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The silver lines that the last refresh published; before any refresh, the first load."""
     if warehouse.exists(CORRECTED_TABLE):
@@ -50,7 +58,7 @@ def corrected_lines(
     spark: SparkSession, data_dir: str, labels: Sequence[str] = tuple(CORRECTED_LABELS)
 ) -> DataFrame:
     """The first load as typed silver lines, with ``labels`` standardised and corrected."""
-    fixes = effective_fixes(read_table(spark, data_dir, "text_fixes"))
+    fixes = Corrections(read_table(spark, data_dir, "text_fixes"))
     return silver.corrected(typed_lines(spark, data_dir), fixes, labels)
 
 

@@ -93,17 +93,14 @@ def report_shipping_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention page: new and returning customers per month."""
-    months = retention.customer_months(typed_lines(spark, data_dir))
-    return retention.new_and_returning(selection.reported(months, "month_start"))
+    return retention.new_and_returning(retention.customer_months(typed_lines(spark, data_dir)))
 
 
 def report_segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention page: active, new and returning customers per year and segment."""
     lines = typed_lines(spark, data_dir)
     months = retention.customer_months(lines, ["customer_segment"])
-    return retention.segment_retention(
-        selection.reported(months, "month_start"), selection.reported(lines)
-    )
+    return retention.segment_retention(months, selection.reported(lines))
 
 
 def report_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

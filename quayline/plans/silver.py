@@ -8,7 +8,7 @@ from quayline.medallion.corrections import CORRECTED_LABELS, FIX_KEY
 from quayline.medallion.dimensions import CUSTOMER_PROFILE
 from quayline.medallion.facts import AMOUNTS, LINE_IDS
 from quayline.operators.checks import require_same_rows
-from quayline.plans.inputs import bronze_lines, typed_lines
+from quayline.plans.inputs import bronze_lines
 from quayline.plans.storing import CORRECTED_TABLE, CURRENT_VIEW, store_silver
 from quayline.sources.raw import read_table
 from quayline.sources.warehouse import Warehouse
@@ -16,7 +16,7 @@ from quayline.sources.warehouse import Warehouse
 
 def silver_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the typed lines: business names, parsed times, a late flag and no personal data."""
-    bronze = bronze_lines(spark, data_dir)
+    bronze = bronze_lines(spark, data_dir, spread=True)
     stored = store_silver(
         Warehouse(spark, output), "silver.order_lines_typed", silver.typed(bronze), bronze=bronze
     )
@@ -49,7 +49,7 @@ def silver_typed(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def silver_standardise(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lines with tidy place and channel labels and their canonical keys."""
-    typed = typed_lines(spark, data_dir)
+    typed = silver.typed(bronze_lines(spark, data_dir, spread=True))
     warehouse, lines = Warehouse(spark, output), silver.standardised(typed)
     stored = store_silver(warehouse, "silver.order_lines_standardised", lines, typed=typed)
     added = (f"{label}_{form}" for form in ("std", "key") for label in silver.STANDARDISED_LABELS)
@@ -73,8 +73,8 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    fixes = corrections.effective_fixes(read_table(spark, data_dir, "text_fixes"))
-    bronze = bronze_lines(spark, data_dir)
+    fixes = corrections.Corrections(read_table(spark, data_dir, "text_fixes"))
+    bronze = bronze_lines(spark, data_dir, spread=True)
     typed = silver.typed(bronze)
     standardised = silver.standardised(typed)
     corrected = silver.corrected(standardised, fixes)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from quayline.errors import DataContractError
 from quayline.medallion import bronze, quality
-from quayline.medallion.star import HASH_KEYS, Star
+from quayline.medallion.dimensions import HASH_KEYS
+from quayline.medallion.star import Star
 from quayline.operators.checks import require_absent, require_same_rows, require_text
 from quayline.sources.schemas import ORDER_LINES, PERSONAL_COLUMNS
 from quayline.sources.warehouse import Warehouse

@@ -61,8 +61,7 @@ def pages(all_lines: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]
         (F.col("user_role") == EXECUTIVE) | F.isnotnull("audience_market")
     )
     lines = reported(seen)
-    history = retention.customer_months(seen, ["customer_segment", *AUDIENCE])
-    months = reported(history, "month_start")
+    months = retention.customer_months(seen, ["customer_segment", *AUDIENCE])
 
     def visual(compute: Callable[..., DataFrame], *inputs: DataFrame) -> Callable[[], DataFrame]:
         return partial(compute, *(inputs or [lines]), per=AUDIENCE)
@@ -95,7 +94,7 @@ def pages(all_lines: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]
         "retention": {
             "new_returning": visual(retention.new_and_returning, months),
             "segment_retention": visual(retention.segment_retention, months, lines),
-            "cohort_retention": visual(retention.cohort_retention, history),
+            "cohort_retention": visual(retention.cohort_retention, months),
         },
         "data_trust": {"load_indicators": visual(trust.load_indicators, seen)},
         "all_pages": {"cards": visual(cards.page_cards), "filter_domains": visual(filter_domains)},

@@ -13,7 +13,7 @@ from quayline.functions.alerts import returning_rate_status
 from quayline.functions.dates import year_month
 from quayline.functions.numbers import or_zero, ratio
 from quayline.operators.joins import join_groups
-from quayline.reports.selection import HIDDEN_YEARS, average_line
+from quayline.reports.selection import average_line, is_reported
 from quayline.semantic.attributes import purchases, with_attributes
 from quayline.semantic.groups import evaluate
 
@@ -32,7 +32,8 @@ def customer_months(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def new_and_returning(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per month, customers who began in it and customers who began before its year."""
     counts = (
-        months.select(*per, "customer_id", "month_start", "order_year", "cohort_month")
+        months.where(is_reported(F.col("order_year")))
+        .select(*per, "customer_id", "month_start", "order_year", "cohort_month")
         .distinct()
         .groupBy(*per, "order_year", "month_start")
         .agg(
@@ -59,7 +60,7 @@ def segment_retention(months: DataFrame, lines: DataFrame, per: Sequence[str] =
     is_new = F.year("cohort_month") == F.col("order_year")
     counts = ["active_customers", "new_customers", "returning_customers", "returning_rate"]
     flagged = months.withColumns({"is_new": is_new, "is_returning": ~is_new})
-    customers = evaluate(flagged, counts, by, levels)
+    customers = evaluate(flagged.where(is_reported(F.col("order_year"))), counts, by, levels)
     orders = evaluate(purchases(lines), ["orders"], by, levels)
     keys = [*per, "level", "order_year", "customer_segment"]
     return join_groups(customers, orders, keys, "inner").select(
@@ -70,10 +71,8 @@ def segment_retention(months: DataFrame, lines: DataFrame, per: Sequence[str] =
     )
 
 
-def cohort_retention(
-    months: DataFrame, per: Sequence[str] = (), hidden_years: Sequence[int] = HIDDEN_YEARS
-) -> DataFrame:
-    """The share of each cohort that buys in each later year. ``months`` covers all years."""
+def cohort_retention(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The share of each cohort that buys in each later year."""
     customers = months.groupBy(*per, "customer_id", "cohort_month").agg(
         F.sort_array(F.collect_set("order_year")).alias("years")
     )
@@ -85,7 +84,7 @@ def cohort_retention(
     return (
         habits.withColumn("all_years", all_years)
         .withColumn("selected_year", F.explode("all_years"))
-        .where((year > F.year("cohort_month")) & ~year.isin(list(hidden_years)))
+        .where((year > F.year("cohort_month")) & is_reported(year))
         .groupBy(*per, "selected_year", "cohort_month")
         .agg(
             F.sum("customers").alias("cohort_size"),

@@ -1,6 +1,8 @@
 """What the report shows by default, and what its readers can switch and filter."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +29,19 @@ SLICERS = {
 MARKET_AND_TOTAL = {"market": ["market"], "total": []}
 
 
-def reported(
-    rows: DataFrame, date: str = "order_date", hidden_years: Sequence[int] = HIDDEN_YEARS
-) -> DataFrame:
-    """Leave out the hidden years. Rows without a readable date stay."""
-    return rows.where(~or_zero(F.year(date)).isin(list(hidden_years)))
+def is_reported(year: Column) -> Column:
+    """Whether the report shows a year. Lines without a readable date are shown."""
+    return ~or_zero(year).isin(*HIDDEN_YEARS)
+
+
+def reported(lines: DataFrame) -> DataFrame:
+    """The lines that the report shows."""
+    is_shown = is_reported(F.year("order_date"))
+    if "order_ts_raw" in lines.columns:
+        # A search for the years' digits settles most lines without parsing their date.
+        lacks_year = (~F.col("order_ts_raw").contains(str(year)) for year in HIDDEN_YEARS)
+        is_shown = reduce(operator.and_, lacks_year) | is_shown
+    return lines.where(is_shown)
 
 
 def average_line(measure: str, per: Sequence[str]) -> Column:

@@ -92,12 +92,14 @@ def with_attributes(lines: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def dated(lines: DataFrame) -> DataFrame:
     """The lines whose order date could be read."""
-    return lines.where(F.isnotnull("order_date"))
+    # A plain filter would be pushed below the parsing of the date, which would then run twice.
+    parsed_once = lines.withColumn("order_date", F.explode(F.array("order_date")))
+    return parsed_once.where(F.isnotnull("order_date"))
 
 
 def purchases(lines: DataFrame) -> DataFrame:
     """The dated lines of known customers: what customer history is made of."""
-    return lines.where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
+    return dated(lines.where(F.isnotnull("customer_id")))
 
 
 def qualifying(lines: DataFrame) -> DataFrame:

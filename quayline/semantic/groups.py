@@ -15,7 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.operators.reshape import stack
+from quayline.operators.reshape import constant_rows, stack
 from quayline.semantic.attributes import with_attributes
 from quayline.semantic.measures import (
     BASE_CASE,
@@ -54,6 +54,9 @@ def evaluate(
         # Copies of a line share all attributes, so they are removed once and not once per level.
         items = lines.select(*dict.fromkeys([*by, *level_keys, "order_item_id"])).distinct()
         parts.append(_contributions(items, {"order_items": MEASURES["lines"]}, by, levels))
+    if not by and (overall := [name for name, keys in (levels or {}).items() if not keys]):
+        # A row that adds nothing, so that even a selection without lines has its total.
+        parts.append(constant_rows(lines.sparkSession, ({"level": name} for name in overall)))
 
     keys = [*by, "level", *level_keys] if levels else list(by)
     totals = (a.finish(a.merge(f"_{name}")).alias(name) for name, a in aggregates.items())

@@ -1,7 +1,7 @@
 """The place where jobs store their tables."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,12 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
+    def read_all(self, layer: str, names: Collection[str]) -> dict[str, DataFrame] | None:
+        """Read several tables of one layer; None unless all of them are stored."""
+        if all(self.exists(f"{layer}.{name}") for name in names):
+            return {name: self.read(f"{layer}.{name}") for name in names}
+        return None
+
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, schema included, and return it as stored."""
         self._create_schema_of(table)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions.numbers import money_sum
 from quayline.medallion import silver
 from quayline.medallion.changes import bronze_changes, typed_changes
-from quayline.medallion.corrections import effective_fixes
+from quayline.medallion.corrections import Corrections
 from quayline.sources.warehouse import Warehouse
 from quayline.streaming.job import FeedJob, with_change_month
 
@@ -27,7 +27,7 @@ class BronzeIngest(FeedJob):
         return with_change_month(bronze_changes(changes))
 
     def absorb(self, changes: DataFrame) -> None:
-        self.table.insert_new(self._stamped(changes), ["change_id"])
+        self.table.insert_new(self._stamped(changes.distinct()), ["change_id"])
 
     def ingestion_log(self) -> DataFrame:
         """Per delivered batch: its size, how much of it came late, and a control total."""
@@ -54,7 +54,7 @@ class SilverClean(FeedJob):
 
     def __init__(self, warehouse: Warehouse, feed: DataFrame, fixes: DataFrame):
         super().__init__(warehouse, feed)
-        self.fixes = effective_fixes(fixes)
+        self.fixes = Corrections(fixes)
         self.table = self.open_table(self.name, self._cleaned(self.no_changes))
 
     def _cleaned(self, changes: DataFrame) -> DataFrame:
@@ -62,4 +62,4 @@ class SilverClean(FeedJob):
         return with_change_month(silver.corrected(standardised, self.fixes))
 
     def absorb(self, changes: DataFrame) -> None:
-        self.table.insert_new(self._cleaned(changes), ["change_id"])
+        self.table.insert_new(self._cleaned(changes.distinct()), ["change_id"])

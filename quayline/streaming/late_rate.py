@@ -26,7 +26,7 @@ class DailyLateRate(FeedJob):
 
     def absorb(self, changes: DataFrame) -> None:
         sightings = _sightings(changes)
-        self.sightings.insert_new(sightings, SIGHTING)
+        self.sightings.insert_new(sightings.distinct(), SIGHTING)
         touched = sightings.agg(F.collect_set(CHANGE_MONTH), F.collect_set("change_date"))
         months, days = touched.first()
         is_touched = F.col(CHANGE_MONTH).isin(months) & F.col("change_date").isin(days)

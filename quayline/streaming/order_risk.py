@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from quayline.functions.numbers import money_sum
 from quayline.functions.tariffs import CANCELED, FLAT_SLA_PENALTY_RATE
-from quayline.medallion.changes import VERSION
+from quayline.medallion.changes import LINE, VERSION
 from quayline.operators.joins import Lookup, lookup
 from quayline.operators.merge import newest
 from quayline.operators.reshape import stack
 from quayline.sources.warehouse import Warehouse
 from quayline.streaming.job import CHANGE_MONTH, FeedJob, with_change_month
 
-LINE = ["order_item_id"]
-
 
 class OrderRisk(FeedJob):
     """Logs every version of every line, and recomputes the orders that a micro-batch concerns.
@@ -30,7 +28,7 @@ class OrderRisk(FeedJob):
         self.table = self.open_table(self.name, _order_states(versions))
 
     def absorb(self, changes: DataFrame) -> None:
-        self.versions.insert_new(_versions(changes), ["change_id"])
+        self.versions.insert_new(_versions(changes).distinct(), ["change_id"])
         log = self.versions.read()
         if self.table.exists():
             lines = _lines_to_restate(log, changes)

@@ -35,8 +35,10 @@ def test_on_the_sample(spark, sample_dir, name):
         "enrich_sales",
         "geo_delay_hotspots",
         "gold_dim_product",
+        "gold_fact_sales",
         "incremental_line_upsert",
         "report_saved_views",
+        "silver_apply_fixes",
         "star_sales_slice",
         "text_fix_backlog",
     ],

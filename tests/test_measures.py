@@ -241,3 +241,9 @@ def test_a_mix_of_measures_takes_one_scan_and_two_shuffles(awkward_lines):
 def test_a_report_reads_only_its_own_columns(spark, sample_dir):
     plan = plan_of(reports.report_late_trend(spark, sample_dir))
     assert "struct<order_id:bigint,order_date_dateorders:string,late_delivery_risk:int>" in plan
+
+
+def test_a_selection_without_lines_still_has_its_total(ask):
+    nothing = {"market": ["Atlantis"]}
+    result = ask(["net_sales", "late_rate"], by=["market"], subtotals=True, include=nothing)
+    assert result == [("total", None, 0.0, None)]
