@@ -28,6 +28,28 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.groupBy(*key).agg(latest).select(*key, "_row.*").select(*rows.columns)
 
 
+def _merged(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Per key the newest row, with a change winning a tie, and the ``keep`` columns as stored."""
+    is_stored = F.col("_is_stored")
+    values = [name for name in changes.columns if name not in (*key, *keep)]
+    return (
+        stored.withColumn("_is_stored", F.lit(True))
+        .unionByName(changes.withColumn("_is_stored", F.lit(False)))
+        .groupBy(*key)
+        .agg(
+            F.max_by(F.struct(*values), F.struct(*version, ~is_stored)).alias("_new"),
+            F.max_by(F.struct(*keep), F.struct(is_stored, *version)).alias("_old"),
+        )
+        .select(*key, "_new.*", "_old.*")
+    )
+
+
 class MergeTable:
     """A warehouse table that changes in place, partitioned by one non-null column.
 
@@ -102,23 +124,18 @@ class MergeTable:
             self.replace_partitions(newest(changes, key, version) if version else changes)
             return
 
-        stored, changes = seed if is_new else self.read(), materialise(changes)
+        changes = materialise(changes)
         changed = Lookup(changes.select(*key).distinct(), key)
-        rivals = (
-            changed.join(stored, "semi")
-            .withColumn("_is_stored", F.lit(True))
-            .unionByName(changes.withColumn("_is_stored", F.lit(False)))
-        )
-        fixed = [self.partition, *keep]
-        values = [name for name in self.schema.names if name not in (*key, *fixed)]
-        winners = rivals.groupBy(*key).agg(
-            F.max_by(F.struct(*values), F.struct(*version, ~F.col("_is_stored"))).alias("_new"),
-            F.max_by(F.struct(*fixed), F.struct("_is_stored", *version)).alias("_old"),
-        )
-        winners = materialise(winners.select(*key, "_new.*", "_old.*"))
-        if not is_new:
-            stored = stored.where(F.col(self.partition).isin(self.partitions_of(winners)))
-        self.replace_partitions(changed.join(stored, "anti").unionByName(winners))
+        stored = seed if is_new else self._touched_partitions(changes, changed)
+        kept, rivals = changed.join(stored, "anti"), changed.join(stored, "semi")
+        merged = _merged(rivals, changes, key, version, [self.partition, *keep])
+        self.replace_partitions(kept.unionByName(merged))
+
+    def _touched_partitions(self, changes: DataFrame, changed: Lookup) -> DataFrame:
+        """The stored rows of the partitions to rewrite. Of the others, only the keys are read."""
+        stored = self.read()
+        touched = self.partitions_of(changed.join(stored, "semi").unionByName(changes))
+        return stored.where(F.col(self.partition).isin(touched))
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.select(*self.schema.names).write.partitionBy(self.partition)

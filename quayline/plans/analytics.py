@@ -182,7 +182,8 @@ def contract_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def rls_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manager's headline figures over only their markets, beside the executive's."""
     rights = read_table(spark, data_dir, "user_markets")
-    return security.user_totals(typed_lines(spark, data_dir), rights)
+    facts = build_facts(typed_lines(spark, data_dir))
+    return security.user_totals(facts["fact_sales"], facts["fact_fulfilment"], rights)
 
 
 def rls_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions.numbers import or_zero
 from quayline.operators.joins import lookup
 from quayline.semantic.attributes import with_attributes
-from quayline.semantic.audiences import audience_totals, number_audiences
+from quayline.semantic.audiences import audience_totals, number_audiences, viewers_of
 from quayline.semantic.measures import LEVERS, Scenario, measure_columns
 from quayline.semantic.security import visible_markets
 from quayline.session import materialise
@@ -50,9 +50,8 @@ def view_totals(lines: DataFrame, views: DataFrame, user_markets: DataFrame) ->
         visible = visible.where(_passes(selection))
 
     measures = ["lines", "orders", "net_sales", "late_rate", "market_title"]
-    totals = audience_totals(
-        lines, views.select("view_id", "slot"), visible.select("slot", *cells.columns), measures
-    )
+    viewers = viewers_of(visible.select("slot", *cells.columns))
+    totals = audience_totals(lines, views.select("view_id", "slot"), viewers, measures)
     return totals.select("view_id", *measure_columns(measures))
 
 
@@ -76,7 +75,7 @@ def view_scenarios(lines: DataFrame, views: DataFrame) -> DataFrame:
 
     measures = ["net_sales", "cost_to_serve", "rebate", "true_net_profit"]
     return (
-        audience_totals(lines, views, seen.select("slot", "market"), measures)
+        audience_totals(lines, views, viewers_of(seen.select("slot", "market")), measures)
         .join(seen.groupBy("slot").agg(F.sum("short").alias("short")), "slot", "left")
         .withColumn("lines_below_moq", or_zero("short"))
         .select("view_id", *LEVERS, *measure_columns(measures, scenario))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.operators.joins import join_groups, lookup
+from quayline.operators.joins import Lookup
 from quayline.semantic.measures import aggregates_for
 from quayline.semantic.overlap import BLOCK, block_of, evaluate_slots, range_mask
 from quayline.session import materialise
@@ -13,26 +13,35 @@ from quayline.session import materialise
 
 def number_audiences(audiences: DataFrame) -> DataFrame:
     """Give each row a ``slot``. The numbers are stored, so that a retried task sees the same."""
-    return materialise(audiences.withColumn("slot", F.monotonically_increasing_id()))
+    # Each partition starts a new block of slots, so small ones are merged first.
+    packed = audiences.hint("rebalance")
+    return materialise(packed.withColumn("slot", F.monotonically_increasing_id()))
 
 
-def audience_totals(
-    lines: DataFrame, audiences: DataFrame, visible: DataFrame, measures: Sequence[str]
-) -> DataFrame:
-    """Add to numbered ``audiences`` the aggregates behind ``measures``, over the lines each sees.
+def viewers_of(visible: DataFrame) -> Lookup:
+    """For each combination of some line attributes, the audiences that see it, as bit masks.
 
-    ``visible`` has a ``slot`` and some attributes of the lines: an audience sees the lines that
-    equal one of its rows, null being equal to null. Repeated rows change nothing. An audience
-    that sees nothing stays, with totals of 0.
+    ``visible`` has a ``slot`` and those attributes: an audience sees the lines that equal one of
+    its rows, null being equal to null. Repeated rows change nothing.
     """
     cell = [name for name in visible.columns if name != "slot"]
     slot = F.col("slot")
-    viewers = visible.groupBy(*cell, block_of(slot).alias(BLOCK)).agg(
+    masks = visible.groupBy(*cell, block_of(slot).alias(BLOCK)).agg(
         F.bit_or(range_mask(slot, slot, block_of(slot))).alias("seen")
     )
+    return Lookup(masks, cell)
+
+
+def audience_totals(
+    lines: DataFrame, audiences: DataFrame, viewers: Lookup, measures: Sequence[str]
+) -> DataFrame:
+    """Add to numbered ``audiences`` the aggregates behind ``measures``, over the lines each sees.
+
+    An audience that sees nothing stays, with totals of 0.
+    """
     aggregates = aggregates_for(measures)
-    totals = evaluate_slots(lookup(lines, viewers, cell, "inner"), list(aggregates), ["seen"])
-    return join_groups(audiences, totals, ["slot"], "left").select(
+    totals = evaluate_slots(viewers.join(lines, "inner"), list(aggregates), ["seen"])
+    return audiences.join(totals, "slot", "left").select(
         *audiences.columns,
         *(a.finish(F.col("seen")[name]).alias(name) for name, a in aggregates.items()),
     )

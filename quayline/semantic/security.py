@@ -15,7 +15,7 @@ from quayline.functions.text import access_key
 from quayline.medallion.star import FACTS, Star
 from quayline.operators.joins import Lookup, join_groups
 from quayline.operators.reshape import constant_rows, stack
-from quayline.semantic.audiences import audience_totals, number_audiences
+from quayline.semantic.audiences import audience_totals, number_audiences, viewers_of
 from quayline.semantic.measures import measure_columns
 from quayline.session import materialise
 
@@ -79,27 +79,25 @@ def visible_markets(users: DataFrame, markets: DataFrame, user_markets: DataFram
     return join_groups(asking, grants, ["user_role", "email_key"], "inner").drop("email_key")
 
 
-def user_totals(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
-    """Headline sales and delivery figures of every manager, beside the executive's."""
+def user_totals(sales: DataFrame, fulfilment: DataFrame, user_markets: DataFrame) -> DataFrame:
+    """Headline figures of every manager and of the executive, with both facts restricted alike."""
     managers = user_markets.select(
         F.lit(MARKET_MANAGER).alias("user_role"), access_key("user_email").alias("user_email")
     )
-    executive = constant_rows(lines.sparkSession, [{"user_role": EXECUTIVE}])
+    executive = constant_rows(sales.sparkSession, [{"user_role": EXECUTIVE}])
     users = number_audiences(stack([managers.dropna(), executive]).distinct())
-    markets = materialise(lines.select("market").distinct())
+    markets = materialise(sales.select("market").distinct())
     visible = materialise(visible_markets(users, markets, user_markets).select("slot", "market"))
 
-    measures = ["lines", "orders", "active_customers", "net_sales", "late_rate"]
+    viewers = viewers_of(visible)
+    totals = audience_totals(sales, users, viewers, ["lines", "active_customers", "net_sales"])
+    totals = audience_totals(fulfilment, totals, viewers, ["orders", "late_rate"])
     reach = visible.groupBy("slot").agg(F.count_distinct(access_key("market")).alias("markets"))
-    return (
-        audience_totals(lines, users, visible, measures)
-        .join(reach, "slot", "left")
-        .select(
-            "user_role",
-            "user_email",
-            or_zero("markets").alias("markets"),
-            *measure_columns(measures),
-        )
+    return totals.join(reach, "slot", "left").select(
+        "user_role",
+        "user_email",
+        or_zero("markets").alias("markets"),
+        *measure_columns(["lines", "orders", "active_customers", "net_sales", "late_rate"]),
     )
 
 

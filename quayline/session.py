@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -84,9 +85,10 @@ def fresh_folder(spark: SparkSession) -> str:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that is read several times."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlsplit(folder).path not in in_use:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
