@@ -12,7 +12,8 @@ from quayline.errors import DataContractError
 from quayline.plans.analytics import measure_query
 from quayline.plans.catalogue import JOBS, purpose
 from quayline.plans.incremental import FEED
-from quayline.semantic.measures import Scenario, glossary
+from quayline.plans.view import View
+from quayline.semantic.measures import LEVERS, Scenario, glossary
 from quayline.semantic.periods import GRAINS
 from quayline.semantic.query import CALCULATIONS, DATE_ROLES, MeasureQuery
 from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User
@@ -25,7 +26,9 @@ from quayline.streaming.order_risk import OrderRisk
 
 log = logging.getLogger("quayline")
 
-JOB_OPTIONS = ("output", "batch_id", "as_of", "use_corrected_labels")
+VIEW_OPTIONS = ("output", "include", "manager", *LEVERS)
+RUN_OPTIONS = (*VIEW_OPTIONS, "batch_id", "as_of", "use_corrected_labels")
+UNSET = (None, False, [])
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -44,8 +47,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def list_jobs(_: argparse.Namespace) -> None:
-    """List the jobs."""
+def list_jobs(args: argparse.Namespace) -> None:
+    """List the jobs, or describe one."""
+    if args.job:
+        print(inspect.getdoc(JOBS[args.job]))
+        return
     for name, job in JOBS.items():
         print(f"{name:28}{purpose(job)}")
 
@@ -59,9 +65,14 @@ def list_measures(_: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run one job."""
     job = JOBS[args.job]
-    options = {name: getattr(args, name) for name in JOB_OPTIONS if getattr(args, name)}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{args.job} doesn't take --{name.replace('_', '-')}")
+    parameters = inspect.signature(job).parameters
+    options = {name: value for name in RUN_OPTIONS if (value := getattr(args, name)) not in UNSET}
+    if "view" in parameters:
+        options = {name: value for name, value in options.items() if name not in VIEW_OPTIONS}
+        include = _values_by_name(args.include)
+        options["view"] = View(include, _user(args), _scenario(args), args.output)
+    if unknown := sorted(options.keys() - parameters.keys()):
+        raise ValueError(f"{args.job} doesn't take --{unknown[0].replace('_', '-')}")
     _deliver(job(_session(args), args.data, **options), args)
 
 
@@ -78,10 +89,9 @@ def ask(args: argparse.Namespace) -> None:
         calculation=args.calculation,
         date_role=args.date_role,
         subtotals=args.subtotals,
-        scenario=Scenario(args.freight_surcharge, args.moq_threshold, args.rebate_shift),
+        scenario=_scenario(args),
     )
-    user = User(EXECUTIVE) if args.manager is None else User(MARKET_MANAGER, args.manager)
-    _deliver(measure_query(_session(args), args.data, args.output, query, user), args)
+    _deliver(measure_query(_session(args), args.data, args.output, query, _user(args)), args)
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -105,6 +115,14 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
 
 
+def _user(args: argparse.Namespace) -> User:
+    return User(EXECUTIVE) if args.manager is None else User(MARKET_MANAGER, args.manager)
+
+
+def _scenario(args: argparse.Namespace) -> Scenario:
+    return Scenario(args.freight_surcharge, args.moq_threshold, args.rebate_shift)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -135,6 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--output", help="root of the warehouse")
     source.add_argument("--master", help="Spark master, unless spark-submit names it")
     source.add_argument("--conf", help="a Spark setting", **pairs)
+    view = argparse.ArgumentParser(add_help=False)
+    view.add_argument("--include", help="keep lines with this value", **pairs)
+    view.add_argument("--manager", metavar="EMAIL", help="see only this manager's markets")
+    view.add_argument("--freight-surcharge", type=float, default=0.0, help="0.1 is 10%%")
+    view.add_argument("--moq-threshold", type=int, default=0, help="minimum order quantity")
+    view.add_argument("--rebate-shift", type=float, default=0.0, help="0.01 is one point")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, help="otherwise, the rows to print")
@@ -147,10 +171,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    command("jobs", list_jobs)
+    command("jobs", list_jobs).add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
     command("glossary", list_measures)
 
-    job = command("run", run, source, result)
+    job = command("run", run, source, view, result)
     job.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
     job.add_argument("--batch-id", help="the id with which a load stamps its rows")
     job.add_argument("--as-of", help="the first day that a model may not learn from", **day)
@@ -158,10 +182,9 @@ def _parser() -> argparse.ArgumentParser:
         "--use-corrected-labels", action="store_true", help="key gold on repaired place names"
     )
 
-    question = command("ask", ask, source, result)
+    question = command("ask", ask, source, view, result)
     question.add_argument("measures", nargs="+", help="see the command 'glossary'")
     question.add_argument("--by", nargs="+", default=[], help="attributes to group by")
-    question.add_argument("--include", help="keep lines with this value", **pairs)
     question.add_argument("--exclude", help="leave out lines with this value", **pairs)
     question.add_argument("--start", help="first day selected", **day)
     question.add_argument("--end", help="last day selected", **day)
@@ -169,10 +192,6 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--calculation", choices=CALCULATIONS, default="Current")
     question.add_argument("--date-role", choices=DATE_ROLES, default="order_date")
     question.add_argument("--subtotals", action="store_true")
-    question.add_argument("--freight-surcharge", type=float, default=0.0, help="0.1 is 10%%")
-    question.add_argument("--moq-threshold", type=int, default=0, help="minimum order quantity")
-    question.add_argument("--rebate-shift", type=float, default=0.0, help="0.01 is one point")
-    question.add_argument("--manager", metavar="EMAIL", help="see only this manager's markets")
 
     streams = command("watch", watch, source)
     streams.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")

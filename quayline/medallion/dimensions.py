@@ -6,6 +6,7 @@ customer moves, a city has two spellings. The quality checks report that. To sli
 """
 
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +35,9 @@ PRODUCT_ATTRIBUTES = (
     "product_status",
 )
 
+# In Unix seconds, earlier than the year 1.
+BEFORE_ALL_TIMES = -(10**11)
+
 # The surrogate keys, and the labels whose canonical keys each of them hashes.
 HASH_KEYS = {"geo_key": DESTINATION_LABELS, "channel_key": CHANNEL_LABELS}
 
@@ -158,12 +162,15 @@ def one_member_per_key(dimension: DataFrame, key: str) -> DataFrame:
 
 def current_customers(lines: DataFrame) -> DataFrame:
     """One row per customer: the profile on their latest line, and how many they have had."""
+    # Time and line id are packed into one number: a struct would make Spark sort all the lines.
+    ids, lowest_id = F.lit(Decimal(1 << 64)), F.lit(Decimal(-1 << 63))
+    seconds = F.coalesce(F.unix_seconds("order_ts"), F.lit(BEFORE_ALL_TIMES)).cast("decimal(12)")
     profiles = (
         lines.where(F.isnotnull("customer_id"))
         .groupBy("customer_id", *CUSTOMER_PROFILE)
-        .agg(F.max(F.struct("order_ts", "order_item_id")).alias("latest"))
+        .agg(F.max(seconds * ids + (F.col("order_item_id") - lowest_id)).alias("latest"))
     )
-    source = F.col("latest.order_item_id").alias("source_order_item_id")
+    source = (F.pmod("latest", ids) + lowest_id).cast("bigint").alias("source_order_item_id")
     customers = profiles.groupBy("customer_id").agg(
         F.max_by(F.struct(source, *CUSTOMER_PROFILE), "latest").alias("current"),
         F.count("*").alias("profiles"),

@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 # A key is hot if it may hold this share of the rows, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
-HOT_KEY_SPLITS = 256
+MIN_HOT_KEY_SPLITS = 256
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -57,8 +57,9 @@ class Lookup:
         types = [table.schema[key].dataType for key in offered]
         row_hash = F.xxhash64(*(value.cast(to) for value, to in zip(wanted, types)))
         hot = rows.select(row_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        split = F.when(row_hash.isin(hot), F.spark_partition_id() % HOT_KEY_SPLITS).otherwise(0)
-        last_copy = F.when(F.xxhash64(*offered).isin(hot), HOT_KEY_SPLITS - 1).otherwise(0)
+        splits = max(MIN_HOT_KEY_SPLITS, rows.sparkSession.sparkContext.defaultParallelism)
+        split = F.when(row_hash.isin(hot), F.spark_partition_id() % splits).otherwise(0)
+        last_copy = F.when(F.xxhash64(*offered).isin(hot), splits - 1).otherwise(0)
         copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
         return (
             rows.withColumn("_split", split)

@@ -16,7 +16,12 @@ def bronze_ingest(
     output: str | None = None,
     batch_id: str = bronze.INITIAL_BATCH,
 ) -> DataFrame:
-    """Load delivered CSV files into bronze, and list every record with its outcome."""
+    """Load delivered CSV files into bronze, and list every record with its outcome.
+
+    Fields are matched by the names in each file's own header. A record is 'malformed' if it isn't
+    valid CSV or doesn't fit its header, and 'bad_id' without an integer line id. Such records are
+    kept apart with their text, so that one bad line never blocks a delivery.
+    """
     return store_delivery(Warehouse(spark, output), landing(spark, data_dir), batch_id).select(
         "file_name",
         "line_no",
@@ -37,12 +42,19 @@ def bronze_ingest(
 
 
 def bronze_clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each delivered file's display headers to unique snake-case column names."""
+    """Map each delivered file's display headers to unique snake-case column names.
+
+    One row per file and header position, as an audit trail from a column back to its source.
+    """
     return bronze.column_mapping(landing(spark, data_dir))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns delivered files lack or add, and how many records that affects."""
+    """Show which columns delivered files lack or add, and how many records that affects.
+
+    The load fills a missing column with nulls and ignores an unknown one, so without this report a
+    renamed column would go unnoticed.
+    """
     return bronze.schema_drift(landing(spark, data_dir))
 
 
@@ -57,12 +69,18 @@ def bronze_audit(
     output: str | None = None,
     batch_id: str = bronze.INITIAL_BATCH,
 ) -> DataFrame:
-    """Store the raw order lines unchanged, stamped with load time and batch id."""
+    """Store the raw order lines unchanged, stamped with load time and batch id.
+
+    Bronze applies no rule, so everything later can be rebuilt from it. A rerun replaces it.
+    """
     stamped = bronze_lines(spark, data_dir, batch_id, spread=True)
     return Warehouse(spark, output).overwrite("bronze.order_lines", stamped).drop("_ingest_ts")
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column but the personal ones: nulls, bad text and distinct values."""
+    """Profile every raw column but the personal ones: nulls, bad text and distinct values.
+
+    Meant as a first look after a load. Only the number of distinct values is an estimate.
+    """
     raw = read_table(spark, data_dir, "order_lines")
     return quality.column_profile(raw.drop(*PERSONAL_COLUMNS))

@@ -28,13 +28,20 @@ def _store_dimension(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFr
 
 
 def gold_star_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store both facts and all eight dimensions, and report their sizes and key uniqueness."""
+    """Store both facts and all eight dimensions, and report their sizes and key uniqueness.
+
+    A table whose keys repeat is marked as failed but still stored: the source describes some
+    customers, products and places in more than one way.
+    """
     star = build_star(typed_lines(spark, data_dir))
     return quality.key_uniqueness(store_gold(Warehouse(spark, output), star))
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the sales fact, with date, geography, channel and discount-band keys."""
+    """Store the sales fact, with date, geography, channel and discount-band keys.
+
+    One row per source line, repeats included, so that totals reconcile with the source.
+    """
     fact = facts.fact_sales(keyed_lines(spark, data_dir))
     return _store(Warehouse(spark, output), "fact_sales", fact).drop("market", "_ingest_ts")
 
@@ -42,7 +49,10 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, output: str | None = Non
 def gold_fact_fulfilment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the delivery fact, with both date roles and the shipping variance."""
+    """Store the delivery fact, with both date roles and the shipping variance.
+
+    It shares grain and keys with the sales fact, so that one filter narrows both alike.
+    """
     fact = facts.fact_fulfilment(keyed_lines(spark, data_dir))
     return _store(Warehouse(spark, output), "fact_fulfilment", fact).drop("market", "_ingest_ts")
 
@@ -50,7 +60,10 @@ def gold_fact_fulfilment(
 def gold_fact_order_item(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the wide fact that holds each line's sales, delivery and destination together."""
+    """Store the wide fact that holds each line's sales, delivery and destination together.
+
+    For ad-hoc queries that want no join. Its key coverage is saved in the audit layer.
+    """
     warehouse, lines = Warehouse(spark, output), typed_lines(spark, data_dir)
     fact = _store(warehouse, "fact_order_item", facts.fact_order_item(lines))
     require_same_rows(silver=lines, fact_order_item=fact)
@@ -65,26 +78,38 @@ def gold_fact_order_item(
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the calendar that covers every order and ship date."""
+    """Store the calendar that covers every order and ship date.
+
+    It has no gaps, so that days without sales still appear in a time series.
+    """
     calendar = dimensions.dim_date(typed_lines(spark, data_dir))
     return _store(Warehouse(spark, output), "dim_date", calendar)
 
 
 def gold_dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every distinct customer profile, free of personal data."""
+    """Store every distinct customer profile, free of personal data.
+
+    A customer who moved or changed segment has several rows; such ids are listed for audit.
+    """
     customers = dimensions.dim_customer(typed_lines(spark, data_dir))
     return _store_dimension(Warehouse(spark, output), "dim_customer", customers)
 
 
 def gold_dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every distinct product description, and mark the ids that have several."""
+    """Store every distinct product description, and mark the ids that have several.
+
+    A ``key_rows`` above 1 warns that joining on that id would multiply sales.
+    """
     products = dimensions.dim_product(typed_lines(spark, data_dir))
     stored = _store(Warehouse(spark, output), "dim_product", products)
     return dimensions.with_key_rows(stored, "product_card_id")
 
 
 def gold_dim_geo(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the destinations by country, state and city, with their surrogate key."""
+    """Store the destinations by country, state and city, with their surrogate key.
+
+    Every spelling stays. Spellings that share a key are listed for audit.
+    """
     places = dimensions.dim_geo(typed_lines(spark, data_dir))
     return _store_dimension(Warehouse(spark, output), "dim_geo", places)
 
@@ -92,7 +117,10 @@ def gold_dim_geo(spark: SparkSession, data_dir: str, output: str | None = None)
 def gold_dim_geo_corrected(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the destinations keyed on their corrected labels, with one row for each key."""
+    """Store the destinations keyed on their corrected labels, with one row for each key.
+
+    A corrupt and an intact spelling have different keys in the plain dimension, and one here.
+    """
     spellings = typed_lines(spark, data_dir).select(*silver.DESTINATION_LABELS).distinct()
     fixes = Corrections(read_table(spark, data_dir, "text_fixes"))
     repaired = silver.promote_corrections(silver.corrected(spellings, fixes, CORRECTED_DESTINATION))
@@ -101,7 +129,10 @@ def gold_dim_geo_corrected(
 
 
 def gold_dim_channel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the channels by market, region and shipping mode, with their surrogate key."""
+    """Store the channels by market, region and shipping mode, with their surrogate key.
+
+    Every spelling stays. Spellings that share a key are listed for audit.
+    """
     channels = dimensions.dim_channel(typed_lines(spark, data_dir))
     return _store_dimension(Warehouse(spark, output), "dim_channel", channels)
 
@@ -131,7 +162,10 @@ def gold_dim_lookups(spark: SparkSession, data_dir: str, output: str | None = No
 def dim_customer_current(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store exactly one row per customer: the profile on their latest line."""
+    """Store exactly one row per customer: the profile on their latest line.
+
+    Unlike the plain dimension, it can be joined to a fact without multiplying lines.
+    """
     customers = dimensions.current_customers(typed_lines(spark, data_dir))
     stored = _store(Warehouse(spark, output), "dim_customer_current", customers)
     require_unique(stored, "customer_id")
@@ -141,7 +175,10 @@ def dim_customer_current(
 def dim_customer_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store each customer's profiles with the days on which they held, to report sales as-was."""
+    """Store each customer's profiles with the days on which they held, to report sales as-was.
+
+    A sale belongs to the version from whose ``valid_from`` through whose ``valid_to`` it was made.
+    """
     history = dimensions.customer_history(typed_lines(spark, data_dir))
     return _store(Warehouse(spark, output), "dim_customer_history", history)
 
@@ -149,7 +186,11 @@ def dim_customer_history(
 def customer_first_purchase(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the customer dimension with each customer's first purchase date and cohort."""
+    """Store the customer dimension with each customer's first purchase date and cohort.
+
+    All dated lines count, canceled ones too, so that no report filter can move a cohort. Returns
+    one row per customer.
+    """
     lines = typed_lines(spark, data_dir)
     firsts = Lookup(dimensions.first_purchases(lines), ["customer_id"])
     _store(Warehouse(spark, output), "dim_customer", firsts.join(dimensions.dim_customer(lines)))
@@ -157,21 +198,30 @@ def customer_first_purchase(
 
 
 def gold_sanity_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check the grain, null keys and ranges of both facts, as stored or else newly built."""
+    """Check the grain, null keys and ranges of both facts, as stored or else newly built.
+
+    One row of findings, for a person to judge; odd values are never changed.
+    """
     stored = Warehouse(spark, output).read_all("gold", FACTS)
     built = stored or build_facts(typed_lines(spark, data_dir))
     return quality.fact_findings(built["fact_sales"], built["fact_fulfilment"])
 
 
 def gold_fk_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check that every fact row finds its members, in the star as stored or else newly built."""
+    """Check that every fact row finds its members, in the star as stored or else newly built.
+
+    One row per fact and relationship. Null keys come from the source, orphans from a wrong build.
+    """
     warehouse = Warehouse(spark, output)
     star = warehouse.read_all("gold", TABLE_KEYS) or build_star(typed_lines(spark, data_dir))
     return warehouse.overwrite("audit.key_coverage", quality.key_coverage(star))
 
 
 def gold_check_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List all checks of the star as observed against expected, with their severity."""
+    """List all checks of the star as observed against expected, with their severity.
+
+    These are the checks that the daily refresh must pass before it exports anything.
+    """
     warehouse = Warehouse(spark, output)
     lines = current_lines(warehouse, data_dir)
     star = warehouse.read_all("gold", TABLE_KEYS) or build_star(lines)

@@ -21,7 +21,11 @@ FEED = "order_line_feed"
 def incremental_line_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the daily batches into the stored lines, so that each stands in its newest version."""
+    """Merge the daily batches into the stored lines, so that each stands in its newest version.
+
+    The time of a change decides, not its arrival. A ledger of applied batches makes the job safe to
+    repeat. Returns all lines, each marked as inserted, updated or kept.
+    """
     lines = changes.merge_lines(
         Warehouse(spark, output), bronze_lines(spark, data_dir), read_table(spark, data_dir, FEED)
     )
@@ -44,7 +48,11 @@ def incremental_line_upsert(
 def incremental_month_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored monthly summary up to date, and show which figures were restated."""
+    """Bring the stored monthly summary up to date, and show which figures were restated.
+
+    Only months in which a changed line stands or stood are recomputed; the outcome equals a full
+    rebuild. One row per month and market, with the figures before and after.
+    """
     return changes.refresh_monthly_summary(
         Warehouse(spark, output), typed_lines(spark, data_dir), read_table(spark, data_dir, FEED)
     )
@@ -53,7 +61,10 @@ def incremental_month_refresh(
 def incremental_fk_check(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count, and save, the keys in each daily batch that the dimensions don't hold yet."""
+    """Count, and save, the keys in each daily batch that the dimensions don't hold yet.
+
+    Run it before loading a batch, to see which members must be added first.
+    """
     star = build_dimensions(typed_lines(spark, data_dir))
     checked = ("dim_date", "dim_customer", "dim_product", "dim_category", "dim_department")
     dimensions = {name: star[name] for name in checked}
@@ -66,14 +77,20 @@ def incremental_fk_check(
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Land the changes that have arrived in bronze, exactly once, and return the log per batch."""
+    """Land the changes that have arrived in bronze, exactly once, and return the log per batch.
+
+    Replayed rows are discarded and late ones kept. Each run goes on where the last one stopped.
+    """
     job = BronzeIngest(Warehouse(spark, output), stream_table(spark, data_dir, FEED))
     job.catch_up()
     return job.ingestion_log()
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the changes that have arrived into silver, and show which labels are still corrupt."""
+    """Clean the changes that have arrived into silver, and show which labels are still corrupt.
+
+    One row per change, cleaned by the same rules as the batch load and without personal data.
+    """
     fixes = read_table(spark, data_dir, "text_fixes")
     job = SilverClean(Warehouse(spark, output), stream_table(spark, data_dir, FEED), fixes)
     job.catch_up()
@@ -94,14 +111,21 @@ def stream_silver_clean(spark: SparkSession, data_dir: str, output: str | None =
 def stream_daily_late_rate(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Bring each market's daily late rate and alert band up to date with the arrived changes."""
+    """Bring each market's daily late rate and alert band up to date with the arrived changes.
+
+    A day counts the orders that were called late or on time that day, even if a later version says
+    otherwise. An update that arrives weeks late still restates its day.
+    """
     job = DailyLateRate(Warehouse(spark, output), stream_table(spark, data_dir, FEED))
     job.catch_up()
     return job.rates()
 
 
 def stream_order_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring each changing order's state, revenue at risk and SLA penalty up to date."""
+    """Bring each changing order's state, revenue at risk and SLA penalty up to date.
+
+    Only the newest version of each line counts, so a correction can clear an order's risk.
+    """
     job = OrderRisk(Warehouse(spark, output), stream_table(spark, data_dir, FEED))
     job.catch_up()
     return job.orders()

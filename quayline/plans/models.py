@@ -16,12 +16,19 @@ from quayline.sources.warehouse import Warehouse
 
 
 def discount_margin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each category's margin erodes with discount, and where it vanishes."""
+    """How fast each category's margin erodes with discount, and where it vanishes.
+
+    A straight line of margin on discount rate, fitted over the lines with positive net sales.
+    """
     return fit_margin_on_discount(typed_lines(spark, data_dir))
 
 
 def delay_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Separate what mode, region and season add to delivery time, and show what they leave over."""
+    """Separate what mode, region and season add to delivery time, and show what they leave over.
+
+    A combination whose ``mean_days`` exceed its ``fitted_days`` does worse than its parts explain.
+    The effects themselves are stored.
+    """
     combinations, effects = fit_delay_effects(typed_lines(spark, data_dir))
     Warehouse(spark, output).overwrite("models.delay_effects", effects)
     return combinations
@@ -33,7 +40,11 @@ def late_delivery_model(
     output: str | None = None,
     as_of: datetime.date = late_delivery.HOLDOUT_START,
 ) -> DataFrame:
-    """Learn from the orders before ``as_of``, and give later ones their chance of being late."""
+    """Learn from the orders before ``as_of``, and give later ones their chance of being late.
+
+    Only what is known at ordering is used, so that risky orders can be expedited in time. The model
+    and its quality on the scored orders are stored.
+    """
     warehouse = Warehouse(spark, output)
     orders = materialise(late_delivery.order_features(typed_lines(spark, data_dir)))
     is_past = F.col("order_date") < as_of
@@ -50,7 +61,10 @@ def customer_lapse_model(
     output: str | None = None,
     as_of: datetime.date = customer_lapse.SCORING_DAY,
 ) -> DataFrame:
-    """Give each customer their chance of not buying in the six months from ``as_of``."""
+    """Give each customer their chance of not buying in the six months from ``as_of``.
+
+    For prioritising retention work. The model and its quality on those months are stored.
+    """
     warehouse = Warehouse(spark, output)
     snapshots = materialise(customer_lapse.customer_snapshots(typed_lines(spark, data_dir), as_of))
     model = _stored_model(warehouse, "customer_lapse", customer_lapse.train(snapshots))
@@ -73,7 +87,11 @@ def _stored_model(warehouse: Warehouse, name: str, model: PipelineModel) -> Pipe
 def customer_value_segments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Group customers into five segments by recency, frequency and spend."""
+    """Group customers into five segments by recency, frequency and spend.
+
+    Segments are numbered by rising mean sales. Their centres and the scaling are stored, so that
+    new customers can be placed.
+    """
     traits = value_segments.customer_traits(typed_lines(spark, data_dir))
     customers, centres = value_segments.segment_customers(traits)
     Warehouse(spark, output).overwrite("models.value_segments", centres)
@@ -86,7 +104,10 @@ def net_sales_forecast(
     output: str | None = None,
     as_of: datetime.date = sales_forecast.FORECAST_START,
 ) -> DataFrame:
-    """Forecast each market's net sales for the six months from ``as_of``, and store the errors."""
+    """Forecast each market's net sales for the six months from ``as_of``, and store the errors.
+
+    The actuals and last year's monthly mean stand beside it, to show whether it can be trusted.
+    """
     warehouse = Warehouse(spark, output)
     forecast = sales_forecast.forecast_net_sales(typed_lines(spark, data_dir), as_of)
     stored = warehouse.overwrite("models.net_sales_forecast", forecast)

@@ -1,10 +1,17 @@
-"""Jobs that compute the report's pages. Unless stated otherwise they skip the hidden years."""
+"""Jobs that compute the data of the report's pages.
+
+A page takes a ``view`` with the reader's slicers, rights and what-if values. By default it shows
+an executive everything but the hidden years, in the base case.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.medallion.bronze import INITIAL_BATCH
-from quayline.plans.inputs import current_lines, report_lines, typed_lines
+from quayline.plans.inputs import current_lines, typed_lines
+from quayline.plans.view import EVERYTHING, View
 from quayline.reports import (
     cards,
     discounts,
@@ -17,99 +24,180 @@ from quayline.reports import (
     selection,
     trust,
 )
+from quayline.semantic.attributes import including
 from quayline.sources.raw import read_table
 from quayline.sources.warehouse import Warehouse
 
 
-def report_executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Executive page: from gross sales to true net profit, by market and overall."""
-    return executive.overview(report_lines(spark, data_dir))
+def report_executive_overview(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Executive page: from gross sales to true net profit, by market and overall.
+
+    Shows what is left once cost to serve, SLA penalties and rebates are paid. The total has its
+    own order count and rebate tier, so it isn't the sum of the markets.
+    """
+    return executive.overview(view.lines(spark, data_dir), scenario=view.scenario)
+
+
+def report_margin_waterfall(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Executive page: the five signed steps of the margin bridge.
+
+    Gross revenue, less discounts, cost to serve, SLA penalties and rebates, with a running total.
+    Cost of goods isn't a step, so the bridge ends above true net profit.
+    """
+    return executive.margin_waterfall(view.lines(spark, data_dir), scenario=view.scenario)
+
+
+def report_top_products(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Revenue page: the ten best-selling products, before and after cost to serve.
+
+    Reveals best sellers that lose money. Products go by name, and ties for tenth place all stay.
+    """
+    return revenue.top_products(view.lines(spark, data_dir), scenario=view.scenario)
+
+
+def report_top_categories(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Revenue page: the margins of the ten best-selling categories, on four axes.
+
+    The lines of those categories are regrouped by category, department, shipping mode and region,
+    to show where cost to serve eats into their gross margin.
+    """
+    return revenue.top_categories(view.lines(spark, data_dir), scenario=view.scenario)
+
 
+def report_dimension_switch(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Revenue and pricing pages: sales, profit, discount and margin on four axes.
 
-def report_margin_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Executive page: the five signed steps of the margin bridge."""
-    return executive.margin_waterfall(report_lines(spark, data_dir))
+    One row per axis and member, so that a chart can switch its axis without a new query. Each row
+    carries its axis's mean discount rate and margin, for the reference lines.
+    """
+    return revenue.dimension_switch(view.lines(spark, data_dir), scenario=view.scenario)
 
 
-def report_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue page: the ten best-selling products, before and after cost to serve."""
-    return revenue.top_products(report_lines(spark, data_dir))
+def report_profitability_map(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Profitability page: what each category earns after handling and freight.
 
+    One row per category name, with an alert band for its cost to serve as a share of net sales.
+    """
+    return revenue.profitability_map(view.lines(spark, data_dir), scenario=view.scenario)
 
-def report_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue page: the margins of the ten best-selling categories, on four axes."""
-    return revenue.top_categories(report_lines(spark, data_dir))
 
+def report_discount_bands(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Pricing page: how sales, profit and margin erode from one discount band to the next.
 
-def report_dimension_switch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and pricing pages: sales, profit, discount and margin on four axes."""
-    return revenue.dimension_switch(report_lines(spark, data_dir))
+    Lines with no rate, or one outside 0 to 25%, form a band without a key.
+    """
+    return discounts.discount_bands(view.lines(spark, data_dir), scenario=view.scenario)
 
 
-def report_profitability_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profitability page: what each category earns after handling and freight."""
-    return revenue.profitability_map(report_lines(spark, data_dir))
+def report_discount_leakage(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Leakage page: the categories that give away most discount, with margin and rebate.
 
+    Holds both ways to cut the table: the first 20 dense ranks, and the top 25 categories.
+    """
+    return discounts.leakage(view.lines(spark, data_dir), scenario=view.scenario)
 
-def report_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pricing page: sales, profit and margin by discount band."""
-    return discounts.discount_bands(report_lines(spark, data_dir))
 
+def report_discount_by_market(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Leakage page: discount per market and overall, with its alert band.
 
-def report_discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leakage page: the categories that give away most discount."""
-    return discounts.leakage(report_lines(spark, data_dir))
+    The band judges the effective rate, in which large lines weigh more than in the plain mean.
+    """
+    return discounts.by_market(view.lines(spark, data_dir), scenario=view.scenario)
 
 
-def report_discount_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leakage page: discount per market and overall, with its alert band."""
-    return discounts.by_market(report_lines(spark, data_dir))
+def report_trade_spend_trend(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Leakage page: monthly discounts and rebates against the average month.
 
+    Each month's rebate is tiered on that month's own net sales.
+    """
+    return discounts.trade_spend_trend(view.lines(spark, data_dir), scenario=view.scenario)
 
-def report_trade_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leakage page: monthly discounts and rebates against the average month."""
-    return discounts.trade_spend_trend(report_lines(spark, data_dir))
 
+def report_late_trend(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Operations page: the monthly late rate and its three-month rolling rate.
 
-def report_late_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operations page: the monthly late rate and its three-month rolling rate."""
-    return operations.late_trend(report_lines(spark, data_dir))
+    The rolling rate counts each order of the three months once; it isn't a mean of their rates.
+    """
+    return operations.late_trend(view.lines(spark, data_dir))
 
 
-def report_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operations pages: revenue on late orders and its penalty, by market and by category."""
-    return operations.risk_exposure(report_lines(spark, data_dir))
+def report_risk_exposure(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Operations pages: revenue on late orders and its penalty, by market and by category.
 
+    A late line puts at risk the lines of its order in the same market or category, and no others.
+    """
+    return operations.risk_exposure(view.lines(spark, data_dir))
 
-def report_operations_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operations page: delivery and its cost by market and shipping mode, with subtotals."""
-    return operations.pivot(report_lines(spark, data_dir))
 
+def report_operations_pivot(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Operations page: delivery and its cost by market and shipping mode, with subtotals.
 
-def report_shipping_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operations pages: real against scheduled days and freight by shipping mode."""
-    return operations.shipping_modes(report_lines(spark, data_dir))
+    An order shipped in two modes counts in both, but once in its market's subtotal.
+    """
+    return operations.pivot(view.lines(spark, data_dir), scenario=view.scenario)
 
 
-def report_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention page: new and returning customers per month."""
-    return retention.new_and_returning(retention.customer_months(typed_lines(spark, data_dir)))
+def report_shipping_modes(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Operations pages: real against scheduled days and freight by shipping mode.
 
+    Shows which modes promise more than they keep, and how far each is from the late-rate target.
+    """
+    return operations.shipping_modes(view.lines(spark, data_dir), scenario=view.scenario)
 
-def report_segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention page: active, new and returning customers per year and segment."""
-    lines = typed_lines(spark, data_dir)
-    months = retention.customer_months(lines, ["customer_segment"])
-    return retention.segment_retention(months, selection.reported(lines))
 
+def report_new_returning(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Retention page: new and returning customers per month.
 
-def report_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention page: the share of each cohort that buys again in each later year."""
-    return retention.cohort_retention(retention.customer_months(typed_lines(spark, data_dir)))
+    New customers began in the month, returning ones before its year. The rest are neither.
+    """
+    return retention.new_and_returning(view.customer_months(spark, data_dir))
+
+
+def report_segment_retention(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Retention page: active, new and returning customers per year and segment, with an alert.
+
+    A customer who changes segment counts in both, but once in the year's total.
+    """
+    months = view.customer_months(spark, data_dir, ["customer_segment"])
+    return retention.segment_retention(months, view.lines(spark, data_dir))
+
+
+def report_cohort_retention(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
+    """Retention page: the share of each first-purchase month that buys again in each later year.
+
+    A slicer on the year chooses the rows shown, but never shrinks a cohort.
+    """
+    slicers = dict(view.include)
+    years = {"selected_year": slicers.pop("order_year")} if "order_year" in slicers else {}
+    months = replace(view, include=slicers).customer_months(spark, data_dir)
+    return including(retention.cohort_retention(months), years)
 
 
 def report_data_trust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data-trust page: indicators for the first load and each daily batch, over all years."""
+    """Data-trust page: size and freshness of the first load and of each daily batch.
+
+    A load turns red if it repeats rows or lacks keys, so that readers can judge the other pages.
+    """
     initial = read_table(spark, data_dir, "order_lines").withColumns(
         {
             "source": F.lit("initial"),
@@ -124,18 +212,27 @@ def report_data_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI cards of the sales and operations pages, each with its alert band."""
-    return cards.page_cards(report_lines(spark, data_dir))
+def report_page_cards(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """The KPI cards of the sales and operations pages, each with its alert band.
+
+    One row per page and card. The title names the market if only one is in view.
+    """
+    return cards.page_cards(view.lines(spark, data_dir), scenario=view.scenario)
+
 
+def report_filter_domains(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """The value lists of the report's filters, in display order and with their line counts.
 
-def report_filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value lists of the report's filters, in display order."""
-    return selection.filter_domains(report_lines(spark, data_dir))
+    Values are offered exactly as stored, since that is how a slicer compares them.
+    """
+    return selection.filter_domains(view.lines(spark, data_dir))
 
 
 def report_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of every saved view, under its own years, filters and rights."""
+    """The headline figures of every saved view, under its own filters and its user's rights.
+
+    No year is hidden here. An empty list filters nothing, and a view that sees nothing gets zeros.
+    """
     return saved_views.view_totals(
         typed_lines(spark, data_dir),
         read_table(spark, data_dir, "report_views"),
@@ -144,12 +241,19 @@ def report_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profit of every saved what-if selection, over all years."""
+    """The profit of every saved what-if selection, over its markets and all years.
+
+    A slider with no value, or with several, falls back to the base case.
+    """
     views = read_table(spark, data_dir, "report_views")
     return saved_views.view_scenarios(typed_lines(spark, data_dir), views)
 
 
 def report_pack_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all nine pages for executives and each market as one snapshot; list its contents."""
+    """Publish all nine pages for executives and for each market as one snapshot.
+
+    Run it after a refresh: readers then get small stored tables that agree with each other.
+    Returns the snapshot's manifest, with the rows of each dataset and audience.
+    """
     warehouse, rights = Warehouse(spark, output), read_table(spark, data_dir, "user_markets")
     return pack.publish(warehouse, current_lines(warehouse, data_dir), rights)

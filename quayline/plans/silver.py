@@ -15,7 +15,10 @@ from quayline.sources.warehouse import Warehouse
 
 
 def silver_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the typed lines: business names, parsed times, a late flag and no personal data."""
+    """Store the typed lines: business names, parsed times, a late flag and no personal data.
+
+    Every line stays. A time that can't be read becomes null, with its raw text kept beside it.
+    """
     bronze = bronze_lines(spark, data_dir, spread=True)
     stored = store_silver(
         Warehouse(spark, output), "silver.order_lines_typed", silver.typed(bronze), bronze=bronze
@@ -48,7 +51,10 @@ def silver_typed(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def silver_standardise(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the lines with tidy place and channel labels and their canonical keys."""
+    """Store the lines with tidy place and channel labels and their canonical keys.
+
+    A key ignores case, padding and punctuation, so that the spellings of one place meet in gold.
+    """
     typed = silver.typed(bronze_lines(spark, data_dir, spread=True))
     warehouse, lines = Warehouse(spark, output), silver.standardised(typed)
     stored = store_silver(warehouse, "silver.order_lines_standardised", lines, typed=typed)
@@ -57,7 +63,11 @@ def silver_standardise(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def silver_apply_fixes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the lines with repaired country and city labels, and publish them as current."""
+    """Store the lines with repaired country and city labels, and publish them as current.
+
+    A label changes only if the correction table lists it exactly. Readers use the current view, so
+    they needn't know which silver table is the final one.
+    """
     warehouse = Warehouse(spark, output)
     stages = _stages(spark, data_dir)
     store_silver(warehouse, CORRECTED_TABLE, stages.pop("corrected"), **stages)
@@ -66,7 +76,10 @@ def silver_apply_fixes(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate silver: rows, grain, null keys, unread times and corrupt labels before and after."""
+    """Validate silver: rows, grain, null keys, unread times and corrupt labels before and after.
+
+    One row of counts. Only a difference in rows between bronze and a silver stage stops the job.
+    """
     stages = _stages(spark, data_dir)
     bronze_rows = F.lit(require_same_rows(**stages)).cast("bigint").alias("bronze_rows")
     return quality.silver_findings(stages["corrected"]).select(bronze_rows, "*")
@@ -82,7 +95,11 @@ def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def text_fixes_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge waiting batches of label corrections into the stored correction table."""
+    """Merge waiting batches of label corrections into the stored correction table.
+
+    The latest entry of the latest batch wins, even if it withdraws a correction. Returns the whole
+    table, with each label marked as inserted, updated or kept.
+    """
     merged = changes.merge_fixes(
         Warehouse(spark, output),
         read_table(spark, data_dir, "text_fixes"),
@@ -93,12 +110,19 @@ def text_fixes_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def text_fix_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List corrupt labels that still lack a correction, each with a likely spelling to review."""
+    """List corrupt labels that still lack a correction, each with a likely spelling to review.
+
+    The suggestion is the commonest intact label that fits around the lost letters. Nothing is
+    corrected until a person enters it.
+    """
     lines = read_table(spark, data_dir, "order_lines")
     return corrections.backlog(lines, read_table(spark, data_dir, "text_fixes"))
 
 
 def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all spellings and former names of a city under one display label."""
+    """Group all spellings and former names of a city under one display label.
+
+    Chains of corrections are followed to any length, in both directions. One row per label seen.
+    """
     lines = read_table(spark, data_dir, "order_lines")
     return corrections.city_clusters(lines, read_table(spark, data_dir, "text_fixes"))

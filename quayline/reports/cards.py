@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions import alerts
-from quayline.operators.reshape import spread_rows
+from quayline.operators.reshape import spread_rows, stack
 from quayline.semantic.groups import evaluate
 from quayline.semantic.measures import BASE_CASE, Scenario
 
@@ -46,7 +46,13 @@ def page_cards(
 ) -> DataFrame:
     """One row per page and card, with its value and, where the KPI has one, its alert band."""
     measures = list(dict.fromkeys(chain(*PAGE_CARDS.values())))
-    totals = evaluate(lines, [*measures, "market_title"], per, scenario=scenario)
+    # An aggregate of text makes Spark sort its input, so the title is found apart from the lines.
+    title = evaluate(lines.select(*per, "market").distinct(), ["market_title"], per)
+    totals = (
+        stack([evaluate(lines, measures, per, scenario=scenario), title])
+        .groupBy(*per)
+        .agg(*(F.max(name).alias(name) for name in (*measures, "market_title")))
+    )
     cards = (
         {
             "page": page,

@@ -7,7 +7,8 @@ from quayline.functions.numbers import or_zero
 from quayline.operators.joins import lookup
 from quayline.semantic.attributes import with_attributes
 from quayline.semantic.audiences import audience_totals, number_audiences, viewers_of
-from quayline.semantic.measures import LEVERS, Scenario, measure_columns
+from quayline.semantic.groups import evaluate
+from quayline.semantic.measures import LEVERS, Scenario, aggregates_for, measure_columns
 from quayline.semantic.security import visible_markets
 from quayline.session import materialise
 
@@ -48,11 +49,14 @@ def view_totals(lines: DataFrame, views: DataFrame, user_markets: DataFrame) ->
     visible = lookup(cells, chosen, ["market"], "inner")
     for selection in VIEW_FILTERS:
         visible = visible.where(_passes(selection))
+    visible = materialise(visible.select("slot", *cells.columns))
 
-    measures = ["lines", "orders", "net_sales", "late_rate", "market_title"]
-    viewers = viewers_of(visible.select("slot", *cells.columns))
-    totals = audience_totals(lines, views.select("view_id", "slot"), viewers, measures)
-    return totals.select("view_id", *measure_columns(measures))
+    measures = ["lines", "orders", "net_sales", "late_rate"]
+    return (
+        audience_totals(lines, views.select("view_id", "slot"), viewers_of(visible), measures)
+        .join(evaluate(visible, list(aggregates_for(["market_title"])), ["slot"]), "slot", "left")
+        .select("view_id", *measure_columns([*measures, "market_title"]))
+    )
 
 
 def view_scenarios(lines: DataFrame, views: DataFrame) -> DataFrame:

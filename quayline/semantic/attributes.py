@@ -1,6 +1,6 @@
 """Properties of a single line that silver doesn't store, to group by, filter on or add up."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +90,14 @@ def with_attributes(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     return lines.withColumns({name: ATTRIBUTES[name]() for name in missing}) if missing else lines
 
 
+def including(lines: DataFrame, values: Mapping[str, Sequence]) -> DataFrame:
+    """The lines that have, for each named attribute, one of its ``values``."""
+    lines = with_attributes(lines, values)
+    for name, wanted in values.items():
+        lines = lines.where(F.col(name).isin(list(wanted)))
+    return lines
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """The lines whose order date could be read."""
     # A plain filter would be pushed below the parsing of the date, which would then run twice.

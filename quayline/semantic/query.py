@@ -13,7 +13,7 @@ from quayline.functions.numbers import growth
 from quayline.medallion.dimensions import first_purchases
 from quayline.operators.joins import lookup
 from quayline.semantic import periods
-from quayline.semantic.attributes import with_attributes
+from quayline.semantic.attributes import including, with_attributes
 from quayline.semantic.groups import evaluate
 from quayline.semantic.measures import BASE_CASE, Scenario, aggregates_for
 from quayline.semantic.security import User, secured
@@ -104,9 +104,7 @@ def answer(query: MeasureQuery, lines: DataFrame, user: User, user_markets: Data
     if _HISTORY_ATTRIBUTES & {*conditions, *query.by, *query.include, *query.exclude}:
         selected = _with_history(selected, lines, query)
 
-    selected = with_attributes(selected, [*query.by, *query.include, *query.exclude])
-    for name, values in query.include.items():
-        selected = selected.where(F.col(name).isin(list(values)))
+    selected = with_attributes(including(selected, query.include), [*query.by, *query.exclude])
     for name, values in query.exclude.items():
         selected = selected.where(F.isnull(name) | ~F.col(name).isin(list(values)))
     if query.end:

@@ -71,7 +71,7 @@ VALUES = {
 def tables(seed: int = 1, lines: int = 600) -> dict[str, list[dict]]:
     """All raw tables, the same for the same ``seed``."""
     draw = random.Random(seed)
-    order_lines = [_line(draw, item) for item in range(lines)]
+    order_lines = [_line(draw, item) for item in range(-10, lines)]
     return {
         "order_lines": _with_copies(draw, order_lines) + [order_lines[0]] * 20,
         "order_line_feed": _with_copies(draw, _feed(draw, lines)),

@@ -39,7 +39,14 @@ def test_watching_brings_all_streams_up_to_date(awkward_dir, warehouse):
 
 
 @pytest.mark.parametrize(
-    "command", ["run nothing", "run fulfilment_kpis --batch-id x", "ask turnover", "watch"]
+    "command",
+    [
+        "run nothing",
+        "run report_late_trend --batch-id x",
+        "run fulfilment_kpis --manager someone",
+        "ask turnover",
+        "watch",
+    ],
 )
 def test_bad_usage_exits_with_2(command):
     with pytest.raises(SystemExit) as stopped:
