@@ -12,13 +12,14 @@ from quayline.errors import DataContractError
 from quayline.plans.analytics import measure_query
 from quayline.plans.catalogue import JOBS, purpose
 from quayline.plans.incremental import FEED
+from quayline.plans.inputs import current_fixes
 from quayline.plans.view import View
 from quayline.semantic.measures import LEVERS, Scenario, glossary
 from quayline.semantic.periods import GRAINS
 from quayline.semantic.query import CALCULATIONS, DATE_ROLES, MeasureQuery
 from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User
 from quayline.session import build_session
-from quayline.sources.raw import read_table, stream_table
+from quayline.sources.raw import stream_table
 from quayline.sources.warehouse import Warehouse
 from quayline.streaming.landing import BronzeIngest, SilverClean
 from quayline.streaming.late_rate import DailyLateRate
@@ -89,6 +90,7 @@ def ask(args: argparse.Namespace) -> None:
         calculation=args.calculation,
         date_role=args.date_role,
         subtotals=args.subtotals,
+        top=args.top,
         scenario=_scenario(args),
     )
     _deliver(measure_query(_session(args), args.data, args.output, query, _user(args)), args)
@@ -102,7 +104,7 @@ def watch(args: argparse.Namespace) -> None:
     warehouse, feed = Warehouse(spark, args.output), stream_table(spark, args.data, FEED)
     jobs = (
         BronzeIngest(warehouse, feed),
-        SilverClean(warehouse, feed, read_table(spark, args.data, "text_fixes")),
+        SilverClean(warehouse, feed, current_fixes(spark, args.data, args.output)),
         DailyLateRate(warehouse, feed),
         OrderRisk(warehouse, feed),
     )
@@ -127,7 +129,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.show, truncate=False)
+        result.orderBy(*result.columns).show(args.show, truncate=False)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -192,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--calculation", choices=CALCULATIONS, default="Current")
     question.add_argument("--date-role", choices=DATE_ROLES, default="order_date")
     question.add_argument("--subtotals", action="store_true")
+    question.add_argument("--top", type=int, help="only the groups highest in the first measure")
 
     streams = command("watch", watch, source)
     streams.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayline.functions.dates import date_key, date_of_key, month_key, source_date, year_month
 from quayline.functions.numbers import or_zero, ratio
@@ -17,6 +18,7 @@ from quayline.operators.merge import MergeTable, newest
 from quayline.operators.reshape import stack
 from quayline.semantic.groups import evaluate
 from quayline.session import materialise
+from quayline.sources.schemas import RAW_TABLES, ddl
 from quayline.sources.warehouse import Warehouse
 
 LINE = ("order_item_id",)
@@ -62,6 +64,13 @@ def unapplied_batches(
     warehouse.append(ledger, due.table.withColumn("applied_at", F.current_timestamp()))
 
 
+def fix_table(warehouse: Warehouse) -> MergeTable:
+    """The stored correction table: one row per label, with the entry that last changed it."""
+    lineage = {"last_batch_no": "int", "last_entry_id": "bigint", "is_seeded": "boolean"}
+    schema = StructType.fromDDL(ddl(RAW_TABLES["text_fixes"] | lineage | {"shard": "int"}))
+    return MergeTable(warehouse, "silver.text_fixes", schema, "shard")
+
+
 def merge_fixes(warehouse: Warehouse, seed: DataFrame, batches: DataFrame) -> DataFrame:
     """Merge correction batches into the stored correction table, which starts as ``seed``."""
     shard = F.pmod(F.hash("field"), 8)
@@ -73,7 +82,7 @@ def merge_fixes(warehouse: Warehouse, seed: DataFrame, batches: DataFrame) -> Da
             "shard": shard,
         }
     )
-    table = MergeTable(warehouse, "silver.text_fixes", seeded.schema, "shard")
+    table = fix_table(warehouse)
     entries = batches.withColumnsRenamed({"batch_no": "last_batch_no", "entry_id": "last_entry_id"})
     entries = entries.withColumns({"is_seeded": F.lit(False), "shard": shard})
     table.upsert(entries, FIX_KEY, ["last_batch_no", "last_entry_id"], ["is_seeded"], seeded)

@@ -1,6 +1,9 @@
 """The runnable jobs: each reads raw tables, does its work and returns its result.
 
-A job is a function of a Spark session and ``data_dir``, the folder of the raw tables. Jobs that
-store tables also take ``output``, the root of the warehouse; without it they use a new folder in
-the cluster's shared folder. ``sql/`` restates the exact jobs in DuckDB SQL, as a cross-check.
+A job is a function of a Spark session and ``data_dir``, the folder of the raw tables. Most also
+take ``output``, the root of the warehouse. They store their tables there, and read the silver lines
+and corrections that earlier jobs published there. Without those, they derive what they need from
+the raw tables; without ``output``, they store into a new folder in the cluster's shared folder.
+
+``sql/`` restates the exact jobs in DuckDB SQL, as a cross-check.
 """

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from quayline.analytics import customers, delivery, sales, scenarios, sketches, trade_terms, trends
 from quayline.functions.tariffs import CANCELED
-from quayline.medallion.corrections import CORRECTED_DESTINATION
+from quayline.medallion.corrections import CORRECTED_DESTINATION, Corrections
 from quayline.medallion.dimensions import current_customers
+from quayline.medallion.silver import corrected
 from quayline.medallion.star import build_dimensions, build_facts
-from quayline.plans.inputs import corrected_lines, current_lines, report_lines, typed_lines
+from quayline.plans.inputs import current_fixes, current_lines
+from quayline.reports.selection import reported
 from quayline.semantic import security
 from quayline.semantic.measures import Scenario
 from quayline.semantic.query import MeasureQuery, answer
@@ -42,239 +44,254 @@ def measure_query(
         reach = security.market_rights(rights).dropna().groupBy("email_key").count()
         widest = reach.orderBy(F.desc("count"), "email_key").first()
         user = security.User(security.MARKET_MANAGER, widest.email_key if widest else None)
-    return answer(query, current_lines(Warehouse(spark, output), data_dir), user, rights)
+    return answer(query, current_lines(spark, data_dir, output), user, rights)
 
 
-def commercial_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def commercial_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The base commercial measures by year and market, with all subtotals.
 
     An order that spans years or markets counts in each, but once in their subtotal.
     """
-    return sales.commercial_kpis(typed_lines(spark, data_dir))
+    return sales.commercial_kpis(current_lines(spark, data_dir, output))
 
 
-def qualifying_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def qualifying_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly sales, orders and customers without cancellations.
 
     Per market. The canceled part stands beside them, to reconcile with the report, which counts it.
     """
-    return sales.qualifying_sales(typed_lines(spark, data_dir))
+    return sales.qualifying_sales(current_lines(spark, data_dir, output))
 
 
-def product_rank_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_rank_share(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every product's rank in, and share of, each market.
 
     Products go by name. Equal sales, to the cent, share a rank.
     """
-    return sales.product_rank_share(typed_lines(spark, data_dir))
+    return sales.product_rank_share(current_lines(spark, data_dir, output))
 
 
-def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_bridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Why each category's profit moved between full years: volume, price, discount, cost, range.
 
     The five effects add up to the difference between the two years' profit.
     """
-    return sales.profit_bridge(report_lines(spark, data_dir))
+    return sales.profit_bridge(reported(current_lines(spark, data_dir, output)))
 
 
-def star_sales_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_sales_slice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sales by quarter, current customer segment, department and category, through the star.
 
     Each line meets one member per dimension, or gets nulls, so the slice adds up to the fact.
     """
-    lines = typed_lines(spark, data_dir)
+    lines = current_lines(spark, data_dir, output)
     star = build_facts(lines) | build_dimensions(lines)
     return sales.sales_slice(star | {"dim_customer": current_customers(lines)})
 
 
-def fulfilment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The base delivery measures by shipping mode and overall.
 
     An order with both a late and a punctual line counts as late and as on time.
     """
-    return delivery.fulfilment_kpis(typed_lines(spark, data_dir))
+    return delivery.fulfilment_kpis(current_lines(spark, data_dir, output))
 
 
-def late_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_severity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How late the late orders are in each region.
 
     The late rate treats one day and one week alike; this counts the days behind schedule.
     """
-    return delivery.late_severity(typed_lines(spark, data_dir))
+    return delivery.late_severity(current_lines(spark, data_dir, output))
 
 
-def late_rate_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rate_by_date_role(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Monthly orders and late rate by order date and by ship date.
 
     The first shows what customers ordering in a month met, the second how the warehouse did in it.
     """
-    return delivery.late_rate_by_date_role(typed_lines(spark, data_dir))
+    return delivery.late_rate_by_date_role(current_lines(spark, data_dir, output))
 
 
-def delivery_otd_otif(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_otd_otif(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """On-time delivery, on time and not canceled, and lead time by market and mode.
 
     Orders are judged against the SLA days of their shipping mode, not by the source's late flag.
     """
-    return delivery.service_levels(typed_lines(spark, data_dir))
+    return delivery.service_levels(current_lines(spark, data_dir, output))
 
 
-def geo_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_delay_hotspots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where delays concentrate, by destination city under corrected labels.
 
     Cities are ranked within their country by late orders, beside the revenue on those orders.
     """
-    return delivery.delay_hotspots(corrected_lines(spark, data_dir, CORRECTED_DESTINATION))
+    lines, fixes = current_lines(spark, data_dir, output), current_fixes(spark, data_dir, output)
+    return delivery.delay_hotspots(corrected(lines, Corrections(fixes), CORRECTED_DESTINATION))
 
 
-def customer_cost_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cost_to_serve(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """What each customer costs to serve, and what remains after penalties and rebates.
 
     One row per customer, and one for all guests. The rebate is tiered on the customer's own sales.
     """
-    return customers.cost_to_serve(typed_lines(spark, data_dir))
+    return customers.cost_to_serve(current_lines(spark, data_dir, output))
 
 
-def customer_profit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profit_curve(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How much of true net profit each tenth of the customers earns or gives away.
 
     Shows how far profit depends on a few accounts, and what the loss-making ones cost.
     """
-    return customers.profit_curve(typed_lines(spark, data_dir))
+    return customers.profit_curve(current_lines(spark, data_dir, output))
 
 
-def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Customers with two or more orders within each year and market.
 
     Also per year and overall, where one order in each of two markets does count as repeating.
     """
-    return customers.repeat_customers(typed_lines(spark, data_dir))
+    return customers.repeat_customers(current_lines(spark, data_dir, output))
 
 
-def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The retention matrix of first-purchase month against activity month.
 
     Canceled lines aren't purchases. Months in which nobody of a cohort bought are listed too.
     """
-    return customers.cohort_matrix(typed_lines(spark, data_dir))
+    return customers.cohort_matrix(current_lines(spark, data_dir, output))
 
 
-def customers_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_at_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """High-value customers whose purchase frequency is declining.
 
     Those in the top fifth by sales in the year before last who ordered less often in the last year.
     Both years count back from the latest order.
     """
-    return customers.customers_at_risk(typed_lines(spark, data_dir))
+    return customers.customers_at_risk(current_lines(spark, data_dir, output))
 
 
-def time_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily month-to-date and year-to-date figures of each market.
 
     Every day has a row. An order or customer counts once per period, on however many days it shows.
     """
-    return trends.to_date(typed_lines(spark, data_dir))
+    return trends.to_date(current_lines(spark, data_dir, output))
 
 
-def time_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_year_over_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each category's months against the same months a year before.
 
     A category that stopped selling shows as a fall to zero; a new one has no growth rate.
     """
-    return trends.year_over_year(typed_lines(spark, data_dir))
+    return trends.year_over_year(current_lines(spark, data_dir, output))
 
 
-def time_rolling_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_rolling_12m(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trailing twelve-month figures of each market.
 
     A full year evens out the season. Early months use the history that there is.
     """
-    return trends.trailing_year(typed_lines(spark, data_dir))
+    return trends.trailing_year(current_lines(spark, data_dir, output))
 
 
-def time_calc_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_calc_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every period calculation on additive, ratio and tiered measures, month by month.
 
     One row per month, measure and calculation, each computed afresh from the lines of its span.
     """
-    return trends.period_calculations(typed_lines(spark, data_dir))
+    return trends.period_calculations(current_lines(spark, data_dir, output))
 
 
-def calendar_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_drilldown(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sales, orders and customers for drilling from year to quarter, month and day.
 
     Whole calendar years are listed, with zeros for periods without sales.
     """
-    return trends.calendar_drilldown(typed_lines(spark, data_dir))
+    return trends.calendar_drilldown(current_lines(spark, data_dir, output))
 
 
-def weekly_region_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_region_baseline(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each region's weeks against its own eight preceding weeks.
 
     A ``sales_index`` below 1, or a late rate above its baseline, marks a region that is slipping.
     """
-    return trends.weekly_baseline(typed_lines(spark, data_dir))
+    return trends.weekly_baseline(current_lines(spark, data_dir, output))
 
 
-def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every combination of freight surcharge, minimum quantity and rebate shift, per market.
 
     With all slider positions priced beforehand, a what-if page needs no further query.
     """
-    return scenarios.scenario_grid(typed_lines(spark, data_dir))
+    return scenarios.scenario_grid(current_lines(spark, data_dir, output))
 
 
-def freight_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_break_even(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The freight surcharge at which each category stops earning.
 
     It is negative for a category that already makes a loss.
     """
-    return scenarios.freight_break_even(typed_lines(spark, data_dir))
+    return scenarios.freight_break_even(current_lines(spark, data_dir, output))
 
 
-def contract_sla_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_sla_penalty(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Day-accurate SLA penalties per order, against the flat estimate.
 
     A delivered line is charged for each day beyond its SLA days and one day of grace.
     """
-    return trade_terms.order_penalties(typed_lines(spark, data_dir))
+    return trade_terms.order_penalties(current_lines(spark, data_dir, output))
 
 
-def contract_tier_rebate(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_tier_rebate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each customer's yearly spend, its tier and the rebate accrued.
 
     One row per customer, year and segment. Spend that fits no tier stays, without a rebate.
     """
     terms = read_table(spark, data_dir, "contract_terms")
-    return trade_terms.tier_rebates(typed_lines(spark, data_dir), terms)
+    return trade_terms.tier_rebates(current_lines(spark, data_dir, output), terms)
 
 
-def contract_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_service_level(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Per tier, the accounts served below their target and the penalty owed.
 
     Target, grace period and daily penalty all come from the tier that the account's spend reaches.
     """
     terms = read_table(spark, data_dir, "contract_terms")
-    return trade_terms.service_level_misses(typed_lines(spark, data_dir), terms)
+    return trade_terms.service_level_misses(current_lines(spark, data_dir, output), terms)
 
 
-def rls_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rls_user_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every manager's headline figures over only their markets, beside the executive's.
 
     For verifying row security: a manager whose rights match no market gets zeros.
     """
     rights = read_table(spark, data_dir, "user_markets")
-    facts = build_facts(typed_lines(spark, data_dir))
+    facts = build_facts(current_lines(spark, data_dir, output))
     return security.user_totals(facts["fact_sales"], facts["fact_fulfilment"], rights)
 
 
-def rls_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rls_coverage_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Markets that no manager sees, and rights that lead to no data.
 
     The security map is kept by hand, so it drifts from the data. One row per market in either.
     """
     rights = read_table(spark, data_dir, "user_markets")
-    return security.coverage_audit(typed_lines(spark, data_dir), rights)
+    return security.coverage_audit(current_lines(spark, data_dir, output), rights)
 
 
 def approx_active_customers(
@@ -285,14 +302,16 @@ def approx_active_customers(
     Sketches can be united, so a year costs no further pass over the lines. The standard error is
     below 1%.
     """
-    monthly = sketches.customer_sketches(typed_lines(spark, data_dir))
+    monthly = sketches.customer_sketches(current_lines(spark, data_dir, output))
     stored = Warehouse(spark, output).overwrite("gold.customer_sketches", monthly)
     return sketches.active_customers(stored)
 
 
-def approx_kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_kpi_thresholds(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Percentiles of line value, margin and delay per category, to ground alert thresholds.
 
     Counts and extremes are exact; the percentiles are estimates, from one pass and without a sort.
     """
-    return sketches.kpi_percentiles(typed_lines(spark, data_dir))
+    return sketches.kpi_percentiles(current_lines(spark, data_dir, output))

@@ -9,9 +9,8 @@ from quayline.medallion.star import DIMENSION_KEYS, FACTS, TABLE_KEYS, build_fac
 from quayline.operators.checks import require_same_rows, require_unique
 from quayline.operators.joins import Lookup
 from quayline.operators.reshape import stack
-from quayline.plans.inputs import current_lines, keyed_lines, typed_lines
+from quayline.plans.inputs import current_fixes, current_lines, keyed_lines
 from quayline.plans.storing import store_gold
-from quayline.sources.raw import read_table
 from quayline.sources.warehouse import Warehouse
 
 
@@ -33,7 +32,7 @@ def gold_star_build(spark: SparkSession, data_dir: str, output: str | None = Non
     A table whose keys repeat is marked as failed but still stored: the source describes some
     customers, products and places in more than one way.
     """
-    star = build_star(typed_lines(spark, data_dir))
+    star = build_star(current_lines(spark, data_dir, output))
     return quality.key_uniqueness(store_gold(Warehouse(spark, output), star))
 
 
@@ -42,7 +41,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, output: str | None = Non
 
     One row per source line, repeats included, so that totals reconcile with the source.
     """
-    fact = facts.fact_sales(keyed_lines(spark, data_dir))
+    fact = facts.fact_sales(keyed_lines(spark, data_dir, output))
     return _store(Warehouse(spark, output), "fact_sales", fact).drop("market", "_ingest_ts")
 
 
@@ -53,7 +52,7 @@ def gold_fact_fulfilment(
 
     It shares grain and keys with the sales fact, so that one filter narrows both alike.
     """
-    fact = facts.fact_fulfilment(keyed_lines(spark, data_dir))
+    fact = facts.fact_fulfilment(keyed_lines(spark, data_dir, output))
     return _store(Warehouse(spark, output), "fact_fulfilment", fact).drop("market", "_ingest_ts")
 
 
@@ -64,7 +63,7 @@ def gold_fact_order_item(
 
     For ad-hoc queries that want no join. Its key coverage is saved in the audit layer.
     """
-    warehouse, lines = Warehouse(spark, output), typed_lines(spark, data_dir)
+    warehouse, lines = Warehouse(spark, output), current_lines(spark, data_dir, output)
     fact = _store(warehouse, "fact_order_item", facts.fact_order_item(lines))
     require_same_rows(silver=lines, fact_order_item=fact)
     star = {
@@ -82,7 +81,7 @@ def gold_dim_date(spark: SparkSession, data_dir: str, output: str | None = None)
 
     It has no gaps, so that days without sales still appear in a time series.
     """
-    calendar = dimensions.dim_date(typed_lines(spark, data_dir))
+    calendar = dimensions.dim_date(current_lines(spark, data_dir, output))
     return _store(Warehouse(spark, output), "dim_date", calendar)
 
 
@@ -91,7 +90,7 @@ def gold_dim_customer(spark: SparkSession, data_dir: str, output: str | None = N
 
     A customer who moved or changed segment has several rows; such ids are listed for audit.
     """
-    customers = dimensions.dim_customer(typed_lines(spark, data_dir))
+    customers = dimensions.dim_customer(current_lines(spark, data_dir, output))
     return _store_dimension(Warehouse(spark, output), "dim_customer", customers)
 
 
@@ -100,7 +99,7 @@ def gold_dim_product(spark: SparkSession, data_dir: str, output: str | None = No
 
     A ``key_rows`` above 1 warns that joining on that id would multiply sales.
     """
-    products = dimensions.dim_product(typed_lines(spark, data_dir))
+    products = dimensions.dim_product(current_lines(spark, data_dir, output))
     stored = _store(Warehouse(spark, output), "dim_product", products)
     return dimensions.with_key_rows(stored, "product_card_id")
 
@@ -110,7 +109,7 @@ def gold_dim_geo(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Every spelling stays. Spellings that share a key are listed for audit.
     """
-    places = dimensions.dim_geo(typed_lines(spark, data_dir))
+    places = dimensions.dim_geo(current_lines(spark, data_dir, output))
     return _store_dimension(Warehouse(spark, output), "dim_geo", places)
 
 
@@ -121,8 +120,8 @@ def gold_dim_geo_corrected(
 
     A corrupt and an intact spelling have different keys in the plain dimension, and one here.
     """
-    spellings = typed_lines(spark, data_dir).select(*silver.DESTINATION_LABELS).distinct()
-    fixes = Corrections(read_table(spark, data_dir, "text_fixes"))
+    spellings = current_lines(spark, data_dir, output).select(*silver.DESTINATION_LABELS).distinct()
+    fixes = Corrections(current_fixes(spark, data_dir, output))
     repaired = silver.promote_corrections(silver.corrected(spellings, fixes, CORRECTED_DESTINATION))
     places = dimensions.one_member_per_key(dimensions.dim_geo(repaired), "geo_key")
     return _store(Warehouse(spark, output), "dim_geo_corrected", places)
@@ -133,13 +132,13 @@ def gold_dim_channel(spark: SparkSession, data_dir: str, output: str | None = No
 
     Every spelling stays. Spellings that share a key are listed for audit.
     """
-    channels = dimensions.dim_channel(typed_lines(spark, data_dir))
+    channels = dimensions.dim_channel(current_lines(spark, data_dir, output))
     return _store_dimension(Warehouse(spark, output), "dim_channel", channels)
 
 
 def gold_dim_lookups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the small dimensions, and list their members: category, department, market, band."""
-    lines = typed_lines(spark, data_dir)
+    lines = current_lines(spark, data_dir, output)
     small = {
         "dim_category": dimensions.dim_category(lines),
         "dim_department": dimensions.dim_department(lines),
@@ -166,7 +165,7 @@ def dim_customer_current(
 
     Unlike the plain dimension, it can be joined to a fact without multiplying lines.
     """
-    customers = dimensions.current_customers(typed_lines(spark, data_dir))
+    customers = dimensions.current_customers(current_lines(spark, data_dir, output))
     stored = _store(Warehouse(spark, output), "dim_customer_current", customers)
     require_unique(stored, "customer_id")
     return stored
@@ -179,7 +178,7 @@ def dim_customer_history(
 
     A sale belongs to the version from whose ``valid_from`` through whose ``valid_to`` it was made.
     """
-    history = dimensions.customer_history(typed_lines(spark, data_dir))
+    history = dimensions.customer_history(current_lines(spark, data_dir, output))
     return _store(Warehouse(spark, output), "dim_customer_history", history)
 
 
@@ -191,7 +190,7 @@ def customer_first_purchase(
     All dated lines count, canceled ones too, so that no report filter can move a cohort. Returns
     one row per customer.
     """
-    lines = typed_lines(spark, data_dir)
+    lines = current_lines(spark, data_dir, output)
     firsts = Lookup(dimensions.first_purchases(lines), ["customer_id"])
     _store(Warehouse(spark, output), "dim_customer", firsts.join(dimensions.dim_customer(lines)))
     return firsts.table
@@ -203,7 +202,7 @@ def gold_sanity_report(spark: SparkSession, data_dir: str, output: str | None =
     One row of findings, for a person to judge; odd values are never changed.
     """
     stored = Warehouse(spark, output).read_all("gold", FACTS)
-    built = stored or build_facts(typed_lines(spark, data_dir))
+    built = stored or build_facts(current_lines(spark, data_dir, output))
     return quality.fact_findings(built["fact_sales"], built["fact_fulfilment"])
 
 
@@ -212,8 +211,8 @@ def gold_fk_coverage(spark: SparkSession, data_dir: str, output: str | None = No
 
     One row per fact and relationship. Null keys come from the source, orphans from a wrong build.
     """
-    warehouse = Warehouse(spark, output)
-    star = warehouse.read_all("gold", TABLE_KEYS) or build_star(typed_lines(spark, data_dir))
+    warehouse, lines = Warehouse(spark, output), current_lines(spark, data_dir, output)
+    star = warehouse.read_all("gold", TABLE_KEYS) or build_star(lines)
     return warehouse.overwrite("audit.key_coverage", quality.key_coverage(star))
 
 
@@ -223,6 +222,6 @@ def gold_check_matrix(spark: SparkSession, data_dir: str, output: str | None = N
     These are the checks that the daily refresh must pass before it exports anything.
     """
     warehouse = Warehouse(spark, output)
-    lines = current_lines(warehouse, data_dir)
+    lines = current_lines(spark, data_dir, output)
     star = warehouse.read_all("gold", TABLE_KEYS) or build_star(lines)
     return warehouse.overwrite("audit.gold_checks", quality.star_checks(star, lines.count()))

@@ -7,7 +7,7 @@ from quayline.functions.text import is_corrupt
 from quayline.medallion import changes
 from quayline.medallion.star import build_dimensions
 from quayline.operators.checks import require_unique
-from quayline.plans.inputs import bronze_lines, typed_lines
+from quayline.plans.inputs import bronze_lines, current_fixes, current_lines, typed_lines
 from quayline.session import materialise
 from quayline.sources.raw import read_table, stream_table
 from quayline.sources.warehouse import Warehouse
@@ -65,7 +65,7 @@ def incremental_fk_check(
 
     Run it before loading a batch, to see which members must be added first.
     """
-    star = build_dimensions(typed_lines(spark, data_dir))
+    star = build_dimensions(current_lines(spark, data_dir, output))
     checked = ("dim_date", "dim_customer", "dim_product", "dim_category", "dim_department")
     dimensions = {name: star[name] for name in checked}
     usage = materialise(changes.batch_key_usage(read_table(spark, data_dir, FEED), dimensions))
@@ -91,7 +91,7 @@ def stream_silver_clean(spark: SparkSession, data_dir: str, output: str | None =
 
     One row per change, cleaned by the same rules as the batch load and without personal data.
     """
-    fixes = read_table(spark, data_dir, "text_fixes")
+    fixes = current_fixes(spark, data_dir, output)
     job = SilverClean(Warehouse(spark, output), stream_table(spark, data_dir, FEED), fixes)
     job.catch_up()
     return job.table.read().select(

@@ -1,18 +1,16 @@
 """The frames from which jobs start. Lines stay lazy, so a job reads only the columns it uses."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.medallion import silver
 from quayline.medallion.bronze import INITIAL_BATCH, audited
-from quayline.medallion.corrections import CORRECTED_LABELS, Corrections
+from quayline.medallion.changes import fix_table
 from quayline.medallion.dimensions import look_up_hash_keys
 from quayline.plans.storing import CORRECTED_TABLE
-from quayline.reports.selection import reported
 from quayline.sources import files
 from quayline.sources.landing import read_csv_files
 from quayline.sources.raw import read_table, table_path
+from quayline.sources.schemas import RAW_TABLES
 from quayline.sources.warehouse import Warehouse
 
 
@@ -42,26 +40,20 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.typed(bronze_lines(spark, data_dir))
 
 
-def keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines with the surrogate keys that the facts store."""
-    return look_up_hash_keys(typed_lines(spark, data_dir))
-
-
-def current_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The silver lines that the last refresh published; before any refresh, the first load."""
-    if warehouse.exists(CORRECTED_TABLE):
+def current_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    """The silver lines published in the warehouse at ``output``, or else the typed first load."""
+    if output and (warehouse := Warehouse(spark, output)).exists(CORRECTED_TABLE):
         return warehouse.read(CORRECTED_TABLE)
-    return typed_lines(warehouse.spark, data_dir)
+    return typed_lines(spark, data_dir)
 
 
-def corrected_lines(
-    spark: SparkSession, data_dir: str, labels: Sequence[str] = tuple(CORRECTED_LABELS)
-) -> DataFrame:
-    """The first load as typed silver lines, with ``labels`` standardised and corrected."""
-    fixes = Corrections(read_table(spark, data_dir, "text_fixes"))
-    return silver.corrected(typed_lines(spark, data_dir), fixes, labels)
+def keyed_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    """The current lines with the surrogate keys that the facts store."""
+    return look_up_hash_keys(current_lines(spark, data_dir, output))
 
 
-def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines that the report shows."""
-    return reported(typed_lines(spark, data_dir))
+def current_fixes(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    """The correction table as merged in the warehouse at ``output``, or else as delivered."""
+    if output and (merged := fix_table(Warehouse(spark, output))).exists():
+        return merged.read().select(*RAW_TABLES["text_fixes"])
+    return read_table(spark, data_dir, "text_fixes")

@@ -10,17 +10,17 @@ from quayline.models import customer_lapse, late_delivery, sales_forecast, value
 from quayline.models.classification import classifier_quality
 from quayline.models.delay_effects import fit_delay_effects
 from quayline.models.margin_erosion import fit_margin_on_discount
-from quayline.plans.inputs import typed_lines
+from quayline.plans.inputs import current_lines
 from quayline.session import materialise
 from quayline.sources.warehouse import Warehouse
 
 
-def discount_margin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_margin_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How fast each category's margin erodes with discount, and where it vanishes.
 
     A straight line of margin on discount rate, fitted over the lines with positive net sales.
     """
-    return fit_margin_on_discount(typed_lines(spark, data_dir))
+    return fit_margin_on_discount(current_lines(spark, data_dir, output))
 
 
 def delay_effects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def delay_effects(spark: SparkSession, data_dir: str, output: str | None = None)
     A combination whose ``mean_days`` exceed its ``fitted_days`` does worse than its parts explain.
     The effects themselves are stored.
     """
-    combinations, effects = fit_delay_effects(typed_lines(spark, data_dir))
+    combinations, effects = fit_delay_effects(current_lines(spark, data_dir, output))
     Warehouse(spark, output).overwrite("models.delay_effects", effects)
     return combinations
 
@@ -46,7 +46,7 @@ def late_delivery_model(
     and its quality on the scored orders are stored.
     """
     warehouse = Warehouse(spark, output)
-    orders = materialise(late_delivery.order_features(typed_lines(spark, data_dir)))
+    orders = materialise(late_delivery.order_features(current_lines(spark, data_dir, output)))
     is_past = F.col("order_date") < as_of
     model = _stored_model(warehouse, "late_delivery", late_delivery.train(orders.where(is_past)))
     scored = late_delivery.score(model, orders.where(~is_past))
@@ -65,8 +65,8 @@ def customer_lapse_model(
 
     For prioritising retention work. The model and its quality on those months are stored.
     """
-    warehouse = Warehouse(spark, output)
-    snapshots = materialise(customer_lapse.customer_snapshots(typed_lines(spark, data_dir), as_of))
+    warehouse, lines = Warehouse(spark, output), current_lines(spark, data_dir, output)
+    snapshots = materialise(customer_lapse.customer_snapshots(lines, as_of))
     model = _stored_model(warehouse, "customer_lapse", customer_lapse.train(snapshots))
     scored = customer_lapse.score(model, snapshots)
     quality = classifier_quality(scored, "lapsed", "lapse_probability")
@@ -92,7 +92,7 @@ def customer_value_segments(
     Segments are numbered by rising mean sales. Their centres and the scaling are stored, so that
     new customers can be placed.
     """
-    traits = value_segments.customer_traits(typed_lines(spark, data_dir))
+    traits = value_segments.customer_traits(current_lines(spark, data_dir, output))
     customers, centres = value_segments.segment_customers(traits)
     Warehouse(spark, output).overwrite("models.value_segments", centres)
     return customers
@@ -109,7 +109,7 @@ def net_sales_forecast(
     The actuals and last year's monthly mean stand beside it, to show whether it can be trusted.
     """
     warehouse = Warehouse(spark, output)
-    forecast = sales_forecast.forecast_net_sales(typed_lines(spark, data_dir), as_of)
+    forecast = sales_forecast.forecast_net_sales(current_lines(spark, data_dir, output), as_of)
     stored = warehouse.overwrite("models.net_sales_forecast", forecast)
     warehouse.overwrite("models.net_sales_forecast_errors", sales_forecast.forecast_errors(stored))
     return stored

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.medallion.bronze import INITIAL_BATCH
-from quayline.plans.inputs import current_lines, typed_lines
+from quayline.plans.inputs import current_lines
 from quayline.plans.view import EVERYTHING, View
 from quayline.reports import (
     cards,
@@ -228,25 +228,27 @@ def report_filter_domains(spark: SparkSession, data_dir: str, view: View = EVERY
     return selection.filter_domains(view.lines(spark, data_dir))
 
 
-def report_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_saved_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The headline figures of every saved view, under its own filters and its user's rights.
 
     No year is hidden here. An empty list filters nothing, and a view that sees nothing gets zeros.
     """
     return saved_views.view_totals(
-        typed_lines(spark, data_dir),
+        current_lines(spark, data_dir, output),
         read_table(spark, data_dir, "report_views"),
         read_table(spark, data_dir, "user_markets"),
     )
 
 
-def scenario_saved_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_saved_views(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The profit of every saved what-if selection, over its markets and all years.
 
     A slider with no value, or with several, falls back to the base case.
     """
     views = read_table(spark, data_dir, "report_views")
-    return saved_views.view_scenarios(typed_lines(spark, data_dir), views)
+    return saved_views.view_scenarios(current_lines(spark, data_dir, output), views)
 
 
 def report_pack_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -256,4 +258,4 @@ def report_pack_publish(spark: SparkSession, data_dir: str, output: str | None =
     Returns the snapshot's manifest, with the rows of each dataset and audience.
     """
     warehouse, rights = Warehouse(spark, output), read_table(spark, data_dir, "user_markets")
-    return pack.publish(warehouse, current_lines(warehouse, data_dir), rights)
+    return pack.publish(warehouse, current_lines(spark, data_dir, output), rights)

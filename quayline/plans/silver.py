@@ -8,7 +8,7 @@ from quayline.medallion.corrections import CORRECTED_LABELS, FIX_KEY
 from quayline.medallion.dimensions import CUSTOMER_PROFILE
 from quayline.medallion.facts import AMOUNTS, LINE_IDS
 from quayline.operators.checks import require_same_rows
-from quayline.plans.inputs import bronze_lines
+from quayline.plans.inputs import bronze_lines, current_fixes, current_lines
 from quayline.plans.storing import CORRECTED_TABLE, CURRENT_VIEW, store_silver
 from quayline.sources.raw import read_table
 from quayline.sources.warehouse import Warehouse
@@ -69,24 +69,26 @@ def silver_apply_fixes(spark: SparkSession, data_dir: str, output: str | None =
     they needn't know which silver table is the final one.
     """
     warehouse = Warehouse(spark, output)
-    stages = _stages(spark, data_dir)
+    stages = _stages(spark, data_dir, output)
     store_silver(warehouse, CORRECTED_TABLE, stages.pop("corrected"), **stages)
     added = (f"{label}_{form}" for form in ("clean", "clean_key") for label in CORRECTED_LABELS)
     return warehouse.publish_view(CURRENT_VIEW, CORRECTED_TABLE).select("order_item_id", *added)
 
 
-def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quality_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Validate silver: rows, grain, null keys, unread times and corrupt labels before and after.
 
     One row of counts. Only a difference in rows between bronze and a silver stage stops the job.
     """
-    stages = _stages(spark, data_dir)
+    stages = _stages(spark, data_dir, output)
     bronze_rows = F.lit(require_same_rows(**stages)).cast("bigint").alias("bronze_rows")
     return quality.silver_findings(stages["corrected"]).select(bronze_rows, "*")
 
 
-def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    fixes = corrections.Corrections(read_table(spark, data_dir, "text_fixes"))
+def _stages(spark: SparkSession, data_dir: str, output: str | None) -> dict[str, DataFrame]:
+    fixes = corrections.Corrections(current_fixes(spark, data_dir, output))
     bronze = bronze_lines(spark, data_dir, spread=True)
     typed = silver.typed(bronze)
     standardised = silver.standardised(typed)
@@ -109,20 +111,22 @@ def text_fixes_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     return merged.select(*FIX_KEY, "good_value", "last_batch_no", action)
 
 
-def text_fix_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_fix_backlog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List corrupt labels that still lack a correction, each with a likely spelling to review.
 
     The suggestion is the commonest intact label that fits around the lost letters. Nothing is
     corrected until a person enters it.
     """
-    lines = read_table(spark, data_dir, "order_lines")
-    return corrections.backlog(lines, read_table(spark, data_dir, "text_fixes"))
+    lines = current_lines(spark, data_dir, output)
+    return corrections.backlog(lines, current_fixes(spark, data_dir, output))
 
 
-def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_spelling_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group all spellings and former names of a city under one display label.
 
     Chains of corrections are followed to any length, in both directions. One row per label seen.
     """
-    lines = read_table(spark, data_dir, "order_lines")
-    return corrections.city_clusters(lines, read_table(spark, data_dir, "text_fixes"))
+    lines = current_lines(spark, data_dir, output)
+    return corrections.city_clusters(lines, current_fixes(spark, data_dir, output))

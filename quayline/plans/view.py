@@ -5,14 +5,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.plans.inputs import current_lines, typed_lines
+from quayline.plans.inputs import current_lines
 from quayline.reports.retention import customer_months
 from quayline.reports.selection import reported
 from quayline.semantic.attributes import including, with_attributes
 from quayline.semantic.measures import BASE_CASE, Scenario
 from quayline.semantic.security import EXECUTIVE, User, secured
 from quayline.sources.raw import read_table
-from quayline.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -33,7 +32,7 @@ class View:
 
     def lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The lines that the reader has selected and may see, without the hidden years."""
-        return self._narrowed(reported(self._all_lines(spark, data_dir)), data_dir)
+        return self._narrowed(reported(current_lines(spark, data_dir, self.warehouse)), data_dir)
 
     def customer_months(
         self, spark: SparkSession, data_dir: str, by: Sequence[str] = ()
@@ -41,14 +40,9 @@ class View:
         """The selected purchases by customer and month, with cohorts taken from all lines."""
         rights = [] if self.user.role == EXECUTIVE else ["market"]
         by = list(dict.fromkeys([*by, *self.include, *rights]))
-        lines = with_attributes(self._all_lines(spark, data_dir), by)
+        lines = with_attributes(current_lines(spark, data_dir, self.warehouse), by)
         return self._narrowed(customer_months(lines, by), data_dir)
 
-    def _all_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        if self.warehouse:
-            return current_lines(Warehouse(spark, self.warehouse), data_dir)
-        return typed_lines(spark, data_dir)
-
     def _narrowed(self, rows: DataFrame, data_dir: str) -> DataFrame:
         if self.user.role != EXECUTIVE:
             rows = secured(rows, self.user, read_table(rows.sparkSession, data_dir, "user_markets"))

@@ -1,6 +1,7 @@
 """Properties of a single line that silver doesn't store, to group by, filter on or add up."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,12 @@ def with_attributes(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     missing = [name for name in dict.fromkeys(names) if name not in present]
     if unknown := [name for name in missing if name not in ATTRIBUTES]:
         raise ValueError(f"the lines have no column or attribute {unknown}")
-    return lines.withColumns({name: ATTRIBUTES[name]() for name in missing}) if missing else lines
+    return lines.withColumns({name: _attribute(name) for name in missing}) if missing else lines
+
+
+@cache
+def _attribute(name: str) -> Column:
+    return ATTRIBUTES[name]()
 
 
 def including(lines: DataFrame, values: Mapping[str, Sequence]) -> DataFrame:

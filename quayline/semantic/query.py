@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayline.functions.numbers import growth
 from quayline.medallion.dimensions import first_purchases
 from quayline.operators.joins import lookup
+from quayline.operators.ranking import top_ranked
 from quayline.semantic import periods
 from quayline.semantic.attributes import including, with_attributes
 from quayline.semantic.groups import evaluate
@@ -63,6 +64,7 @@ class MeasureQuery:
             ``start``, but never at lines that ``include``, ``exclude`` or rights remove.
         date_role: Whether lines are dated by ``order_date`` or by ``ship_date``.
         subtotals: Add a ``level`` for each leading part of ``by``, down to the total.
+        top: Keep only this many groups per period and level, by the first measure, with ties.
         scenario: What-if values.
     """
 
@@ -76,6 +78,7 @@ class MeasureQuery:
     calculation: str = "Current"
     date_role: str = "order_date"
     subtotals: bool = False
+    top: int | None = None
     scenario: Scenario = BASE_CASE
 
     def __post_init__(self):
@@ -112,11 +115,17 @@ def answer(query: MeasureQuery, lines: DataFrame, user: User, user_markets: Data
     if query.start and query.calculation == "Current":
         selected = selected.where(F.col("order_date") >= query.start)
 
-    if query.grain:
-        return _by_period(selected, query)
+    groups = _by_period(selected, query) if query.grain else _by_group(selected, query)
+    if query.top is None:
+        return groups
+    within = [name for name in ("level", "period_start") if name in groups.columns]
+    return top_ranked(groups, "rank", F.col(query.measures[0]), query.top, within)
+
+
+def _by_group(lines: DataFrame, query: MeasureQuery) -> DataFrame:
     if query.subtotals:
-        return evaluate(selected, query.measures, levels=query.levels, scenario=query.scenario)
-    return evaluate(selected, query.measures, query.by, scenario=query.scenario)
+        return evaluate(lines, query.measures, levels=query.levels, scenario=query.scenario)
+    return evaluate(lines, query.measures, query.by, scenario=query.scenario)
 
 
 def _with_history(selected: DataFrame, all_lines: DataFrame, query: MeasureQuery) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayline.session import concurrently, fresh_folder
+from quayline.session import concurrently, fresh_folder, tuned
 from quayline.sources import files
 
 
@@ -22,7 +22,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.root = files.qualified(spark, str(root) if root else fresh_folder(spark))
         self.name = name or f"quayline_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}"
 

@@ -1,5 +1,7 @@
 """Every job with an exact result gives what its brute-force SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayline.plans import cross_checks
@@ -10,21 +12,28 @@ from tests.helpers import plan_of, settings
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, cross_checks.statement(name), data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
+def runs(request, spark):
+    """The data folder, and all selected jobs run on it, side by side to save time."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if "runs" in item.fixturenames)
+    selected = sorted({item.callspec.params["name"] for item in tests})
 
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", cross_checks.names())
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    with ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", cross_checks.names())
-def test_on_the_sample(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_result_and_plan(runs, name):
+    data_dir, finished = runs
+    result, rows = finished[name].result()
+    assert_matches_sql(rows, cross_checks.statement(name), data_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize(
@@ -44,11 +53,12 @@ def test_on_the_sample(spark, sample_dir, name):
     ],
 )
 def test_when_nothing_may_be_broadcast(spark, awkward_dir, without_broadcasts, name):
-    check(spark, name, awkward_dir)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), cross_checks.statement(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["silver_typed", "gold_dim_date", "stream_daily_late_rate"])
 def test_in_another_time_zone_and_without_ansi_mode(spark, awkward_dir, name):
     unusual = {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"}
     with settings(spark, unusual):
-        check(spark, name, awkward_dir)
+        result = JOBS[name](spark, awkward_dir)
+        assert_matches_sql(result, cross_checks.statement(name), awkward_dir)

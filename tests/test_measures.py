@@ -123,6 +123,12 @@ def test_filters_dates_and_rights_all_apply(ask, lines):
     assert_same_rows(result, [by_hand(seen)])
 
 
+def test_only_the_top_groups_are_kept(ask, lines):
+    sizes = {key[0]: len(own) for key, own in grouped(lines, "category_name").items()}
+    ranked = [(*group, 1 + sum(n > group[1] for n in sizes.values())) for group in sizes.items()]
+    assert_same_rows(ask(["lines"], by=["category_name"], top=5), [r for r in ranked if r[2] <= 5])
+
+
 MONTHLY_SPANS = {
     "Current": lambda day, month: months_between(day, month) == 0,
     "YTD": lambda day, month: 0 <= months_between(day, month) < month.month,

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from quayline.errors import DataContractError
 from quayline.medallion import dimensions, quality
 from quayline.medallion.star import TABLE_KEYS, build_star, join_dimensions
-from quayline.plans import bronze, cross_checks, exports, gold, refresh, storing
-from quayline.plans.inputs import corrected_lines
+from quayline.plans import analytics, bronze, cross_checks, exports, gold, refresh, silver, storing
 from quayline.sources.schemas import ORDER_LINES, PERSONAL_COLUMNS
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.helpers import deliver, plan_of
+from tests.helpers import deliver, plan_of, write_tables
 
 
 class Stopped(Exception):
@@ -147,13 +146,18 @@ def test_repeated_dimension_keys_never_multiply_a_fact(awkward_lines):
     assert join_dimensions(star["fact_fulfilment"], star, wanted).count() == awkward_lines.count()
 
 
-def test_corrected_destinations_have_one_row_per_key(spark, awkward_dir):
-    places = gold.gold_dim_geo_corrected(spark, awkward_dir).collect()
-    spellings = corrected_lines(spark, awkward_dir).select(
-        "order_country_clean", "order_state", "order_city_clean"
-    )
-    assert len({place.geo_key for place in places}) == len(places)
-    assert {place[1:] for place in places} <= set(map(tuple, spellings.collect()))
+def test_each_step_builds_on_what_the_one_before_published(spark, warehouse, tmp_path):
+    line = {"order_item_id": 1, "order_id": 1, "order_city": "Oldtown"}
+    fix = {"entry_id": 1, "batch_no": 1, "field": "city", "bad_value": "Oldtown"}
+    batches = [fix | {"good_value": "Newtown"}]
+    raw = write_tables(tmp_path / "raw", order_lines=[line], text_fix_batches=batches)
+    silver.text_fixes_upsert(spark, raw, warehouse.root)
+    cleaned = silver.silver_apply_fixes(spark, raw, warehouse.root)
+    assert cleaned.first().order_city_clean == "Newtown"
+
+    no_lines = write_tables(tmp_path / "later")
+    assert gold.gold_fact_sales(spark, no_lines, warehouse.root).count() == 1
+    assert analytics.geo_delay_hotspots(spark, no_lines, warehouse.root).first().city == "Newtown"
 
 
 def test_repeated_keys_are_reported_beside_the_dimension(spark, awkward_dir, warehouse):
