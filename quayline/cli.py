@@ -14,6 +14,7 @@ from quayline.plans.catalogue import JOBS, purpose
 from quayline.plans.incremental import FEED
 from quayline.plans.inputs import current_fixes
 from quayline.plans.view import View
+from quayline.reports.pack import Snapshot
 from quayline.semantic.measures import LEVERS, Scenario, glossary
 from quayline.semantic.periods import GRAINS
 from quayline.semantic.query import CALCULATIONS, DATE_ROLES, MeasureQuery
@@ -96,6 +97,12 @@ def ask(args: argparse.Namespace) -> None:
     _deliver(measure_query(_session(args), args.data, args.output, query, _user(args)), args)
 
 
+def page(args: argparse.Namespace) -> None:
+    """Read one dataset of the newest published report pack."""
+    snapshot = Snapshot(Warehouse(_session(args), args.output))
+    _deliver(snapshot.read(args.dataset, _user(args)), args)
+
+
 def watch(args: argparse.Namespace) -> None:
     """Keep all streaming tables current with the change feed."""
     if not args.output:
@@ -150,14 +157,16 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
     pairs = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-    source = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit names it")
+    session.add_argument("--conf", help="a Spark setting", **pairs)
+    source = argparse.ArgumentParser(add_help=False, parents=[session])
     source.add_argument("--data", required=True, help="folder of the raw tables")
     source.add_argument("--output", help="root of the warehouse")
-    source.add_argument("--master", help="Spark master, unless spark-submit names it")
-    source.add_argument("--conf", help="a Spark setting", **pairs)
-    view = argparse.ArgumentParser(add_help=False)
+    user = argparse.ArgumentParser(add_help=False)
+    user.add_argument("--manager", metavar="EMAIL", help="see only this manager's markets")
+    view = argparse.ArgumentParser(add_help=False, parents=[user])
     view.add_argument("--include", help="keep lines with this value", **pairs)
-    view.add_argument("--manager", metavar="EMAIL", help="see only this manager's markets")
     view.add_argument("--freight-surcharge", type=float, default=0.0, help="0.1 is 10%%")
     view.add_argument("--moq-threshold", type=int, default=0, help="minimum order quantity")
     view.add_argument("--rebate-shift", type=float, default=0.0, help="0.01 is one point")
@@ -196,6 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--subtotals", action="store_true")
     question.add_argument("--top", type=int, help="only the groups highest in the first measure")
 
+    published = command("page", page, session, user, result)
+    published.add_argument("dataset", help="a name from the pack's manifest, or 'manifest'")
+    published.add_argument("--output", required=True, help="root of the warehouse")
+
     streams = command("watch", watch, source)
     streams.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     return parser

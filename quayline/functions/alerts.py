@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The targets and limits of the KPIs, as fractions.
 LATE_RATE_TARGET = 0.45
 LATE_RATE_RED = 0.60
 DISCOUNT_RATE_AMBER = 0.10

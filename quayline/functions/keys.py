@@ -15,6 +15,7 @@ class DiscountBand(NamedTuple):
     rate_max: float
 
 
+# The bands in which discounts are reported.
 DISCOUNT_BANDS = (
     DiscountBand(1, "0% (No Discount)", 0.00, 0.00),
     DiscountBand(2, ">0% to 5%", 0.00, 0.05),

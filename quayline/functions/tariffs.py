@@ -31,6 +31,7 @@ class ShippingTerms(NamedTuple):
         return round(self.base_freight_cost + self.fuel_surcharge + self.warehouse_handling_fee, 4)
 
 
+# The terms of each shipping mode, and those of any other or unknown mode.
 SHIPPING_TERMS = {
     "Same Day": ShippingTerms("Same-Day Express", 8.0, 8.50, 4.00, 1),
     "First Class": ShippingTerms("Major DC Pallet Drop", 5.0, 5.00, 2.50, 3),
@@ -39,6 +40,7 @@ SHIPPING_TERMS = {
 }
 OTHER_MODE_TERMS = ShippingTerms("Regional Fragmented Delivery", 1.5, 2.00, 1.50, 7)
 
+# The fuel surcharge as a share of base freight, and the activity-based fees in dollars.
 FUEL_SURCHARGE_RATE = 0.08
 HANDLING_PER_ORDER = 2.50
 HANDLING_PER_UNIT = 0.50

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions.text import snake_case, unique_names
 from quayline.operators.joins import lookup
 from quayline.operators.reshape import spread_rows
-from quayline.sources.landing import file_headers, split_record, unquote
+from quayline.sources.landing import file_headers, split_record, unescape
 from quayline.sources.schemas import ORDER_LINES
 
 INITIAL_BATCH = "day1_initial"
@@ -109,25 +109,20 @@ def unreadable_numbers(landing: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("fields"),
             F.count_distinct("file_name").alias("files"),
-            F.min("text").alias("example"),
+            unescape(F.min("text")).alias("example"),
         )
     )
 
 
 def _judged_records(landing: DataFrame) -> DataFrame:
-    """Each record with its ``outcome`` and, if it fits its header, ``texts`` in schema order."""
-    fields = F.col("fields")
-    in_schema_order = F.transform("positions", lambda at: unquote(F.element_at(fields, at)))
-    outcome = (
-        F.when(F.isnull("texts"), MALFORMED)
-        .when(F.expr(_typed("order_item_id")).isNull(), BAD_ID)
-        .otherwise(LOADED)
-    )
+    """Each record with its ``fields``, the ``positions`` of the columns and its ``outcome``."""
+    fits_header = F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False))
+    has_id = F.expr(_typed("order_item_id")).isNotNull()
+    outcome = F.when(~fits_header, MALFORMED).when(has_id, LOADED).otherwise(BAD_ID)
     return (
         lookup(landing, _column_positions(landing), ["file_name"], "inner")
         .where(F.col("line_no") != F.col("header_line_no"))
         .withColumn("fields", split_record(F.col("line")))
-        .withColumn("texts", F.when(F.array_size(fields) == F.col("width"), in_schema_order))
         .withColumn("outcome", outcome)
     )
 
@@ -146,13 +141,13 @@ def _column_positions(landing: DataFrame) -> DataFrame:
 
 
 def _text(name: str) -> str:
-    return f"texts[{list(ORDER_LINES).index(name)}]"
+    return f"try_element_at(fields, positions[{list(ORDER_LINES).index(name)}])"
 
 
 def _typed(name: str) -> str:
     """SQL for one column's value. As text, all 46 reach the JVM in one call."""
     text, data_type = _text(name), ORDER_LINES[name]
     if data_type == "string":
-        return f"if({text} = '', NULL, {text})"
+        return f"""if({text} = '', NULL, replace({text}, '""', '"'))"""
     shape = _DECIMAL if data_type == "double" else _INTEGER
     return f"if({text} RLIKE r'{shape}', try_cast({text} AS {data_type}), NULL)"

@@ -138,13 +138,8 @@ def dim_market(lines: DataFrame) -> DataFrame:
 
 def dim_discount_band(spark: SparkSession) -> DataFrame:
     """The six discount bands."""
-    bands = constant_rows(spark, (band._asdict() for band in DISCOUNT_BANDS))
-    return bands.select(
-        F.col("key").cast("bigint").alias("discount_band_key"),
-        F.col("label").alias("discount_band_label"),
-        "rate_min",
-        "rate_max",
-    )
+    named = "discount_band_key bigint, discount_band_label string"
+    return constant_rows(spark, f"{named}, rate_min double, rate_max double", DISCOUNT_BANDS)
 
 
 def with_key_rows(dimension: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ from quayline.medallion.star import DIMENSION_KEYS, FACTS, RELATIONSHIPS, TABLE_
 from quayline.operators.joins import join_groups
 from quayline.operators.reshape import constant_rows, spread_rows, stack
 
+GOLD_CHECKS = "audit.gold_checks"
 KEY_COLUMNS = ("order_item_id", "order_id", "customer_id", "product_card_id")
 
 # 2^14 buckets give a standard error of 0.8% in about 8 KB.
@@ -129,7 +130,7 @@ def key_uniqueness(star: Star) -> DataFrame:
         for name, rows in star.items()
     )
     # A weightless row per table keeps an empty table in the report.
-    listed = constant_rows(spark, ({"table_name": name, "rows": 0} for name in star))
+    listed = constant_rows(spark, "table_name string, rows int", ((name, 0) for name in star))
     per_key = stack([keys, listed]).groupBy("table_name", "key").agg(F.sum("rows").alias("rows"))
     sizes = per_key.groupBy("table_name").agg(
         F.sum("rows").alias("row_count"), F.count("key").alias("distinct_keys")

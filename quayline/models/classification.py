@@ -9,8 +9,8 @@ from quayline.operators.reshape import constant_rows, stack
 
 def with_even_prior(training: DataFrame, label: str) -> DataFrame:
     """Add a faint featureless example of each outcome, so that any history, even none, trains."""
-    prior = ({label: outcome, "weight": 0.01} for outcome in (0, 1))
-    return stack([training, constant_rows(training.sparkSession, prior)])
+    schema, examples = f"{label} int, weight double", [(0, 0.01), (1, 0.01)]
+    return stack([training, constant_rows(training.sparkSession, schema, examples)])
 
 
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:

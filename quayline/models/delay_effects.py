@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.operators.reshape import constant_rows
 from quayline.semantic.attributes import with_attributes
 from quayline.session import materialise
 
@@ -50,7 +51,7 @@ def fit_delay_effects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = [("baseline", None)] + [(f, level) for f in FACTORS for level in levels[f][:-1]]
     effects = [(*name, float(effect)) for name, effect in zip(names, days)]
     effects += [(factor, last, 0.0) for factor in FACTORS for last in levels[factor][-1:]]
-    return fitted, lines.sparkSession.createDataFrame(effects, EFFECTS_SCHEMA)
+    return fitted, constant_rows(lines.sparkSession, EFFECTS_SCHEMA, effects)
 
 
 def _columns(factors: Sequence[str], role: str) -> list[str]:

@@ -1,10 +1,12 @@
 """Turning columns into rows, and stacking frames."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,6 +28,8 @@ def spread_rows(
     return frame.select(*keep, F.inline(F.array(*structs)))
 
 
-def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A few fixed rows as part of the plan, so that no Python worker is started for them."""
-    return spread_rows(spark.range(0, 1, 1, 1), [], records)
+def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Like ``createDataFrame`` for a few rows, but in the plan, so no Python worker is started."""
+    struct = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(struct.names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))

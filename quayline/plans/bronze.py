@@ -82,5 +82,5 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Meant as a first look after a load. Only the number of distinct values is an estimate.
     """
-    raw = read_table(spark, data_dir, "order_lines")
+    raw = read_table(spark, data_dir, "order_lines", spread=True)
     return quality.column_profile(raw.drop(*PERSONAL_COLUMNS))

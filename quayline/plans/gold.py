@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from quayline.medallion import dimensions, facts, quality, silver
 from quayline.medallion.corrections import CORRECTED_DESTINATION, Corrections
-from quayline.medallion.star import DIMENSION_KEYS, FACTS, TABLE_KEYS, build_facts, build_star
+from quayline.medallion.star import DIMENSION_KEYS, FACTS, build_facts, build_star
 from quayline.operators.checks import require_same_rows, require_unique
 from quayline.operators.joins import Lookup
 from quayline.operators.reshape import stack
-from quayline.plans.inputs import current_fixes, current_lines, keyed_lines
+from quayline.plans.inputs import current_fixes, current_lines, current_star, keyed_lines
 from quayline.plans.storing import store_gold
 from quayline.sources.warehouse import Warehouse
 
@@ -211,9 +211,8 @@ def gold_fk_coverage(spark: SparkSession, data_dir: str, output: str | None = No
 
     One row per fact and relationship. Null keys come from the source, orphans from a wrong build.
     """
-    warehouse, lines = Warehouse(spark, output), current_lines(spark, data_dir, output)
-    star = warehouse.read_all("gold", TABLE_KEYS) or build_star(lines)
-    return warehouse.overwrite("audit.key_coverage", quality.key_coverage(star))
+    coverage = quality.key_coverage(current_star(spark, data_dir, output))
+    return Warehouse(spark, output).overwrite("audit.key_coverage", coverage)
 
 
 def gold_check_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -221,7 +220,6 @@ def gold_check_matrix(spark: SparkSession, data_dir: str, output: str | None = N
 
     These are the checks that the daily refresh must pass before it exports anything.
     """
-    warehouse = Warehouse(spark, output)
-    lines = current_lines(spark, data_dir, output)
-    star = warehouse.read_all("gold", TABLE_KEYS) or build_star(lines)
-    return warehouse.overwrite("audit.gold_checks", quality.star_checks(star, lines.count()))
+    expected_lines = current_lines(spark, data_dir, output).count()
+    checks = quality.star_checks(current_star(spark, data_dir, output), expected_lines)
+    return Warehouse(spark, output).overwrite(quality.GOLD_CHECKS, checks)

@@ -7,7 +7,7 @@ from quayline.functions.text import is_corrupt
 from quayline.medallion import changes
 from quayline.medallion.star import build_dimensions
 from quayline.operators.checks import require_unique
-from quayline.plans.inputs import bronze_lines, current_fixes, current_lines, typed_lines
+from quayline.plans.inputs import bronze_lines, current_fixes, typed_lines
 from quayline.session import materialise
 from quayline.sources.raw import read_table, stream_table
 from quayline.sources.warehouse import Warehouse
@@ -65,12 +65,13 @@ def incremental_fk_check(
 
     Run it before loading a batch, to see which members must be added first.
     """
-    star = build_dimensions(current_lines(spark, data_dir, output))
+    warehouse = Warehouse(spark, output)
     checked = ("dim_date", "dim_customer", "dim_product", "dim_category", "dim_department")
+    star = warehouse.read_all("gold", checked) or build_dimensions(typed_lines(spark, data_dir))
     dimensions = {name: star[name] for name in checked}
     usage = materialise(changes.batch_key_usage(read_table(spark, data_dir, FEED), dimensions))
     missing = usage.where("is_orphan").drop("is_orphan")
-    Warehouse(spark, output).overwrite("audit.missing_keys", missing)
+    warehouse.overwrite("audit.missing_keys", missing)
     return changes.batch_key_coverage(usage)
 
 

@@ -6,6 +6,7 @@ from quayline.medallion import silver
 from quayline.medallion.bronze import INITIAL_BATCH, audited
 from quayline.medallion.changes import fix_table
 from quayline.medallion.dimensions import look_up_hash_keys
+from quayline.medallion.star import TABLE_KEYS, Star, build_star
 from quayline.plans.storing import CORRECTED_TABLE
 from quayline.sources import files
 from quayline.sources.landing import read_csv_files
@@ -43,7 +44,8 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     """The silver lines published in the warehouse at ``output``, or else the typed first load."""
     if output and (warehouse := Warehouse(spark, output)).exists(CORRECTED_TABLE):
-        return warehouse.read(CORRECTED_TABLE)
+        # Stored lines have their times parsed, so no reader should pay for the raw text.
+        return warehouse.read(CORRECTED_TABLE).drop("order_ts_raw", "ship_ts_raw")
     return typed_lines(spark, data_dir)
 
 
@@ -52,6 +54,12 @@ def keyed_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataF
     return look_up_hash_keys(current_lines(spark, data_dir, output))
 
 
+def current_star(spark: SparkSession, data_dir: str, output: str | None) -> Star:
+    """The star stored in the warehouse at ``output``, or else that of the current lines."""
+    stored = output and Warehouse(spark, output).read_all("gold", TABLE_KEYS)
+    return stored or build_star(current_lines(spark, data_dir, output))
+
+
 def current_fixes(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     """The correction table as merged in the warehouse at ``output``, or else as delivered."""
     if output and (merged := fix_table(Warehouse(spark, output))).exists():

@@ -74,7 +74,7 @@ def report_dimension_switch(
     """Revenue and pricing pages: sales, profit, discount and margin on four axes.
 
     One row per axis and member, so that a chart can switch its axis without a new query. Each row
-    carries its axis's mean discount rate and margin, for the reference lines.
+    carries its axis's mean discount rate and margin, for the average lines.
     """
     return revenue.dimension_switch(view.lines(spark, data_dir), scenario=view.scenario)
 

@@ -63,9 +63,9 @@ def store_gold(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[st
     return stored
 
 
-def validate_star(warehouse: Warehouse, name: str, star: Star, expected_lines: int) -> DataFrame:
-    """Store the star's checks as ``audit.<name>``, and stop if any of them fails."""
-    checks = warehouse.overwrite(f"audit.{name}", quality.star_checks(star, expected_lines))
+def validate_star(warehouse: Warehouse, table: str, star: Star, expected_lines: int) -> DataFrame:
+    """Store the star's checks as ``table``, and stop if any of them fails."""
+    checks = warehouse.overwrite(table, quality.star_checks(star, expected_lines))
     if failed := checks.where("status = 'FAIL'").collect():
         raise DataContractError(f"the star failed its checks: {failed}")
     return checks

@@ -11,6 +11,7 @@ from quayline.operators.reshape import spread_rows, stack
 from quayline.semantic.groups import evaluate
 from quayline.semantic.measures import BASE_CASE, Scenario
 
+# The measures that each page shows as cards.
 PAGE_CARDS = {
     "executive": (
         "gross_sales",

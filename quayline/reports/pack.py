@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.text import access_key
+from quayline.medallion.quality import GOLD_CHECKS
 from quayline.operators.reshape import spread_rows, stack
 from quayline.reports import cards, discounts, executive, operations, retention, revenue, trust
 from quayline.reports.selection import filter_domains, reported
@@ -118,6 +119,11 @@ def publish(warehouse: Warehouse, lines: DataFrame, user_markets: DataFrame) ->
         rows = add(name, compute())
         return rows.select(F.lit(page).alias("page"), F.lit(name).alias("dataset"), *AUDIENCE)
 
+    def gold_checks() -> DataFrame:
+        """The last refresh's row counts and key checks. They span all markets."""
+        for_executives = (F.lit(EXECUTIVE), F.lit(None).cast("string"))
+        return warehouse.read(GOLD_CHECKS).withColumns(dict(zip(AUDIENCE, for_executives)))
+
     with files.scratch_folder(spark) as scratch:
         # All pages read one frozen copy, so they agree even if silver is refreshed meanwhile.
         frozen = stored(lines.select(*PACK_COLUMNS), f"{scratch}/lines")
@@ -126,6 +132,8 @@ def publish(warehouse: Warehouse, lines: DataFrame, user_markets: DataFrame) ->
             for page, datasets in pages(frozen).items()
             for name, compute in datasets.items()
         }
+        if warehouse.exists(GOLD_CHECKS):
+            writes["gold_checks"] = partial(add_dataset, "data_trust", "gold_checks", gold_checks)
         written = stack(concurrently(spark, writes).values())
     add("user_markets", user_markets)
     manifest = add("manifest", written.groupBy(*written.columns).agg(F.count("*").alias("rows")))

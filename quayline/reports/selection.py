@@ -13,6 +13,7 @@ from quayline.semantic.groups import evaluate_axes
 # The first load ends in January 2018, and one month would distort every comparison of years.
 HIDDEN_YEARS = (2018,)
 
+# The axes between which a chart can switch, and the slicers, each with its line attribute.
 AXES = {
     "Product Category": "category_name",
     "Product Department": "department_name",
@@ -45,7 +46,7 @@ def reported(lines: DataFrame) -> DataFrame:
 
 
 def average_line(measure: str, per: Sequence[str]) -> Column:
-    """A chart's reference line, ``mean_<measure>``: the plain mean of its few plotted points."""
+    """A chart's average line, ``mean_<measure>``: the plain mean of its few plotted points."""
     return F.avg(measure).over(Window.partitionBy(*per)).alias(f"mean_{measure}")
 
 

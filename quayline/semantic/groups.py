@@ -56,7 +56,7 @@ def evaluate(
         parts.append(_contributions(items, {"order_items": MEASURES["lines"]}, by, levels))
     if not by and (overall := [name for name, keys in (levels or {}).items() if not keys]):
         # A row that adds nothing, so that even a selection without lines has its total.
-        parts.append(constant_rows(lines.sparkSession, ({"level": name} for name in overall)))
+        parts.append(constant_rows(lines.sparkSession, "level string", zip(overall)))
 
     keys = [*by, "level", *level_keys] if levels else list(by)
     totals = (a.finish(a.merge(f"_{name}")).alias(name) for name, a in aggregates.items())

@@ -84,7 +84,7 @@ def user_totals(sales: DataFrame, fulfilment: DataFrame, user_markets: DataFrame
     managers = user_markets.select(
         F.lit(MARKET_MANAGER).alias("user_role"), access_key("user_email").alias("user_email")
     )
-    executive = constant_rows(sales.sparkSession, [{"user_role": EXECUTIVE}])
+    executive = constant_rows(sales.sparkSession, "user_role string", [[EXECUTIVE]])
     users = number_audiences(stack([managers.dropna(), executive]).distinct())
     markets = materialise(sales.select("market").distinct())
     visible = materialise(visible_markets(users, markets, user_markets).select("slot", "market"))

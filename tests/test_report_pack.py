@@ -2,7 +2,8 @@
 
 import pytest
 
-from quayline.plans import cross_checks, reports
+from quayline import cli
+from quayline.plans import cross_checks, gold, reports
 from quayline.reports import executive, pack
 from quayline.reports.selection import reported
 from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User
@@ -27,6 +28,7 @@ SAME_AS_A_JOB = {
 @pytest.fixture(scope="module")
 def published(spark, awkward_dir):
     warehouse = Warehouse(spark)
+    gold.gold_check_matrix(spark, awkward_dir, warehouse.root)
     return warehouse, reports.report_pack_publish(spark, awkward_dir, warehouse.root).collect()
 
 
@@ -56,6 +58,15 @@ def test_managers_see_a_report_of_their_own_market(snapshot, awkward_lines):
     assert snapshot.read("overview", User(MARKET_MANAGER, "nobody@example.com")).isEmpty()
 
 
+def test_only_executives_see_the_checks_of_the_whole_star(snapshot, capsys):
+    def printed(*options):
+        assert cli.main(["page", "gold_checks", "--output", snapshot.warehouse.root, *options]) == 0
+        return capsys.readouterr().out
+
+    assert "dim_category" in printed()
+    assert "dim_category" not in printed("--manager", "bo@example.com")
+
+
 def test_a_failed_publication_stays_invisible(spark, awkward_dir, snapshot, monkeypatch):
     def half_of_the_pages(lines):
         return {"executive": {**all_pages(lines)["executive"], "broken": lambda: 1 / 0}}

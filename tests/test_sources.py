@@ -1,6 +1,8 @@
 """Delivered files, CSV exports, the warehouse and the shared folder."""
 
 import csv
+import itertools
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +14,11 @@ from quayline.errors import DataContractError
 from quayline.medallion.bronze import with_clean_names
 from quayline.sources import files
 from quayline.sources.csv_exchange import export_tables, read_csv
-from quayline.sources.landing import read_csv_files, split_record, unquote
+from quayline.sources.landing import read_csv_files, split_record, unescape
+from quayline.sources.raw import read_table
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
-from tests.helpers import applied, frame, settings
+from tests.helpers import applied, frame, plan_of, settings
 
 
 def test_records_are_split_by_the_letter_of_rfc_4180(spark):
@@ -29,10 +32,19 @@ def test_records_are_split_by_the_letter_of_rfc_4180(spark):
         '"a"b': None,
         ' "a"': None,
     }
-    fields = applied(spark, lambda line: F.transform(split_record(line), unquote), list(records))
+    fields = applied(spark, lambda line: F.transform(split_record(line), unescape), list(records))
     assert fields == list(records.values())
 
 
+def test_every_short_record_is_split_as_pythons_reader_does(spark):
+    shapes = (itertools.product('a,"', repeat=length) for length in range(1, 8))
+    lines = ["".join(letters) for letters in itertools.chain(*shapes)]
+    split = applied(spark, lambda line: F.transform(split_record(line), unescape), lines)
+    for line, fields in zip(lines, split):
+        is_valid = re.fullmatch(r'(("([^"]|"")*"|a*),)+', f"{line},")
+        assert fields == (next(csv.reader([line])) if is_valid else None), line
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     contents = {"big.csv": [f"line {n}" for n in range(2000)], "small.csv": ["head", "", "tail"]}
     for name, lines in contents.items():
@@ -47,10 +59,20 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
 
 
 def test_undecodable_bytes_become_the_replacement_character(spark, tmp_path):
+    # The wrongly encoded file is made up for the test.
     (tmp_path / "latin.csv").write_bytes("Berlín".encode("latin-1"))
     assert read_csv_files(spark, str(tmp_path)).first().line == "Berl\ufffdn"
 
 
+def test_only_a_lone_file_with_enough_work_is_spread(spark, samples, awkward_dir):
+    def is_shuffled(data_dir, spread=True):
+        return "Exchange" in plan_of(read_table(spark, str(data_dir), "order_lines", spread))
+
+    assert is_shuffled(samples / "sf0.1") == (spark.sparkContext.defaultParallelism > 2)
+    assert not is_shuffled(samples / "sf0.1", spread=False)
+    assert not is_shuffled(samples / "sf0.001") and not is_shuffled(awkward_dir)
+
+
 def test_display_headers_of_a_table_are_cleaned(spark):
     table = frame(spark, "a int, b int, c int", [(1, 2, 3)]).toDF("Order Id", "order-id", "Tax %")
     assert with_clean_names(table).first().asDict() == {"order_id": 1, "order_id_1": 2, "tax_": 3}
