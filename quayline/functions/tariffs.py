@@ -1,11 +1,12 @@
 """The commercial rates: freight, handling, service levels, penalties and rebates."""
 
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayline.session import built_once
+
 
 class ShippingTerms(NamedTuple):
     """What a shipping mode costs and promises.
@@ -59,7 +60,7 @@ LOWEST_REBATE_RATE = 0.01
 CANCELED = "Shipping canceled"
 
 
-@cache
+@built_once
 def shipping_term(term: str) -> Column:
     """One attribute of :class:`ShippingTerms` for the row's exact ``shipping_mode``."""
     mode = F.col("shipping_mode")

@@ -1,7 +1,6 @@
 """Silver: typed, then standardised, then corrected order lines. No step drops or adds a row."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from quayline.functions.dates import source_date, source_timestamp
 from quayline.functions.text import USA_KEY, country_key, label_key, tidy, zipcode_key
 from quayline.medallion.bronze import AUDIT_COLUMNS
 from quayline.medallion.corrections import CORRECTED_LABELS, Corrections
+from quayline.session import built_once
 from quayline.sources.schemas import ORDER_LINES, PERSONAL_COLUMNS
 
 # Source columns that get a business name.
@@ -60,9 +60,9 @@ def typed(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return renamed.withColumns(dates).withColumns(dependants)
 
 
-@cache
+@built_once
 def _derived_columns() -> tuple[dict[str, Column], dict[str, Column]]:
-    """The dates, and what builds on them. Every job needs these, so they are built only once."""
+    """The dates, and what builds on them."""
     ordered, shipped = F.col("order_ts_raw"), F.col("ship_ts_raw")
     is_late = F.col("days_for_shipping_real") > F.col("days_for_shipment_scheduled")
     dates = {"order_date": source_date(ordered), "ship_date": source_date(shipped)}
@@ -86,12 +86,12 @@ def standardised(lines: DataFrame, labels: Sequence[str] = STANDARDISED_LABELS)
     return tidied.withColumns({f"{label}_key": _key(label) for label in missing})
 
 
-@cache
+@built_once
 def _tidied(label: str) -> Column:
     return F.col(label) if label.endswith("_zipcode") else tidy(label)
 
 
-@cache
+@built_once
 def _key(label: str) -> Column:
     kind = label.rpartition("_")[2]
     key_of = {"zipcode": zipcode_key, "country": country_key}.get(kind, label_key)

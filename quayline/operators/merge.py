@@ -62,6 +62,7 @@ class MergeTable:
         self.partition = partition
         self.folder = warehouse.path(name)
         self.pending = warehouse.path(f"pending.{name}")
+        self.pending_flag = f"{self.pending}_is_due"
         self._apply_pending()
 
     def exists(self) -> bool:
@@ -84,9 +85,10 @@ class MergeTable:
         clustered = rows.select(*self.schema.names).hint("rebalance", self.partition)
         if self.exists():
             clustered.write.mode("overwrite").parquet(self.pending)
+            files.set_flag(self.spark, self.pending_flag, True)
             self._apply_pending()
         else:
-            self._writer(clustered, "static").mode("overwrite").parquet(self.folder)
+            self._create(clustered)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append those of some distinct rows whose key isn't stored yet.
@@ -94,15 +96,15 @@ class MergeTable:
         A key must always belong to the same partition. So only the partitions of ``rows`` are
         searched, and in them only the range of the first key column.
         """
-        mode = "overwrite"
-        if self.exists():
-            partitions, low, high = rows.agg(
-                F.collect_set(self.partition), F.min(key[0]), F.max(key[0])
-            ).first()
-            nearby = F.col(self.partition).isin(partitions) & F.col(key[0]).between(low, high)
-            rows = join_groups(rows, self.read().where(nearby).select(*key), key, "anti")
-            mode = "append"
-        self._writer(rows, "static").mode(mode).parquet(self.folder)
+        if not self.exists():
+            self._create(rows)
+            return
+        partitions, lowest, highest = rows.agg(
+            F.collect_set(self.partition), F.min(key[0]), F.max(key[0])
+        ).first()
+        nearby = F.col(self.partition).isin(partitions) & F.col(key[0]).between(lowest, highest)
+        new = join_groups(rows, self.read().where(nearby).select(*key), key, "anti")
+        self._writer(new).parquet(self.folder, mode="append")
 
     def upsert(
         self,
@@ -137,14 +139,16 @@ class MergeTable:
         touched = self.partitions_of(changed.join(stored, "semi").unionByName(changes))
         return stored.where(F.col(self.partition).isin(touched))
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.select(*self.schema.names).write.partitionBy(self.partition)
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+    def _writer(self, rows: DataFrame, **options: str) -> DataFrameWriter:
+        return rows.select(*self.schema.names).write.partitionBy(self.partition).options(**options)
+
+    def _create(self, rows: DataFrame) -> None:
+        self._writer(rows, partitionOverwriteMode="static").parquet(self.folder, mode="overwrite")
+        files.commit(self.spark, self.folder)
 
     def _apply_pending(self) -> None:
-        applied = f"{self.pending}/_APPLIED"
-        if not files.is_committed(self.spark, self.pending) or files.exists(self.spark, applied):
+        if not files.is_flag_up(self.spark, self.pending_flag):
             return
         rows = self.spark.read.schema(self.schema).parquet(self.pending)
-        self._writer(rows, "dynamic").mode("overwrite").parquet(self.folder)
-        files.mark(self.spark, applied)
+        self._writer(rows, partitionOverwriteMode="dynamic").parquet(self.folder, mode="overwrite")
+        files.set_flag(self.spark, self.pending_flag, False)

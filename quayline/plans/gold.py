@@ -201,7 +201,7 @@ def gold_sanity_report(spark: SparkSession, data_dir: str, output: str | None =
 
     One row of findings, for a person to judge; odd values are never changed.
     """
-    stored = Warehouse(spark, output).read_all("gold", FACTS)
+    stored = Warehouse(spark, output).find_all("gold", FACTS)
     built = stored or build_facts(current_lines(spark, data_dir, output))
     return quality.fact_findings(built["fact_sales"], built["fact_fulfilment"])
 

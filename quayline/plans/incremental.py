@@ -67,7 +67,7 @@ def incremental_fk_check(
     """
     warehouse = Warehouse(spark, output)
     checked = ("dim_date", "dim_customer", "dim_product", "dim_category", "dim_department")
-    star = warehouse.read_all("gold", checked) or build_dimensions(typed_lines(spark, data_dir))
+    star = warehouse.find_all("gold", checked) or build_dimensions(typed_lines(spark, data_dir))
     dimensions = {name: star[name] for name in checked}
     usage = materialise(changes.batch_key_usage(read_table(spark, data_dir, FEED), dimensions))
     missing = usage.where("is_orphan").drop("is_orphan")

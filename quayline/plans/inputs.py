@@ -43,10 +43,11 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     """The silver lines published in the warehouse at ``output``, or else the typed first load."""
-    if output and (warehouse := Warehouse(spark, output)).exists(CORRECTED_TABLE):
-        # Stored lines have their times parsed, so no reader should pay for the raw text.
-        return warehouse.read(CORRECTED_TABLE).drop("order_ts_raw", "ship_ts_raw")
-    return typed_lines(spark, data_dir)
+    published = Warehouse(spark, output).find(CORRECTED_TABLE) if output else None
+    if published is None:
+        return typed_lines(spark, data_dir)
+    # Stored lines have their times parsed, so no reader should pay for the raw text.
+    return published.drop("order_ts_raw", "ship_ts_raw")
 
 
 def keyed_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
@@ -56,7 +57,7 @@ def keyed_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataF
 
 def current_star(spark: SparkSession, data_dir: str, output: str | None) -> Star:
     """The star stored in the warehouse at ``output``, or else that of the current lines."""
-    stored = output and Warehouse(spark, output).read_all("gold", TABLE_KEYS)
+    stored = output and Warehouse(spark, output).find_all("gold", TABLE_KEYS)
     return stored or build_star(current_lines(spark, data_dir, output))
 
 

@@ -1,7 +1,6 @@
 """Properties of a single line that silver doesn't store, to group by, filter on or add up."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from quayline.functions.numbers import or_zero, ratio
 from quayline.functions.tariffs import CANCELED, SLA_GRACE_DAYS, shipping_term
 from quayline.functions.text import tidy
 from quayline.medallion.facts import shipping_days_variance
+from quayline.session import built_once
 
 SEVERELY_LATE_DAYS = 3
 
@@ -91,7 +91,7 @@ def with_attributes(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     return lines.withColumns({name: _attribute(name) for name in missing}) if missing else lines
 
 
-@cache
+@built_once
 def _attribute(name: str) -> Column:
     return ATTRIBUTES[name]()
 

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Key = TypeVar("Key")
@@ -56,6 +56,12 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Cache a function that builds columns. They live in the JVM, so each context has its own."""
+    cached = functools.cache(lambda _context, *args: build(*args))
+    return functools.wraps(build)(lambda *args: cached(SparkContext.getOrCreate(), *args))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 

@@ -1,7 +1,7 @@
 """Small marker and pointer files, on any file system that Spark can reach."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,8 +34,13 @@ def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
     return status.getLen(), reader.readFooter(file_system.getConf(), status).getBlocks().size()
 
 
+def commit(spark: SparkSession, folder: str) -> None:
+    """Record that ``folder`` is complete. Spark does so too, unless the cluster turns that off."""
+    mark(spark, f"{folder}/_SUCCESS")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job finished writing ``folder``."""
+    """Whether a write of ``folder`` has completed."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -61,6 +66,19 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def set_flag(spark: SparkSession, path: str, is_up: bool) -> None:
+    """Raise or lower a flag: a file with or without content. A stop midway leaves it lowered."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.writeBytes("up" if is_up else "")
+
+
+def is_flag_up(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`set_flag` last raised this flag."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder that all executors can reach, and remove it when the block ends."""

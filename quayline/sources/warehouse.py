@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayline.errors import DataContractError
 from quayline.session import concurrently, fresh_folder, tuned
 from quayline.sources import files
 
@@ -43,12 +44,19 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
-    def read_all(self, layer: str, names: Collection[str]) -> dict[str, DataFrame] | None:
-        """Read several tables of one layer; None unless all of them are stored."""
-        if all(self.exists(f"{layer}.{name}") for name in names):
-            return {name: self.read(f"{layer}.{name}") for name in names}
+    def find(self, table: str) -> DataFrame | None:
+        """Read a table, or get None if it was never written. Half of one is an error."""
+        if self.exists(table):
+            return self.read(table)
+        if files.exists(self.spark, self.path(table)):
+            raise DataContractError(f"{table} is being written, or its last write was stopped")
         return None
 
+    def find_all(self, layer: str, names: Collection[str]) -> dict[str, DataFrame] | None:
+        """Read several tables of one layer, or get None unless all of them are stored."""
+        found = {name: self.find(f"{layer}.{name}") for name in names}
+        return None if any(rows is None for rows in found.values()) else found
+
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, schema included, and return it as stored."""
         self._create_schema_of(table)
@@ -56,11 +64,13 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.catalog_name(table))
+        files.commit(self.spark, self.path(table))
         return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a log table."""
         rows.write.mode("append").parquet(self.path(table))
+        files.commit(self.spark, self.path(table))
 
     def overwrite_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables of one layer side by side, and return them as stored."""

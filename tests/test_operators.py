@@ -142,6 +142,14 @@ class TestMergeTable:
         assert_same_rows(table.read().collect(), self.FIRST)
         assert_same_rows(self.opened(warehouse).read().collect(), self.MERGED)
 
+    def test_nothing_depends_on_sparks_success_markers(self, spark, warehouse):
+        with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+            table = self.opened(warehouse)
+            for row in self.FIRST:
+                table.insert_new(frame(spark, self.SCHEMA, [row]), ["id"])
+            self.merge(table, self.CHANGES)
+        assert_same_rows(table.read().collect(), self.MERGED)
+
     def test_known_rows_are_not_inserted_again(self, spark, warehouse):
         table = self.opened(warehouse)
         for rows in ([], self.FIRST[:2] * 2, self.FIRST, []):

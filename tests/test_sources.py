@@ -108,6 +108,13 @@ def test_an_overwrite_replaces_rows_and_schema_behind_the_view(spark, warehouse)
     assert [row.asDict() for row in view.collect()] == [{"b": "x"}]
 
 
+def test_half_a_table_is_not_mistaken_for_none(spark, warehouse):
+    assert warehouse.find("silver.things") is None
+    files.mark(spark, f"{warehouse.path('silver.things')}/part-0.parquet")
+    with pytest.raises(DataContractError, match="stopped"):
+        warehouse.find("silver.things")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(session.SHARED_FOLDER_SETTING))
     before = set(shared.glob("*/rdd-*"))
