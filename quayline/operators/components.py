@@ -1,12 +1,14 @@
 """Connected components by alternating star contraction.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-needs few passes even for long chains, and the number of edges never grows.
+needs few passes even for long chains, and the number of edges never grows. A hub's edges are
+aggregated before each shuffle and split over tasks in each join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.operators.joins import skew_join
 from quayline.session import materialise
 
 
@@ -17,7 +19,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     edges = materialise(_pointing_down(edges, left, right))
     while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)))
+        edges = materialise(_small_star(materialise(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -35,13 +37,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest one."""
-    onward = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    onward = skew_join(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return onward.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its lower neighbours, on its lowest one."""
-    ends = edges.join(_lowest_neighbours(edges, "high"), "high").select(
+    ends = skew_join(edges, _lowest_neighbours(edges, "high"), ["high"]).select(
         F.explode(F.array("high", "low")).alias("node"), "lowest"
     )
     return _pointing_down(ends, "node", "lowest")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.session import measured
+from quayline.session import measured, tuned
 
 BROADCAST_LIMIT_SETTING = "spark.quayline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -25,6 +25,19 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop(*theirs.values())
 
 
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed ``rows`` to a table that has one row per key and grows with the data.
+
+    Adaptive execution spreads a hot key over many tasks only if both sides are shuffled for the
+    join itself. A table that was just aggregated by the key isn't, so it is dealt out anew.
+    Null keys match nothing.
+    """
+    tuned(rows.sparkSession)
+    return rows.join(table.hint("rebalance"), list(keys), how)
+
+
 class Lookup:
     """A table with few rows per key, measured once and then joined to large, skewed frames.
 

@@ -2,6 +2,7 @@
 
 import atexit
 import functools
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -35,6 +36,8 @@ TUNING_DEFAULTS = {
     # Beyond this many groups in a task, sketches are built by sorting all of its lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long texts would otherwise reach a Python worker in batches that strain its memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -105,6 +108,15 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     return materialise(rows.observe(observation, *named)), observation.get
 
 
+def release_files(spark: SparkSession) -> None:
+    """Let Spark free the shuffle and checkpoint files of frames that are no longer referenced.
+
+    It does so only after a garbage collection, which an idle JVM may put off for half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
