@@ -89,6 +89,19 @@ def row_key(rows: np.ndarray) -> np.ndarray:
     return rows.astype(">u4").view(f"S{4 * rows.shape[1]}")[:, 0]
 
 
+def in_blocks(batches: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Recut batches of any sizes into blocks of ``size`` rows, and a last shorter one."""
+    held, count = [], 0
+    for rows in filter(len, batches):
+        held.append(rows)
+        if (count := count + len(rows)) >= size:
+            rows = np.concatenate(held) if len(held) > 1 else rows
+            yield from (rows[start : start + size] for start in range(0, count - size + 1, size))
+            held, count = [rows[count - count % size :]], count % size
+    if count:
+        yield np.concatenate(held)
+
+
 class PriorityQueue:
     """Hands out rows in the order of their distinct keys, while more rows keep coming in.
 
@@ -123,11 +136,14 @@ class PriorityQueue:
             self._runs, shortest = self._runs[: MAX_RUNS // 2], self._runs[MAX_RUNS // 2 :]
             self._add_run(self._merged(shortest))
 
-    def front(self) -> np.ndarray:
-        """Some of the smallest rows, in order; none only if the queue is empty."""
+    def front(self, rows: int | None = None) -> np.ndarray:
+        """Some of the smallest rows, in order; none only if the queue is empty.
+
+        Pushing into a long front is slow, so a caller that pushes says how many ``rows`` it wants.
+        """
         if not len(self._front):
             self._flush()
-            self._front = next(self._merged(self._runs), self._front)
+            self._front = next(self._merged(self._runs, rows), self._front)
         return self._front
 
     def pop(self, count: int) -> np.ndarray:
@@ -154,24 +170,21 @@ class PriorityQueue:
         self._buffer, self._buffered_rows = [], 0
 
     def _add_run(self, batches: Iterable[np.ndarray]) -> None:
-        size = self._store.block_rows
-        blocks = deque(
-            self._store.put(part)
-            for rows in filter(len, batches)
-            for part in (np.array_split(rows, len(rows) // size) if len(rows) > size else [rows])
-        )
-        if blocks:
+        if blocks := deque(map(self._store.put, in_blocks(batches, self._store.block_rows))):
             self._runs.append(_Run(self._store, self._key, blocks))
 
-    def _merged(self, runs: list["_Run"]) -> Iterator[np.ndarray]:
-        """Take the rows out of some runs in order, about a block at a time."""
-        stride = max(1, self._store.block_rows // MAX_RUNS)
+    def _merged(self, runs: list["_Run"], rows: int | None = None) -> Iterator[np.ndarray]:
+        """Take the rows out of some runs in order: about ``rows``, or all that are in memory."""
         while runs:
-            marks = np.sort(np.concatenate([run.keys[stride::stride] for run in runs]))
-            bound = min([run.keys[-1] for run in runs] + list(marks[MAX_RUNS // 2 :][:1]))
+            bounds = [run.keys[-1] for run in runs if run.blocks]
+            if rows:
+                stride = max(1, rows // MAX_RUNS)
+                marks = np.sort(np.concatenate([run.keys[stride:rows:stride] for run in runs]))
+                bounds += list(marks[MAX_RUNS - 2 :][:1])
+            bound = min(bounds) if bounds else max(run.keys[-1] for run in runs)
             parts = [run.take_through(bound) for run in runs]
             runs[:] = [run for run in runs if len(run.rows)]
-            yield self._sorted(parts, "stable")
+            yield self._sorted(parts, "stable") if len(parts) > 1 else parts[0]
 
 
 class _Run:

@@ -25,7 +25,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quayline.llm.batches import run_starts
-from quayline.llm.external_memory import BlockStore, PriorityQueue, row_key
+from quayline.llm.external_memory import BlockStore, PriorityQueue, in_blocks, row_key
 
 MAX_SYMBOLS = 1 << 30
 
@@ -79,11 +79,13 @@ def sorted_suffixes(text: StoredText) -> Iterator[np.ndarray]:
     The three columns are a suffix's position, and its common prefix with the suffix before it
     and with the one after it in that order.
     """
+    size = text.store.block_rows
     falling = [
         text.store.put(rows.compress(rows[:, _BUCKET] & 1 == 0, 0))
-        for rows in _induce(text, _sorted_seeds(text), direction=1)
+        for rows in in_blocks(_induce(text, _sorted_seeds(text), direction=1), size)
     ]
-    batches = _induce(text, _mirrored(map(text.store.take, reversed(falling))), direction=-1)
+    mirrored = _mirrored(map(text.store.take, reversed(falling)))
+    batches = in_blocks(_induce(text, mirrored, direction=-1), size)
     for rows, following in pairwise(chain(batches, [np.zeros((1, _COLUMNS), np.int32)])):
         with_next = np.concatenate([rows[1:, _LCP], following[:1, _LCP]])
         yield np.column_stack([rows[:, _POSITION], rows[:, _LCP], with_next])
@@ -224,7 +226,7 @@ def _induce(text: StoredText, given: Iterable[np.ndarray], direction: int) -> It
     queue.push_sorted(given)
     minima = _BucketMinima()
     rank, last = 0, np.zeros((1, _COLUMNS), np.int32)
-    while len(front := queue.front()):
+    while len(front := queue.front(text.store.block_rows)):
         targets = front[:, _BEFORE] * (2 * direction)
         sources = ((targets >= front[:, _BUCKET]) & (targets != 0)).nonzero()[0]
         targets = targets[sources]

@@ -1,9 +1,14 @@
 """A latent semantic space of passages: hashed TF-IDF, reduced by a distributed randomised SVD.
 
-The passage-term matrix A is never stored. Each task multiplies its own passages with a random
-test matrix and back, and only the sum, a sketch of AᵀA of fixed size, is shuffled. The right
-singular vectors follow from the sketch (Halko, Martinsson and Tropp, "Finding structure with
-randomness", 2011, in the one-pass Nyström form).
+The passage-term matrix A is never stored. The SVD takes the two passes of Halko, Martinsson and
+Tropp, "Finding structure with randomness" (2011), and tasks return only sums of a fixed size:
+
+1. Each task multiplies its passages with a random matrix and back. This sketch of AᵀA gives an
+   orthonormal basis Q of the term space. Document frequencies are counted on the way.
+2. The small matrix (AQ)ᵀ(AQ) gives the singular values, and turns Q into singular vectors.
+
+Between the two, each term's row of Q is scaled to unit length. Otherwise the frequent terms would
+drown the rare ones, which are those that identify a passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,12 +23,14 @@ from pyspark.sql import DataFrame
 from quayline.llm.batches import chunks, code_points, ranges, text_of
 
 # A passage is two strides long, so neighbouring passages overlap by half.
-STRIDE_WORDS = 16
+STRIDE_WORDS = 12
 TERM_BITS = 15
 TERMS = 1 << TERM_BITS
 RANK = 112
 OVERSAMPLING = 16
 
+# The weight, in passages, of the prior that keeps the space sound on a tiny corpus.
+_SMOOTHING = 100
 _SUM_PARTS = 256
 _ROWS_IN_CACHE = 512
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -90,50 +97,43 @@ class LatentSpace:
         return Passages(_unit(vectors[kept]), texts[kept], starts[kept])
 
 
-def fit_latent_space(
-    documents: DataFrame, rank: int = RANK, power_iterations: int = 0, seed: int = 0
-) -> LatentSpace:
-    """Fit the space on all passages of all texts, in two scans and one per power iteration.
+def fit_latent_space(documents: DataFrame, rank: int = RANK, seed: int = 0) -> LatentSpace:
+    """Fit the space on all passages of all texts.
 
-    A term's row of the singular vectors is scaled to the length of its IDF. Unscaled, the
-    frequent terms would drown the rare ones, which are those that identify a passage.
+    Passages are folded in as left singular vectors, so all directions weigh the same, and two
+    passages aren't close merely for being in one language.
     """
     # Every task returns a whole sketch, so there are only a few tasks per core.
     tasks = 2 * documents.sparkSession.sparkContext.defaultParallelism
     texts = documents.select(text_of("text").alias("text")).coalesce(tasks)
-    hasher = WordHasher()
-    counts = _sum_over(texts, hasher, _count_passages, columns=1)
-    idf = np.log((counts[-1] + 2) / (counts + 1)).astype(np.float32)
-    idf[-1] = 0
+    sum_over = partial(_sum_over, texts, WordHasher())
+    size = rank + OVERSAMPLING
 
-    test = np.random.default_rng(seed).standard_normal((TERMS + 1, rank + OVERSAMPLING))
-    for iteration in range(power_iterations + 1):
-        weighted = (idf * test).astype(np.float32)
-        sketch = idf * _sum_over(texts, hasher, partial(_add_sketch, weighted), test.shape[1])
-        # A slight ridge gives full rank on any corpus, and a direction to terms it never uses.
-        sketch += 1e-4 * test
-        if iteration < power_iterations:
-            test = np.linalg.qr(sketch).Q
+    test = np.random.default_rng(seed).standard_normal((TERMS + 1, size), np.float32)
+    test[-1] = 0
+    counts, sketch = np.hsplit(sum_over(partial(_add_sketch, test), (TERMS + 1, 1 + size)), [1])
+    idf = np.log((counts[-1] + _SMOOTHING) / (counts + 1))
+    idf[-1] = 0
+    # A ridge gives full rank on any corpus, and a direction of their own to terms it rarely uses.
+    sketch = idf * sketch + test * (1 + np.mean(counts * idf))
+    energies, rotation = np.linalg.eigh(sketch.T @ sketch)
+    basis = (idf * _unit(sketch @ (rotation / np.sqrt(energies)))).astype(np.float32)
 
-    core = test.T @ sketch
-    scales, rotation = np.linalg.eigh((core + core.T) / 2)
-    factor = sketch @ (rotation / np.sqrt(np.maximum(scales, 1e-7 * scales[-1])))
-    energies, rotation = np.linalg.eigh(factor.T @ factor)
-    singular_values = np.sqrt(np.maximum(energies[::-1][:rank], 1e-14 * energies[-1]))
-    basis = factor @ (rotation[:, ::-1][:, :rank] / singular_values)
-    return LatentSpace((idf * _unit(basis)).astype(np.float32), singular_values)
+    gram = sum_over(partial(_add_gram, basis), (size, size))
+    energies, rotation = np.linalg.eigh(gram + _SMOOTHING * np.mean(idf**2) * np.eye(size))
+    singular_values = np.sqrt(energies[::-1][:rank])
+    folding = (rotation[:, ::-1][:, :rank] / singular_values).astype(np.float32)
+    return LatentSpace(basis @ folding, singular_values)
 
 
-def _sum_over(texts: DataFrame, hasher: WordHasher, add: Callable, columns: int) -> np.ndarray:
-    """Add up a matrix with a row per term over all passages, in parts that are summed apart."""
-    shape = (TERMS + 1, columns)
+def _sum_over(texts: DataFrame, hasher: WordHasher, add: Callable, shape: tuple) -> np.ndarray:
+    """Add up a matrix over all passages. The tasks' totals are cut in parts and summed apart."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for rows in chunks(batch["text"]):
-                words = hasher(batch["text"][rows].to_pylist())
-                add(total, _term_rows(words, 2 * STRIDE_WORDS)[0])
+            parts = (hasher(batch["text"][rows].to_pylist()) for rows in chunks(batch["text"]))
+            add(total, np.concatenate([_term_rows(part, 2 * STRIDE_WORDS)[0] for part in parts]))
         yield _packed(dict(enumerate(np.array_split(total, _SUM_PARTS))))
 
     def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,36 +159,36 @@ def _packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def _term_rows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay each text's terms out in rows padded with ``TERMS``; also each row's text and start."""
+    """Rows of distinct terms, padded with ``TERMS``, and the text and first word of each."""
     lengths = np.diff(words.offsets)
     rows = -(-lengths // width)
-    terms = np.full(rows.sum() * width, TERMS, np.uint16)
+    terms = np.full(rows.sum() * width, TERMS, np.int32)
     mixed = (words.hashes ^ words.hashes >> 32) * _HASH_BASE
     terms[ranges((np.cumsum(rows) - rows) * width, lengths)] = mixed >> 64 - TERM_BITS
+    terms = np.sort(terms.reshape(-1, width))
+    terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = TERMS
     texts = np.repeat(np.arange(len(rows)), rows)
-    return terms.reshape(-1, width), texts, words.offsets[texts] + width * ranges(0, rows)
-
-
-def _count_passages(total: np.ndarray, passages: np.ndarray) -> None:
-    """Count the passages that hold each term, and in the last row all passages."""
-    ordered = np.sort(passages.astype(np.int32), axis=1)
-    ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = TERMS
-    total[:-1, 0] += np.bincount(ordered.ravel(), minlength=TERMS + 1)[:-1]
-    total[-1] += len(passages)
+    return terms, texts, words.offsets[texts] + width * ranges(0, rows)
 
 
 def _add_sketch(test: np.ndarray, total: np.ndarray, passages: np.ndarray) -> None:
-    """Add CᵀC times ``test``, where C holds the term counts of these passages."""
+    """Add each term's passages to the first column, and their projections to the others."""
     projected = _sum_rows(test, passages)
-    postings = np.argsort(passages.ravel(), kind="stable") // passages.shape[1]
+    postings = np.argsort(passages.astype(np.uint16), None, "stable") // passages.shape[1]
     counts = np.bincount(passages.ravel(), minlength=TERMS + 1)[:-1]
+    total[:, 0] += np.append(counts, len(passages))
     starts = np.cumsum(counts) - counts
     by_count = np.argsort(counts)
     # Terms with equally many postings are summed together.
     for terms in np.split(by_count, 1 + np.flatnonzero(np.diff(counts[by_count]))):
         if count := counts[terms[0]]:
             holders = postings[np.arange(count)[:, None] + starts[terms]]
-            total[terms] += projected.take(holders, 0).sum(axis=0)
+            total[terms, 1:] += projected.take(holders, 0).sum(axis=0)
+
+
+def _add_gram(basis: np.ndarray, total: np.ndarray, passages: np.ndarray) -> None:
+    projected = _sum_rows(basis, passages)
+    total += projected.T @ projected
 
 
 def _sum_rows(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
