@@ -84,9 +84,12 @@ def pair_key(rows: np.ndarray) -> np.ndarray:
     return rows[:, :2].view("<i8")[:, 0]
 
 
-def row_key(rows: np.ndarray) -> np.ndarray:
-    """Order rows without negative values by all their columns, from the left."""
-    return rows.astype(">u4").view(f"S{4 * rows.shape[1]}")[:, 0]
+def leading_key(columns: int, largest: int, rows: np.ndarray) -> np.ndarray:
+    """Order rows by their first ``columns``, whose values lie between 0 and ``largest``."""
+    if (largest + 1) ** columns < 2**63:
+        return rows[:, :columns] @ (largest + 1) ** np.arange(columns)[::-1]
+    width = 2 if largest < 2**16 else 4
+    return rows[:, :columns].astype(f">u{width}").view(f"S{width * columns}")[:, 0]
 
 
 def in_blocks(batches: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -103,7 +106,7 @@ def in_blocks(batches: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 
 class PriorityQueue:
-    """Hands out rows in the order of their distinct keys, while more rows keep coming in.
+    """Hands out rows in the order of their keys, while more rows keep coming in.
 
     The smallest rows are a sorted ``front`` in memory. The others wait in a buffer, which is
     sorted into a run of stored blocks whenever it is full or the front has run out.
@@ -112,6 +115,7 @@ class PriorityQueue:
     def __init__(self, store: BlockStore, key: Callable[[np.ndarray], np.ndarray] = pair_key):
         self._store, self._key = store, key
         self._front = np.empty((0, 0), np.int32)
+        self._front_bound: np.ndarray | None = None
         self._buffer: list[np.ndarray] = []
         self._buffered_rows = 0
         self._runs: list[_Run] = []
@@ -119,9 +123,9 @@ class PriorityQueue:
     def push(self, rows: np.ndarray) -> None:
         """Add rows in any order."""
         if len(self._front):
-            is_early = self._key(rows) < self._key(self._front[-1:])
-            if is_early.any():
-                self._front = self._sorted([self._front, rows.compress(is_early, 0)], "stable")
+            is_early = self._key(rows) < self._front_bound
+            if len(early := rows.compress(is_early, 0)):
+                self._front = self._sorted([self._front, early], "stable")
                 rows = rows.compress(~is_early, 0)
         self._buffer.append(rows)
         self._buffered_rows += len(rows)
@@ -144,6 +148,7 @@ class PriorityQueue:
         if not len(self._front):
             self._flush()
             self._front = next(self._merged(self._runs, rows), self._front)
+            self._front_bound = self._key(self._front[-1:]) if len(self._front) else None
         return self._front
 
     def pop(self, count: int) -> np.ndarray:

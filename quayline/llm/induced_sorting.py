@@ -18,20 +18,23 @@ A text is a list of one-column blocks of whole strings, each ended by the symbol
 prefix runs past the end of a string. The text may have up to 2**30 symbols.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quayline.llm.batches import run_starts
-from quayline.llm.external_memory import BlockStore, PriorityQueue, in_blocks, row_key
+from quayline.llm.external_memory import BlockStore, PriorityQueue, in_blocks, leading_key
 
 MAX_SYMBOLS = 1 << 30
 
 # The symbols that a name covers, and that a tuple carries.
 _SPAN = 7
 _UNREAD = -1
+_ENDLESS = np.array([MAX_SYMBOLS], np.int32)
 # The columns of a tuple. Its bucket is twice its first symbol, plus 1 unless it was induced in
 # this pass. Its order is the rank of the suffix that induced it; its run, how often the first
 # symbol repeats. The symbols before the suffix follow, nearest first.
@@ -43,7 +46,7 @@ class StoredText:
     """A text in a block store."""
 
     def __init__(self, store: BlockStore):
-        self.store, self.blocks, self.starts = store, [], [0]
+        self.store, self.blocks, self.starts, self.largest = store, [], [0], 0
 
     def __len__(self) -> int:
         return self.starts[-1]
@@ -59,10 +62,11 @@ class StoredText:
             raise ValueError(f"a text may have at most {MAX_SYMBOLS} symbols")
         self.blocks.append(self.store.put(symbols.astype(np.int32)[:, None]))
         self.starts.append(len(self) + len(symbols))
+        self.largest = max(self.largest, int(symbols.max()))
 
     def before(self, position: int) -> np.ndarray:
         """The symbols that a tuple for this position carries."""
-        index = np.searchsorted(self.starts, position, "right") - 1
+        index = bisect_right(self.starts, position) - 1
         stop = position - self.starts[index]
         found = self.store.read(self.blocks[index], max(0, stop - _SPAN), stop)[::-1, 0]
         return np.concatenate([found, np.zeros(_SPAN - len(found), np.int32)])
@@ -126,13 +130,15 @@ def _ahead(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def _rows(*columns) -> np.ndarray:
     """Columns and groups of columns side by side."""
-    return np.concatenate([c.reshape(len(c), -1) for c in columns], axis=1, dtype=np.int32).copy()
+    groups = [column.reshape(len(column), -1) for column in columns]
+    rows = np.empty((len(columns[0]), sum(group.shape[1] for group in groups)), np.int32)
+    return np.concatenate(groups, axis=1, out=rows)
 
 
 def _text_of_names(text: StoredText) -> StoredText | None:
     """Each sample's rank among the distinct samples; nothing if there are only string ends."""
-    by_symbols, by_index = PriorityQueue(text.store, row_key), PriorityQueue(text.store)
-    ends = [0]
+    by_symbols = PriorityQueue(text.store, partial(leading_key, _SPAN, text.largest))
+    by_index, ends = PriorityQueue(text.store), [0]
     for _, symbols in text:
         samples = _samples(symbols)
         by_symbols.push(_rows(_ahead(symbols, samples), ends[-1] + np.arange(len(samples))))
@@ -226,15 +232,22 @@ def _induce(text: StoredText, given: Iterable[np.ndarray], direction: int) -> It
     queue.push_sorted(given)
     minima = _BucketMinima()
     rank, last = 0, np.zeros((1, _COLUMNS), np.int32)
-    while len(front := queue.front(text.store.block_rows)):
-        targets = front[:, _BEFORE] * (2 * direction)
-        sources = ((targets >= front[:, _BUCKET]) & (targets != 0)).nonzero()[0]
+    # With few symbols buckets are large, so steps are long and their targets can be radix-sorted.
+    has_few_symbols = text.largest < 1 << 10
+    front_rows = text.store.block_rows * 2 if has_few_symbols else text.store.block_rows // 2
+    while len(front := queue.front(front_rows)):
+        buckets, targets = front[:, _BUCKET].copy(), front[:, _BEFORE] * (2 * direction)
+        sources = ((targets >= buckets) & (targets != 0)).nonzero()[0]
         targets = targets[sources]
-        count = front[:, _BUCKET].searchsorted(targets.min(), "right") if len(targets) else len(front)
+        count = buckets.searchsorted(np.minimum.reduce(targets, initial=buckets[-1]), "right")
         rows = queue.pop(count)
         _mend_bucket_edges(rows, last)
 
-        order = targets[: sources.searchsorted(count)].argsort(kind="stable")
+        targets = targets[: sources.searchsorted(count)]
+        if has_few_symbols:
+            order = targets.astype(np.int16).argsort(kind="stable")
+        else:
+            order = (targets.astype(np.int64) << 32 | sources[: len(targets)]).argsort()
         sources, targets = sources[order], targets[order]
         parents = rows.take(sources, 0)
         pushed = np.empty_like(parents)
@@ -275,8 +288,7 @@ class _BucketMinima:
 
         Returns each source's common prefix with the one that last pushed into the same bucket.
         """
-        lcp = np.append(lcp, np.int32(MAX_SYMBOLS))
-        firsts = run_starts(targets)
+        lcp = np.concatenate([lcp, _ENDLESS])
         found = np.zeros(len(sources), np.int32)
         later = (targets[1:] == targets[:-1]).nonzero()[0]
         if len(later):
@@ -288,7 +300,7 @@ class _BucketMinima:
         slots = slots[is_hit]
         found[slots] = np.minimum(self.minima[is_hit], from_start[sources[slots]])
 
-        lasts = firsts - 1
+        lasts = run_starts(targets) - 1
         to_end = np.minimum.accumulate(lcp[::-1])[::-1]
         buckets = np.concatenate([self.buckets[~is_hit], targets[lasts]])
         minima = np.concatenate(
@@ -301,7 +313,7 @@ class _BucketMinima:
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The least value in each nonempty range, by a sparse table."""
-    levels = np.frexp(stops - starts)[1] - 1
+    levels = np.log2(stops - starts).astype(np.intp)
     table = np.empty((levels.max() + 1, len(values)), values.dtype)
     table[0] = values
     for level in range(1, len(table)):
