@@ -15,9 +15,8 @@ from quayline.session import materialise
 
 HOLDOUT_START = datetime.date(2017, 7, 1)
 
-# All are categories. They are hashed, so unseen and missing values need no special care.
+# All but the basket's size are categories. They are hashed, so unseen values need no special care.
 FEATURES = ("mode", "second_mode", "region", "month", "weekday", "basket")
-LARGEST_BASKET = 7
 
 
 def order_features(lines: DataFrame) -> DataFrame:
@@ -25,18 +24,18 @@ def order_features(lines: DataFrame) -> DataFrame:
     # Labels enter as numbers, which lets Spark aggregate the orders without sorting the lines.
     mode, region = F.xxhash64("shipping_mode"), F.xxhash64(F.trim(tidy("order_region")))
     placed = F.min("order_date")
-    features = {
+    categories = {
         "mode": F.min(mode),
         "second_mode": F.max(mode),
         "region": F.min(region),
         "month": F.month(placed),
         "weekday": F.dayofweek(placed),
-        "basket": F.least(F.count("*"), F.lit(LARGEST_BASKET)),
     }
     orders = lines.groupBy("order_id").agg(
         placed.alias("order_date"),
         F.max(F.when(F.col("late_delivery_risk") == 1, 1).otherwise(0)).alias("is_late"),
-        *(features[name].cast("string").alias(name) for name in FEATURES),
+        *(value.cast("string").alias(name) for name, value in categories.items()),
+        F.log(F.count("*")).alias("basket"),
     )
     return orders.where(F.isnotnull("order_date"))
 

@@ -12,8 +12,8 @@ from quayline.semantic.groups import evaluate
 
 FORECAST_START = datetime.date(2017, 8, 1)
 HORIZON_MONTHS = 6
-# With less history than this, a slope would mostly be season and noise.
-MONTHS_FOR_A_TREND = 12
+# A short history's slope is mostly season and noise. One of this length is believed by half.
+HALF_TRUSTED_MONTHS = 12
 
 
 def forecast_net_sales(lines: DataFrame, start: datetime.date = FORECAST_START) -> DataFrame:
@@ -57,12 +57,14 @@ def forecast_net_sales(lines: DataFrame, start: datetime.date = FORECAST_START)
 
 
 def _trend() -> Column:
-    """The straight line through a market's known months, with the season taken out."""
+    """The ridge line through a market's known months, with the season taken out."""
     market, adjusted = Window.partitionBy("market"), ratio("known", "season")
-    slope, level = F.regr_slope(adjusted, "time"), F.regr_intercept(adjusted, "time")
-    line = level.over(market) + slope.over(market) * F.col("time")
-    has_trend = F.count(adjusted).over(market) >= MONTHS_FOR_A_TREND
-    return F.when(has_trend, line).otherwise(F.avg(adjusted).over(market))
+    spread, covariation, middle, level = (
+        moment(adjusted, "time").over(market)
+        for moment in (F.regr_sxx, F.regr_sxy, F.regr_avgx, F.regr_avgy)
+    )
+    penalty = (HALF_TRUSTED_MONTHS**3 - HALF_TRUSTED_MONTHS) / 12
+    return level + covariation / (spread + penalty) * (F.col("time") - middle)
 
 
 def _season() -> Column:

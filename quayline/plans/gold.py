@@ -9,7 +9,7 @@ from quayline.medallion.star import DIMENSION_KEYS, FACTS, build_facts, build_st
 from quayline.operators.checks import require_same_rows, require_unique
 from quayline.operators.joins import Lookup
 from quayline.operators.reshape import stack
-from quayline.plans.inputs import current_fixes, current_lines, current_star, keyed_lines
+from quayline.plans.inputs import current_fixes, current_lines, current_star
 from quayline.plans.storing import store_gold
 from quayline.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, output: str | None = Non
 
     One row per source line, repeats included, so that totals reconcile with the source.
     """
-    fact = facts.fact_sales(keyed_lines(spark, data_dir, output))
+    fact = facts.fact_sales(current_lines(spark, data_dir, output))
     return _store(Warehouse(spark, output), "fact_sales", fact).drop("market", "_ingest_ts")
 
 
@@ -52,7 +52,7 @@ def gold_fact_fulfilment(
 
     It shares grain and keys with the sales fact, so that one filter narrows both alike.
     """
-    fact = facts.fact_fulfilment(keyed_lines(spark, data_dir, output))
+    fact = facts.fact_fulfilment(current_lines(spark, data_dir, output))
     return _store(Warehouse(spark, output), "fact_fulfilment", fact).drop("market", "_ingest_ts")
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayline.errors import DataContractError
 from quayline.medallion import silver
 from quayline.medallion.bronze import INITIAL_BATCH, audited
 from quayline.medallion.changes import fix_table
-from quayline.medallion.dimensions import look_up_hash_keys
 from quayline.medallion.star import TABLE_KEYS, Star, build_star
 from quayline.plans.storing import CORRECTED_TABLE
 from quayline.sources import files
@@ -16,9 +16,13 @@ from quayline.sources.warehouse import Warehouse
 
 
 def landing_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the delivery lies: in the table of its lines, or else as files in ``landing/``."""
-    table = table_path(data_dir, "landing_lines")
-    return table if files.exists(spark, table) else f"{data_dir}/landing"
+    """Where the delivery lies: in the table of its lines, or as files in ``landing/``."""
+    table, folder = table_path(data_dir, "landing_lines"), f"{data_dir}/landing"
+    if not files.exists(spark, table):
+        return folder
+    if files.list_names(spark, folder):
+        raise DataContractError(f"both {table} and {folder} hold a delivery; keep one of them")
+    return table
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +33,9 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_files(spark, path)
 
 
-def bronze_lines(
-    spark: SparkSession, data_dir: str, batch_id: str = INITIAL_BATCH, spread: bool = False
-) -> DataFrame:
+def bronze_lines(spark: SparkSession, data_dir: str, batch_id: str = INITIAL_BATCH) -> DataFrame:
     """The first load, stamped for audit."""
-    return audited(read_table(spark, data_dir, "order_lines", spread), batch_id)
+    return audited(read_table(spark, data_dir, "order_lines"), batch_id)
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +52,6 @@ def current_lines(spark: SparkSession, data_dir: str, output: str | None) -> Dat
     return published.drop("order_ts_raw", "ship_ts_raw")
 
 
-def keyed_lines(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    """The current lines with the surrogate keys that the facts store."""
-    return look_up_hash_keys(current_lines(spark, data_dir, output))
-
-
 def current_star(spark: SparkSession, data_dir: str, output: str | None) -> Star:
     """The star stored in the warehouse at ``output``, or else that of the current lines."""
     stored = output and Warehouse(spark, output).find_all("gold", TABLE_KEYS)

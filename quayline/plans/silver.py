@@ -19,7 +19,7 @@ def silver_typed(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Every line stays. A time that can't be read becomes null, with its raw text kept beside it.
     """
-    bronze = bronze_lines(spark, data_dir, spread=True)
+    bronze = bronze_lines(spark, data_dir)
     stored = store_silver(
         Warehouse(spark, output), "silver.order_lines_typed", silver.typed(bronze), bronze=bronze
     )
@@ -55,7 +55,7 @@ def silver_standardise(spark: SparkSession, data_dir: str, output: str | None =
 
     A key ignores case, padding and punctuation, so that the spellings of one place meet in gold.
     """
-    typed = silver.typed(bronze_lines(spark, data_dir, spread=True))
+    typed = silver.typed(bronze_lines(spark, data_dir))
     warehouse, lines = Warehouse(spark, output), silver.standardised(typed)
     stored = store_silver(warehouse, "silver.order_lines_standardised", lines, typed=typed)
     added = (f"{label}_{form}" for form in ("std", "key") for label in silver.STANDARDISED_LABELS)
@@ -89,7 +89,7 @@ def silver_quality_report(
 
 def _stages(spark: SparkSession, data_dir: str, output: str | None) -> dict[str, DataFrame]:
     fixes = corrections.Corrections(current_fixes(spark, data_dir, output))
-    bronze = bronze_lines(spark, data_dir, spread=True)
+    bronze = bronze_lines(spark, data_dir)
     typed = silver.typed(bronze)
     standardised = silver.standardised(typed)
     corrected = silver.corrected(standardised, fixes)

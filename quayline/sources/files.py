@@ -26,14 +26,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The bytes and row groups of one Parquet file."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    return status.getLen(), reader.readFooter(file_system.getConf(), status).getBlocks().size()
-
-
 def commit(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is complete. Spark does so too, unless the cluster turns that off."""
     mark(spark, f"{folder}/_SUCCESS")

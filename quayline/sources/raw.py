@@ -1,6 +1,7 @@
 """The raw input tables: one Parquet file or folder ``<name>.parquet`` each, in one folder."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +11,6 @@ from quayline.sources.schemas import RAW_TABLES, ddl
 
 # The most that a stream takes in one micro-batch, so that a backlog is worked off in steps.
 MAX_BYTES_PER_TRIGGER = 256 << 30
-# Cleaning this much compressed input takes long enough to be worth a task of its own.
-BYTES_WORTH_A_TASK = 512 << 10
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,20 +18,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """Read a raw table against its declared schema.
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a raw table against its declared schema."""
+    return read_files(spark, table, [table_path(data_dir, table)])
 
-    Spark can't split a row group, so a table delivered as one small file leaves cores idle. Jobs
-    with much work per row ask to ``spread`` such a file. Any other input is never shuffled.
-    """
-    path = table_path(data_dir, table)
-    rows = tuned(spark).read.schema(ddl(RAW_TABLES[table])).parquet(path)
-    if spread and files.is_file(spark, path):
-        size, row_groups = files.parquet_layout(spark, path)
-        tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-        if tasks > 2 * row_groups:
-            return rows.repartition(tasks)
-    return rows
+
+def read_files(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
+    """Read some files of a raw table against its declared schema."""
+    return tuned(spark).read.schema(ddl(RAW_TABLES[table])).parquet(*paths)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -130,11 +130,6 @@ def test_null_keys_need_not_lower_the_coverage(awkward_lines):
     assert {(row.coverage, row.status) for row in coverage} == {(1.0, "PASS")}
 
 
-def test_facts_look_their_keys_up_by_broadcast(awkward_lines):
-    plan = plan_of(build_star(awkward_lines)["fact_sales"])
-    assert (plan.count(") BroadcastExchange"), plan.count(") Exchange")) == (2, 0)
-
-
 def test_facts_need_no_shuffle_however_many_places_there_are(awkward_lines, without_broadcasts):
     star = build_star(awkward_lines)
     assert "Exchange" not in plan_of(star["fact_sales"]) + plan_of(star["fact_fulfilment"])

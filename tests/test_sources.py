@@ -1,6 +1,7 @@
 """Delivered files, CSV exports, the warehouse and the shared folder."""
 
 import csv
+import gzip
 import itertools
 import re
 from pathlib import Path
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from quayline import session
 from quayline.errors import DataContractError
 from quayline.medallion.bronze import with_clean_names
+from quayline.plans.bronze import bronze_ingest
 from quayline.sources import files
 from quayline.sources.csv_exchange import export_tables, read_csv
 from quayline.sources.landing import read_csv_files, split_record, unescape
-from quayline.sources.raw import read_table
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
-from tests.helpers import applied, frame, plan_of, settings
+from tests.helpers import applied, deliver, frame, settings
 
 
 def test_records_are_split_by_the_letter_of_rfc_4180(spark):
@@ -49,7 +50,6 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     contents = {"big.csv": [f"line {n}" for n in range(2000)], "small.csv": ["head", "", "tail"]}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\r\n".join(lines))
-    (tmp_path / "notes.txt").write_text("not a delivery")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         found = read_csv_files(spark, str(tmp_path)).collect()
     assert_same_rows(
@@ -64,13 +64,19 @@ def test_undecodable_bytes_become_the_replacement_character(spark, tmp_path):
     assert read_csv_files(spark, str(tmp_path)).first().line == "Berl\ufffdn"
 
 
-def test_only_a_lone_file_with_enough_work_is_spread(spark, samples, awkward_dir):
-    def is_shuffled(data_dir, spread=True):
-        return "Exchange" in plan_of(read_table(spark, str(data_dir), "order_lines", spread))
+def test_every_delivered_file_is_loaded_or_rejected_by_name(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    record = b"Order Item Id\n1\n"
+    contents = {"a.csv": record, "B.CSV": record, "c.csv.gz": gzip.compress(record), "d": b"x\ny"}
+    for name, content in contents.items():
+        (tmp_path / "landing" / name).write_bytes(content)
+    rows = bronze_ingest(spark, str(tmp_path)).collect()
+    outcomes = {Path(row.file_name).name: row.outcome for row in rows}
+    assert outcomes == dict.fromkeys(contents, "loaded") | {"d": "bad_id"}
 
-    assert is_shuffled(samples / "sf0.1") == (spark.sparkContext.defaultParallelism > 2)
-    assert not is_shuffled(samples / "sf0.1", spread=False)
-    assert not is_shuffled(samples / "sf0.001") and not is_shuffled(awkward_dir)
+    deliver(tmp_path, "landing_lines", [])
+    with pytest.raises(DataContractError, match="both"):
+        bronze_ingest(spark, str(tmp_path))
 
 
 def test_display_headers_of_a_table_are_cleaned(spark):
