@@ -17,6 +17,7 @@ KEY_COLUMNS = ("order_item_id", "order_id", "customer_id", "product_card_id")
 
 # 2^14 buckets give a standard error of 0.8% in about 8 KB.
 SKETCH_PRECISION = 14
+SKETCH_GROUPS = 1024
 
 
 def check_status(is_fine: Column, otherwise: str | Column = "FAIL") -> Column:
@@ -36,7 +37,8 @@ def _distinct_lines(rows: DataFrame) -> Column:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, corrupt and padded text, and the estimated distinct values of each column.
 
-    One pass with a fixed-size sketch per column; nothing is shuffled but the sketches.
+    One pass with a fixed-size sketch per column; nothing is shuffled but the sketches. They are
+    merged in groups of tasks and then by column, so no task receives all of them.
     """
 
     def profile(name: str, data_type: str) -> Column:
@@ -53,12 +55,25 @@ def column_profile(rows: DataFrame) -> DataFrame:
             f"bigint({corrupt}) AS corrupt_rows",
             f"bigint({padded}) AS padded_rows",
             f"int({longest}) AS max_length",
-            f"hll_sketch_estimate({sketch}) AS distinct_values",
+            f"{sketch} AS sketch",
         )
         return F.struct(F.lit(name).alias("column_name"), *map(F.expr, findings))
 
     profiles = F.array(*(profile(name, data_type) for name, data_type in rows.dtypes))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    by_tasks = rows.withColumn("_tasks", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_tasks")
+    counts = ("row_count", "null_rows", "corrupt_rows", "padded_rows")
+    # The profile of no rows keeps every column in the result, even of an empty table.
+    merged = (
+        by_tasks.agg(profiles.alias("profiles"))
+        .unionByName(rows.limit(0).agg(profiles.alias("profiles")), allowMissingColumns=True)
+        .select(F.inline("profiles"))
+        .groupBy("column_name")
+    )
+    return merged.agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.max("max_length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+    )
 
 
 def silver_findings(silver: DataFrame) -> DataFrame:
@@ -185,13 +200,18 @@ def key_coverage(star: Star, count_null_keys: bool = True) -> DataFrame:
 
     With ``count_null_keys`` off, rows without a key are listed but don't lower the coverage.
     """
-    usage = stack(
-        foreign_key_usage(star[fact]).withColumn("fact_table", F.lit(fact))
-        for fact in star
-        if fact not in DIMENSION_KEYS
+    facts = {name: rows for name, rows in star.items() if name not in DIMENSION_KEYS}
+    usage = stack(foreign_key_usage(facts[n]).withColumn("fact_table", F.lit(n)) for n in facts)
+    # A weightless row per relationship keeps an empty fact in the report.
+    links = (
+        (fact, name, 0)
+        for fact, rows in facts.items()
+        for name, link in RELATIONSHIPS.items()
+        if link.foreign_key in rows.columns
     )
+    listed = constant_rows(usage.sparkSession, "fact_table string, dimension string, rows int", links)
     counts = (
-        flag_orphans(usage, star)
+        stack([flag_orphans(usage, star), listed])
         .groupBy("fact_table", "dimension")
         .agg(
             F.sum("rows").alias("fact_rows"),

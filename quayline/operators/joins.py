@@ -10,7 +10,8 @@ from quayline.session import measured, tuned
 BROADCAST_LIMIT_SETTING = "spark.quayline.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# A key is hot if it may hold this share of the rows, so there are at most 1,000 of them.
+# Keys are counted in buckets by hash. All keys of a bucket with this share of the rows are hot.
+KEY_BUCKETS = 8192
 HOT_KEY_SHARE = 0.001
 MIN_HOT_KEY_SPLITS = 256
 
@@ -68,11 +69,13 @@ class Lookup:
             return rows.join(F.broadcast(table), same, how).drop(*offered)
 
         types = [table.schema[key].dataType for key in offered]
-        row_hash = F.xxhash64(*(value.cast(to) for value, to in zip(wanted, types)))
-        hot = rows.select(row_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+        bucket = _bucket_of(*(value.cast(to) for value, to in zip(wanted, types)))
+        counts = dict(rows.groupBy(bucket).count().collect())
+        enough = HOT_KEY_SHARE * sum(counts.values())
+        hot = [number for number, count in counts.items() if count >= enough]
         splits = max(MIN_HOT_KEY_SPLITS, rows.sparkSession.sparkContext.defaultParallelism)
-        split = F.when(row_hash.isin(hot), F.spark_partition_id() % splits).otherwise(0)
-        last_copy = F.when(F.xxhash64(*offered).isin(hot), splits - 1).otherwise(0)
+        split = F.when(bucket.isin(hot), F.spark_partition_id() % splits).otherwise(0)
+        last_copy = F.when(_bucket_of(*offered).isin(hot), splits - 1).otherwise(0)
         copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
         return (
             rows.withColumn("_split", split)
@@ -86,6 +89,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).join(rows, how)
 
 
+def _bucket_of(*key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*key), KEY_BUCKETS)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """Roughly what a row takes in Spark's binary form: a word per field, plus its text."""
     size = F.lit(8 * (len(table.columns) + 1))

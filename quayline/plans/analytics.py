@@ -281,8 +281,7 @@ def rls_user_totals(spark: SparkSession, data_dir: str, output: str | None = Non
     For verifying row security: a manager whose rights match no market gets zeros.
     """
     rights = read_table(spark, data_dir, "user_markets")
-    facts = build_facts(current_lines(spark, data_dir, output))
-    return security.user_totals(facts["fact_sales"], facts["fact_fulfilment"], rights)
+    return security.user_totals(current_lines(spark, data_dir, output), rights)
 
 
 def rls_coverage_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -198,17 +198,14 @@ def report_data_trust(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A load turns red if it repeats rows or lacks keys, so that readers can judge the other pages.
     """
-    initial = read_table(spark, data_dir, "order_lines").withColumns(
-        {
-            "source": F.lit("initial"),
-            "batch_id": F.lit(INITIAL_BATCH),
-            "received_at": F.lit(None).cast("timestamp"),
-        }
+    never = F.lit(None).cast("timestamp")
+    first_load = read_table(spark, data_dir, "order_lines").withColumn("_ingest_ts", never)
+    initial = trust.load_indicators(first_load).select(
+        F.lit("initial").alias("source"), F.lit(INITIAL_BATCH).alias("batch_id"), "*"
     )
     feed = read_table(spark, data_dir, "order_line_feed").withColumn("source", F.lit("feed"))
-    batch = ["source", "batch_id"]
-    return trust.load_indicators(initial, batch, "order_item_id", "received_at").unionByName(
-        trust.load_indicators(feed, batch, "change_id", "received_at")
+    return initial.unionByName(
+        trust.load_indicators(feed, ["source", "batch_id"], "change_id", "received_at")
     )
 
 

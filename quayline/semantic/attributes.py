@@ -9,7 +9,7 @@ from quayline.functions.dates import year_month
 from quayline.functions.keys import discount_band_key
 from quayline.functions.numbers import or_zero, ratio
 from quayline.functions.tariffs import CANCELED, SLA_GRACE_DAYS, shipping_term
-from quayline.functions.text import tidy
+from quayline.functions.text import access_key, tidy
 from quayline.medallion.facts import shipping_days_variance
 from quayline.session import built_once
 
@@ -58,6 +58,7 @@ ATTRIBUTES: dict[str, Callable[[], Column]] = {
     "month_start": lambda: F.trunc("order_date", "month"),
     "week_start": lambda: F.trunc("order_date", "week"),
     # Place and price
+    "access_market": lambda: access_key("market"),
     "region": lambda: tidy("order_region"),
     "discount_band_key": lambda: discount_band_key(F.col("discount_rate")),
     "line_freight": lambda: F.col("quantity") * shipping_term("freight_per_unit"),

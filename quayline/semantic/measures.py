@@ -326,6 +326,7 @@ _CUSTOMERS = {
 
 _CONTEXT = {
     "last_refresh": OverLines("When the newest line was loaded.", "max", "_ingest_ts"),
+    "markets": OverEntities("Distinct markets, spelt as rights compare them.", "access_market"),
     "first_market": OverLines("The first market by name.", "min", "market"),
     "last_market": OverLines("The last market by name.", "max", "market"),
     "market_title": Formula(

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from quayline.functions.numbers import money_sum, or_zero
 from quayline.functions.text import access_key
-from quayline.medallion.star import FACTS, Star
-from quayline.operators.joins import Lookup, join_groups
+from quayline.operators.joins import Lookup, join_groups, lookup
 from quayline.operators.reshape import constant_rows, stack
+from quayline.semantic.attributes import with_attributes
 from quayline.semantic.audiences import audience_totals, number_audiences, viewers_of
 from quayline.semantic.measures import measure_columns
-from quayline.session import materialise
 
 EXECUTIVE = "Executive"
 MARKET_MANAGER = "MarketManager"
@@ -51,14 +50,6 @@ def secured(
     return granted.join(rows, "semi", on={"market_key": access_key(market)})
 
 
-def secured_star(star: Star, user: User, user_markets: DataFrame) -> Star:
-    """The star with both facts, and the channels, narrowed by the same market rights."""
-    return {
-        name: secured(rows, user, user_markets) if name in (*FACTS, "dim_channel") else rows
-        for name, rows in star.items()
-    }
-
-
 def visible_markets(users: DataFrame, markets: DataFrame, user_markets: DataFrame) -> DataFrame:
     """Repeat each row of ``users`` for every stored ``market``, null too, that it may see.
 
@@ -79,26 +70,25 @@ def visible_markets(users: DataFrame, markets: DataFrame, user_markets: DataFram
     return join_groups(asking, grants, ["user_role", "email_key"], "inner").drop("email_key")
 
 
-def user_totals(sales: DataFrame, fulfilment: DataFrame, user_markets: DataFrame) -> DataFrame:
-    """Headline figures of every manager and of the executive, with both facts restricted alike."""
+def user_totals(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
+    """Headline figures of every manager and of the executive, in one pass over the lines.
+
+    Who sees what follows from the map alone: to it, all markets without a manager are one.
+    """
     managers = user_markets.select(
         F.lit(MARKET_MANAGER).alias("user_role"), access_key("user_email").alias("user_email")
     )
-    executive = constant_rows(sales.sparkSession, "user_role string", [[EXECUTIVE]])
+    executive = constant_rows(lines.sparkSession, "user_role string", [[EXECUTIVE]])
     users = number_audiences(stack([managers.dropna(), executive]).distinct())
-    markets = materialise(sales.select("market").distinct())
-    visible = materialise(visible_markets(users, markets, user_markets).select("slot", "market"))
-
-    viewers = viewers_of(visible)
-    totals = audience_totals(sales, users, viewers, ["lines", "active_customers", "net_sales"])
-    totals = audience_totals(fulfilment, totals, viewers, ["orders", "late_rate"])
-    reach = visible.groupBy("slot").agg(F.count_distinct(access_key("market")).alias("markets"))
-    return totals.join(reach, "slot", "left").select(
-        "user_role",
-        "user_email",
-        or_zero("markets").alias("markets"),
-        *measure_columns(["lines", "orders", "active_customers", "net_sales", "late_rate"]),
-    )
+    unmapped = constant_rows(lines.sparkSession, "market string", [[None]])
+    markets = stack([user_markets.select(access_key("market").alias("market")), unmapped]).distinct()
+    viewers = viewers_of(visible_markets(users, markets, user_markets).select("slot", "market"))
+
+    keyed = with_attributes(lines, ["access_market"]).drop("market")
+    mapped = lookup(keyed, markets.withColumn("access_market", F.col("market")), ["access_market"])
+    measures = ["markets", "lines", "orders", "active_customers", "net_sales", "late_rate"]
+    totals = audience_totals(mapped, users, viewers, measures)
+    return totals.select("user_role", "user_email", *measure_columns(measures))
 
 
 def coverage_audit(lines: DataFrame, user_markets: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from collections import defaultdict
 
 import pytest
 
-from quayline.medallion.star import FACTS, build_star
+from quayline.medallion.star import FACTS, build_facts
 from quayline.plans import reports
 from quayline.reports.cards import page_cards
 from quayline.semantic.groups import evaluate
 from quayline.semantic.measures import Scenario, glossary
 from quayline.semantic.query import MeasureQuery, answer
-from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User, secured_star
+from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User, secured
 from quayline.sources.raw import read_table
 from tests.compare import assert_same_rows
 from tests.helpers import plan_of, silver_lines
@@ -208,7 +208,7 @@ def test_every_measure_agrees_between_groups_and_periods(ask):
     ],
 )
 def test_both_facts_are_restricted_alike(awkward_lines, lines, rights, user, markets):
-    star = secured_star(build_star(awkward_lines), user, rights)
+    star = {name: secured(rows, user, rights) for name, rows in build_facts(awkward_lines).items()}
     visible = [(line.order_item_id,) for line in lines if line.market in markets]
     for fact in FACTS:
         assert_same_rows(star[fact].select("order_item_id").collect(), visible)
