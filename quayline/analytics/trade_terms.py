@@ -4,12 +4,12 @@ An account is one customer in one year and segment. Its yearly spend places it i
 segment's terms.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.numbers import cents, money_sum, or_zero, ratio
-from quayline.operators.joins import lookup
-from quayline.semantic.attributes import purchases, with_attributes
+from quayline.functions.numbers import cents, money_sum, or_zero, ratio, settled
+from quayline.operators.joins import join_groups, lookup
+from quayline.semantic.attributes import dated, purchases, with_attributes
 from quayline.semantic.groups import evaluate
 
 ACCOUNT = ("customer_id", "order_year", "customer_segment")
@@ -54,6 +54,31 @@ def tier_rebates(lines: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def net_profit(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each year's and market's profit after contract freight, daily penalties and tier rebates."""
+    keys = ["order_year", "market"]
+    # An account has one row per market here, so the window is small for the largest customer too.
+    spend = cents(settled(F.sum("net_sales").over(Window.partitionBy(*ACCOUNT))))
+    sales = evaluate(purchases(lines), ["net_sales"], [*ACCOUNT, "market"])
+    rebates = (
+        with_tier(sales.withColumn("annual_spend", spend), terms)
+        .groupBy(*keys)
+        .agg(F.sum(F.col("net_sales") * F.col("tier.rebate_pct")).alias("rebate"))
+    )
+    measures = ["net_sales", "profit", "handling_cost", "contract_freight", "contract_penalty"]
+    costs = {
+        "cost_to_serve": F.col("handling_cost") + F.col("contract_freight"),
+        "sla_penalty": F.col("contract_penalty"),
+        "rebate": or_zero("rebate"),
+    }
+    return join_groups(evaluate(dated(lines), measures, keys), rebates, keys, "left").select(
+        *keys,
+        "net_sales",
+        *(cost.alias(name) for name, cost in costs.items()),
+        (F.col("profit") - sum(costs.values())).alias("true_net_profit"),
+    )
+
+
 def service_level_misses(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Per year and tier, the accounts served below their target and the penalty owed.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.errors import DataContractError
 from quayline.plans.analytics import measure_query
-from quayline.plans.catalogue import JOBS, purpose
+from quayline.plans.catalogue import JOBS, in_display_order, purpose
 from quayline.plans.incremental import FEED
 from quayline.plans.inputs import current_fixes
 from quayline.plans.view import View
@@ -28,7 +28,7 @@ from quayline.streaming.order_risk import OrderRisk
 
 log = logging.getLogger("quayline")
 
-VIEW_OPTIONS = ("output", "include", "manager", *LEVERS)
+VIEW_OPTIONS = ("output", "include", "manager", "all_years", *LEVERS)
 RUN_OPTIONS = (*VIEW_OPTIONS, "batch_id", "as_of", "use_corrected_labels")
 UNSET = (None, False, [])
 
@@ -72,10 +72,11 @@ def run(args: argparse.Namespace) -> None:
     if "view" in parameters:
         options = {name: value for name, value in options.items() if name not in VIEW_OPTIONS}
         include = _values_by_name(args.include)
-        options["view"] = View(include, _user(args), _scenario(args), args.output)
+        hidden_years = () if args.all_years else parameters["view"].default.hidden_years
+        options["view"] = View(include, _user(args), _scenario(args), args.output, hidden_years)
     if unknown := sorted(options.keys() - parameters.keys()):
         raise ValueError(f"{args.job} doesn't take --{unknown[0].replace('_', '-')}")
-    _deliver(job(_session(args), args.data, **options), args)
+    _deliver(job(_session(args), args.data, **options), args, args.job)
 
 
 def ask(args: argparse.Namespace) -> None:
@@ -92,6 +93,7 @@ def ask(args: argparse.Namespace) -> None:
         date_role=args.date_role,
         subtotals=args.subtotals,
         top=args.top,
+        compare=args.compare,
         scenario=_scenario(args),
     )
     _deliver(measure_query(_session(args), args.data, args.output, query, _user(args)), args)
@@ -100,7 +102,7 @@ def ask(args: argparse.Namespace) -> None:
 def page(args: argparse.Namespace) -> None:
     """Read one dataset of the newest published report pack."""
     snapshot = Snapshot(Warehouse(_session(args), args.output))
-    _deliver(snapshot.read(args.dataset, _user(args)), args)
+    _deliver(snapshot.read(args.dataset, _user(args)), args, args.dataset)
 
 
 def watch(args: argparse.Namespace) -> None:
@@ -132,11 +134,11 @@ def _scenario(args: argparse.Namespace) -> Scenario:
     return Scenario(args.freight_surcharge, args.moq_threshold, args.rebate_shift)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: argparse.Namespace, name: str = "") -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.orderBy(*result.columns).show(args.show, truncate=False)
+        in_display_order(result, name).show(args.show, truncate=False)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -187,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("run", run, source, view, result)
     job.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
+    job.add_argument("--all-years", action="store_true", help="show the hidden years too")
     job.add_argument("--batch-id", help="the id with which a load stamps its rows")
     job.add_argument("--as-of", help="the first day that a model may not learn from", **day)
     job.add_argument(
@@ -204,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--date-role", choices=DATE_ROLES, default="order_date")
     question.add_argument("--subtotals", action="store_true")
     question.add_argument("--top", type=int, help="only the groups highest in the first measure")
+    question.add_argument("--compare", help="add share and position among this one of --by")
 
     published = command("page", page, session, user, result)
     published.add_argument("dataset", help="a name from the pack's manifest, or 'manifest'")

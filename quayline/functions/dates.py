@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 SOURCE_TIME = r"^\d\d?/\d\d?/(?!0000)\d{4} (?:[01]?\d|2[0-3]):[0-5]\d\z"
 SECONDS_PER_DAY = 86_400
+# The column by which stored lines and facts are partitioned: yyyyMM, or 0 without an order date.
+MONTH_KEY = "order_month_key"
 
 
 def source_date(text: Column) -> Column:

@@ -1,4 +1,10 @@
-"""Jobs that answer business questions beyond the report. Unless stated, all years count."""
+"""Jobs that answer business questions beyond the report.
+
+Most take a ``view`` with the reader's slicers and rights, and answer as if only the lines in view
+existed. By default all markets and all years count.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +16,10 @@ from quayline.medallion.dimensions import current_customers
 from quayline.medallion.silver import corrected
 from quayline.medallion.star import build_dimensions, build_facts
 from quayline.plans.inputs import current_fixes, current_lines
-from quayline.reports.selection import reported
+from quayline.plans.view import ALL_YEARS, View
 from quayline.semantic import security
-from quayline.semantic.measures import Scenario
+from quayline.semantic.attributes import CALENDAR
+from quayline.semantic.measures import BASE_CASE, Scenario
 from quayline.semantic.query import MeasureQuery, answer
 from quayline.sources.raw import read_table
 from quayline.sources.warehouse import Warehouse
@@ -28,6 +35,19 @@ FREIGHT_STRESS_TEST = MeasureQuery(
 )
 
 
+def _lines(spark: SparkSession, data_dir: str, output: str | None, view: View) -> DataFrame:
+    if view.scenario != BASE_CASE:
+        raise ValueError("what-if values apply to report pages and to measure_query")
+    return replace(view, warehouse=output or view.warehouse, cache=None).lines(spark, data_dir)
+
+
+def _history(spark: SparkSession, data_dir: str, output: str | None, view: View) -> DataFrame:
+    """The lines for an analysis that compares periods, and so can't do without any of them."""
+    if view.include.keys() & CALENDAR:
+        raise ValueError("this analysis needs all dates; filter its result, or use measure_query")
+    return _lines(spark, data_dir, output, view)
+
+
 def measure_query(
     spark: SparkSession,
     data_dir: str,
@@ -38,7 +58,10 @@ def measure_query(
     """Answer any question to the governed measures under a user's rights.
 
     By default: the year to date with dearer freight, as the manager with most markets sees it.
+    Any other question must name its user.
     """
+    if user is None and query is not FREIGHT_STRESS_TEST:
+        raise ValueError("name the user whose rights apply to the question")
     rights = read_table(spark, data_dir, "user_markets")
     if user is None:
         reach = security.market_rights(rights).dropna().groupBy("email_key").count()
@@ -47,232 +70,282 @@ def measure_query(
     return answer(query, current_lines(spark, data_dir, output), user, rights)
 
 
-def commercial_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def commercial_kpis(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """The base commercial measures by year and market, with all subtotals.
 
     An order that spans years or markets counts in each, but once in their subtotal.
     """
-    return sales.commercial_kpis(current_lines(spark, data_dir, output))
+    return sales.commercial_kpis(_lines(spark, data_dir, output, view))
 
 
-def qualifying_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def qualifying_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Monthly sales, orders and customers without cancellations.
 
     Per market. The canceled part stands beside them, to reconcile with the report, which counts it.
     """
-    return sales.qualifying_sales(current_lines(spark, data_dir, output))
+    return sales.qualifying_sales(_lines(spark, data_dir, output, view))
 
 
-def product_rank_share(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def product_rank_share(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Every product's rank in, and share of, each market.
 
     Products go by name. Equal sales, to the cent, share a rank.
     """
-    return sales.product_rank_share(current_lines(spark, data_dir, output))
+    return sales.product_rank_share(_lines(spark, data_dir, output, view))
 
 
-def profit_bridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Why each category's profit moved between full years: volume, price, discount, cost, range.
+def profit_bridge(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
+    """Why each category's profit moved from year to year: volume, price, discount, cost, range.
 
     The five effects add up to the difference between the two years' profit.
     """
-    return sales.profit_bridge(reported(current_lines(spark, data_dir, output)))
+    return sales.profit_bridge(_history(spark, data_dir, output, view))
 
 
-def star_sales_slice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def star_sales_slice(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Sales by quarter, current customer segment, department and category, through the star.
 
     Each line meets one member per dimension, or gets nulls, so the slice adds up to the fact.
     """
-    lines = current_lines(spark, data_dir, output)
+    lines = _lines(spark, data_dir, output, view)
     star = build_facts(lines) | build_dimensions(lines)
     return sales.sales_slice(star | {"dim_customer": current_customers(lines)})
 
 
-def fulfilment_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fulfilment_kpis(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """The base delivery measures by shipping mode and overall.
 
     An order with both a late and a punctual line counts as late and as on time.
     """
-    return delivery.fulfilment_kpis(current_lines(spark, data_dir, output))
+    return delivery.fulfilment_kpis(_lines(spark, data_dir, output, view))
 
 
-def late_severity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def late_severity(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """How late the late orders are in each region.
 
     The late rate treats one day and one week alike; this counts the days behind schedule.
     """
-    return delivery.late_severity(current_lines(spark, data_dir, output))
+    return delivery.late_severity(_lines(spark, data_dir, output, view))
 
 
 def late_rate_by_date_role(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """Monthly orders and late rate by order date and by ship date.
 
     The first shows what customers ordering in a month met, the second how the warehouse did in it.
     """
-    return delivery.late_rate_by_date_role(current_lines(spark, data_dir, output))
+    return delivery.late_rate_by_date_role(_lines(spark, data_dir, output, view))
 
 
-def delivery_otd_otif(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def delivery_otd_otif(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """On-time delivery, on time and not canceled, and lead time by market and mode.
 
     Orders are judged against the SLA days of their shipping mode, not by the source's late flag.
     """
-    return delivery.service_levels(current_lines(spark, data_dir, output))
+    return delivery.service_levels(_lines(spark, data_dir, output, view))
 
 
-def geo_delay_hotspots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def geo_delay_hotspots(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Where delays concentrate, by destination city under corrected labels.
 
     Cities are ranked within their country by late orders, beside the revenue on those orders.
     """
-    lines, fixes = current_lines(spark, data_dir, output), current_fixes(spark, data_dir, output)
+    lines, fixes = _lines(spark, data_dir, output, view), current_fixes(spark, data_dir, output)
     return delivery.delay_hotspots(corrected(lines, Corrections(fixes), CORRECTED_DESTINATION))
 
 
 def customer_cost_to_serve(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """What each customer costs to serve, and what remains after penalties and rebates.
 
     One row per customer, and one for all guests. The rebate is tiered on the customer's own sales.
     """
-    return customers.cost_to_serve(current_lines(spark, data_dir, output))
+    return customers.cost_to_serve(_lines(spark, data_dir, output, view))
 
 
 def customer_profit_curve(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """How much of true net profit each tenth of the customers earns or gives away.
 
     Shows how far profit depends on a few accounts, and what the loss-making ones cost.
     """
-    return customers.profit_curve(current_lines(spark, data_dir, output))
+    return customers.profit_curve(_lines(spark, data_dir, output, view))
 
 
-def repeat_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def repeat_customers(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Customers with two or more orders within each year and market.
 
     Also per year and overall, where one order in each of two markets does count as repeating.
     """
-    return customers.repeat_customers(current_lines(spark, data_dir, output))
+    return customers.repeat_customers(_lines(spark, data_dir, output, view))
 
 
-def cohort_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cohort_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """The retention matrix of first-purchase month against activity month.
 
     Canceled lines aren't purchases. Months in which nobody of a cohort bought are listed too.
     """
-    return customers.cohort_matrix(current_lines(spark, data_dir, output))
+    return customers.cohort_matrix(_history(spark, data_dir, output, view))
 
 
-def customers_at_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def customers_at_risk(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """High-value customers whose purchase frequency is declining.
 
     Those in the top fifth by sales in the year before last who ordered less often in the last year.
     Both years count back from the latest order.
     """
-    return customers.customers_at_risk(current_lines(spark, data_dir, output))
+    return customers.customers_at_risk(_history(spark, data_dir, output, view))
 
 
-def time_to_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def time_to_date(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Daily month-to-date and year-to-date figures of each market.
 
     Every day has a row. An order or customer counts once per period, on however many days it shows.
     """
-    return trends.to_date(current_lines(spark, data_dir, output))
+    return trends.to_date(_history(spark, data_dir, output, view))
 
 
-def time_year_over_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def time_year_over_year(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Each category's months against the same months a year before.
 
     A category that stopped selling shows as a fall to zero; a new one has no growth rate.
     """
-    return trends.year_over_year(current_lines(spark, data_dir, output))
+    return trends.year_over_year(_history(spark, data_dir, output, view))
 
 
-def time_rolling_12m(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def time_rolling_12m(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Trailing twelve-month figures of each market.
 
     A full year evens out the season. Early months use the history that there is.
     """
-    return trends.trailing_year(current_lines(spark, data_dir, output))
+    return trends.trailing_year(_history(spark, data_dir, output, view))
 
 
-def time_calc_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def time_calc_items(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Every period calculation on additive, ratio and tiered measures, month by month.
 
     One row per month, measure and calculation, each computed afresh from the lines of its span.
     """
-    return trends.period_calculations(current_lines(spark, data_dir, output))
+    return trends.period_calculations(_history(spark, data_dir, output, view))
 
 
-def calendar_drilldown(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def calendar_drilldown(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Sales, orders and customers for drilling from year to quarter, month and day.
 
     Whole calendar years are listed, with zeros for periods without sales.
     """
-    return trends.calendar_drilldown(current_lines(spark, data_dir, output))
+    return trends.calendar_drilldown(_lines(spark, data_dir, output, view))
 
 
 def weekly_region_baseline(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """Each region's weeks against its own eight preceding weeks.
 
     A ``sales_index`` below 1, or a late rate above its baseline, marks a region that is slipping.
     """
-    return trends.weekly_baseline(current_lines(spark, data_dir, output))
+    return trends.weekly_baseline(_history(spark, data_dir, output, view))
 
 
-def scenario_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scenario_grid(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """Every combination of freight surcharge, minimum quantity and rebate shift, per market.
 
     With all slider positions priced beforehand, a what-if page needs no further query.
     """
-    return scenarios.scenario_grid(current_lines(spark, data_dir, output))
+    return scenarios.scenario_grid(_lines(spark, data_dir, output, view))
 
 
-def freight_break_even(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def freight_break_even(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
     """The freight surcharge at which each category stops earning.
 
     It is negative for a category that already makes a loss.
     """
-    return scenarios.freight_break_even(current_lines(spark, data_dir, output))
+    return scenarios.freight_break_even(_lines(spark, data_dir, output, view))
 
 
 def contract_sla_penalty(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """Day-accurate SLA penalties per order, against the flat estimate.
 
     A delivered line is charged for each day beyond its SLA days and one day of grace.
     """
-    return trade_terms.order_penalties(current_lines(spark, data_dir, output))
+    return trade_terms.order_penalties(_lines(spark, data_dir, output, view))
 
 
 def contract_tier_rebate(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """Each customer's yearly spend, its tier and the rebate accrued.
 
     One row per customer, year and segment. Spend that fits no tier stays, without a rebate.
     """
     terms = read_table(spark, data_dir, "contract_terms")
-    return trade_terms.tier_rebates(current_lines(spark, data_dir, output), terms)
+    return trade_terms.tier_rebates(_lines(spark, data_dir, output, view), terms)
+
+
+def contract_net_profit(
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
+) -> DataFrame:
+    """Each market's yearly true net profit on contract terms, in place of the flat estimates.
+
+    Freight is at contract rates, penalties are per day late, and each account earns the rebate
+    of the tier that its spend over all markets in view reaches.
+    """
+    terms = read_table(spark, data_dir, "contract_terms")
+    return trade_terms.net_profit(_lines(spark, data_dir, output, view), terms)
 
 
 def contract_service_level(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """Per tier, the accounts served below their target and the penalty owed.
 
     Target, grace period and daily penalty all come from the tier that the account's spend reaches.
     """
     terms = read_table(spark, data_dir, "contract_terms")
-    return trade_terms.service_level_misses(current_lines(spark, data_dir, output), terms)
+    return trade_terms.service_level_misses(_lines(spark, data_dir, output, view), terms)
 
 
 def rls_user_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -307,10 +380,10 @@ def approx_active_customers(
 
 
 def approx_kpi_thresholds(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, view: View = ALL_YEARS
 ) -> DataFrame:
     """Percentiles of line value, margin and delay per category, to ground alert thresholds.
 
     Counts and extremes are exact; the percentiles are estimates, from one pass and without a sort.
     """
-    return sketches.kpi_percentiles(current_lines(spark, data_dir, output))
+    return sketches.kpi_percentiles(_lines(spark, data_dir, output, view))

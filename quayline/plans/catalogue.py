@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline.plans import (
     analytics,
@@ -26,6 +27,27 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
 }
 
+# How the visuals sort their rows; a minus means descending. Others go by their columns in turn.
+DISPLAY_ORDER = {
+    "top_products": ("sales_rank",),
+    "top_categories": ("axis", "-net_sales"),
+    "dimension_switch": ("axis", "-net_sales"),
+    "profitability_map": ("-cost_ratio",),
+    "discount_leakage": ("discount_rank",),
+    "discount_axes": ("axis", "position"),
+    "discount_by_market": ("level", "-discount_amount"),
+    "risk_exposure": ("axis", "-revenue_at_risk"),
+    "shipping_modes": ("-avg_variance",),
+    "filter_domains": ("slicer", "position"),
+    "product_rank_share": ("sales_rank",),
+}
+
+
+def in_display_order(rows: DataFrame, name: str) -> DataFrame:
+    """Sort the result of a job, or a dataset of the report pack, as its visual shows it."""
+    keys = DISPLAY_ORDER.get(name.removeprefix("report_"), ())
+    return rows.orderBy(*(F.desc(key[1:]) if key[0] == "-" else key for key in keys), *rows.columns)
+
 
 def purpose(job: Callable[..., DataFrame]) -> str:
     """What a job is for, in one line."""

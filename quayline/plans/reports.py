@@ -107,6 +107,15 @@ def report_discount_leakage(
     return discounts.leakage(view.lines(spark, data_dir), scenario=view.scenario)
 
 
+def report_discount_axes(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Pricing and leakage pages: discount against margin, ranked, on four axes and all together.
+
+    ``position`` is the display order on an axis. ``category_rank`` compares the categories that
+    share all other keys of a row, and the leakage table shows the rows ``within_cap``.
+    """
+    return discounts.on_all_axes(view.lines(spark, data_dir), scenario=view.scenario)
+
+
 def report_discount_by_market(
     spark: SparkSession, data_dir: str, view: View = EVERYTHING
 ) -> DataFrame:
@@ -132,7 +141,7 @@ def report_late_trend(spark: SparkSession, data_dir: str, view: View = EVERYTHIN
 
     The rolling rate counts each order of the three months once; it isn't a mean of their rates.
     """
-    return operations.late_trend(view.lines(spark, data_dir))
+    return operations.late_trend(view.lines_with_history(spark, data_dir), is_selected=view.selects)
 
 
 def report_risk_exposure(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
@@ -189,8 +198,8 @@ def report_cohort_retention(
     """
     slicers = dict(view.include)
     years = {"selected_year": slicers.pop("order_year")} if "order_year" in slicers else {}
-    months = replace(view, include=slicers).customer_months(spark, data_dir)
-    return including(retention.cohort_retention(months), years)
+    months = replace(view, include=slicers, hidden_years=()).customer_months(spark, data_dir)
+    return including(retention.cohort_retention(months, hidden_years=view.years_left_out), years)
 
 
 def report_data_trust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +246,21 @@ def report_saved_views(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def report_retention_cards(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Retention page: its five cards and their alert, for every saved view.
+
+    A customer counts once over all of a view's years and markets. They are returning if they
+    first bought, anywhere, before the earliest selected year.
+    """
+    return saved_views.view_retention(
+        current_lines(spark, data_dir, output),
+        read_table(spark, data_dir, "report_views"),
+        read_table(spark, data_dir, "user_markets"),
+    )
+
+
 def scenario_saved_views(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

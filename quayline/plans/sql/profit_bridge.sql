@@ -5,7 +5,7 @@ WITH sold AS (
         net - earned AS cost,
         unnest([order_year, order_year + 1]) AS order_year,
         unnest([1, 0]) AS now
-    FROM report_lines
+    FROM dated
 ),
 products AS (
     SELECT
@@ -27,6 +27,6 @@ SELECT
     sum(if(stays, 0, new_earned - old_earned)) AS range_effect,
     sum(new_earned) AS profit
 FROM (SELECT *, old_units > 0 AND new_units > 0 AS stays FROM products)
-WHERE order_year > (SELECT min(order_year) FROM report_lines)
-    AND order_year <= (SELECT max(order_year) FROM report_lines)
+WHERE order_year > (SELECT min(order_year) FROM dated)
+    AND order_year <= (SELECT max(order_year) FROM dated)
 GROUP BY category_name, order_year

@@ -1,14 +1,22 @@
 """How a reader looks at the report: their slicers, rights and what-if values."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.plans.inputs import current_lines
+from quayline.reports.pack import PACK_COLUMNS
 from quayline.reports.retention import customer_months
-from quayline.reports.selection import reported
-from quayline.semantic.attributes import including, with_attributes
+from quayline.reports.selection import HIDDEN_YEARS, is_reported, reported
+from quayline.semantic.attributes import (
+    including,
+    is_selected_day,
+    skip_other_years,
+    with_attributes,
+    without_calendar,
+)
 from quayline.semantic.measures import BASE_CASE, Scenario
 from quayline.semantic.security import EXECUTIVE, User, secured
 from quayline.sources.raw import read_table
@@ -23,16 +31,46 @@ class View:
         user: Whose market rights apply.
         scenario: The what-if sliders.
         warehouse: Read the silver lines published there, instead of the first load.
+        hidden_years: The years that are left out unless a slicer on ``order_year`` names them.
+        cache: The lines in memory, from :meth:`cached`.
     """
 
     include: Mapping[str, Sequence] = field(default_factory=dict)
     user: User = User(EXECUTIVE)
     scenario: Scenario = BASE_CASE
     warehouse: str | None = None
+    hidden_years: Sequence[int] = HIDDEN_YEARS
+    cache: DataFrame | None = None
+
+    @property
+    def years_left_out(self) -> Sequence[int]:
+        """The hidden years, unless the reader has chosen the years."""
+        return () if "order_year" in self.include else self.hidden_years
+
+    def cached(self, spark: SparkSession, data_dir: str) -> "View":
+        """This view with the report's columns kept in memory, for serving many pages.
+
+        The cache holds all lines, so copies of the view with other slicers or users share it.
+        Free it with ``view.cache.unpersist()``.
+        """
+        return replace(self, cache=self._source(spark, data_dir).select(*PACK_COLUMNS).cache())
 
     def lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The lines that the reader has selected and may see, without the hidden years."""
-        return self._narrowed(reported(current_lines(spark, data_dir, self.warehouse)), data_dir)
+        """The lines that the reader has selected and may see."""
+        shown = reported(self._source(spark, data_dir), self.years_left_out)
+        return self._narrowed(shown, data_dir)
+
+    def lines_with_history(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Those lines and at least the year before; :meth:`selects` tells the chosen days."""
+        undated = replace(
+            self, include=without_calendar(self.include), hidden_years=self.years_left_out
+        )
+        years = self.include.get("order_year")
+        return skip_other_years(undated.lines(spark, data_dir), years, years_back=1)
+
+    def selects(self, day: Column) -> Column:
+        """Whether a day passes the slicers on the calendar."""
+        return is_selected_day(day, self.include)
 
     def customer_months(
         self, spark: SparkSession, data_dir: str, by: Sequence[str] = ()
@@ -40,8 +78,12 @@ class View:
         """The selected purchases by customer and month, with cohorts taken from all lines."""
         rights = [] if self.user.role == EXECUTIVE else ["market"]
         by = list(dict.fromkeys([*by, *self.include, *rights]))
-        lines = with_attributes(current_lines(spark, data_dir, self.warehouse), by)
-        return self._narrowed(customer_months(lines, by), data_dir)
+        months = customer_months(with_attributes(self._source(spark, data_dir), by), by)
+        shown = months.where(is_reported(F.col("order_year"), self.years_left_out))
+        return self._narrowed(shown, data_dir)
+
+    def _source(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return current_lines(spark, data_dir, self.warehouse) if self.cache is None else self.cache
 
     def _narrowed(self, rows: DataFrame, data_dir: str) -> DataFrame:
         if self.user.role != EXECUTIVE:
@@ -50,3 +92,4 @@ class View:
 
 
 EVERYTHING = View()
+ALL_YEARS = View(hidden_years=())

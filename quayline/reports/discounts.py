@@ -9,8 +9,8 @@ from quayline.functions.alerts import discount_rate_status
 from quayline.functions.dates import year_month
 from quayline.functions.keys import discount_band_label
 from quayline.functions.numbers import cents
-from quayline.operators.ranking import top_ranked
-from quayline.reports.selection import MARKET_AND_TOTAL, average_line
+from quayline.operators.ranking import top_ranked, with_rank
+from quayline.reports.selection import AXES, MARKET_AND_TOTAL, average_line
 from quayline.semantic.attributes import dated
 from quayline.semantic.groups import evaluate
 from quayline.semantic.measures import BASE_CASE, Scenario
@@ -48,6 +48,25 @@ def leakage(lines: DataFrame, per: Sequence[str] = (), scenario: Scenario = BASE
     )
 
 
+def on_all_axes(
+    lines: DataFrame, per: Sequence[str] = (), scenario: Scenario = BASE_CASE
+) -> DataFrame:
+    """The discount scatter and the ranked leakage table, on each axis and on all four together."""
+    amounts = ["net_sales", "discount_amount"]
+    ratios = ["discount_rate", "gross_margin_ratio", "commercial_margin_ratio"]
+    levels = {axis: [attribute] for axis, attribute in AXES.items()} | {"All": list(AXES.values())}
+    groups = evaluate(lines, [*amounts, *ratios, "rebate"], per, levels, scenario)
+    groups = groups.withColumnsRenamed({"level": "axis", "region": "order_region"})
+    given = cents("discount_amount")
+    peers = Window.partitionBy(*per, "axis", "department_name", "shipping_mode", "order_region")
+    return (
+        with_rank(groups, "position", given, [*per, "axis"])
+        .withColumn("position", F.col("position").cast("int"))
+        .withColumn("category_rank", F.dense_rank().over(peers.orderBy(given.desc())))
+        .withColumn("within_cap", F.col("category_rank") <= LEAKAGE_RANK_CAP)
+    )
+
+
 def by_market(
     lines: DataFrame, per: Sequence[str] = (), scenario: Scenario = BASE_CASE
 ) -> DataFrame:

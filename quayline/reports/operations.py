@@ -1,8 +1,8 @@
 """The operations pages: how late deliveries are, and what that costs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.alerts import LATE_RATE_TARGET, exposure_status, late_rate_status
@@ -16,11 +16,18 @@ from quayline.semantic.periods import CURRENT, evaluate_periods, rolling_months
 PIVOT_AMBER_FROM = 0.50
 
 
-def late_trend(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The monthly late rate with its three-month rolling rate, average line and alert band."""
+def late_trend(
+    lines: DataFrame,
+    per: Sequence[str] = (),
+    is_selected: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """The monthly late rate with its three-month rolling rate, average line and alert band.
+
+    ``is_selected`` chooses the days shown. The rolling rate looks back beyond them.
+    """
     spans = {"month": CURRENT, "rolling": rolling_months(3)}
     months = (
-        evaluate_periods(lines, ["orders", "late_rate"], spans, by=per)
+        evaluate_periods(lines, ["orders", "late_rate"], spans, by=per, is_selected=is_selected)
         .where(F.isnotnull("month"))
         .select(
             *per,

@@ -1,8 +1,8 @@
 """The report pack: the data of all nine pages for every audience, published as one snapshot.
 
-The audiences are the executives, and the managers of each market. A snapshot is written to a
-folder of its own and becomes visible only when its marker exists, so a reader never sees half
-of one, or parts of two.
+The audiences are the executives, the managers of each market, and those of each combination of
+markets that somebody holds. A snapshot is written to a folder of its own and becomes visible only
+when its marker exists, so a reader never sees half of one, or parts of two.
 """
 
 import datetime
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from quayline.functions.text import access_key
 from quayline.medallion.quality import GOLD_CHECKS
-from quayline.operators.reshape import spread_rows, stack
+from quayline.operators.joins import lookup
+from quayline.operators.reshape import stack
 from quayline.reports import cards, discounts, executive, operations, retention, revenue, trust
-from quayline.reports.selection import filter_domains, reported
-from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User, secured
+from quayline.reports.selection import filter_domains, is_reported, reported
+from quayline.semantic.attributes import with_attributes
+from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User, market_rights
 from quayline.session import concurrently
 from quayline.sources import files
 from quayline.sources.warehouse import Warehouse
@@ -52,17 +54,35 @@ PACK_COLUMNS = (
 )
 
 
-def pages(all_lines: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """How to compute each page's datasets, for all audiences at once."""
-    audiences = (
-        {"user_role": EXECUTIVE, "audience_market": None},
-        {"user_role": MARKET_MANAGER, "audience_market": access_key("market")},
+def _portfolios(user_markets: DataFrame) -> DataFrame:
+    """Each manager's ``markets``, and the ``audience_market`` that stands for them together."""
+    markets = F.sort_array(F.collect_set("market_key"))
+    managers = market_rights(user_markets).dropna().groupBy("email_key")
+    return managers.agg(
+        markets.alias("markets"), F.array_join(markets, " + ").alias("audience_market")
     )
-    seen = spread_rows(all_lines, all_lines.columns, audiences).where(
-        (F.col("user_role") == EXECUTIVE) | F.isnotnull("audience_market")
+
+
+def _per_audience(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
+    """Repeat each line for the executives, its market and each combination that holds it."""
+    combinations = (
+        _portfolios(user_markets)
+        .select(F.explode("markets").alias("access_market"), "audience_market")
+        .groupBy("access_market")
+        .agg(F.collect_set("audience_market").alias("shared"))
     )
+    keyed = lookup(with_attributes(lines, ["access_market"]), combinations, ["access_market"])
+    audiences = F.array_union(F.array(F.lit(None), "access_market"), F.coalesce("shared", F.array()))
+    role = F.when(F.isnull("audience_market"), EXECUTIVE).otherwise(MARKET_MANAGER)
+    repeated = keyed.select(*lines.columns, F.explode(audiences).alias("audience_market"))
+    return repeated.withColumn("user_role", role)
+
+
+def pages(seen: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]:
+    """How to compute each page's datasets, from the lines of all audiences at once."""
     lines = reported(seen)
-    months = retention.customer_months(seen, ["customer_segment", *AUDIENCE])
+    all_months = retention.customer_months(seen, ["customer_segment", *AUDIENCE])
+    months = all_months.where(is_reported(F.col("order_year")))
 
     def visual(compute: Callable[..., DataFrame], *inputs: DataFrame) -> Callable[[], DataFrame]:
         return partial(compute, *(inputs or [lines]), per=AUDIENCE)
@@ -81,6 +101,7 @@ def pages(all_lines: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]
         "pricing": {"discount_bands": visual(discounts.discount_bands)},
         "leakage": {
             "discount_leakage": visual(discounts.leakage),
+            "discount_axes": visual(discounts.on_all_axes),
             "discount_by_market": visual(discounts.by_market),
             "trade_spend_trend": visual(discounts.trade_spend_trend),
         },
@@ -95,7 +116,8 @@ def pages(all_lines: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]
         "retention": {
             "new_returning": visual(retention.new_and_returning, months),
             "segment_retention": visual(retention.segment_retention, months, lines),
-            "cohort_retention": visual(retention.cohort_retention, months),
+            "cohort_retention": visual(retention.cohort_retention, all_months),
+            "retention_cards": visual(retention.cards, seen),
         },
         "data_trust": {"load_indicators": visual(trust.load_indicators, seen)},
         "all_pages": {"cards": visual(cards.page_cards), "filter_domains": visual(filter_domains)},
@@ -129,7 +151,7 @@ def publish(warehouse: Warehouse, lines: DataFrame, user_markets: DataFrame) ->
         frozen = stored(lines.select(*PACK_COLUMNS), f"{scratch}/lines")
         writes = {
             name: partial(add_dataset, page, name, compute)
-            for page, datasets in pages(frozen).items()
+            for page, datasets in pages(_per_audience(frozen, user_markets)).items()
             for name, compute in datasets.items()
         }
         if warehouse.exists(GOLD_CHECKS):
@@ -152,9 +174,13 @@ class Snapshot:
         self.name = published[-1]
 
     def read(self, dataset: str, user: User) -> DataFrame:
-        """The part of a dataset that is meant for ``user``; for a manager, one per market."""
+        """The part of a dataset that is meant for ``user``: for a manager, all their markets."""
         rows = self._table(dataset).where(F.col("user_role") == user.role)
-        return secured(rows, user, self._table("user_markets"), "audience_market")
+        if user.role == EXECUTIVE:
+            return rows
+        is_own = F.col("email_key") == access_key(F.lit(user.email))
+        own = _portfolios(self._table("user_markets")).where(is_own)
+        return lookup(rows, own.select("audience_market"), ["audience_market"], "semi")
 
     def _table(self, name: str) -> DataFrame:
         return self.warehouse.read(f"report_pack.{self.name}.{name}")

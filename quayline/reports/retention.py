@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from quayline.functions.alerts import returning_rate_status
 from quayline.functions.dates import year_month
 from quayline.functions.numbers import or_zero, ratio
-from quayline.operators.joins import join_groups
-from quayline.reports.selection import average_line, is_reported
+from quayline.operators.joins import join_groups, lookup
+from quayline.reports.selection import HIDDEN_YEARS, average_line, is_reported, reported
 from quayline.semantic.attributes import purchases, with_attributes
 from quayline.semantic.groups import evaluate
 
+CARDS = (
+    "active_customers",
+    "new_customers",
+    "returning_customers",
+    "returning_rate",
+    "orders_per_customer",
+)
+
 
 def customer_months(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per customer, ``month_start`` in which they bought and ``by``, with their cohort.
@@ -29,11 +37,33 @@ def customer_months(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return months.withColumns({"cohort_month": first, "order_year": F.year("month_start")})
 
 
+def with_first_year(lines: DataFrame) -> DataFrame:
+    """The purchases, each with the ``first_year`` in which its customer bought anything."""
+    bought = with_attributes(purchases(lines), ["order_year"])
+    firsts = bought.groupBy("customer_id").agg(F.min("order_year").alias("first_year"))
+    return lookup(bought, firsts, ["customer_id"])
+
+
+def cards(
+    lines: DataFrame, per: Sequence[str] = (), hidden_years: Sequence[int] = HIDDEN_YEARS
+) -> DataFrame:
+    """The page's cards for the selection of each ``from_year`` with all shown years after it."""
+    bought = reported(with_first_year(lines), hidden_years)
+    years = F.sequence(bought.agg(F.min("order_year")).scalar(), "order_year")
+    is_returning = F.col("first_year") < F.col("from_year")
+    selections = (
+        bought.select(*per, "customer_id", "order_id", "first_year", years.alias("years"))
+        .withColumn("from_year", F.explode("years"))
+        .withColumns({"is_returning": is_returning, "is_new": ~is_returning})
+    )
+    totals = evaluate(selections, CARDS, [*per, "from_year"])
+    return totals.withColumn("status", returning_rate_status(F.col("returning_rate")))
+
+
 def new_and_returning(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Per month, customers who began in it and customers who began before its year."""
     counts = (
-        months.where(is_reported(F.col("order_year")))
-        .select(*per, "customer_id", "month_start", "order_year", "cohort_month")
+        months.select(*per, "customer_id", "month_start", "order_year", "cohort_month")
         .distinct()
         .groupBy(*per, "order_year", "month_start")
         .agg(
@@ -60,7 +90,7 @@ def segment_retention(months: DataFrame, lines: DataFrame, per: Sequence[str] =
     is_new = F.year("cohort_month") == F.col("order_year")
     counts = ["active_customers", "new_customers", "returning_customers", "returning_rate"]
     flagged = months.withColumns({"is_new": is_new, "is_returning": ~is_new})
-    customers = evaluate(flagged.where(is_reported(F.col("order_year"))), counts, by, levels)
+    customers = evaluate(flagged, counts, by, levels)
     orders = evaluate(purchases(lines), ["orders"], by, levels)
     keys = [*per, "level", "order_year", "customer_segment"]
     return join_groups(customers, orders, keys, "inner").select(
@@ -71,7 +101,9 @@ def segment_retention(months: DataFrame, lines: DataFrame, per: Sequence[str] =
     )
 
 
-def cohort_retention(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def cohort_retention(
+    months: DataFrame, per: Sequence[str] = (), hidden_years: Sequence[int] = HIDDEN_YEARS
+) -> DataFrame:
     """The share of each cohort that buys in each later year."""
     customers = months.groupBy(*per, "customer_id", "cohort_month").agg(
         F.sort_array(F.collect_set("order_year")).alias("years")
@@ -84,7 +116,7 @@ def cohort_retention(months: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return (
         habits.withColumn("all_years", all_years)
         .withColumn("selected_year", F.explode("all_years"))
-        .where((year > F.year("cohort_month")) & is_reported(year))
+        .where((year > F.year("cohort_month")) & is_reported(year, hidden_years))
         .groupBy(*per, "selected_year", "cohort_month")
         .agg(
             F.sum("customers").alias("cohort_size"),

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayline.functions.alerts import returning_rate_status
 from quayline.functions.numbers import or_zero
 from quayline.operators.joins import lookup
+from quayline.reports import retention
+from quayline.reports.selection import is_reported
 from quayline.semantic.attributes import with_attributes
 from quayline.semantic.audiences import audience_totals, number_audiences, viewers_of
 from quayline.semantic.groups import evaluate
@@ -36,20 +39,44 @@ def _slider_value(selection: str) -> Column:
     return F.when(F.array_size(values) == 1, values[0]).otherwise(0)
 
 
-def view_totals(lines: DataFrame, views: DataFrame, user_markets: DataFrame) -> DataFrame:
-    """Each view's headline figures, under its own filters and its user's market rights.
+def _seen_cells(cells: DataFrame, views: DataFrame, user_markets: DataFrame) -> DataFrame:
+    """Pair each numbered view with the distinct ``cells`` that its filters and rights let through.
 
-    Filters are tested on the combinations of filter values that occur, not on every line.
+    So filters are tested on the combinations of filter values that occur, not on every line.
     """
-    lines = with_attributes(lines, VIEW_FILTERS.values())
-    views = number_audiences(views)
-    cells = materialise(lines.select(*VIEW_FILTERS.values()).distinct())
+    cells = materialise(cells.distinct())
     granted = visible_markets(views, cells.select("market").distinct(), user_markets)
     chosen = granted.where(_passes("markets")).select("slot", "market", *VIEW_FILTERS)
     visible = lookup(cells, chosen, ["market"], "inner")
     for selection in VIEW_FILTERS:
         visible = visible.where(_passes(selection))
-    visible = materialise(visible.select("slot", *cells.columns))
+    return visible
+
+
+def view_retention(lines: DataFrame, views: DataFrame, user_markets: DataFrame) -> DataFrame:
+    """Each view's retention cards. A view without years sees all but the hidden ones."""
+    cell = [*VIEW_FILTERS.values(), "first_year"]
+    bought, views = retention.with_first_year(lines), number_audiences(views)
+    is_returning = (F.col("first_year") < F.array_min("order_years")).eqNullSafe(True)
+    visible = (
+        _seen_cells(bought.select(*cell), views, user_markets)
+        .where(~_selects_all("order_years") | is_reported(F.col("order_year")))
+        .select("slot", *cell, is_returning.alias("is_returning"), (~is_returning).alias("is_new"))
+    )
+    viewers = viewers_of(visible, ["is_returning", "is_new"])
+    return (
+        audience_totals(bought, views.select("view_id", "slot"), viewers, retention.CARDS)
+        .select("view_id", *measure_columns(retention.CARDS))
+        .withColumn("status", returning_rate_status(F.col("returning_rate")))
+    )
+
+
+def view_totals(lines: DataFrame, views: DataFrame, user_markets: DataFrame) -> DataFrame:
+    """Each view's headline figures, under its own filters and its user's market rights."""
+    cell = list(VIEW_FILTERS.values())
+    lines, views = with_attributes(lines, cell), number_audiences(views)
+    seen = _seen_cells(lines.select(*cell), views, user_markets)
+    visible = materialise(seen.select("slot", *cell))
 
     measures = ["lines", "orders", "net_sales", "late_rate"]
     return (

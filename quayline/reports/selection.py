@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayline.functions.numbers import or_zero
 from quayline.semantic.groups import evaluate_axes
 
-# The first load ends in January 2018, and one month would distort every comparison of years.
+# Hidden unless a reader asks: the first load has one month of 2018, which distorts comparisons.
 HIDDEN_YEARS = (2018,)
 
 # The axes between which a chart can switch, and the slicers, each with its line attribute.
@@ -30,17 +30,19 @@ SLICERS = {
 MARKET_AND_TOTAL = {"market": ["market"], "total": []}
 
 
-def is_reported(year: Column) -> Column:
+def is_reported(year: Column, hidden_years: Sequence[int] = HIDDEN_YEARS) -> Column:
     """Whether the report shows a year. Lines without a readable date are shown."""
-    return ~or_zero(year).isin(*HIDDEN_YEARS)
+    return ~or_zero(year).isin(list(hidden_years))
 
 
-def reported(lines: DataFrame) -> DataFrame:
+def reported(lines: DataFrame, hidden_years: Sequence[int] = HIDDEN_YEARS) -> DataFrame:
     """The lines that the report shows."""
-    is_shown = is_reported(F.year("order_date"))
+    if not hidden_years:
+        return lines
+    is_shown = is_reported(F.year("order_date"), hidden_years)
     if "order_ts_raw" in lines.columns:
         # A search for the years' digits settles most lines without parsing their date.
-        lacks_year = (~F.col("order_ts_raw").contains(str(year)) for year in HIDDEN_YEARS)
+        lacks_year = (~F.col("order_ts_raw").contains(str(year)) for year in hidden_years)
         is_shown = reduce(operator.and_, lacks_year) | is_shown
     return lines.where(is_shown)
 

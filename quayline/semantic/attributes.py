@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import year_month
+from quayline.functions.dates import MONTH_KEY, year_month
 from quayline.functions.keys import discount_band_key
 from quayline.functions.numbers import or_zero, ratio
 from quayline.functions.tariffs import CANCELED, SLA_GRACE_DAYS, shipping_term
@@ -47,21 +47,26 @@ def _lead_days() -> Column:
     return F.when(_is_delivered(), F.datediff("ship_date", "order_date") + in_transit)
 
 
+# The attributes that follow from a date.
+CALENDAR: dict[str, Callable[[Column], Column]] = {
+    "order_date": lambda date: date,
+    "order_year": F.year,
+    "order_quarter": F.quarter,
+    "order_month": F.month,
+    "year_month": year_month,
+    "year_start": lambda date: F.trunc(date, "year"),
+    "quarter_start": lambda date: F.trunc(date, "quarter"),
+    "month_start": lambda date: F.trunc(date, "month"),
+    "week_start": lambda date: F.trunc(date, "week"),
+}
+
 ATTRIBUTES: dict[str, Callable[[], Column]] = {
-    # Calendar
-    "order_year": lambda: F.year("order_date"),
-    "order_quarter": lambda: F.quarter("order_date"),
-    "order_month": lambda: F.month("order_date"),
-    "year_month": lambda: year_month("order_date"),
-    "year_start": lambda: F.trunc("order_date", "year"),
-    "quarter_start": lambda: F.trunc("order_date", "quarter"),
-    "month_start": lambda: F.trunc("order_date", "month"),
-    "week_start": lambda: F.trunc("order_date", "week"),
     # Place and price
     "access_market": lambda: access_key("market"),
     "region": lambda: tidy("order_region"),
     "discount_band_key": lambda: discount_band_key(F.col("discount_rate")),
     "line_freight": lambda: F.col("quantity") * shipping_term("freight_per_unit"),
+    "line_contract_freight": lambda: F.col("quantity") * shipping_term("base_freight_cost"),
     "line_margin": lambda: F.when(F.col("net_sales") > 0, ratio("profit", "net_sales")),
     # Lateness, by the source's flag and against the schedule
     "is_flagged_late": lambda: F.col("late_delivery_risk") == 1,
@@ -87,24 +92,51 @@ def with_attributes(lines: DataFrame, names: Iterable[str]) -> DataFrame:
     """Add those of the named attributes that the lines don't have as columns yet."""
     present = set(lines.columns)
     missing = [name for name in dict.fromkeys(names) if name not in present]
-    if unknown := [name for name in missing if name not in ATTRIBUTES]:
+    if unknown := [name for name in missing if name not in ATTRIBUTES | CALENDAR]:
         raise ValueError(f"the lines have no column or attribute {unknown}")
     return lines.withColumns({name: _attribute(name) for name in missing}) if missing else lines
 
 
 @built_once
 def _attribute(name: str) -> Column:
-    return ATTRIBUTES[name]()
+    return CALENDAR[name](F.col("order_date")) if name in CALENDAR else ATTRIBUTES[name]()
 
 
 def including(lines: DataFrame, values: Mapping[str, Sequence]) -> DataFrame:
     """The lines that have, for each named attribute, one of its ``values``."""
-    lines = with_attributes(lines, values)
+    lines = with_attributes(skip_other_years(lines, values.get("order_year")), values)
     for name, wanted in values.items():
         lines = lines.where(F.col(name).isin(list(wanted)))
     return lines
 
 
+def without_calendar(values: Mapping[str, Sequence]) -> dict[str, Sequence]:
+    """The slicers that don't concern the date."""
+    return {name: wanted for name, wanted in values.items() if name not in CALENDAR}
+
+
+def is_selected_day(
+    date: Column, include: Mapping[str, Sequence], exclude: Mapping[str, Sequence] | None = None
+) -> Column:
+    """Whether a date passes those of the slicers that concern the date."""
+    passes = F.lit(True)
+    for slicers, is_wanted in ((include, True), (exclude or {}, False)):
+        for name in slicers.keys() & CALENDAR:
+            passes &= CALENDAR[name](date).isin(list(slicers[name])) == is_wanted
+    return passes
+
+
+def skip_other_years(lines: DataFrame, years: Iterable | None, years_back: int = 0) -> DataFrame:
+    """Spare a scan of stored lines the months outside ``years`` and the ones just before them.
+
+    Lines that aren't stored by month pass unchanged, so this never replaces a filter.
+    """
+    if years is None or MONTH_KEY not in lines.columns:
+        return lines
+    needed = {int(year) - back for year in years for back in range(years_back + 1)}
+    return lines.where(F.floor(F.col(MONTH_KEY) / 100).isin(sorted(needed)))
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """The lines whose order date could be read."""
     # A plain filter would be pushed below the parsing of the date, which would then run twice.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.operators.joins import Lookup
 from quayline.semantic.measures import aggregates_for
-from quayline.semantic.overlap import BLOCK, block_of, evaluate_slots, range_mask
+from quayline.semantic.overlap import BLOCK, block_of, condition_mask, evaluate_slots, range_mask
 from quayline.session import materialise
 
 
@@ -18,16 +18,20 @@ def number_audiences(audiences: DataFrame) -> DataFrame:
     return materialise(packed.withColumn("slot", F.monotonically_increasing_id()))
 
 
-def viewers_of(visible: DataFrame) -> Lookup:
+def viewers_of(visible: DataFrame, conditions: Sequence[str] = ()) -> Lookup:
     """For each combination of some line attributes, the audiences that see it, as bit masks.
 
     ``visible`` has a ``slot`` and those attributes: an audience sees the lines that equal one of
-    its rows, null being equal to null. Repeated rows change nothing.
+    its rows, null being equal to null. Repeated rows change nothing. ``conditions`` name further
+    columns, of flags that are true of a line for some audiences and not for others.
     """
-    cell = [name for name in visible.columns if name != "slot"]
+    cell = [name for name in visible.columns if name not in ("slot", *conditions)]
     slot = F.col("slot")
+    bit = range_mask(slot, slot, block_of(slot))
     masks = visible.groupBy(*cell, block_of(slot).alias(BLOCK)).agg(
-        F.bit_or(range_mask(slot, slot, block_of(slot))).alias("seen")
+        F.bit_or(bit).alias("seen"),
+        *(F.bit_or(F.when(F.col(c), bit)).alias(condition_mask("seen", c)) for c in conditions),
+        *(F.bool_or(condition).alias(condition) for condition in conditions),
     )
     return Lookup(masks, cell)
 

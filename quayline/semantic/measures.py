@@ -248,6 +248,9 @@ _SERVICE_LEVEL = {
 
 _MARGIN = {
     "base_freight": OverLines("Freight per unit by shipping mode.", "money", "line_freight"),
+    "contract_freight": OverLines(
+        "Freight per unit at the contract's rates.", "money", "line_contract_freight"
+    ),
     "lines_below_moq": OverLines(
         "Lines below the minimum order quantity.", "count", where="is_below_moq"
     ),

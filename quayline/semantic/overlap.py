@@ -46,6 +46,11 @@ def range_mask(first: Column, last: Column, block: Column) -> Column:
     return F.when(low <= high, from_low.bitwiseAND(up_to_high)).otherwise(0)
 
 
+def condition_mask(mask: str, condition: str) -> str:
+    """The name of the column with the slots of ``mask`` in which a line may meet ``condition``."""
+    return f"_{mask}_if_{condition}"
+
+
 def evaluate_slots(
     lines: DataFrame,
     measures: Sequence[str],
@@ -57,6 +62,9 @@ def evaluate_slots(
 
     Each mask is its own assignment of lines to slots, and becomes a struct of the measures under
     the same name. The struct is null where that mask puts no line in the slot.
+
+    A condition may hold for a line in only some of its slots, as a customer is new in one period
+    and not in the next. A further mask, named by :func:`condition_mask`, then says in which.
     """
     aggregates = aggregates_for([*measures, "lines"])
     lines = with_inputs(lines, aggregates, scenario, by)
@@ -111,7 +119,10 @@ def _totals_and_counts(
         entities[f"_per_{aggregate.entity}"] = F.col(aggregate.entity)
         columns.append(F.lit(1).alias(f"_{name}"))
         for mask in masks:
-            slots = F.bit_or(F.when(aggregate.line_qualifies(), F.col(mask)))
+            own = F.col(mask)
+            if condition_mask(mask, aggregate.where) in lines.columns:
+                own = own.bitwiseAND(F.col(condition_mask(mask, aggregate.where)))
+            slots = F.bit_or(F.when(aggregate.line_qualifies(), own))
             on_own_rows = F.when(F.isnotnull(f"_per_{aggregate.entity}"), slots)
             columns.append(on_own_rows.alias(_reach(mask, name)))
     sets = [[*keys, *masks], *([*keys, entity] for entity in entities)]

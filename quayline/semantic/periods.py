@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import month_number
 from quayline.semantic.measures import BASE_CASE, Scenario
-from quayline.semantic.overlap import BLOCK, block_of, evaluate_slots, range_mask
+from quayline.semantic.overlap import BLOCK, block_of, condition_mask, evaluate_slots, range_mask
 
 
 class Grain(NamedTuple):
@@ -80,25 +80,34 @@ def evaluate_periods(
     grain: str = "month",
     by: Sequence[str] = (),
     scenario: Scenario = BASE_CASE,
+    is_selected: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Compute ``measures`` per ``by`` and ``period_start``, as one struct for each named span.
 
     A struct is null where its span has no lines. Spans reach beyond the last period with data,
     and those rows are kept. Lines without an order date count nowhere.
+
+    ``is_selected`` tells the days that the reader has chosen. A line counts in a span without
+    expiry only if it enters on such a day, while to-date and rolling spans see all lines. Where
+    lines have a ``first_purchase_date``, a customer is new only in the spans that hold it.
     """
     number, start = GRAINS[grain]
-    date = F.col("order_date")
-    firsts, lasts = {}, {}
-    for name, (enters, expires) in spans.items():
-        first = firsts[f"_first_{name}"] = number(enters(date))
-        lasts[f"_last_{name}"] = number(expires(date)) - 1 if expires else first
-
-    ends = [*firsts, *lasts]
-    blocks = F.sequence(block_of(F.least(*ends)), block_of(F.greatest(*ends)))
-    masks = {
-        name: range_mask(F.col(f"_first_{name}"), F.col(f"_last_{name}"), F.col(BLOCK))
-        for name in spans
-    }
-    tagged = lines.withColumns(firsts | lasts).withColumn(BLOCK, F.explode(blocks))
+    bounds, masks = {}, {}
+
+    def add_mask(name: str, date: Column, span: Span) -> None:
+        first = bounds[f"_first_{name}"] = number(span.enters(date))
+        bounds[f"_last_{name}"] = number(span.expires(date)) - 1 if span.expires else first
+        masks[name] = range_mask(F.col(f"_first_{name}"), F.col(f"_last_{name}"), F.col(BLOCK))
+        if is_selected and not span.expires:
+            masks[name] = F.when(is_selected(span.enters(date)), masks[name]).otherwise(0)
+
+    for name, span in spans.items():
+        add_mask(name, F.col("order_date"), span)
+    blocks = F.sequence(block_of(F.least(*bounds)), block_of(F.greatest(*bounds)))
+    if "first_purchase_date" in lines.columns:
+        for name, span in spans.items():
+            add_mask(condition_mask(name, "is_new"), F.col("first_purchase_date"), span)
+
+    tagged = lines.withColumns(bounds).withColumn(BLOCK, F.explode(blocks))
     totals = evaluate_slots(tagged.withColumns(masks), measures, list(spans), by, scenario)
     return totals.select(*by, start(F.col("slot")).alias("period_start"), *spans)

@@ -3,22 +3,29 @@
 import datetime
 import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.numbers import growth
+from quayline.functions.dates import MONTH_KEY
+from quayline.functions.numbers import growth, ratio
 from quayline.medallion.dimensions import first_purchases
 from quayline.operators.joins import lookup
-from quayline.operators.ranking import top_ranked
+from quayline.operators.ranking import top_ranked, with_rank
 from quayline.semantic import periods
-from quayline.semantic.attributes import including, with_attributes
+from quayline.semantic.attributes import (
+    CALENDAR,
+    including,
+    is_selected_day,
+    skip_other_years,
+    with_attributes,
+    without_calendar,
+)
 from quayline.semantic.groups import evaluate
 from quayline.semantic.measures import BASE_CASE, Scenario, aggregates_for
 from quayline.semantic.security import User, secured
-from quayline.session import materialise
 
 YEAR_OVER_YEAR = "YoY %"
 CALCULATIONS = {
@@ -60,11 +67,14 @@ class MeasureQuery:
             Without it, the selection starts with the earliest included ``order_year``.
         end: The last day selected.
         grain: Also group by day, week, month, quarter or year, as ``period_start``.
-        calculation: One of ``CALCULATIONS``; needs a ``grain``. It may look back beyond
-            ``start``, but never at lines that ``include``, ``exclude`` or rights remove.
+        calculation: One of ``CALCULATIONS``; needs a ``grain``. ``start`` and filters on
+            calendar attributes choose the periods shown, and it looks back beyond them. It never
+            sees lines that other filters or rights remove.
         date_role: Whether lines are dated by ``order_date`` or by ``ship_date``.
         subtotals: Add a ``level`` for each leading part of ``by``, down to the total.
         top: Keep only this many groups per period and level, by the first measure, with ties.
+        compare: One of ``by``. Adds each group's ``share`` of the first measure over all values
+            of that attribute, and its ``position`` among them.
         scenario: What-if values.
     """
 
@@ -79,6 +89,7 @@ class MeasureQuery:
     date_role: str = "order_date"
     subtotals: bool = False
     top: int | None = None
+    compare: str | None = None
     scenario: Scenario = BASE_CASE
 
     def __post_init__(self):
@@ -88,6 +99,7 @@ class MeasureQuery:
             ("grain", self.grain, [None, *periods.GRAINS]),
             ("calculation", self.calculation, list(CALCULATIONS)),
             ("date_role", self.date_role, list(DATE_ROLES)),
+            ("compare", self.compare, [None] if self.subtotals else [None, *self.by]),
         ):
             if value not in allowed:
                 raise ValueError(f"unknown {name} {value!r}; choose from {allowed}")
@@ -102,27 +114,47 @@ class MeasureQuery:
 
 def answer(query: MeasureQuery, lines: DataFrame, user: User, user_markets: DataFrame) -> DataFrame:
     """Evaluate ``query`` over those of the silver ``lines`` that ``user`` may see."""
-    selected = secured(lines, user, user_markets).withColumn("order_date", F.col(query.date_role))
+    selected = secured(lines, user, user_markets)
+    if query.date_role != "order_date":
+        selected = selected.withColumn("order_date", F.col(query.date_role)).drop(MONTH_KEY)
     conditions = [aggregate.where for aggregate in aggregates_for(query.measures).values()]
     if _HISTORY_ATTRIBUTES & {*conditions, *query.by, *query.include, *query.exclude}:
         selected = _with_history(selected, lines, query)
-
-    selected = with_attributes(including(selected, query.include), [*query.by, *query.exclude])
-    for name, values in query.exclude.items():
-        selected = selected.where(F.isnull(name) | ~F.col(name).isin(list(values)))
     if query.end:
         selected = selected.where(F.col("order_date") <= query.end)
-    if query.start and query.calculation == "Current":
-        selected = selected.where(F.col("order_date") >= query.start)
 
-    groups = _by_period(selected, query) if query.grain else _by_group(selected, query)
+    grouped = _by_period if query.grain else _by_group
+    groups = grouped(selected, query)
+    if query.compare:
+        others = [name for name in query.by if name != query.compare]
+        totals = grouped(selected, replace(query, by=others, compare=None))
+        peers = [*others, "period_start"] if query.grain else others
+        groups = _compared(groups, totals, query.measures[0], peers)
     if query.top is None:
         return groups
     within = [name for name in ("level", "period_start") if name in groups.columns]
     return top_ranked(groups, "rank", F.col(query.measures[0]), query.top, within)
 
 
+def _compared(groups: DataFrame, totals: DataFrame, measure: str, peers: list[str]) -> DataFrame:
+    """Add each group's share of its peers' total, and its position among them."""
+    ranked = with_rank(groups, "position", F.col(measure), peers)
+    whole = totals.select(*peers, F.col(measure).alias("share"))
+    beside = lookup(ranked, whole, peers) if peers else ranked.withColumn("share", whole.scalar())
+    return beside.withColumn("share", ratio(measure, "share"))
+
+
+def _filtered(lines: DataFrame, include: Mapping, exclude: Mapping) -> DataFrame:
+    lines = with_attributes(including(lines, include), exclude)
+    for name, values in exclude.items():
+        lines = lines.where(F.isnull(name) | ~F.col(name).isin(list(values)))
+    return lines
+
+
 def _by_group(lines: DataFrame, query: MeasureQuery) -> DataFrame:
+    lines = _filtered(lines, query.include, query.exclude)
+    if query.start:
+        lines = lines.where(F.col("order_date") >= query.start)
     if query.subtotals:
         return evaluate(lines, query.measures, levels=query.levels, scenario=query.scenario)
     return evaluate(lines, query.measures, query.by, scenario=query.scenario)
@@ -131,44 +163,71 @@ def _by_group(lines: DataFrame, query: MeasureQuery) -> DataFrame:
 def _with_history(selected: DataFrame, all_lines: DataFrame, query: MeasureQuery) -> DataFrame:
     """Tell new from returning customers by their first purchase, which no filter may move."""
     history = first_purchases(all_lines)["customer_id", "first_purchase_date", "cohort_month"]
-    first_year = min(map(int, query.include.get("order_year", ())), default=datetime.MINYEAR)
-    start = query.start or datetime.date(first_year, 1, 1)
+    years = (datetime.date(int(year), 1, 1) for year in query.include.get("order_year", ()))
+    start = query.start or min(years, default=None)
     first, ordered = F.col("first_purchase_date"), F.col("order_date")
+    is_returning = first < start if start else F.lit(False)
 
-    grains = [query.grain, *(_CALENDAR_ATTRIBUTES.get(name) for name in query.by)]
-    numbers = [periods.GRAINS[grain].number for grain in grains if grain]
-    in_period = [number(first) == number(ordered) for number in numbers]
-    in_selection = first >= start if query.calculation == "Current" else F.lit(True)
+    grains = [_CALENDAR_ATTRIBUTES[name] for name in _line_keys(query) if name in CALENDAR]
+    numbers = [periods.GRAINS[grain].number for grain in grains]
+    is_new = [F.isnotnull(first), *(number(first) == number(ordered) for number in numbers)]
+    if query.calculation == "Current":
+        is_new += [~is_returning, is_selected_day(first, query.include, query.exclude)]
     return lookup(selected, history, ["customer_id"]).withColumns(
-        {"is_new": reduce(operator.and_, in_period, in_selection), "is_returning": first < start}
+        {"is_new": reduce(operator.and_, is_new), "is_returning": is_returning}
     )
 
 
+def _line_keys(query: MeasureQuery) -> list[str]:
+    """Those of ``by`` that divide the lines.
+
+    Under a calculation, a calendar attribute that whole periods share only labels those periods.
+    """
+    if query.calculation == "Current" or query.subtotals:
+        return list(query.by)
+    coarser = list(periods.GRAINS)[list(periods.GRAINS).index(query.grain) :]
+    return [name for name in query.by if _CALENDAR_ATTRIBUTES.get(name) not in coarser]
+
+
 def _by_period(lines: DataFrame, query: MeasureQuery) -> DataFrame:
-    by = list(query.by)
-    if query.subtotals:
-        lines, by = _once_per_level(lines, query)
+    lines = _filtered(lines, without_calendar(query.include), without_calendar(query.exclude))
+    number, start_of = periods.GRAINS[query.grain]
+    period, looks_back = F.col("period_start"), query.calculation != "Current"
+    is_selected = partial(is_selected_day, include=query.include, exclude=query.exclude)
+    days = F.sequence(period, F.date_sub(start_of(number(period) + 1), 1))
+    is_shown = F.exists(days, lambda day: is_selected(day))
     spans = {"current": periods.CURRENT}
-    if query.calculation != "Current":
+    if looks_back:
         spans["calculated"] = CALCULATIONS[query.calculation]
-    totals = periods.evaluate_periods(lines, query.measures, spans, query.grain, by, query.scenario)
-
-    current, calculated = F.col("current"), F.col(list(spans)[-1])
-    if query.calculation != "Current":
-        totals = materialise(totals)
-        latest = totals.where(current.isNotNull()).agg(F.max("period_start")).scalar()
-        totals = totals.where(calculated.isNotNull() & (F.col("period_start") <= latest))
+        is_shown &= period <= lines.agg(F.max("order_date")).scalar()
     if query.start:
-        number = periods.GRAINS[query.grain].number
-        totals = totals.where(number(F.col("period_start")) >= number(F.lit(query.start)))
+        first_period = start_of(number(F.lit(query.start)))
+        is_shown &= period >= first_period
+        earliest = F.add_months(first_period, -12) if looks_back else query.start
+        lines = lines.where(F.col("order_date") >= earliest)
+    if query.grain != "week":
+        lines = skip_other_years(lines, query.include.get("order_year"), years_back=looks_back)
+
+    by = _line_keys(query)
+    if query.subtotals:
+        lines, by = _once_per_level(with_attributes(lines, by), query)
+    totals = periods.evaluate_periods(
+        lines, query.measures, spans, query.grain, by, query.scenario, is_selected
+    )
+    current, calculated = F.col("current"), F.col(list(spans)[-1])
+
+    def key(name: str) -> Column:
+        shown = F.col(name) if name in by else CALENDAR[name](period)
+        return shown.alias(name.removeprefix("_shown_"))
 
     def value(name: str) -> Column:
         if query.calculation == YEAR_OVER_YEAR:
             return growth(current[name], calculated[name]).alias(name)
         return calculated[name].alias(name)
 
-    keys = (F.col(name).alias(name.removeprefix("_shown_")) for name in by)
-    return totals.select(*keys, "period_start", *map(value, query.measures))
+    return totals.where(calculated.isNotNull() & is_shown).select(
+        *map(key, by if query.subtotals else query.by), period, *map(value, query.measures)
+    )
 
 
 def _once_per_level(lines: DataFrame, query: MeasureQuery) -> tuple[DataFrame, list[str]]:

@@ -43,7 +43,9 @@ def test_watching_brings_all_streams_up_to_date(awkward_dir, warehouse):
     [
         "run nothing",
         "run report_late_trend --batch-id x",
-        "run fulfilment_kpis --manager someone",
+        "run rls_coverage_audit --manager someone",
+        "run fulfilment_kpis --rebate-shift 0.01",
+        "run time_rolling_12m --include order_year=2017",
         "ask turnover",
         "watch",
     ],
