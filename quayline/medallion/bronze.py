@@ -35,12 +35,6 @@ def audited(rows: DataFrame, batch_id: str | Column) -> DataFrame:
     return rows.withColumns({"_ingest_ts": F.current_timestamp(), "_batch_id": F.lit(batch_id)})
 
 
-def with_clean_names(rows: DataFrame) -> DataFrame:
-    """Give a table that was uploaded under display headers unique snake-case column names."""
-    names = unique_names(F.transform(F.lit(rows.columns), snake_case))
-    return rows.toDF(*rows.sparkSession.range(1).select(names).first()[0])
-
-
 def column_mapping(landing: DataFrame) -> DataFrame:
     """For each file and header position, the display name and its unique snake-case name."""
     raw, clean = F.col("raw_names"), F.col("clean_names")

@@ -7,17 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayline.functions.dates import date_key, date_of_key, month_key, source_date, year_month
+from quayline.functions.dates import MONTH_KEY, date_key, date_of_key, month_key, year_month
 from quayline.functions.numbers import or_zero, ratio
 from quayline.medallion import quality, silver
 from quayline.medallion.bronze import audited
 from quayline.medallion.corrections import FIX_KEY, one_fix_per_label
 from quayline.medallion.star import Star
+from quayline.operators.checks import require_unique
 from quayline.operators.joins import Lookup, join_groups, lookup
-from quayline.operators.merge import MergeTable, newest
+from quayline.operators.merge import (
+    ID_RANGE,
+    MergeTable,
+    newest,
+    newest_where_repeated,
+    with_id_range,
+)
 from quayline.operators.reshape import stack
 from quayline.semantic.groups import evaluate
 from quayline.session import materialise
+from quayline.sources.raw import paths_of, read_files, unseen_files
 from quayline.sources.schemas import RAW_TABLES, ddl
 from quayline.sources.warehouse import Warehouse
 
@@ -25,7 +33,8 @@ LINE = ("order_item_id",)
 # What makes one version of a line newer than another. Arrival plays no part.
 VERSION = ("changed_at", "change_id")
 
-SUMMARY_KEYS = ("order_month_key", "market")
+SUMMARY_KEYS = (MONTH_KEY, "market")
+FIRST_KEYS = ("first_month_key", "first_market")
 SUMMARY_MEASURES = ("lines", "net_sales", "late_orders")
 
 
@@ -46,22 +55,22 @@ def merge_action(was_stored: str, change: str) -> Column:
 
 
 @contextmanager
-def unapplied_batches(
-    warehouse: Warehouse, ledger: str, feed: DataFrame
-) -> Iterator[DataFrame | None]:
-    """Yield the feed's batches that ``ledger`` doesn't list, and list them once the block succeeds.
+def unapplied_changes(warehouse: Warehouse, job: str, feed_path: str) -> Iterator[DataFrame | None]:
+    """Yield the rows of the feed's files that ``job`` hasn't applied, or None if there are none.
 
-    A batch that has grown since it was applied is due again. Yields None if nothing is due.
+    Once the block succeeds, the files and the batches in them are recorded in the audit layer.
     """
-    batches = feed.groupBy("batch_id").agg(F.count_distinct("change_id").alias("changes"))
-    if warehouse.exists(ledger):
-        batches = batches.subtract(warehouse.read(ledger, batches.schema))
-    due = Lookup(batches, ["batch_id"])
-    if due.is_empty:
+    ledger = f"audit.{job}_files"
+    applied = warehouse.read(ledger) if warehouse.exists(ledger) else None
+    listing = unseen_files(warehouse.spark, feed_path, applied)
+    if not (paths := paths_of(listing)):
         yield None
         return
-    yield due.join(feed, "semi")
-    warehouse.append(ledger, due.table.withColumn("applied_at", F.current_timestamp()))
+    due = read_files(warehouse.spark, "order_line_feed", paths)
+    yield due
+    batches = due.groupBy("batch_id").agg(F.count_distinct("change_id").alias("changes"))
+    warehouse.append(f"audit.{job}_batches", batches.withColumn("applied_at", F.now()))
+    warehouse.append(ledger, listing)
 
 
 def fix_table(warehouse: Warehouse) -> MergeTable:
@@ -89,54 +98,67 @@ def merge_fixes(warehouse: Warehouse, seed: DataFrame, batches: DataFrame) -> Da
     return table.read()
 
 
-def merge_lines(warehouse: Warehouse, first_load: DataFrame, feed: DataFrame) -> DataFrame:
-    """Merge the feed into the stored lines, which start as the audited ``first_load``.
+def merge_lines(warehouse: Warehouse, first_load: DataFrame, feed_path: str) -> DataFrame:
+    """Merge the feed's new files into the stored lines, which start as the audited ``first_load``.
 
-    All due batches go in one pass, since their order doesn't matter. A line stays in the
-    partition of the order month under which it was first stored, even if it is re-dated.
+    All due batches go in one pass, since their order doesn't matter. Only the ranges of ids that
+    they touch are read, rewritten and checked for repeated lines.
     """
-    home_month = or_zero(month_key(source_date(F.col("order_date_dateorders"))))
-    initial = first_load.distinct().withColumns(
-        {
-            "changed_at": F.lit(None).cast("timestamp"),
-            "change_id": F.lit(None).cast("bigint"),
-            "is_first_load": F.lit(True),
-            "home_month": home_month,
-        }
-    )
-    table = MergeTable(warehouse, "bronze.order_lines_latest", initial.schema, "home_month")
-    with unapplied_batches(warehouse, "audit.order_lines_latest_batches", feed) as due:
+
+    def as_stored(lines: DataFrame, is_first_load: bool) -> DataFrame:
+        return with_id_range(lines.withColumn("is_first_load", F.lit(is_first_load)), *LINE)
+
+    initial = as_stored(_unversioned(first_load), True)
+    table = MergeTable(warehouse, "bronze.order_lines_latest", initial.schema, ID_RANGE)
+    seed = None if table.exists() else newest_where_repeated(initial, LINE, VERSION)
+    with unapplied_changes(warehouse, "order_lines_latest", feed_path) as due:
         if due is not None:
-            origin = {"is_first_load": F.lit(False), "home_month": home_month}
-            changes = bronze_changes(due).withColumns(origin)
-            table.upsert(changes, LINE, VERSION, keep=["is_first_load"], seed=initial)
-        elif not table.exists():
-            table.replace_partitions(initial)
+            changes = as_stored(bronze_changes(due), False)
+            table.upsert(changes, [ID_RANGE, *LINE], VERSION, keep=["is_first_load"], seed=seed)
+            require_unique(table.near(changes) if seed is None else table.read(), *LINE)
+        elif seed is not None:
+            table.replace_partitions(seed)
+            require_unique(table.read(), *LINE)
     return table.read()
 
 
-def refresh_monthly_summary(warehouse: Warehouse, lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """Restate the months that due batches touch, and return the figures before and after."""
-    loaded, versions = _summary_lines(lines), _summary_lines(typed_changes(feed), *VERSION)
+def _unversioned(lines: DataFrame) -> DataFrame:
+    """Lines of the first load, which every change is newer than."""
+    types = RAW_TABLES["order_line_feed"]
+    return lines.withColumns({name: F.lit(None).cast(types[name]) for name in VERSION})
+
+
+def refresh_monthly_summary(warehouse: Warehouse, lines: DataFrame, feed_path: str) -> DataFrame:
+    """Restate the months that the feed's new files touch; returns the figures before and after.
+
+    The first load is read only once, into a narrow table of each line's newest version.
+    """
+    loaded = _summary_lines(_unversioned(lines), is_first_load=True)
+    standing = MergeTable(warehouse, "state.summary_lines", loaded.schema, ID_RANGE)
+    if not standing.exists():
+        standing.replace_partitions(loaded.distinct())
     if not warehouse.exists("gold.monthly_summary_first_load"):
-        first_summary = evaluate(loaded.distinct(), SUMMARY_MEASURES, SUMMARY_KEYS)
+        first_summary = evaluate(standing.read(), SUMMARY_MEASURES, SUMMARY_KEYS)
         warehouse.overwrite("gold.monthly_summary_first_load", first_summary)
     before = warehouse.read("gold.monthly_summary_first_load")
     untouched = before.withColumn("touched", F.lit(False))
-    summary = MergeTable(warehouse, "gold.monthly_summary", untouched.schema, "order_month_key")
+    summary = MergeTable(warehouse, "gold.monthly_summary", untouched.schema, MONTH_KEY)
     if not summary.exists():
         summary.replace_partitions(untouched)
 
-    with unapplied_batches(warehouse, "audit.monthly_summary_batches", feed) as due:
+    with unapplied_changes(warehouse, "monthly_summary", feed_path) as due:
         if due is not None:
-            summary.replace_partitions(_restated(summary, loaded, versions, due))
+            versions = materialise(_summary_lines(typed_changes(due), is_first_load=False))
+            # The summary goes first: the old months of a line are known only until it is replaced.
+            summary.replace_partitions(_restated(summary, standing, versions))
+            standing.upsert(versions, [ID_RANGE, *LINE], VERSION, keep=FIRST_KEYS)
 
     def labelled(figures: DataFrame, when: str) -> DataFrame:
         return figures.withColumnsRenamed({name: f"{name}_{when}" for name in SUMMARY_MEASURES})
 
     after = labelled(summary.read(), "after")
     figures = [f"{name}_{when}" for name in SUMMARY_MEASURES for when in ("before", "after")]
-    month = year_month(date_of_key(F.nullifzero("order_month_key") * 100 + 1)).alias("year_month")
+    month = year_month(date_of_key(F.nullifzero(MONTH_KEY) * 100 + 1)).alias("year_month")
     return (
         join_groups(after, labelled(before, "before"), SUMMARY_KEYS, "left")
         .select(month, "market", *(or_zero(name).alias(name) for name in figures), "touched")
@@ -144,31 +166,38 @@ def refresh_monthly_summary(warehouse: Warehouse, lines: DataFrame, feed: DataFr
     )
 
 
-def _summary_lines(lines: DataFrame, *carry: str) -> DataFrame:
-    month = or_zero(month_key("order_date")).alias("order_month_key")
-    figures = ("order_id", "net_sales", "late_delivery_risk")
-    return lines.select(month, "market", *LINE, *figures, *carry)
+def _summary_lines(lines: DataFrame, is_first_load: bool) -> DataFrame:
+    """What the summary needs of each line, with the group that it had in the first load."""
+    group = (or_zero(month_key("order_date")), F.col("market"))
+    return with_id_range(lines, *LINE).select(
+        *(key.alias(name) for key, name in zip(group, SUMMARY_KEYS)),
+        *(F.when(F.lit(is_first_load), key).alias(name) for key, name in zip(group, FIRST_KEYS)),
+        *(*LINE, *VERSION, "order_id", "net_sales", "late_delivery_risk", ID_RANGE),
+    )
 
 
-def _restated(
-    summary: MergeTable, loaded: DataFrame, versions: DataFrame, due: DataFrame
-) -> DataFrame:
+def _restated(summary: MergeTable, standing: MergeTable, versions: DataFrame) -> DataFrame:
     """The summary of the months that are stale. A group that lost all its lines stays, as zeros."""
-    latest = materialise(newest(versions, LINE, VERSION).drop(*VERSION))
-    in_feed = Lookup(latest.select(*LINE), LINE)
-    superseded = materialise(in_feed.join(loaded, "semi"))
-
-    # Every month in which any version of a due line stood may have counted it.
-    history = lookup(stack([superseded, versions]), due.select(*LINE).distinct(), LINE, "semi")
-    is_stale = F.col("order_month_key").isin(summary.partitions_of(history))
-
-    unchanged = in_feed.join(loaded, "anti").where(is_stale).distinct()
-    figures = evaluate(stack([unchanged, latest.where(is_stale)]), SUMMARY_MEASURES, SUMMARY_KEYS)
+    changed = Lookup(versions.select(*LINE).distinct(), LINE)
+    history = materialise(changed.join(standing.near(versions), "semi").unionByName(versions))
+    stale = summary.partitions_of(history)
+
+    # Ranges of ids follow time, so Parquet's statistics rule out most of the other months' files.
+    is_stale, was_stale = F.col(MONTH_KEY).isin(stale), F.col(FIRST_KEYS[0]).isin(stale)
+    others = changed.join(standing.read().where(is_stale | was_stale), "anti")
+    lines = others.unionByName(newest(history, LINE, VERSION)).where(is_stale)
+    figures = evaluate(lines, SUMMARY_MEASURES, SUMMARY_KEYS)
+
+    is_changed = F.isnotnull("change_id")
+    origins = others.where(is_changed).unionByName(history).select(*FIRST_KEYS, F.lit(True))
     groups = (
-        stack([summary.read().select(*SUMMARY_KEYS), superseded, latest])
+        summary.read()
+        .select(*SUMMARY_KEYS, F.lit(False).alias("touched"))
+        .union(lines.select(*SUMMARY_KEYS, is_changed))
+        .union(origins)
         .where(is_stale)
         .groupBy(*SUMMARY_KEYS)
-        .agg((F.count("order_item_id") > 0).alias("touched"))
+        .agg(F.bool_or("touched").alias("touched"))
     )
     return join_groups(groups, figures, SUMMARY_KEYS, "left").fillna(0, SUMMARY_MEASURES)
 

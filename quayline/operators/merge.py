@@ -17,6 +17,19 @@ from quayline.session import materialise
 from quayline.sources import files
 from quayline.sources.warehouse import Warehouse
 
+ID_RANGE = "id_range"
+ID_RANGE_BITS = 24
+ID_RANGES = 4096
+
+
+def with_id_range(rows: DataFrame, key: str) -> DataFrame:
+    """Add a partition column that follows from an id, and that neighbouring ids share.
+
+    Ids rise with time and changes concern mostly recent rows, so a batch touches few ranges.
+    """
+    number = F.pmod(F.shiftright(key, ID_RANGE_BITS), ID_RANGES)
+    return rows.withColumn(ID_RANGE, F.coalesce(number, F.lit(0)).cast("int"))
+
 
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: the one with the highest ``version``, null counting as lowest.
@@ -28,6 +41,14 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.groupBy(*key).agg(latest).select(*key, "_row.*").select(*rows.columns)
 
 
+def newest_where_repeated(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Like :func:`newest` for wide rows with few repeats: of the others only the keys travel."""
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    repeated = Lookup(counts.where("_rows > 1").select(*key), key)
+    settled = newest(repeated.join(rows, "semi"), key, version)
+    return repeated.join(rows, "anti").unionByName(settled)
+
+
 def _merged(
     stored: DataFrame,
     changes: DataFrame,
@@ -44,9 +65,9 @@ def _merged(
         .groupBy(*key)
         .agg(
             F.max_by(F.struct(*values), F.struct(*version, ~is_stored)).alias("_new"),
-            F.max_by(F.struct(*keep), F.struct(is_stored, *version)).alias("_old"),
+            *(F.max_by(name, F.struct(is_stored, *version)).alias(name) for name in keep),
         )
-        .select(*key, "_new.*", "_old.*")
+        .select(*key, "_new.*", *keep)
     )
 
 
@@ -130,14 +151,21 @@ class MergeTable:
         changed = Lookup(changes.select(*key).distinct(), key)
         stored = seed if is_new else self._touched_partitions(changes, changed)
         kept, rivals = changed.join(stored, "anti"), changed.join(stored, "semi")
-        merged = _merged(rivals, changes, key, version, [self.partition, *keep])
-        self.replace_partitions(kept.unionByName(merged))
+        keep = [name for name in (self.partition, *keep) if name not in key]
+        self.replace_partitions(kept.unionByName(_merged(rivals, changes, key, version, keep)))
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which ``rows`` belong."""
+        return self.read().where(F.col(self.partition).isin(self.partitions_of(rows)))
 
     def _touched_partitions(self, changes: DataFrame, changed: Lookup) -> DataFrame:
-        """The stored rows of the partitions to rewrite. Of the others, only the keys are read."""
-        stored = self.read()
-        touched = self.partitions_of(changed.join(stored, "semi").unionByName(changes))
-        return stored.where(F.col(self.partition).isin(touched))
+        """The stored rows of the partitions to rewrite.
+
+        Unless the partition is part of the key, the keys of the others must be searched too.
+        """
+        if self.partition in changed.keys:
+            return self.near(changes)
+        return self.near(changed.join(self.read(), "semi").unionByName(changes))
 
     def _writer(self, rows: DataFrame, **options: str) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy(self.partition).options(**options)
@@ -152,3 +180,5 @@ class MergeTable:
         rows = self.spark.read.schema(self.schema).parquet(self.pending)
         self._writer(rows, partitionOverwriteMode="dynamic").parquet(self.folder, mode="overwrite")
         files.set_flag(self.spark, self.pending_flag, False)
+        # The copy may hold personal data, so an empty one takes its place.
+        self.spark.range(0).write.mode("overwrite").parquet(self.pending)

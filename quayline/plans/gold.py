@@ -7,20 +7,25 @@ from quayline.medallion import dimensions, facts, quality, silver
 from quayline.medallion.corrections import CORRECTED_DESTINATION, Corrections
 from quayline.medallion.star import DIMENSION_KEYS, FACTS, build_facts, build_star
 from quayline.operators.checks import require_same_rows, require_unique
-from quayline.operators.joins import Lookup
+from quayline.operators.joins import lookup
 from quayline.operators.reshape import stack
 from quayline.plans.inputs import current_fixes, current_lines, current_star
 from quayline.plans.storing import store_gold
+from quayline.session import materialise
 from quayline.sources.warehouse import Warehouse
 
 
-def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    return store_gold(warehouse, {name: rows})[name]
+def _store(
+    warehouse: Warehouse, name: str, rows: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    return store_gold(warehouse, {name: rows}, lines)[name]
 
 
-def _store_dimension(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def _store_dimension(
+    warehouse: Warehouse, name: str, rows: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Store a dimension, and beside it the list of its keys that occur more than once."""
-    stored = _store(warehouse, name, rows)
+    stored = _store(warehouse, name, rows, lines)
     repeated = quality.repeated_keys(stored, DIMENSION_KEYS[name])
     warehouse.overwrite(f"audit.{name}_repeated_keys", repeated)
     return stored
@@ -32,8 +37,8 @@ def gold_star_build(spark: SparkSession, data_dir: str, output: str | None = Non
     A table whose keys repeat is marked as failed but still stored: the source describes some
     customers, products and places in more than one way.
     """
-    star = build_star(current_lines(spark, data_dir, output))
-    return quality.key_uniqueness(store_gold(Warehouse(spark, output), star))
+    lines = current_lines(spark, data_dir, output)
+    return quality.key_uniqueness(store_gold(Warehouse(spark, output), build_star(lines), lines))
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,17 +66,15 @@ def gold_fact_order_item(
 ) -> DataFrame:
     """Store the wide fact that holds each line's sales, delivery and destination together.
 
-    For ad-hoc queries that want no join. Its key coverage is saved in the audit layer.
+    For ad-hoc queries that want no join. Its key coverage, against the stored dimensions where
+    there are any, is saved in the audit layer.
     """
     warehouse, lines = Warehouse(spark, output), current_lines(spark, data_dir, output)
     fact = _store(warehouse, "fact_order_item", facts.fact_order_item(lines))
     require_same_rows(silver=lines, fact_order_item=fact)
-    star = {
-        "fact_order_item": fact.drop("category_id", "department_id"),
-        "dim_customer": dimensions.dim_customer(lines),
-        "dim_product": dimensions.dim_product(lines),
-        "dim_date": dimensions.dim_date(lines),
-    }
+    star = {"fact_order_item": fact.drop("category_id", "department_id")}
+    for build in (dimensions.dim_customer, dimensions.dim_product, dimensions.dim_date):
+        star[build.__name__] = warehouse.find(f"gold.{build.__name__}") or build(lines)
     warehouse.overwrite("audit.fact_order_item_key_coverage", quality.key_coverage(star))
     return fact.drop("_ingest_ts")
 
@@ -90,8 +93,8 @@ def gold_dim_customer(spark: SparkSession, data_dir: str, output: str | None = N
 
     A customer who moved or changed segment has several rows; such ids are listed for audit.
     """
-    customers = dimensions.dim_customer(current_lines(spark, data_dir, output))
-    return _store_dimension(Warehouse(spark, output), "dim_customer", customers)
+    warehouse, lines = Warehouse(spark, output), current_lines(spark, data_dir, output)
+    return _store_dimension(warehouse, "dim_customer", dimensions.dim_customer(lines), lines)
 
 
 def gold_dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,15 +119,23 @@ def gold_dim_geo(spark: SparkSession, data_dir: str, output: str | None = None)
 def gold_dim_geo_corrected(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the destinations keyed on their corrected labels, with one row for each key.
+    """Store one destination for each ``geo_key`` of the facts, under its corrected labels.
 
-    A corrupt and an intact spelling have different keys in the plain dimension, and one here.
+    A fact joins it without losing or gaining a row. The corrupt and the intact spellings of a
+    place share their labels and their ``corrected_geo_key``, so their sales add up.
     """
-    spellings = current_lines(spark, data_dir, output).select(*silver.DESTINATION_LABELS).distinct()
+    labels = silver.DESTINATION_LABELS
+    spellings = current_lines(spark, data_dir, output).select(*labels).distinct()
+    keyed = dimensions.with_hash_keys(spellings, ["geo_key"]).withColumnRenamed("geo_key", "key")
     fixes = Corrections(current_fixes(spark, data_dir, output))
-    repaired = silver.promote_corrections(silver.corrected(spellings, fixes, CORRECTED_DESTINATION))
-    places = dimensions.one_member_per_key(dimensions.dim_geo(repaired), "geo_key")
-    return _store(Warehouse(spark, output), "dim_geo_corrected", places)
+    repaired = silver.promote_corrections(silver.corrected(keyed, fixes, CORRECTED_DESTINATION))
+    rekeyed = dimensions.with_hash_keys(repaired, ["geo_key"]).select("key", *labels, "geo_key")
+    places = materialise(rekeyed.toDF("geo_key", "country", "state", "city", "corrected_geo_key"))
+    # Of the spellings behind one key an intact one wins, since U+FFFD sorts after the letters.
+    targets = dimensions.one_member_per_key(places, "geo_key")["geo_key", "corrected_geo_key"]
+    members = dimensions.one_member_per_key(places.drop("geo_key"), "corrected_geo_key")
+    joined = lookup(targets, members, ["corrected_geo_key"])
+    return _store(Warehouse(spark, output), "dim_geo_corrected", joined)
 
 
 def gold_dim_channel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -190,10 +201,10 @@ def customer_first_purchase(
     All dated lines count, canceled ones too, so that no report filter can move a cohort. Returns
     one row per customer.
     """
-    lines = current_lines(spark, data_dir, output)
-    firsts = Lookup(dimensions.first_purchases(lines), ["customer_id"])
-    _store(Warehouse(spark, output), "dim_customer", firsts.join(dimensions.dim_customer(lines)))
-    return firsts.table
+    warehouse, lines = Warehouse(spark, output), current_lines(spark, data_dir, output)
+    profiles = _store(warehouse, "dim_customer", dimensions.dim_customer(lines), lines)
+    firsts = warehouse.read("gold.dim_customer").drop(*profiles.drop("customer_id").columns)
+    return firsts.dropna(subset="customer_id").distinct()
 
 
 def gold_sanity_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

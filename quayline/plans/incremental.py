@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from quayline.functions.text import is_corrupt
 from quayline.medallion import changes
 from quayline.medallion.star import build_dimensions
-from quayline.operators.checks import require_unique
 from quayline.plans.inputs import bronze_lines, current_fixes, typed_lines
 from quayline.session import materialise
-from quayline.sources.raw import read_table, stream_table
+from quayline.sources.raw import read_table, stream_table, table_path
 from quayline.sources.warehouse import Warehouse
 from quayline.streaming.landing import BronzeIngest, SilverClean
 from quayline.streaming.late_rate import DailyLateRate
@@ -23,13 +22,12 @@ def incremental_line_upsert(
 ) -> DataFrame:
     """Merge the daily batches into the stored lines, so that each stands in its newest version.
 
-    The time of a change decides, not its arrival. A ledger of applied batches makes the job safe to
+    The time of a change decides, not its arrival. A ledger of applied files makes the job safe to
     repeat. Returns all lines, each marked as inserted, updated or kept.
     """
     lines = changes.merge_lines(
-        Warehouse(spark, output), bronze_lines(spark, data_dir), read_table(spark, data_dir, FEED)
+        Warehouse(spark, output), bronze_lines(spark, data_dir), table_path(data_dir, FEED)
     )
-    require_unique(lines, "order_item_id")
     return lines.select(
         "order_item_id",
         "order_id",
@@ -54,7 +52,7 @@ def incremental_month_refresh(
     rebuild. One row per month and market, with the figures before and after.
     """
     return changes.refresh_monthly_summary(
-        Warehouse(spark, output), typed_lines(spark, data_dir), read_table(spark, data_dir, FEED)
+        Warehouse(spark, output), typed_lines(spark, data_dir), table_path(data_dir, FEED)
     )
 
 

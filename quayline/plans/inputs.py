@@ -6,7 +6,7 @@ from quayline.errors import DataContractError
 from quayline.medallion import silver
 from quayline.medallion.bronze import INITIAL_BATCH, audited
 from quayline.medallion.changes import fix_table
-from quayline.medallion.star import TABLE_KEYS, Star, build_star
+from quayline.medallion.star import TABLE_KEYS, Star, build_star, without_partition_column
 from quayline.plans.storing import CORRECTED_TABLE
 from quayline.sources import files
 from quayline.sources.landing import read_csv_files
@@ -54,8 +54,9 @@ def current_lines(spark: SparkSession, data_dir: str, output: str | None) -> Dat
 
 def current_star(spark: SparkSession, data_dir: str, output: str | None) -> Star:
     """The star stored in the warehouse at ``output``, or else that of the current lines."""
-    stored = output and Warehouse(spark, output).find_all("gold", TABLE_KEYS)
-    return stored or build_star(current_lines(spark, data_dir, output))
+    if stored := output and Warehouse(spark, output).find_all("gold", TABLE_KEYS):
+        return without_partition_column(stored)
+    return build_star(current_lines(spark, data_dir, output))
 
 
 def current_fixes(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:

@@ -3,26 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.medallion import changes, corrections, quality, silver
-from quayline.medallion.corrections import CORRECTED_LABELS, FIX_KEY
+from quayline.errors import DataContractError
+from quayline.functions.dates import MONTH_KEY
+from quayline.medallion import changes, corrections, current, quality, silver
+from quayline.medallion.corrections import CORRECTED_LABELS, FIX_KEY, Corrections
 from quayline.medallion.dimensions import CUSTOMER_PROFILE
 from quayline.medallion.facts import AMOUNTS, LINE_IDS
 from quayline.operators.checks import require_same_rows
 from quayline.plans.inputs import bronze_lines, current_fixes, current_lines
-from quayline.plans.storing import CORRECTED_TABLE, CURRENT_VIEW, store_silver
+from quayline.plans.refresh import LOADED_FILES
+from quayline.plans.storing import (
+    CORRECTED_TABLE,
+    CURRENT_VIEW,
+    DELIVERY_TABLE,
+    stage_lines,
+    store_silver,
+)
 from quayline.sources.raw import read_table
+from quayline.sources.releases import Release
 from quayline.sources.warehouse import Warehouse
 
+TYPED_TABLE = "silver.order_lines_typed"
+STANDARDISED_TABLE = "silver.order_lines_standardised"
+
+
+def _earlier_stages(warehouse: Warehouse, bronze: DataFrame, *tables: str) -> dict[str, DataFrame]:
+    """What a stage reconciles with: the first load, and bronze and ``tables`` where stored."""
+    stored = {table: warehouse.find(table) for table in ("bronze.order_lines", *tables)}
+    return {"first_load": bronze} | {name: rows for name, rows in stored.items() if rows}
+
 
 def silver_typed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the typed lines: business names, parsed times, a late flag and no personal data.
 
     Every line stays. A time that can't be read becomes null, with its raw text kept beside it.
     """
-    bronze = bronze_lines(spark, data_dir)
-    stored = store_silver(
-        Warehouse(spark, output), "silver.order_lines_typed", silver.typed(bronze), bronze=bronze
-    )
+    warehouse, bronze = Warehouse(spark, output), bronze_lines(spark, data_dir)
+    earlier = _earlier_stages(warehouse, bronze)
+    stored = store_silver(warehouse, TYPED_TABLE, silver.typed(bronze), **earlier)
     return stored.select(
         *LINE_IDS,
         *(f"{event}_{form}" for form in ("ts_raw", "ts", "date") for event in ("order", "ship")),
@@ -55,9 +73,10 @@ def silver_standardise(spark: SparkSession, data_dir: str, output: str | None =
 
     A key ignores case, padding and punctuation, so that the spellings of one place meet in gold.
     """
-    typed = silver.typed(bronze_lines(spark, data_dir))
-    warehouse, lines = Warehouse(spark, output), silver.standardised(typed)
-    stored = store_silver(warehouse, "silver.order_lines_standardised", lines, typed=typed)
+    warehouse, bronze = Warehouse(spark, output), bronze_lines(spark, data_dir)
+    earlier = _earlier_stages(warehouse, bronze, TYPED_TABLE)
+    lines = silver.standardised(earlier.get(TYPED_TABLE) or silver.typed(bronze))
+    stored = store_silver(warehouse, STANDARDISED_TABLE, lines, **earlier)
     added = (f"{label}_{form}" for form in ("std", "key") for label in silver.STANDARDISED_LABELS)
     return stored.select("order_item_id", *added)
 
@@ -66,13 +85,21 @@ def silver_apply_fixes(spark: SparkSession, data_dir: str, output: str | None =
     """Store the lines with repaired country and city labels, and publish them as current.
 
     A label changes only if the correction table lists it exactly. Readers use the current view, so
-    they needn't know which silver table is the final one.
+    they needn't know which silver table is the final one. Lines that deliveries or the change feed
+    have put there stay.
     """
-    warehouse = Warehouse(spark, output)
-    stages = _stages(spark, data_dir, output)
-    store_silver(warehouse, CORRECTED_TABLE, stages.pop("corrected"), **stages)
+    warehouse, bronze = Warehouse(spark, output), bronze_lines(spark, data_dir)
+    require_same_rows(**_earlier_stages(warehouse, bronze, TYPED_TABLE, STANDARDISED_TABLE))
+    lines = _publish_first_load(warehouse, bronze, current_fixes(spark, data_dir, output))
     added = (f"{label}_{form}" for form in ("clean", "clean_key") for label in CORRECTED_LABELS)
-    return warehouse.publish_view(CURRENT_VIEW, CORRECTED_TABLE).select("order_item_id", *added)
+    return lines.select("order_item_id", *added)
+
+
+def _publish_first_load(warehouse: Warehouse, bronze: DataFrame, fixes: DataFrame) -> DataFrame:
+    release, incoming = Release(warehouse), current.from_source(bronze, current.INITIAL)
+    stage_lines(release, incoming, Corrections(fixes), keep_repeats=True)
+    release.publish()
+    return warehouse.publish_view(CURRENT_VIEW, CORRECTED_TABLE)
 
 
 def silver_quality_report(
@@ -80,20 +107,45 @@ def silver_quality_report(
 ) -> DataFrame:
     """Validate silver: rows, grain, null keys, unread times and corrupt labels before and after.
 
-    One row of counts. Only a difference in rows between bronze and a silver stage stops the job.
+    One row of counts, on the stored tables where there are any. The job stops if one of them has
+    more or fewer rows than the first load. Once other sources have been merged into the current
+    lines, these only have to hold every line of it.
     """
-    stages = _stages(spark, data_dir, output)
+    warehouse, bronze = Warehouse(spark, output), bronze_lines(spark, data_dir)
+    stages = _earlier_stages(warehouse, bronze, TYPED_TABLE, STANDARDISED_TABLE)
+    lines = warehouse.find(CORRECTED_TABLE)
+    if lines is None:
+        fixes = Corrections(current_fixes(spark, data_dir, output))
+        lines = silver.corrected(silver.standardised(silver.typed(bronze)), fixes)
+    if not warehouse.exists(DELIVERY_TABLE) and not warehouse.exists(LOADED_FILES):
+        stages[CORRECTED_TABLE] = lines
+    elif lost := bronze.join(lines, "order_item_id", "anti").count():
+        raise DataContractError(f"{CORRECTED_TABLE} lacks {lost} rows of the first load")
     bronze_rows = F.lit(require_same_rows(**stages)).cast("bigint").alias("bronze_rows")
-    return quality.silver_findings(stages["corrected"]).select(bronze_rows, "*")
+    return quality.silver_findings(lines).select(bronze_rows, "*")
 
 
-def _stages(spark: SparkSession, data_dir: str, output: str | None) -> dict[str, DataFrame]:
-    fixes = corrections.Corrections(current_fixes(spark, data_dir, output))
-    bronze = bronze_lines(spark, data_dir)
-    typed = silver.typed(bronze)
-    standardised = silver.standardised(typed)
-    corrected = silver.corrected(standardised, fixes)
-    return {"bronze": bronze, "typed": typed, "standardised": standardised, "corrected": corrected}
+def correction_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the waiting corrections and carry them through all stored lines.
+
+    Only months with a line whose correction has changed are written anew, and bronze not at all.
+    Returns the labels that now read differently than under ``text_fixes`` alone, or are still
+    corrupt, with their lines and orders.
+    """
+    warehouse, seed = Warehouse(spark, output), read_table(spark, data_dir, "text_fixes")
+    if CORRECTED_TABLE not in warehouse.manifest():
+        _publish_first_load(warehouse, bronze_lines(spark, data_dir), seed)
+    merged = changes.merge_fixes(warehouse, seed, read_table(spark, data_dir, "text_fix_batches"))
+
+    release = Release(warehouse)
+    before, applied = release.find(CORRECTED_TABLE), [f"{name}_fix" for name in CORRECTED_LABELS]
+    restated = silver.corrected(before.withColumn("was", F.array(*applied)), Corrections(merged))
+    if months := current.months_of(restated.where(F.col("was") != F.array(*applied))):
+        due = restated.where(F.col(MONTH_KEY).isin(months)).drop("was")
+        release.stage(CORRECTED_TABLE, due, MONTH_KEY, months)
+        require_same_rows(before=before, after=release.find(CORRECTED_TABLE))
+        release.publish()
+    return corrections.label_changes(warehouse.publish_view(CURRENT_VIEW, CORRECTED_TABLE), seed)
 
 
 def text_fixes_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

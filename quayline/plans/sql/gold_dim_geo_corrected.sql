@@ -1,5 +1,7 @@
 WITH places AS (
-    SELECT DISTINCT order_country_clean AS country, order_state AS state, order_city_clean AS city
+    SELECT DISTINCT
+        surrogate_key([order_country_key, order_state_key, order_city_key]) AS fact,
+        order_country_clean AS country, order_state AS state, order_city_clean AS city
     FROM corrected
     WHERE change_id IS NULL
 ),
@@ -15,9 +17,17 @@ place_keys AS (
         'EE. UU.', 'EE.UU.', 'EE UU', 'ESTADOS UNIDOS', 'Estados Unidos', 'United States'
     ) AS is_usa
     FROM tidied
+),
+rekeyed AS (
+    SELECT *, surrogate_key([if(is_usa, 'USA', country_key), state_key, city_key]) AS target
+    FROM place_keys
 )
 SELECT
-    surrogate_key([if(is_usa, 'USA', country_key), state_key, city_key]) AS geo_key,
-    country, state, city
-FROM place_keys
-QUALIFY row_number() OVER (PARTITION BY geo_key ORDER BY country, state, city) = 1
+    fact AS geo_key,
+    target AS corrected_geo_key,
+    first_value(COLUMNS('^(country|state|city)$'))
+        OVER (PARTITION BY target ORDER BY country, state, city) AS "\1"
+FROM rekeyed
+QUALIFY row_number() OVER (
+    PARTITION BY fact ORDER BY rekeyed.country, rekeyed.state, rekeyed.city
+) = 1

@@ -2,15 +2,23 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.errors import DataContractError
-from quayline.medallion import bronze, quality
-from quayline.medallion.dimensions import HASH_KEYS
-from quayline.medallion.star import Star
+from quayline.functions.dates import MONTH_KEY
+from quayline.functions.numbers import or_zero
+from quayline.medallion import bronze, current, quality, silver
+from quayline.medallion.corrections import Corrections
+from quayline.medallion.dimensions import HASH_KEYS, first_purchases
+from quayline.medallion.enrichment import with_promotion_flag
+from quayline.medallion.star import FACTS, Star, build_dimensions, build_facts
 from quayline.operators.checks import require_absent, require_same_rows, require_text
+from quayline.operators.joins import lookup
+from quayline.session import concurrently
+from quayline.sources.releases import Release
 from quayline.sources.schemas import ORDER_LINES, PERSONAL_COLUMNS
 from quayline.sources.warehouse import Warehouse
 
@@ -52,20 +60,87 @@ def store_silver(
     return stored
 
 
-def store_gold(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store gold tables, then check in the files themselves that hash keys are text."""
-    for rows in tables.values():
-        require_absent(rows, PERSONAL_COLUMNS)
-    stored = warehouse.overwrite_all("gold", tables)
-    for name, rows in stored.items():
+def stage_lines(
+    release: Release, incoming: DataFrame, fixes: Corrections, keep_repeats: bool
+) -> DataFrame:
+    """Merge typed lines into the current silver table, and return it as it will stand.
+
+    Only the months that they touch are cleaned and written anew.
+    """
+    if CORRECTED_TABLE not in release.tables and (plain := release.find(CORRECTED_TABLE)):
+        release.stage(CORRECTED_TABLE, current.with_lineage(plain), MONTH_KEY)
+    lines, months = current.merge(release.find(CORRECTED_TABLE), incoming, keep_repeats)
+    cleaned = silver.corrected(silver.standardised(lines.hint("rebalance", MONTH_KEY)), fixes)
+    require_absent(cleaned, PERSONAL_COLUMNS)
+    require_same_rows(typed=lines, stored=release.stage(CORRECTED_TABLE, cleaned, MONTH_KEY, months))
+    return release.find(CORRECTED_TABLE)
+
+
+def stage_star(release: Release, use_corrected_labels: bool) -> dict[str, DataFrame]:
+    """Bring the star in line with the current silver table, and return it checked as stored.
+
+    A fact remembers the silver folders that it was built from, and is written anew only for the
+    months whose folder has changed since.
+    """
+    lines = release.find(CORRECTED_TABLE)
+    lines = silver.promote_corrections(lines) if use_corrected_labels else lines
+    labels = "corrected" if use_corrected_labels else "delivered"
+    sources = [f"{labels}/{folder}" for folder in release.tables[CORRECTED_TABLE]["folders"]]
+
+    def stage(name: str, rows: DataFrame, *months) -> None:
+        stored = release.stage(f"gold.{name}", _for_storage(name, rows, lines), *months)
+        require_text(stored, HASH_KEYS)
+
+    def stage_fact(name: str) -> None:
+        due, months = lines, None
+        if built_from := release.tables.get(f"gold.{name}", {}).get("built_from"):
+            months = {int(folder.rpartition("=")[2]) for folder in {*built_from} ^ {*sources}}
+            due = lines.where(F.col(MONTH_KEY).isin(months))
+        stage(name, build_facts(due)[name], MONTH_KEY, months)
+        release.tables[f"gold.{name}"]["built_from"] = sources
+
+    writes = {name: partial(stage, name, rows) for name, rows in build_dimensions(lines).items()}
+    concurrently(release.spark, {name: partial(stage_fact, name) for name in FACTS} | writes)
+    star = {name: release.find(f"gold.{name}") for name in (*FACTS, *writes)}
+    _require_passed(release.stage(quality.GOLD_CHECKS, quality.star_checks(star, lines.count())))
+    return star
+
+
+def store_gold(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], lines: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Replace gold tables in place, then check in the files themselves that hash keys are text.
+
+    The customer dimension needs the ``lines`` for its first-purchase columns.
+    """
+
+    def store(name: str) -> DataFrame:
+        rows = _for_storage(name, tables[name], lines)
+        stored = warehouse.overwrite(f"gold.{name}", rows, {MONTH_KEY} & {*rows.columns})
         if set(HASH_KEYS) & set(rows.columns):
             require_text(warehouse.read(f"gold.{name}"), HASH_KEYS)
-    return stored
+        return stored.select(*tables[name].columns)
 
+    return concurrently(warehouse.spark, {name: partial(store, name) for name in tables})
 
-def validate_star(warehouse: Warehouse, table: str, star: Star, expected_lines: int) -> DataFrame:
+
+def _for_storage(name: str, rows: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """A gold table with the columns that it is always stored with, whichever job builds it."""
+    require_absent(rows, PERSONAL_COLUMNS)
+    if name == "dim_customer":
+        return lookup(rows, first_purchases(lines), ["customer_id"])
+    if name == "fact_sales":
+        rows = with_promotion_flag(rows)
+    if name.startswith("fact_"):
+        return rows.withColumn(MONTH_KEY, or_zero(F.col("order_date_key") / 100).cast("int"))
+    return rows
+
+
+def validate_star(warehouse: Warehouse, table: str, star: Star, expected_lines: int) -> None:
     """Store the star's checks as ``table``, and stop if any of them fails."""
-    checks = warehouse.overwrite(table, quality.star_checks(star, expected_lines))
+    _require_passed(warehouse.overwrite(table, quality.star_checks(star, expected_lines)))
+
+
+def _require_passed(checks: DataFrame) -> None:
     if failed := checks.where("status = 'FAIL'").collect():
         raise DataContractError(f"the star failed its checks: {failed}")
-    return checks

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayline.errors import DataContractError
 from quayline.operators.checks import row_counts
 from quayline.session import concurrently
+from quayline.sources import files
 from quayline.sources.schemas import ddl
 
 DIALECT = {
@@ -51,6 +52,8 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
     found = row_counts({n: reader.csv(f"{folder}/{n}", rows.schema) for n, rows in tables.items()})
     if found != expected:
         raise DataContractError(f"the tables have {expected} rows, but their exports {found}")
+    for name in tables:
+        files.commit(spark, f"{folder}/{name}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str]) -> DataFrame:

@@ -58,6 +58,20 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def set_flag(spark: SparkSession, path: str, is_up: bool) -> None:
     """Raise or lower a flag: a file with or without content. A stop midway leaves it lowered."""
     file_system, location = _locate(spark, path)

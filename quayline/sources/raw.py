@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.session import tuned
+from quayline.session import materialise, tuned
 from quayline.sources import files
 from quayline.sources.schemas import RAW_TABLES, ddl
 
@@ -28,6 +28,21 @@ def read_files(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFra
     return tuned(spark).read.schema(ddl(RAW_TABLES[table])).parquet(*paths)
 
 
+def unseen_files(spark: SparkSession, path: str, seen: DataFrame | None) -> DataFrame:
+    """The files under ``path`` that ``seen``, a log of earlier results, doesn't list as they are.
+
+    Only the listing is read, so the cost doesn't depend on what the files hold.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load(path).select("path", "length", "modificationTime")
+    return materialise(listing if seen is None else listing.join(seen, listing.columns, "anti"))
+
+
+def paths_of(listing: DataFrame) -> list[str]:
+    """The paths in a result of :func:`unseen_files`, escaped so that none is read as a pattern."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listing.select("path").collect()]
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the files of a raw table as they arrive, against its declared schema."""
     path = table_path(data_dir, table)

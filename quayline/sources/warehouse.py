@@ -1,8 +1,10 @@
 """The place where jobs store their tables."""
 
 import hashlib
-from collections.abc import Collection, Mapping, Sequence
+import json
+from collections.abc import Collection, Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,8 @@ from quayline.errors import DataContractError
 from quayline.session import concurrently, fresh_folder, tuned
 from quayline.sources import files
 
+_MANIFEST_LOCK = Lock()
+
 
 class Warehouse:
     """Parquet tables named ``layer.table``, kept in ``<root>/<layer>/<table>``.
@@ -18,6 +22,9 @@ class Warehouse:
     Tables written with :meth:`overwrite` also appear in the session's catalog, in the schema
     ``<name>_<layer>``. Jobs always read by path, so a restart needs no metastore.
 
+    Tables that change through a release are never changed in place. Each version of a partition
+    has its own folder, and the newest published manifest lists those that count.
+
     Without a ``root`` the warehouse is a new folder in the cluster's shared folder. Without a
     ``name`` it gets one from its root, so that two warehouses never share a schema.
     """
@@ -37,13 +44,44 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether a write of this table has completed."""
-        return files.is_committed(self.spark, self.path(table))
+        return table in self.manifest() or files.is_committed(self.spark, self.path(table))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a stored table. Giving its ``schema`` spares a look at the files."""
+        if entry := self.manifest().get(table):
+            return self.read_released(table, entry)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
+    def versions_folder(self, table: str) -> str:
+        """Where releases put the versions of a table."""
+        return self.path(f"releases.{table}")
+
+    def read_released(self, table: str, entry: Mapping) -> DataFrame:
+        """Read the ``folders`` that a manifest lists for a table, under its ``schema``."""
+        schema, base = StructType.fromJson(entry["schema"]), self.versions_folder(table)
+        folders = [f"{base}/{folder}" for folder in entry["folders"]]
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*folders).select(*schema.names)
+
+    def manifest(self) -> dict[str, dict]:
+        """The tables of the newest published release."""
+        published = files.list_names(self.spark, self.path("releases.published"))
+        if not published:
+            return {}
+        newest = self.path(f"releases.manifests.{published[-1]}")
+        return json.loads(files.read_text(self.spark, newest))
+
+    def publish_manifest(self, tables: Mapping[str, Mapping]) -> None:
+        """Switch all readers to these tables, by creating one empty marker file."""
+        earlier, published = self.manifest(), self.path("releases.published")
+        number = f"{int(max(files.list_names(self.spark, published), default=0)) + 1:08d}"
+        files.write_text(self.spark, self.path(f"releases.manifests.{number}"), json.dumps(tables))
+        files.mark(self.spark, f"{published}/{number}")
+        for table, entry in tables.items():
+            if entry != earlier.get(table) and not entry["is_log"]:
+                self._offer_released(table, entry)
+
     def find(self, table: str) -> DataFrame | None:
         """Read a table, or get None if it was never written. Half of one is an error."""
         if self.exists(table):
@@ -57,14 +95,20 @@ class Warehouse:
         found = {name: self.find(f"{layer}.{name}") for name in names}
         return None if any(rows is None for rows in found.values()) else found
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def overwrite(
+        self, table: str, rows: DataFrame, partition_by: Collection[str] = ()
+    ) -> DataFrame:
         """Replace a table, schema included, and return it as stored."""
         self._create_schema_of(table)
         writer = rows.write.format("parquet").mode("overwrite").option("path", self.path(table))
-        if partition_by:
+        # Without a partition there would be no file, and so no record of the schema.
+        if partition_by and not rows.isEmpty():
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.saveAsTable(self.catalog_name(table))
         files.commit(self.spark, self.path(table))
+        if table in self.manifest():
+            with _MANIFEST_LOCK:
+                self.publish_manifest({t: e for t, e in self.manifest().items() if t != table})
         return self.read(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -82,12 +126,33 @@ class Warehouse:
     def publish_view(self, view: str, table: str) -> DataFrame:
         """Point a stable name at a table, so that readers needn't know which one is current."""
         view, target = self.catalog_name(view), self.catalog_name(table)
-        if not self.spark.catalog.tableExists(target):
+        if entry := self.manifest().get(table):
+            self._offer_released(table, entry)
+        elif not self.spark.catalog.tableExists(target):
             self._create_schema_of(table)
             self.spark.catalog.createTable(target, self.path(table), "parquet")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {target}")
         return self.spark.table(view)
 
+    def _offer_released(self, table: str, entry: Mapping) -> None:
+        """Let SQL users find a released table: an external one that points at its folders.
+
+        The catalog holds one folder per partition, so tables that grow by appending aren't in it.
+        """
+        name, partition = self.catalog_name(table), entry["partition"]
+        folders = [f"{self.versions_folder(table)}/{folder}" for folder in entry["folders"]]
+        self._create_schema_of(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = StructType.fromJson(entry["schema"]).toNullable().toDDL()
+        layout = f"PARTITIONED BY ({partition})" if partition else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION ?",
+            args=[self.versions_folder(table) if partition else folders[0]],
+        )
+        if partition and folders:
+            specs = (f"PARTITION ({folder.rpartition('/')[2]}) LOCATION ?" for folder in folders)
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(specs)}", args=folders)
+
     def _create_schema_of(self, table: str) -> None:
         layer = table.partition(".")[0]
         self.spark.sql(

@@ -6,72 +6,70 @@ from pyspark.sql import functions as F
 from quayline.functions.numbers import money_sum
 from quayline.functions.tariffs import CANCELED, FLAT_SLA_PENALTY_RATE
 from quayline.medallion.changes import LINE, VERSION
-from quayline.operators.joins import Lookup, lookup
-from quayline.operators.merge import newest
-from quayline.operators.reshape import stack
+from quayline.operators.joins import lookup
+from quayline.operators.merge import ID_RANGE, MergeTable, newest, with_id_range
+from quayline.session import materialise
 from quayline.sources.warehouse import Warehouse
-from quayline.streaming.job import CHANGE_MONTH, FeedJob, with_change_month
+from quayline.streaming.job import FeedJob
 
 
 class OrderRisk(FeedJob):
-    """Logs every version of every line, and recomputes the orders that a micro-batch concerns.
+    """Keeps the newest version of every line, and recomputes the orders that a batch concerns.
 
-    The log holds rows, not one value per order, so an order of any size is just more rows.
+    The versions are stored twice, by ranges of line ids and of order ids, so a batch reads only
+    the ranges that it touches. They are rows, so an order of any size is just more rows.
     """
 
     name = "gold.order_risk"
 
     def __init__(self, warehouse: Warehouse, feed: DataFrame):
         super().__init__(warehouse, feed)
-        versions = _versions(self.no_changes)
-        self.versions = self.open_table("state.line_versions", versions)
-        self.table = self.open_table(self.name, _order_states(versions))
+        lines = _versions(self.no_changes)
+        members = _memberships(lines, lines)
+        self.lines = MergeTable(warehouse, "state.newest_lines", lines.schema, ID_RANGE)
+        self.members = MergeTable(warehouse, "state.lines_by_order", members.schema, ID_RANGE)
+        self.table = MergeTable(warehouse, self.name, _order_states(members).schema, ID_RANGE)
 
     def absorb(self, changes: DataFrame) -> None:
-        self.versions.insert_new(_versions(changes).distinct(), ["change_id"])
-        log = self.versions.read()
-        if self.table.exists():
-            lines = _lines_to_restate(log, changes)
-        else:
-            lines = newest(log, LINE, VERSION)
-        self.table.upsert(_order_states(lines), ["order_id"])
+        arrived = materialise(newest(_versions(changes), LINE, VERSION))
+        before = materialise(lookup(self.lines.near(arrived), arrived.select(*LINE), LINE, "semi"))
+        after = materialise(newest(before.unionByName(arrived), LINE, VERSION))
+        changed = _memberships(before, after)
+        self.members.upsert(changed, [ID_RANGE, "order_id", *LINE])
+
+        orders = changed.select("order_id").distinct()
+        members = lookup(self.members.near(changed), orders, ["order_id"], "semi")
+        self.table.upsert(_order_states(members), [ID_RANGE, "order_id"])
+        # This comes last, so a batch that is repeated after a stop finds the same earlier orders.
+        self.lines.upsert(after, [ID_RANGE, *LINE])
 
     def orders(self) -> DataFrame:
         """The current state of every order that has lines."""
-        return self.table.read().where("lines > 0").drop(CHANGE_MONTH)
+        return self.table.read().where("lines > 0").drop(ID_RANGE)
 
 
 def _versions(changes: DataFrame) -> DataFrame:
     state = ("delivery_status", "late_delivery_risk", "order_item_total")
-    return with_change_month(changes.select(*VERSION, *LINE, "order_id", *state))
+    return with_id_range(changes.select(*VERSION, *LINE, "order_id", *state), "order_item_id")
 
 
-def _lines_to_restate(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest lines of each order to which a changed line belongs, or once belonged.
-
-    Each such order also gets an empty row, so that one whose last line moved away is cleared.
-    """
-    concerned = lookup(log, changes.select(*LINE).distinct(), LINE, "semi")
-    orders = Lookup(
-        concerned.groupBy("order_id").agg(F.min(CHANGE_MONTH).alias(CHANGE_MONTH)), ["order_id"]
-    )
-    members = orders.join(log, "semi").select(*LINE).distinct()
-    current = newest(lookup(log, members, LINE, "semi"), LINE, VERSION)
-    return stack([orders.join(current, "semi"), orders.table])
+def _memberships(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The lines under their orders, and a row without a version where one has left an order."""
+    left = before.select("order_id", *LINE).subtract(after.select("order_id", *LINE))
+    return with_id_range(after.unionByName(left, allowMissingColumns=True), "order_id")
 
 
 def _order_states(lines: DataFrame) -> DataFrame:
     status, net_sales = F.col("delivery_status"), money_sum("order_item_total")
     is_late = F.count_if(F.col("late_delivery_risk") == 1) > 0
     at_risk = F.when(is_late, net_sales).otherwise(0.0)
-    return lines.groupBy("order_id").agg(
-        F.count("order_item_id").alias("lines"),
-        (F.count("order_item_id") - F.count(status)).alias("open_lines"),
+    return lines.groupBy("order_id", ID_RANGE).agg(
+        F.count("change_id").alias("lines"),
+        (F.count("change_id") - F.count(status)).alias("open_lines"),
         F.count_if(status == CANCELED).alias("canceled_lines"),
         net_sales.alias("net_sales"),
         is_late.alias("is_late"),
         at_risk.alias("revenue_at_risk"),
         (at_risk * FLAT_SLA_PENALTY_RATE).alias("sla_penalty"),
         F.max("changed_at").alias("last_changed_at"),
-        F.min(CHANGE_MONTH).alias(CHANGE_MONTH),
     )

@@ -1,8 +1,11 @@
 """The change feed gives the same result however it is cut into deliveries, stopped or replayed."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
-from quayline.operators.merge import MergeTable
+from quayline.operators.merge import ID_RANGE_BITS, MergeTable
 from quayline.plans import cross_checks
 from quayline.plans.catalogue import JOBS
 from quayline.streaming.landing import BronzeIngest, SilverClean
@@ -95,3 +98,19 @@ def test_only_touched_months_of_the_summary_are_rewritten(warehouse, tmp_path):
     deliver(deliveries.data_dir, "order_line_feed", [deliveries.parts[0][0] | new_line])
     deliveries.run_and_check()
     assert {path.split("/")[-2] for path in stored_files() ^ before} == {"order_month_key=201602"}
+
+
+@pytest.mark.parametrize("name", ["stream_order_risk", "incremental_line_upsert"])
+def test_a_batch_reads_neither_earlier_files_nor_other_ranges_of_ids(name, warehouse, tmp_path):
+    deliveries = Deliveries(name, warehouse, tmp_path)
+    for day in range(1, 4):
+        ids = dict.fromkeys(["order_item_id", "order_id", "change_id"], 100 + day << ID_RANGE_BITS)
+        deliver(deliveries.data_dir, "order_line_feed", [deliveries.parts[0][0] | ids])
+        JOBS[name](warehouse.spark, deliveries.data_dir, warehouse.root)
+        assert not any(pq.read_metadata(p).num_rows for p in tmp_path.glob("*/pending/**/*.parquet"))
+        # All history so far is deliberately spoilt, so that the next run fails if it opens any.
+        for path in [*tmp_path.glob("raw/order_line*/*"), *tmp_path.glob("**/id_range=*/*.parquet")]:
+            if path.read_bytes().startswith(b"PAR1"):
+                status = path.stat()
+                path.write_bytes(bytes(status.st_size))
+                os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))

@@ -34,10 +34,10 @@ def exported_records(folder: str) -> list[dict]:
 
 def test_a_stopped_refresh_goes_on_where_it_was(spark, awkward_dir, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(storing, "store_gold", stop)
+        patch.setattr(storing, "stage_star", stop)
         refresh.medallion_refresh(spark, awkward_dir, warehouse.root)
     monkeypatch.setattr(storing, "store_delivery", stop)
-    monkeypatch.setattr(storing, "store_silver", stop)
+    monkeypatch.setattr(storing, "stage_lines", stop)
     totals = refresh.medallion_refresh(spark, awkward_dir, warehouse.root)
 
     assert_matches_sql(totals, cross_checks.statement("medallion_refresh"), awkward_dir)

@@ -19,7 +19,7 @@ SAME_AS_A_JOB = {
             *("profitability_map", "discount_bands", "discount_leakage", "discount_by_market"),
             *("trade_spend_trend", "late_trend", "risk_exposure", "operations_pivot"),
             *("shipping_modes", "new_returning", "segment_retention", "cohort_retention"),
-            "filter_domains",
+            *("filter_domains", "discount_axes"),
         )
     },
 }
@@ -40,7 +40,7 @@ def snapshot(published):
 def test_every_audience_gets_all_nine_pages(published):
     manifest = [row for row in published[1] if row.page != "all_pages"]
     audiences = {(row.user_role, row.audience_market) for row in manifest}
-    markets = {"europe", "latam", "pacific  asia", " africa", ""}
+    markets = {"europe", "latam", "pacific  asia", " africa", "", "europe + latam"}
     assert audiences == {(EXECUTIVE, None), *((MARKET_MANAGER, market) for market in markets)}
     assert len({(row.page, row.audience_market) for row in manifest}) == 9 * len(audiences)
 
@@ -58,6 +58,12 @@ def test_managers_see_a_report_of_their_own_market(snapshot, awkward_lines):
     assert snapshot.read("overview", User(MARKET_MANAGER, "nobody@example.com")).isEmpty()
 
 
+def test_a_manager_of_two_markets_gets_one_combined_report(snapshot, awkward_lines):
+    own = reported(awkward_lines).where("market IN ('Europe', 'europe ', 'LATAM')")
+    seen = snapshot.read("overview", User(MARKET_MANAGER, "ana@example.com")).drop(*pack.AUDIENCE)
+    assert_same_rows(seen.collect(), executive.overview(own).collect())
+
+
 def test_only_executives_see_the_checks_of_the_whole_star(snapshot, capsys):
     def printed(*options):
         assert cli.main(["page", "gold_checks", "--output", snapshot.warehouse.root, *options]) == 0

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quayline import session
 from quayline.errors import DataContractError
-from quayline.medallion.bronze import with_clean_names
 from quayline.plans.bronze import bronze_ingest
 from quayline.sources import files
 from quayline.sources.csv_exchange import export_tables, read_csv
@@ -79,11 +78,6 @@ def test_every_delivered_file_is_loaded_or_rejected_by_name(spark, tmp_path):
         bronze_ingest(spark, str(tmp_path))
 
 
-def test_display_headers_of_a_table_are_cleaned(spark):
-    table = frame(spark, "a int, b int, c int", [(1, 2, 3)]).toDF("Order Id", "order-id", "Tax %")
-    assert with_clean_names(table).first().asDict() == {"order_id": 1, "order_id_1": 2, "tax_": 3}
-
-
 def test_an_export_reads_back_unchanged_also_in_a_plain_reader(spark, tmp_path):
     rows = [(2**63 - 1 - i, text, 0.1 + i * 1e15) for i, text in enumerate([*TEXTS, "007", None])]
     table = frame(spark, "id bigint, text string, amount double", rows)
