@@ -196,7 +196,8 @@ class _Search:
         is_leak = has_run | ((common >= needed) & (shares >= criteria.min_lcs_share))
         for pair in np.flatnonzero((common >= needed) & ~is_leak):
             answer = self.answers[self.items[excerpts[pair]]]
-            stop = min(last[pair] + _EXCERPT_WORDS + len(answer) // 8, words.offsets[texts[pair] + 1])
+            reach = last[pair] + _EXCERPT_WORDS + len(answer) // words.hashes.itemsize
+            stop = min(reach, words.offsets[texts[pair] + 1])
             is_leak[pair] = answer in words.hashes[first[pair] : stop].tobytes()
         return np.flatnonzero(is_leak), shares[is_leak]
 

@@ -29,7 +29,8 @@ FEED_CHARS = 1 << 16
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
-    "nobr q s samp script select small span strike strong style sub sup svg time tt u var wbr".split()
+    "nobr q s samp script select small span strike strong style sub sup svg time tt u "
+    "var wbr".split()
 )
 UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
 FURNITURE = set("aside button dialog footer form header menu nav select textarea".split())
@@ -247,7 +248,7 @@ def _content(lines: list[_Line], dense: list[int], elements: list[_Element]) ->
 
 
 def _region(lines: list[_Line], elements: list[_Element]) -> _Element:
-    """Descend to the element with most of the dense text, but never into the parts of an article."""
+    """Descend to the element with most of the dense text, but not into the parts of an article."""
     holds_prose = {
         line.element.parent for line in lines if line.chars and line.element.tag in PROSE
     }

@@ -47,6 +47,7 @@ _BYTE = re.compile(r"0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])")
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
+_LONGEST_SHAPE = 16
 _CHUNK_BYTES = 1 << 22
 
 
@@ -134,7 +135,9 @@ def describe(word: str) -> Description:
     # Letters and digits in turn are typical of keys, whose exact order says nothing.
     shape = re.sub("[a9]{4,}", "x", shape)
     size = f"{min(classes.count('9'), 24)} digits" if "a" not in classes else f"{len(core) // 8}"
-    return shape if len(shape) < 16 else shape[:8] + "…", size, _CUE_OF.get(core.lower(), ""), ending
+    if len(shape) > _LONGEST_SHAPE:
+        shape = shape[: _LONGEST_SHAPE // 2] + "…"
+    return shape, size, _CUE_OF.get(core.lower(), ""), ending
 
 
 class _Tokens:

@@ -58,7 +58,12 @@ FILLER = (
     "password dear email international general public licensed under"
 ).split()
 
-_ALPHABETS = {"9": digits, "X": ascii_uppercase, "h": digits + "abcdef", "z": ascii_letters + digits}
+_ALPHABETS = {
+    "9": digits,
+    "X": ascii_uppercase,
+    "h": digits + "abcdef",
+    "z": ascii_letters + digits,
+}
 
 
 def labelled_examples(spark: SparkSession, sentences: int = SENTENCES, seed: int = 0) -> DataFrame:

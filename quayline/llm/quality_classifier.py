@@ -113,12 +113,11 @@ def fit_rule_ensemble(
     If only one class or none is left, the model is the smoothed share of good documents.
     """
     votes = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    chosen = (
-        votes.groupBy("doc_id")
-        .agg(F.round(F.avg("quality")).alias("label"))
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-        .limit(max_training_rows)
-    )
+    known = votes.groupBy("doc_id").agg(F.round(F.avg("quality")).alias("label"))
+    # Thinning the ids first keeps the task that applies the limit small, however many there are.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
+    thinned = known.where(draw * known.count() < 2 * max_training_rows)
+    chosen = thinned.orderBy(draw, "doc_id").limit(max_training_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = text_statistics(texts, F.struct("doc_id", "label")).distinct()
     names = described.columns[1:]

@@ -153,9 +153,8 @@ def _group_pieces(
         candidates.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place)
     )
     start = F.col("offset") + F.col("start")
-    spans = skew_join(candidates, distinct.where("copies > 1"), ["anchor", "digest"], "semi").select(
-        *_KEY, start.alias("start"), (start + F.col("length")).alias("end")
-    )
+    copied = skew_join(candidates, distinct.where("copies > 1"), ["anchor", "digest"], "semi")
+    spans = copied.select(*_KEY, start.alias("start"), (start + F.col("length")).alias("end"))
     groups = distinct.groupBy("anchor").agg(
         F.count("*").alias("group_size"), F.min("copies").alias("fewest_copies")
     )

@@ -22,7 +22,7 @@ LINKS = "<ul>" + '<li><a href="/x">Section</a></li>' * 8 + "</ul>"
     [
         f"<header>Site</header><nav>{LINKS}</nav><main>{BODY}</main><footer>{OTHER}</footer>",
         f'<div id="cookieNotice">{OTHER}</div><div class="post has-sidebar">{BODY}</div>',
-        f'<article>{BODY}<section class="comments"><article>{OTHER * 9}</article></section></article>',
+        f'<article>{BODY}<div class="comments"><article>{OTHER * 9}</article></div></article>',
         f"<body><div>{LINKS}</div><div>{BODY}</div><div>All rights reserved.</div></body>",
         f"<table><tr><td>{LINKS}<td>{BODY}<td><b>Buy</b> <i>now</i></table>",
         f"<body><div>Welcome</div>{LINKS}{BODY}{LINKS}<div>Imprint</div></body>",

@@ -28,6 +28,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a@._ -+(1é", "b@c.d", "0255.", "256", "1.2.", "4111111111111111"]
 
 
 def is_valid(kind, found):
@@ -46,7 +47,7 @@ def plain_spans(text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._ -+(1é", "b@c.d", "0255.", "256", "1.2.", "4111111111111111"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_linear_patterns_match_the_plain_ones(parts):
     text = "".join(parts)
     assert [span[:3] for span in pattern_spans(text)] == plain_spans(text)
@@ -68,7 +69,8 @@ def test_viterbi_and_marginals_match_an_enumeration_of_all_paths():
     weights = np.zeros((len(NEIGHBOURS), 4, 3))
     weights[NEIGHBOURS.index(0)] = own = draw.normal(size=(4, 3))
     descriptions = [(str(i),) for i in range(4)]
-    model = ChainModel({d: i for i, d in enumerate(descriptions)}, weights, draw.normal(size=(3, 3)))
+    features = {description: i for i, description in enumerate(descriptions)}
+    model = ChainModel(features, weights, draw.normal(size=(3, 3)))
     lengths = np.array([3, 1, 5, 2, 5])
     tokens = draw.integers(0, 4, lengths.sum())
     best, chances = [], []
@@ -89,13 +91,15 @@ def test_the_tagger_is_accurate_on_sentences_it_has_not_seen(spark, tagger):
     right = claimed = wanted = 0
     for row in find_personal_data(unseen, tagger).collect():
         truth, found = ({i for s in spans for i in range(s.start, s.end)} for spans in row[1:])
-        right, claimed, wanted = right + len(truth & found), claimed + len(found), wanted + len(truth)
+        right += len(truth & found)
+        claimed += len(found)
+        wanted += len(truth)
     assert right / claimed > 0.97 and right / wanted > 0.97
 
 
 def test_redaction_replaces_personal_data_and_nothing_else(spark, tagger):
     cases = {
-        "😀 Write to jo@mail.example, or call (212) 555-0147.": "😀 Write to [EMAIL], or call [PHONE].",
+        "😀 To jo@mail.example, or call (212) 555-0147.": "😀 To [EMAIL], or call [PHONE].",
         "We met Dr. Ada Quill at 12 Mill Street today": "We met Dr. [NAME] at [ADDRESS] today",
         'so token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" it is': 'so token = "[SECRET]" it is',
         "paid by 1234567812345678 from 10.0.0.1": "paid by [CARD] from [IP]",

@@ -1,6 +1,7 @@
 """The stages' decisions all take effect in the pipeline's tokens."""
 
 import corpus_pipeline
+from quayline.llm.__main__ import main
 from quayline.llm.piece_encoding import decode_pieces
 from tests.llm.corpus import documents, prose
 
@@ -19,3 +20,9 @@ def test_only_clean_distinct_redacted_texts_are_encoded(spark, tmp_path, piece_m
         (0, original, len(original)),
         (5, f"{private} [EMAIL]", len(private) + 8),
     ]
+
+
+def test_the_command_line_saves_a_jobs_result(spark, tmp_path):
+    documents(spark, ["two words"]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["word_piece_counts", "--data", str(tmp_path), "--save", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).collect() == [(0, 2, 2, 0)]

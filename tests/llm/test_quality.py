@@ -52,8 +52,8 @@ def test_counts_match_sql_on_the_sample(spark, sample_dir):
 
 
 def test_counts_match_sql_on_odd_texts(spark, tmp_path):
-    texts = [None, "", " \n \n", "a\r\na\na\r\n", "x " * 8, "x " * 9, "a\u00a0b\x0b😀\x1c", *JUNK.values()]
-    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    texts = [None, "", " \n \n", "a\r\na\na\r\n", "x " * 8, "x " * 9, "a\u00a0b\x0b😀\x1c"]
+    documents(spark, [*texts, *JUNK.values()]).write.parquet(str(tmp_path / "documents.parquet"))
     assert_counts_match_sql(spark, tmp_path, "documents.parquet/*.parquet")
 
 

@@ -33,7 +33,8 @@ def components(nodes, links):
 
 def plain_groups(prints, radius=4):
     pairs = combinations(prints, 2)
-    return components(prints, [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius])
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius]
+    return components(prints, links)
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
@@ -60,7 +61,8 @@ def test_links_connect_exactly_what_lies_within_the_radius(spark, radius, corpus
             values.add(value)
     signed = [(value - (value >> 63 << 64),) for value in values]
     prints = frame(spark, "fingerprint bigint", signed)
-    links = [(a % 2**64, b % 2**64) for a, b in hamming_links(prints, corpus_size, radius).collect()]
+    found = hamming_links(prints, corpus_size, radius).collect()
+    links = [(a % 2**64, b % 2**64) for a, b in found]
     assert len(links) == len(set(links))
     assert all((a ^ b).bit_count() <= radius for a, b in links)
     assert components(values, links) == plain_groups({v: v for v in values}, radius)
@@ -68,5 +70,6 @@ def test_links_connect_exactly_what_lies_within_the_radius(spark, radius, corpus
 
 def test_one_document_of_a_large_group_stays(spark, without_broadcasts):
     original = prose(1, 3000)
-    texts = [prose(2, 50), *[original] * 100, *(f"{original} end{i}" for i in range(100)), prose(3, 50)]
+    copies = [original] * 100 + [f"{original} end{i}" for i in range(100)]
+    texts = [prose(2, 50), *copies, prose(3, 50)]
     assert by_id(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, 1, 201]

@@ -12,7 +12,8 @@ from quayline.llm.tables import read_corpus_table
 from quayline.llm.token_counts import WordPieceCounter, count_tokens, word_pieces_of
 from tests.llm.corpus import by_id, documents, prose
 
-ODD_TEXTS = ["", " ", "  two  spaces ", "a\tb\r\n\0", "😀𓀀 漢字", "<s>", "a" * 999, " " * 99, "the" * 99]
+ODD_TEXTS = ["", " ", "  two  spaces ", "a\tb\r\n\0", "😀𓀀 漢字", "<s>"]
+ODD_TEXTS += ["a" * 999, " " * 99, "the" * 99]
 
 
 def word_piece_tokenizer(vocabulary):
