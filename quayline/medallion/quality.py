@@ -209,7 +209,8 @@ def key_coverage(star: Star, count_null_keys: bool = True) -> DataFrame:
         for name, link in RELATIONSHIPS.items()
         if link.foreign_key in rows.columns
     )
-    listed = constant_rows(usage.sparkSession, "fact_table string, dimension string, rows int", links)
+    schema = "fact_table string, dimension string, rows int"
+    listed = constant_rows(usage.sparkSession, schema, links)
     counts = (
         stack([flag_orphans(usage, star), listed])
         .groupBy("fact_table", "dimension")

@@ -72,7 +72,8 @@ def stage_lines(
     lines, months = current.merge(release.find(CORRECTED_TABLE), incoming, keep_repeats)
     cleaned = silver.corrected(silver.standardised(lines.hint("rebalance", MONTH_KEY)), fixes)
     require_absent(cleaned, PERSONAL_COLUMNS)
-    require_same_rows(typed=lines, stored=release.stage(CORRECTED_TABLE, cleaned, MONTH_KEY, months))
+    stored = release.stage(CORRECTED_TABLE, cleaned, MONTH_KEY, months)
+    require_same_rows(typed=lines, stored=stored)
     return release.find(CORRECTED_TABLE)
 
 

@@ -72,7 +72,8 @@ def _per_audience(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
         .agg(F.collect_set("audience_market").alias("shared"))
     )
     keyed = lookup(with_attributes(lines, ["access_market"]), combinations, ["access_market"])
-    audiences = F.array_union(F.array(F.lit(None), "access_market"), F.coalesce("shared", F.array()))
+    own = F.array(F.lit(None), "access_market")
+    audiences = F.array_union(own, F.coalesce("shared", F.array()))
     role = F.when(F.isnull("audience_market"), EXECUTIVE).otherwise(MARKET_MANAGER)
     repeated = keyed.select(*lines.columns, F.explode(audiences).alias("audience_market"))
     return repeated.withColumn("user_role", role)

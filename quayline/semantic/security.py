@@ -81,7 +81,7 @@ def user_totals(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
     executive = constant_rows(lines.sparkSession, "user_role string", [[EXECUTIVE]])
     users = number_audiences(stack([managers.dropna(), executive]).distinct())
     unmapped = constant_rows(lines.sparkSession, "market string", [[None]])
-    markets = stack([user_markets.select(access_key("market").alias("market")), unmapped]).distinct()
+    markets = unmapped.union(user_markets.select(access_key("market"))).distinct()
     viewers = viewers_of(visible_markets(users, markets, user_markets).select("slot", "market"))
 
     keyed = with_attributes(lines, ["access_market"]).drop("market")

@@ -107,9 +107,10 @@ def test_a_batch_reads_neither_earlier_files_nor_other_ranges_of_ids(name, wareh
         ids = dict.fromkeys(["order_item_id", "order_id", "change_id"], 100 + day << ID_RANGE_BITS)
         deliver(deliveries.data_dir, "order_line_feed", [deliveries.parts[0][0] | ids])
         JOBS[name](warehouse.spark, deliveries.data_dir, warehouse.root)
-        assert not any(pq.read_metadata(p).num_rows for p in tmp_path.glob("*/pending/**/*.parquet"))
+        pending = tmp_path.glob("*/pending/**/*.parquet")
+        assert not any(pq.read_metadata(path).num_rows for path in pending)
         # All history so far is deliberately spoilt, so that the next run fails if it opens any.
-        for path in [*tmp_path.glob("raw/order_line*/*"), *tmp_path.glob("**/id_range=*/*.parquet")]:
+        for path in [*tmp_path.glob("raw/order_line*/*"), *tmp_path.glob("**/id_range=*/part-*")]:
             if path.read_bytes().startswith(b"PAR1"):
                 status = path.stat()
                 path.write_bytes(bytes(status.st_size))

@@ -67,7 +67,8 @@ def test_three_identical_years_have_no_effects_on_profit(spark, tmp_path):
         for year in (2017, 2018, 2019)
     ]
     bridge = analytics.profit_bridge(spark, write_tables(tmp_path, order_lines=lines))
-    assert_same_rows(bridge.collect(), [(None, year, 3.0, *[0.0] * 5, 3.0) for year in (2018, 2019)])
+    expected = [(None, year, 3.0, *[0.0] * 5, 3.0) for year in (2018, 2019)]
+    assert_same_rows(bridge.collect(), expected)
 
 
 @pytest.mark.parametrize("calculation", ["YoY %", "Rolling 12M", "YTD"])
@@ -89,7 +90,8 @@ def test_the_rolling_late_rate_looks_back_past_a_year_slicer(spark, sample_dir):
 
 def test_new_customers_to_december_are_those_of_the_year(ask, sample_dir):
     years = ask(["new_customers"], sample_dir, by=["shipping_mode", "order_year"])
-    months = ask(["new_customers"], sample_dir, by=["shipping_mode"], grain="month", calculation="YTD")
+    to_date = {"grain": "month", "calculation": "YTD"}
+    months = ask(["new_customers"], sample_dir, by=["shipping_mode"], **to_date)
     decembers = [(mode, day.year, new) for mode, day, new in months if day.month == 12]
     assert_same_rows(decembers, [row for row in years if row.order_year in (2015, 2016, 2017)])
 

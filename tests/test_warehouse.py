@@ -85,7 +85,8 @@ def test_a_later_run_publishes_only_its_months_and_only_if_valid(
 ):
     refresh.warehouse_daily_run(spark, raw, warehouse.root)
     before = stored_files(warehouse)
-    deliver(raw, "order_line_feed", [change(3, 2, "4/2/2017", 32.0), change(1, 5, "4/1/2017", 99.0)])
+    redated, outdated = change(3, 2, "4/2/2017", 32.0), change(1, 5, "4/1/2017", 99.0)
+    deliver(raw, "order_line_feed", [redated, outdated])
 
     complete = dimensions.dim_category
     with monkeypatch.context() as patch, pytest.raises(DataContractError, match="category"):
@@ -152,7 +153,8 @@ def test_enrichment_leaves_the_gold_export_alone(spark, raw, warehouse):
 def test_the_audit_tables_hold_the_findings(spark, warehouse, tmp_path):
     odd = {"sales": 1.0, "order_item_discount": 5.0, "shipping_date_dateorders": "1/1/2015 0:00"}
     feed = [change(1, 9, "1/5/2016", 1.0) | {"customer_id": 8}]
-    raw = write_tables(tmp_path / "raw", order_lines=[line(1, "1/5/2016", 1.0, **odd)], order_line_feed=feed)
+    lines = [line(1, "1/5/2016", 1.0, **odd)]
+    raw = write_tables(tmp_path / "raw", order_lines=lines, order_line_feed=feed)
     flagged = exports.enrich_promo_flag(spark, raw, warehouse.root).first().is_promotional
     for job in (exports.enrich_fulfilment, exports.enrich_sales, incremental.incremental_fk_check):
         job(spark, raw, warehouse.root)
