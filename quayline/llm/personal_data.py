@@ -44,10 +44,12 @@ _IP = re.compile(r"[0-9]+(?:(?:\.[0-9]+){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _BYTE = re.compile(r"0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])")
+_WORD_CORE = re.compile(r"[(+]*\w(?:\S*[\w)=])?")
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
-_LONGEST_SHAPE = 16
+# A word with more punctuation than this is described only by the kinds of it.
+_MOST_MARKS = 5
 _CHUNK_BYTES = 1 << 22
 
 
@@ -99,8 +101,8 @@ def find_personal_data(documents: DataFrame, tagger: ChainModel) -> DataFrame:
 def redact_personal_data(documents: DataFrame, tagger: ChainModel) -> DataFrame:
     """Replace each span of :func:`find_personal_data` in ``text`` by a mark such as ``[EMAIL]``.
 
-    Overlapping spans share the mark of the first. Clean and null texts, and all other columns,
-    stay as they are.
+    Spans that overlap or touch share the mark of the first. Clean and null texts, and all other
+    columns, stay as they are.
     """
     redacted = text_udf(partial(_redact, tagger), "string", _CHUNK_BYTES)(text_of("text"))
     return documents.withColumn("text", F.coalesce(redacted, "text"))
@@ -135,8 +137,9 @@ def describe(word: str) -> Description:
     # Letters and digits in turn are typical of keys, whose exact order says nothing.
     shape = re.sub("[a9]{4,}", "x", shape)
     size = f"{min(classes.count('9'), 24)} digits" if "a" not in classes else f"{len(core) // 8}"
-    if len(shape) > _LONGEST_SHAPE:
-        shape = shape[: _LONGEST_SHAPE // 2] + "…"
+    marks = re.sub("[a9x]", "", shape)
+    if len(marks) > _MOST_MARKS:
+        shape = "…" + "".join(sorted(set(marks)))
     return shape, size, _CUE_OF.get(core.lower(), ""), ending
 
 
@@ -180,18 +183,16 @@ def _spans(tagger: ChainModel, texts: pa.Array) -> Iterator[list[Span]]:
 
 
 def _tagged_spans(text: str, words: Iterable[tuple], matches: list[Span]) -> list[Span]:
-    """Join the neighbouring words of a line that have one label and no match of a pattern."""
-    is_matched = bytearray(len(text))
+    """The labelled words outside the patterns' matches, with like neighbours joined."""
+    letters = list(text)
     for match in matches:
-        is_matched[match.start : match.end] = b"\1" * (match.end - match.start)
+        letters[match.start : match.end] = "\n" * (match.end - match.start)
+    rest = "".join(letters)
     spans: list[Span] = []
-    for label, (start, end) in words:
-        if not label or 1 in is_matched[start:end]:
-            continue
-        kind, word = KINDS[label - 1], text[start:end]
-        start, end = end - len(word.lstrip(_PUNCTUATION)), start + len(word.rstrip(_PUNCTUATION))
-        if start < end:
-            if spans and spans[-1].kind == kind and text[spans[-1].end : start] == " ":
+    for label, extent in words:
+        for part in _WORD_CORE.finditer(rest, *extent) if label else ():
+            kind, (start, end) = KINDS[label - 1], part.span()
+            if spans and spans[-1].kind == kind and rest[spans[-1].end : start] == " ":
                 start = spans.pop().start
             spans.append(Span(kind, start, end, by_pattern=False))
     return spans
@@ -204,7 +205,7 @@ def _redact(tagger: ChainModel, texts: pa.Array) -> pa.Array:
         if spans:
             text, parts, end = texts[row].as_py(), [], 0
             for span in spans:
-                if span.start >= end:
+                if span.start > end or not parts:
                     parts += [text[end : span.start], f"[{span.kind.upper()}]"]
                 end = max(end, span.end)
             redacted[row] = "".join([*parts, text[end:]])

@@ -5,6 +5,7 @@ cost, and never the verdict. :func:`plan_cascade` times every rule on a sample a
 one that rejects most per second, then the best one on the documents that remain, and so on.
 """
 
+import operator
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -98,6 +99,11 @@ def n_repeat_words(text: Text) -> int:
     return REPEAT_WINDOW_WORDS + int(np.minimum(np.diff(starts), REPEAT_WINDOW_WORDS).sum())
 
 
+def n_echo_words(text: Text) -> int:
+    """The words that equal the one before them."""
+    return sum(map(operator.eq, text[words], text[words][1:]))
+
+
 def n_upper_words(text: Text) -> int:
     """The words with letters A-Z and none of a-z."""
     return sum(map(bytes.isupper, text[words]))
@@ -111,7 +117,11 @@ def n_letter_words(text: Text) -> int:
 RULES = (
     Rule("too_few_words", lambda text: text[n_words] < 20),
     Rule("repeated_phrases", lambda text: 100 * text[n_repeat_words] > 30 * text[n_words]),
-    Rule("repeated_lines", lambda text: 100 * text[dup_line_bytes] > 30 * len(text.data)),
+    Rule(
+        "repeated_lines",
+        lambda text: text[n_dup_lines] > 1 and 100 * text[dup_line_bytes] > 30 * len(text.data),
+    ),
+    Rule("echoed_words", lambda text: 100 * text[n_echo_words] > 30 * text[n_words]),
     Rule("many_symbols", lambda text: 4 * text[n_symbols] > text[n_words]),
     Rule("mostly_capitals", lambda text: 10 * text[n_upper_words] > 6 * text[n_words]),
     Rule("few_letters", lambda text: 2 * text[n_letter_words] < text[n_words]),

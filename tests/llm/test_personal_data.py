@@ -78,10 +78,11 @@ def test_viterbi_and_marginals_match_an_enumeration_of_all_paths():
         paths = np.array(list(product(range(3), repeat=len(sequence))))
         moves = [sum(model.transitions[pair] for pair in pairwise(path)) for path in paths]
         odds = np.exp(own[sequence, paths].sum(axis=1) + moves)
-        best += paths[odds.argmax()].tolist()
+        best.append(paths[np.isclose(odds, odds.max())].tolist())
         chances += np.tensordot(odds / odds.sum(), np.eye(3)[paths], 1).tolist()
     sequences = Sequences(tokens, lengths)
-    assert model.decode(descriptions, sequences).tolist() == best
+    decoded = np.split(model.decode(descriptions, sequences), np.cumsum(lengths)[:-1])
+    assert all(path.tolist() in tied for path, tied in zip(decoded, best))
     found, _ = marginals(model, np.eye(5, 4), sequences)
     assert found == pytest.approx(np.array(chances)[sequences.order], abs=1e-5)
 

@@ -30,6 +30,7 @@ JUNK = {
     "too_few_words": prose(2, 19),
     "repeated_phrases": " ".join([prose(3, 12)] * 5),
     "repeated_lines": "".join(f"{prose(i, 2)}\nclick here to subscribe\n" for i in range(20)),
+    "echoed_words": "".join(f"{word} " * 3 for word in CLEAN.split()),
     "many_symbols": CLEAN.replace(" ", "## "),
     "mostly_capitals": CLEAN.upper(),
     "few_letters": " ".join(str(1000 + 7 * i) for i in range(50)),
