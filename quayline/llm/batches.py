@@ -31,6 +31,13 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(edges))
 
 
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches that have a column ``text`` into such slices."""
+    return (batch[rows] for batch in batches for rows in chunks(batch["text"], chunk_bytes))
+
+
 def text_udf(
     function: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:

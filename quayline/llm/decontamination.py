@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayline.llm.batches import chunks, ranges, text_of
+from quayline.llm.batches import in_chunks, ranges, text_of
 from quayline.llm.latent_space import (
     STRIDE_WORDS,
     LatentSpace,
@@ -150,7 +150,7 @@ class _Search:
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each pair of passages that shows a leak."""
-        for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
+        for rows in in_chunks(batches):
             words = self.hasher(rows["text"].to_pylist())
             vectors, texts, starts = self.space.passages(words)
             for passages, excerpts, cosines in self._candidates(vectors):
