@@ -50,8 +50,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
             longest = f"coalesce(max(length({value})), 0)"
         sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_PRECISION})"
         findings = (
-            "count(1) AS row_count",
-            f"count(1) - count({value}) AS null_rows",
+            "count(_tasks) AS row_count",
+            f"count(_tasks) - count({value}) AS null_rows",
             f"bigint({corrupt}) AS corrupt_rows",
             f"bigint({padded}) AS padded_rows",
             f"int({longest}) AS max_length",
@@ -60,15 +60,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("column_name"), *map(F.expr, findings))
 
     profiles = F.array(*(profile(name, data_type) for name, data_type in rows.dtypes))
-    by_tasks = rows.withColumn("_tasks", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_tasks")
+    tagged = rows.withColumn("_tasks", F.spark_partition_id() % SKETCH_GROUPS)
+    # A row of nulls, which counts nowhere, keeps the columns of an empty table in the result.
+    blank = constant_rows(rows.sparkSession, "_tasks int", [[None]])
+    parts = stack([tagged, blank]).groupBy("_tasks").agg(profiles.alias("profiles"))
     counts = ("row_count", "null_rows", "corrupt_rows", "padded_rows")
-    # The profile of no rows keeps every column in the result, even of an empty table.
-    merged = (
-        by_tasks.agg(profiles.alias("profiles"))
-        .unionByName(rows.limit(0).agg(profiles.alias("profiles")), allowMissingColumns=True)
-        .select(F.inline("profiles"))
-        .groupBy("column_name")
-    )
+    merged = parts.select(F.inline("profiles")).groupBy("column_name")
     return merged.agg(
         *(F.sum(name).alias(name) for name in counts),
         F.max("max_length").alias("max_length"),

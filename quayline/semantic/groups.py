@@ -87,6 +87,7 @@ def with_inputs(
 ) -> DataFrame:
     """Add the line attributes that the aggregates and the group keys refer to."""
     names = [name for a in aggregates.values() for name in (a.attribute, a.where) if name]
+    names += [a.entity for a in aggregates.values() if isinstance(a, OverEntities)]
     if "is_below_moq" in names:
         lines = lines.withColumn("is_below_moq", scenario.is_below_moq())
     return with_attributes(lines, [*keys, *names])

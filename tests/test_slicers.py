@@ -96,11 +96,15 @@ def test_new_customers_to_december_are_those_of_the_year(ask, sample_dir):
     assert_same_rows(decembers, [row for row in years if row.order_year in (2015, 2016, 2017)])
 
 
-@pytest.mark.parametrize("start", [None, datetime.date(2017, 1, 1)])
 @pytest.mark.parametrize("calculation", CALCULATIONS)
-def test_every_numeric_measure_runs_under_every_calculation(ask, shop, calculation, start):
+def test_every_numeric_measure_runs_under_every_calculation(ask, shop, calculation):
     numeric = glossary().keys() - {"last_refresh", "first_market", "last_market", "market_title"}
-    assert ask(sorted(numeric), shop, grain="month", calculation=calculation, start=start)
+    assert ask(sorted(numeric), shop, grain="month", calculation=calculation)
+
+    since = {"grain": "month", "calculation": calculation, "start": datetime.date(2017, 3, 1)}
+    customers = ask(["new_customers", "returning_customers"], shop, **since)
+    march = {"Last Year": (1, 1), "YoY %": (1.0, 0.0)}.get(calculation, (2, 1))
+    assert min(customers) == (since["start"], *march)
 
 
 def test_a_question_of_ones_own_must_name_its_user(spark, shop):
