@@ -4,6 +4,7 @@ import atexit
 import functools
 import gc
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -112,9 +113,12 @@ def release_files(spark: SparkSession) -> None:
     """Let Spark free the shuffle and checkpoint files of frames that are no longer referenced.
 
     It does so only after a garbage collection, which an idle JVM may put off for half an hour.
+    Py4J tells the JVM of dropped references about once a second, so this has to wait for that.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    for pause in (1.5, 0):
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(pause)
 
 
 def concurrently(
