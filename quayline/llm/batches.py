@@ -61,6 +61,12 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def packed_row(rows: DataFrame, *without: str) -> Column:
+    """All columns but some as one struct ``row``, where no working column can clash with them."""
+    names = rows.drop(*without).columns
+    return F.struct(*("`" + name.replace("`", "``") + "`" for name in names)).alias("row")
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """An Arrow struct array of equally long fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

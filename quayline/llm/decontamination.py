@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayline.llm.batches import in_chunks, ranges, text_of
+from quayline.llm.batches import in_chunks, packed_row, ranges, text_of
 from quayline.llm.latent_space import (
     STRIDE_WORDS,
     LatentSpace,
@@ -81,7 +81,7 @@ def flag_contamination(
     keyed = documents.select(
         F.col("doc_id").cast("long"),
         F.xxhash64("text").alias("text_hash"),
-        F.struct(*documents.drop(*added)).alias("row"),
+        packed_row(documents, *added),
     )
     texts = keyed.select(*_KEYS, text_of("row.text").alias("text"))
     space = fit_latent_space(documents)

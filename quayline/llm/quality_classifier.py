@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.batches import text_of
+from quayline.llm.batches import packed_row, text_of
 from quayline.session import materialise
 
 MAX_TRAINING_ROWS = 20_000
@@ -141,7 +141,7 @@ def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
     Only ``text`` is read, whole at any length, and null is scored as empty. Equal texts get
     equal scores, and no rows give no rows.
     """
-    described = text_statistics(documents, F.struct(*documents.drop("score")))
+    described = text_statistics(documents, packed_row(documents, "score"))
     return described.select("carried.*", model.probability().alias("score"))
 
 

@@ -28,6 +28,7 @@ from xxhash import xxh3_128_digest
 from quayline.llm.batches import (
     bytes_of,
     chunks,
+    packed_row,
     ranges,
     run_starts,
     struct_of,
@@ -82,7 +83,7 @@ def remove_repeated_spans(
     keyed = documents.select(
         F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"),
         F.hash(text).alias("text_hash"),
-        F.struct(*documents.drop("removed_spans", "kept_bytes", "kept_text")).alias("row"),
+        packed_row(documents, "removed_spans", "kept_bytes", "kept_text"),
     )
     copied, undecided = _route(_sections(keyed, min_bytes), min_bytes, max_group_pieces)
 
