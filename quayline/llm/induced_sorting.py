@@ -34,6 +34,7 @@ MAX_SYMBOLS = 1 << 30
 # The symbols that a name covers, and that a tuple carries.
 _SPAN = 7
 _UNREAD = -1
+_FEW_TUPLES = 128
 _ENDLESS = np.array([MAX_SYMBOLS], np.int32)
 # The columns of a tuple. Its bucket is twice its first symbol, plus 1 unless it was induced in
 # this pass. Its order is the rank of the suffix that induced it; its run, how often the first
@@ -64,12 +65,12 @@ class StoredText:
         self.starts.append(len(self) + len(symbols))
         self.largest = max(self.largest, int(symbols.max()))
 
-    def before(self, position: int) -> np.ndarray:
-        """The symbols that a tuple for this position carries."""
+    def before(self, position: int, count: int = _SPAN) -> np.ndarray:
+        """The ``count`` symbols before a position, nearest first."""
         index = bisect_right(self.starts, position) - 1
         stop = position - self.starts[index]
-        found = self.store.read(self.blocks[index], max(0, stop - _SPAN), stop)[::-1, 0]
-        return np.concatenate([found, np.zeros(_SPAN - len(found), np.int32)])
+        found = self.store.read(self.blocks[index], max(0, stop - count), stop)[::-1, 0]
+        return found if stop >= count else np.pad(found, (0, count - stop))
 
     def discard(self) -> None:
         """Free the text's blocks."""
@@ -244,6 +245,11 @@ def _induce(text: StoredText, given: Iterable[np.ndarray], direction: int) -> It
         _mend_bucket_edges(rows, last)
 
         targets = targets[: sources.searchsorted(count)]
+        if count == len(targets) < min(len(front), _FEW_TUPLES) and targets.max() == buckets[0]:
+            passed, rows = np.split(_through_runs(text, rows), [-count])
+            if len(passed):
+                minima.advance(passed[:, _LCP], np.array([len(passed) - 1]), targets[:1])
+                yield passed
         if has_few_symbols:
             order = targets.astype(np.int16).argsort(kind="stable")
         else:
@@ -265,6 +271,27 @@ def _induce(text: StoredText, given: Iterable[np.ndarray], direction: int) -> It
         yield rows
 
 
+def _through_runs(text: StoredText, rows: np.ndarray) -> np.ndarray:
+    """Extend a bucket's last tuples, which all push into it again, through their shortest run.
+
+    They would come back in the same order once per repeated symbol, a step for each.
+    """
+    run = rows[0, _RUN]
+    if run < 2 or rows[-1, _RUN] != run:
+        return rows
+    reach = max(2, text.store.block_rows // len(rows))
+    before = np.array([text.before(position, reach) for position in rows[:, _POSITION].tolist()])
+    laps = np.append((before == rows[0, _BEFORE]).all(axis=0), False).argmin()
+    extended, back = np.tile(rows, (laps, 1)), np.repeat(np.arange(laps), len(rows))
+    extended[:, _POSITION] -= back
+    extended[:, _RUN] += back
+    extended[:, _LCP] += back
+    extended[len(rows) :: len(rows), _LCP] = run + np.arange(laps - 1)
+    for row in extended[-len(rows) :]:
+        row[_BEFORE:] = text.before(int(row[_POSITION]))
+    return extended
+
+
 def _mend_bucket_edges(rows: np.ndarray, last: np.ndarray) -> None:
     """Set the common prefix of each tuple that follows one of another bucket.
 

@@ -10,30 +10,31 @@ one suffix array over everything, equal windows are brought into the same shard:
 2. Identical pieces are counted, and only one of them travels on, however many copies there are.
 3. The pieces of an anchor that is still crowded are cut anew with longer anchors. At the window's
    own length an anchor has just one distinct piece, so no group stays large.
-4. Each shard of whole groups is suffix-sorted in external memory. Neighbours in the suffix array
-   with a common prefix of ``min_bytes`` are the repeated windows.
+4. Whole groups are dealt to shards. Small ones go by the document of their first piece, so that
+   the overlapping pieces of near copies meet again and are joined into stretches.
+5. Each shard is suffix-sorted in external memory. Neighbours in the suffix array with a common
+   prefix of ``min_bytes`` are the repeated windows.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import chain
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from quayline.llm.batches import (
     bytes_of,
-    chunks,
+    in_chunks,
     packed_row,
     ranges,
     run_starts,
     struct_of,
     text_udf,
-    whole_groups,
 )
 from quayline.llm.external_memory import BlockStore
 from quayline.llm.induced_sorting import StoredText, repeat_starts
@@ -43,17 +44,18 @@ from quayline.sources.files import qualified
 
 MIN_BYTES = 200
 MAX_GROUP_PIECES = 2048
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 3 << 20
 SORT_MEMORY_BYTES = 160 << 20
 
 # Long texts are read in overlapping sections, so that no row or array grows with a document.
 _SECTION_WINDOWS = 1 << 16
 _BLOCK_BYTES = 1 << 16
+_SMALL_GROUP_PIECES = 32
 _KEY = ["id", "text_hash"]
 _SOURCE = [*_KEY, "offset"]
 _SPANS = "id long, text_hash int, start int, end int"
 _PIECES = (
-    "id long, text_hash int, offset int, start int, length int, anchor long, digest binary, "
+    "id long, text_hash int, offset int, start int, end int, anchor long, digest binary, "
     "recurs boolean"
 )
 _RESULT = "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"
@@ -85,17 +87,15 @@ def remove_repeated_spans(
         F.hash(text).alias("text_hash"),
         packed_row(documents, "removed_spans", "kept_bytes", "kept_text"),
     )
-    copied, undecided = _route(_sections(keyed, min_bytes), min_bytes, max_group_pieces)
-
     spark = documents.sparkSession
     new_store = partial(BlockStore, qualified(spark, shared_folder(spark)), sort_memory_bytes)
-    shards = undecided.repartition("anchor").sortWithinPartitions("anchor")
-    matched = shards.mapInArrow(partial(_sort_shards, new_store, min_bytes, shard_bytes), _SPANS)
-    found = F.collect_set(F.struct("start", "end")).alias("found")
-    spans = materialise(copied.unionByName(matched).groupBy(*_KEY).agg(found))
-    del copied, undecided, shards, matched
-    release_files(spark)
-
+    sort = partial(_sort_shards, new_store, min_bytes)
+    found = _find_spans(_sections(keyed, min_bytes), min_bytes, max_group_pieces, shard_bytes, sort)
+    spans = (
+        reduce(DataFrame.unionByName, found)
+        .groupBy(*_KEY)
+        .agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    )
     cut = text_udf(_cut_out, _RESULT)(bytes_of("row.text"), F.coalesce("found", F.array()))
     return (
         keyed.join(spans, _KEY, "left")
@@ -117,50 +117,84 @@ def _slice(start: Column, length: Column) -> Column:
     return F.substring("text", start + 1, length)
 
 
-def _route(sources: DataFrame, min_bytes: int, max_group: int) -> tuple[DataFrame, DataFrame]:
-    """The spans of pieces that have copies, and the distinct pieces to sort, in small groups."""
-    copied, undecided = [], []
-    shifts = 2 * min_bytes // 3
+def _find_spans(
+    sources: DataFrame, min_bytes: int, max_group: int, shard_bytes: int, sort: Callable
+) -> Iterator[DataFrame]:
+    """Repeated spans, for one length of anchors after the other until no group is crowded."""
+    spark, shifts = sources.sparkSession, 2 * min_bytes // 3
     while True:
-        spans, wanted = _group_pieces(sources, min_bytes, anchor_bytes=min_bytes - shifts)
-        release_files(sources.sparkSession)
-        fetched = wanted.join(sources, _SOURCE).select(
-            *_KEY,
-            (F.col("offset") + F.col("start")).alias("offset"),
-            _slice(F.col("start"), F.col("length")).alias("text"),
-            "anchor",
-            ((F.col("group_size") > max_group) & F.lit(shifts > 0)).alias("crowded"),
+        pieces = _pieces_of_shared_anchors(sources, min_bytes, anchor_bytes=min_bytes - shifts)
+        place = F.min(F.struct(*_SOURCE, "start", "end")).alias("place")
+        distinct = materialise(
+            pieces.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place)
+        )
+        release_files(spark)
+
+        is_crowded = (F.col("group_size") > max_group) & F.lit(shifts > 0)
+        undecided, totals = measured(
+            _undecided(distinct),
+            crowded=F.count_if(is_crowded),
+            size=F.sum(F.col("end") - F.col("start")),
         )
-        pieces, stats = measured(fetched.distinct(), crowded=F.count_if("crowded"))
-        release_files(sources.sparkSession)
-        copied.append(spans)
-        undecided.append(pieces.where(~F.col("crowded")))
-        if not stats["crowded"]:
-            return reduce(DataFrame.unionByName, copied), reduce(DataFrame.unionByName, undecided)
-        sources, shifts = pieces.where("crowded").select(*_SOURCE, "text"), shifts // 8
-
-
-def _group_pieces(
-    sources: DataFrame, min_bytes: int, anchor_bytes: int
-) -> tuple[DataFrame, DataFrame]:
-    """The spans of pieces that have copies, and where each distinct piece to be sorted lies."""
+        shards = 1 + (totals["size"] or 0) // shard_bytes
+        stretches = _with_text(_stretches(undecided.where(~is_crowded), shards), sources)
+        yield _spans_of_copies(pieces, distinct)
+        release_files(spark)
+
+        tasks = min(4 * shards, 16 * spark.sparkContext.defaultParallelism)
+        dealt = stretches.repartition(tasks, "shard").sortWithinPartitions("shard")
+        yield materialise(dealt.mapInArrow(sort, _SPANS))
+        if not totals["crowded"]:
+            return
+        crowded = undecided.where(is_crowded).select(*_SOURCE, "start", "end")
+        sources, shifts = _with_text(crowded, sources), shifts // 8
+
+
+def _pieces_of_shared_anchors(sources: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     pieces = materialise(sources.mapInArrow(partial(_cut, min_bytes, anchor_bytes), _PIECES))
     is_shared = (F.count("*") > 1) | F.bool_or("recurs")
     shared = pieces.groupBy("anchor").agg(is_shared.alias("shared")).where("shared")
-    candidates = materialise(skew_join(pieces, shared, ["anchor"], "semi"))
+    return materialise(skew_join(pieces.drop("recurs"), shared, ["anchor"], "semi"))
 
-    place = F.min(F.struct(*_SOURCE, "start", "length")).alias("place")
-    distinct = materialise(
-        candidates.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), place)
-    )
-    start = F.col("offset") + F.col("start")
-    copied = skew_join(candidates, distinct.where("copies > 1"), ["anchor", "digest"], "semi")
-    spans = copied.select(*_KEY, start.alias("start"), (start + F.col("length")).alias("end"))
+
+def _spans_of_copies(pieces: DataFrame, distinct: DataFrame) -> DataFrame:
+    copies = skew_join(pieces, distinct.where("copies > 1"), ["anchor", "digest"], "semi")
+    return materialise(copies.selectExpr(*_KEY, "offset + start AS start", "offset + end AS end"))
+
+
+def _undecided(distinct: DataFrame) -> DataFrame:
+    """The distinct pieces of all groups that hold a piece without a copy, and their ``home``."""
+    size = F.count("*")
+    origin = F.xxhash64(*(f"place.{name}" for name in _SOURCE))
     groups = distinct.groupBy("anchor").agg(
-        F.count("*").alias("group_size"), F.min("copies").alias("fewest_copies")
+        size.alias("group_size"),
+        F.min("copies").alias("fewest_copies"),
+        F.when(size <= _SMALL_GROUP_PIECES, F.min(origin)).otherwise(F.col("anchor")).alias("home"),
     )
     wanted = skew_join(distinct, groups.where("fewest_copies = 1"), ["anchor"])
-    return spans, wanted.select("anchor", "group_size", "place.*")
+    return wanted.select("home", "group_size", "place.*")
+
+
+def _stretches(pieces: DataFrame, shards: int) -> DataFrame:
+    """Join the pieces that overlap within a shard, so that it holds no window twice."""
+    together = ["shard", *_SOURCE]
+    in_order = Window.partitionBy(*together).orderBy("start")
+    follows_gap = F.col("start") > F.lag("end").over(in_order)
+    return (
+        pieces.withColumn("shard", F.pmod(F.xxhash64("home"), shards))
+        .withColumn("stretch", F.count_if(follows_gap).over(in_order))
+        .groupBy(*together, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("stretch")
+    )
+
+
+def _with_text(places: DataFrame, sources: DataFrame) -> DataFrame:
+    """The bytes from ``start`` to ``end`` of each place's source, as sources of their own."""
+    start, end = F.col("start"), F.col("end")
+    narrowed = {"offset": F.col("offset") + start, "text": _slice(start, end - start)}
+    fetched = places.join(sources, _SOURCE).withColumns(narrowed)
+    return materialise(fetched.drop("start", "end").distinct())
 
 
 def _cut(
@@ -168,7 +202,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces. ``recurs`` marks those that may hold the same window twice."""
     shifts = min_bytes - anchor_bytes
-    for rows in (batch[part] for batch in batches for part in chunks(batch["text"], _BLOCK_BYTES)):
+    for rows in in_chunks(batches, _BLOCK_BYTES):
         data = b"".join(rows["text"].to_pylist())
         text_ends = np.cumsum(pc.binary_length(rows["text"]).to_numpy())
         text_starts = np.append(0, text_ends[:-1])
@@ -190,7 +224,7 @@ def _cut(
             {name: rows[name].take(owners) for name in _SOURCE}
             | {
                 "start": (starts - text_starts[owners]).astype(np.int32),
-                "length": (ends - starts).astype(np.int32),
+                "end": (ends - text_starts[owners]).astype(np.int32),
                 "anchor": anchors[starts].view(np.int64),
                 "digest": pa.array(digests, pa.binary()),
                 "recurs": entering.searchsorted(stops) > entering.searchsorted(starts, "right"),
@@ -219,26 +253,24 @@ def _substring_hashes(data: bytes, length: int) -> np.ndarray:
 
 
 def _sort_shards(
-    new_store: Callable[[], BlockStore],
-    min_bytes: int,
-    shard_bytes: int,
-    batches: Iterator[pa.RecordBatch],
+    new_store: Callable[[], BlockStore], min_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Fill shards with whole groups of pieces, and return the repeated spans in each."""
-    slices = (batch[part] for batch in batches for part in chunks(batch["text"], _BLOCK_BYTES))
-    blocks = whole_groups(slices, "anchor")
-    for first in blocks:
+    """Stream each shard's stretches into a store, and return the repeated spans in them."""
+    parts = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)])
+    )
+    for _, shard in groupby(parts, key=lambda part: part["shard"][0]):
         with new_store() as store:
             text, origins = StoredText(store), []
-            for pieces in chain([first], blocks):
+            for pieces in in_chunks(shard, _BLOCK_BYTES):
                 ends = np.cumsum(pc.binary_length(pieces["text"]).to_numpy())
                 symbols = np.frombuffer(b"".join(pieces["text"].to_pylist()), np.uint8)
                 text.append(np.insert(symbols + np.int32(1), ends, 0))
                 columns = [pieces[name].to_numpy()[:, None].view(np.int32) for name in _SOURCE]
                 starts = np.append(0, ends[:-1]) + np.arange(len(ends))
                 origins.append(store.put(np.column_stack([*columns, starts]).astype(np.int32)))
-                if len(text) >= shard_bytes:
-                    break
             for block, windows in zip(origins, repeat_starts(text, min_bytes)):
                 yield _spans_of(store.take(block), windows, min_bytes)
 

@@ -20,7 +20,7 @@ from quayline.llm.repeated_spans import remove_repeated_spans
 from quayline.llm.tables import read_corpus_table
 from tests.llm.corpus import by_id, documents, prose
 
-runs = st.tuples(st.sampled_from([b"a", b"b", b"c", b"ab"]), st.sampled_from([1, 1, 2, 15]))
+runs = st.tuples(st.sampled_from([b"a", b"b", b"c", b"ab"]), st.sampled_from([1, 1, 2, 5, 15]))
 strings = st.lists(runs, max_size=25).map(lambda parts: b"".join(s * n for s, n in parts))
 
 
@@ -106,7 +106,7 @@ def test_crowded_groups_and_a_spilling_sort_change_nothing(spark, without_broadc
     draw, passage = random.Random(1), prose(0, 25)
     texts = [f"{prose(i, 6)} {passage} {prose(100 + i, 6)}" for i in range(1, 40)]
     texts += ["".join(draw.choices(["ab", "aab", "a" * 9], k=40)) for _ in range(10)]
-    assert_removes(spark, texts, 40, max_group_pieces=3, sort_memory_bytes=1000)
+    assert_removes(spark, texts, 40, max_group_pieces=3, shard_bytes=2000, sort_memory_bytes=999)
 
 
 def test_a_cut_character_is_replaced_in_the_text(spark):
