@@ -12,8 +12,8 @@ from quayline.semantic.groups import evaluate
 
 FORECAST_START = datetime.date(2017, 8, 1)
 HORIZON_MONTHS = 6
-# A short history's slope is mostly season and noise. One of this length is believed by half.
-HALF_TRUSTED_MONTHS = 12
+# How steep a trend is expected to be before any month is seen: this share of the level a month.
+TYPICAL_MONTHLY_GROWTH = 0.03
 
 
 def forecast_net_sales(lines: DataFrame, start: datetime.date = FORECAST_START) -> DataFrame:
@@ -57,14 +57,16 @@ def forecast_net_sales(lines: DataFrame, start: datetime.date = FORECAST_START)
 
 
 def _trend() -> Column:
-    """The ridge line through a market's known months, with the season taken out."""
+    """The straight line through a market's known months, with the season taken out.
+
+    Its slope is a ridge estimate: the shorter and noisier the history, the flatter the line.
+    """
     market, adjusted = Window.partitionBy("market"), ratio("known", "season")
-    spread, covariation, middle, level = (
-        moment(adjusted, "time").over(market)
-        for moment in (F.regr_sxx, F.regr_sxy, F.regr_avgx, F.regr_avgy)
-    )
-    penalty = (HALF_TRUSTED_MONTHS**3 - HALF_TRUSTED_MONTHS) / 12
-    return level + covariation / (spread + penalty) * (F.col("time") - middle)
+    moments = (F.regr_count, F.regr_avgx, F.regr_avgy, F.regr_sxx, F.regr_sxy, F.regr_syy)
+    months, middle, level, sxx, sxy, syy = (m(adjusted, "time").over(market) for m in moments)
+    noise = ratio(syy - ratio(sxy * sxy, sxx), months - 2)
+    slope = ratio(sxy, sxx + ratio(noise, (TYPICAL_MONTHLY_GROWTH * level) ** 2))
+    return level + or_zero(slope) * (F.col("time") - middle)
 
 
 def _season() -> Column:

@@ -162,3 +162,13 @@ def test_a_falling_or_young_market_gets_a_sane_forecast(spark):
         [(row.market, row.naive_net_sales, row.forecast_net_sales) for row in rows],
         [("falling", 650.0, 0.0), ("young", 5.0, 60.0)] * 6,
     )
+
+
+def test_a_clear_trend_counts_also_with_less_than_a_year(spark):
+    sales = (
+        {"market": "a", "order_date_dateorders": f"{m}/1/2016 0:00", "order_item_total": 10.0 * m}
+        for m in range(7, 13)
+    )
+    forecast = forecast_net_sales(silver_lines(spark, *sales), datetime.date(2017, 1, 1))
+    found = sorted(row.forecast_net_sales for row in forecast.collect())
+    assert found == pytest.approx([130, 140, 150, 160, 170, 180])
