@@ -11,6 +11,7 @@ import sys
 import unicodedata
 from collections import deque
 from collections.abc import Iterable
+from functools import partial
 from string import punctuation
 
 import numpy as np
@@ -43,8 +44,6 @@ class WordPieceCounter:
                     self.failure[node], self.popped[node] = _CONTINUATION_ROOT, 1
                 else:
                     self._link(parent, letter, node)
-        marks = re.escape(_punctuation())
-        self._split = re.compile(f"[{marks}]|[^{marks}]+")
 
     def count(self, word: str) -> int:
         """The pieces of one word; 0 if the vocabulary can't spell it."""
@@ -61,23 +60,6 @@ class WordPieceCounter:
             node = failure[node]
         return tokens if node == _CONTINUATION_ROOT else 0
 
-    def count_texts(self, texts: pa.Array) -> pa.StructArray:
-        """The counts of each text. The automaton reads each distinct word of a batch once."""
-        distinct, indexes, rows = split_words(texts)
-        parts = [[word] if word.isalnum() else self._split.findall(word) for word in distinct]
-        owners = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64))
-        pieces = np.array([self.count(word) for words in parts for word in words])
-
-        def per_text(values: np.ndarray | None) -> np.ndarray:
-            per_word = np.bincount(owners, values, len(distinct))
-            return np.bincount(rows, per_word[indexes], len(texts)).astype(np.int64)
-
-        return struct_of(
-            n_words=per_text(None),
-            n_tokens=per_text(np.maximum(pieces, 1)),
-            n_unknown=per_text(pieces == 0),
-        )
-
     def _insert(self, piece: str) -> int:
         letters = piece.removeprefix(CONTINUATION) or piece
         node = _WORD_ROOT if letters == piece else _CONTINUATION_ROOT
@@ -124,10 +106,31 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     give no rows.
     """
     returns = "n_words long, n_tokens long, n_unknown long"
-    count = text_udf(WordPieceCounter(vocabulary).count_texts, returns, _CHUNK_BYTES)
-    return with_fields(documents, count(text_of("text")))
+    count = partial(_count_texts, WordPieceCounter(vocabulary), _word_pattern())
+    return with_fields(documents, text_udf(count, returns, _CHUNK_BYTES)(text_of("text")))
 
 
-def _punctuation() -> str:
+def _word_pattern() -> re.Pattern:
+    """One punctuation mark, or a run of anything else."""
     letters = map(chr, range(128, sys.maxunicode + 1))
-    return punctuation + "".join(c for c in letters if unicodedata.category(c)[0] == "P")
+    others = "".join(letter for letter in letters if unicodedata.category(letter)[0] == "P")
+    marks = re.escape(punctuation + others)
+    return re.compile(f"[{marks}]|[^{marks}]+")
+
+
+def _count_texts(counter: WordPieceCounter, pattern: re.Pattern, texts: pa.Array) -> pa.Array:
+    """The counts of each text. The automaton reads each distinct word of a batch once."""
+    distinct, indexes, rows = split_words(texts)
+    parts = [[word] if word.isalnum() else pattern.findall(word) for word in distinct]
+    owners = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64))
+    pieces = np.array([counter.count(word) for words in parts for word in words])
+
+    def per_text(values: np.ndarray | None) -> np.ndarray:
+        per_word = np.bincount(owners, values, len(distinct))
+        return np.bincount(rows, per_word[indexes], len(texts)).astype(np.int64)
+
+    return struct_of(
+        n_words=per_text(None),
+        n_tokens=per_text(np.maximum(pieces, 1)),
+        n_unknown=per_text(pieces == 0),
+    )
