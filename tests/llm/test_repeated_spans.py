@@ -9,7 +9,6 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
