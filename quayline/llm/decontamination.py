@@ -37,7 +37,7 @@ BENCHMARK_BLOCK_BYTES = 4 << 20
 
 # A longer item is checked by the excerpt around each of its passages, one bit to a word.
 _EXCERPT_WORDS = 64
-_COSINES_AT_ONCE = 1 << 19
+_COSINES_AT_ONCE = 1 << 18
 _CHECKS_AT_ONCE = 2048
 _KEYS = ["doc_id", "text_hash"]
 _MATCHES = "doc_id long, text_hash long, item_id long, cosine float, lcs_share double"
@@ -164,13 +164,16 @@ class _Search:
     def _candidates(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """All close pairs of a passage and an excerpt with their cosines, in portions."""
         step = max(64, _COSINES_AT_ONCE // max(1, len(self.vectors)))
+        pairs, values = np.zeros(0, np.int64), np.zeros(0, np.float32)
         for start in range(0, len(vectors), step):
             cosines = (vectors[start : start + step] @ self.vectors.T).ravel()
             close = np.flatnonzero(cosines >= self.criteria.min_cosine)
-            for skip in range(0, len(close), _CHECKS_AT_ONCE):
-                portion = close[skip : skip + _CHECKS_AT_ONCE]
-                passages, excerpts = np.divmod(portion, len(self.vectors))
-                yield start + passages, excerpts, cosines[portion]
+            pairs = np.append(pairs, start * len(self.vectors) + close)
+            values = np.append(values, cosines[close])
+            while len(pairs) >= (_CHECKS_AT_ONCE if start + step < len(vectors) else 1):
+                portion, pairs = np.split(pairs, [_CHECKS_AT_ONCE])
+                own_values, values = np.split(values, [_CHECKS_AT_ONCE])
+                yield *np.divmod(portion, len(self.vectors)), own_values
 
     def _check(
         self, words: Words, texts: np.ndarray, starts: np.ndarray, excerpts: np.ndarray
@@ -214,7 +217,7 @@ class _Search:
 
 
 def _word_key(excerpts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return hashes + excerpts.astype(np.uint64) * 0xBF58476D1CE4E5B9
+    return excerpts << 32 | hashes
 
 
 def _lcs_lengths(places: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quayline.llm.batches import chunks, code_points, ranges, text_of
+from quayline.llm.batches import code_points, in_chunks, ranges, text_of
 
 # A passage is two strides long, so neighbouring passages overlap by half.
 STRIDE_WORDS = 12
@@ -28,12 +28,15 @@ TERM_BITS = 15
 TERMS = 1 << TERM_BITS
 RANK = 112
 OVERSAMPLING = 16
+# The arrays for this much text stay in the processor's cache.
+CHUNK_BYTES = 1 << 18
 
 # The weight, in passages, of the prior that keeps the space sound on a tiny corpus.
 _SMOOTHING = 100
 _SUM_PARTS = 256
 _ROWS_IN_CACHE = 512
-_HASH_BASE = 0x9E3779B97F4A7C15
+_HASH_BASE = 0x9E3779B5
+_JOINS = 1 << 21
 # Kana and ideographs, which are written without spaces and count as a word each.
 _UNSPACED = (range(0x3040, 0x3100), range(0x3400, 0xA000), range(0x20000, 0x32400))
 
@@ -58,24 +61,25 @@ class WordHasher:
 
     def __init__(self):
         letters = map(chr, range(_UNSPACED[-1].stop + 1))
-        self.folded = np.array([ord(c.lower()[0]) * c.isalnum() for c in letters], np.uint32)
-        self.joins = self.folded > 0
+        # Per character: 0 for a separator, else its lower case, flagged if it joins its neighbours.
+        values = [(ord(c.lower()[0]) | _JOINS) * c.isalnum() for c in letters]
+        self.values = np.array(values, np.uint32)
         for block in _UNSPACED:
-            self.joins[block.start : block.stop] = False
-        self.powers = self.inverse_powers = np.ones(0, np.uint64)
+            self.values[block.start : block.stop] &= _JOINS - 1
+        self.powers = self.inverse_powers = np.ones(0, np.uint32)
 
     def __call__(self, texts: list[str]) -> Words:
-        letters = code_points(" ".join(["", *texts, ""])).astype(np.intp)
-        if len(letters) > len(self.powers):
+        values = self.values.take(code_points(" ".join(["", *texts, ""])), mode="clip")
+        if len(values) > len(self.powers):
             self.powers, self.inverse_powers = (
-                np.cumprod(np.full(len(letters) * 5 // 4, pow(_HASH_BASE, sign, 2**64), np.uint64))
+                np.full(len(values) * 5 // 4, pow(_HASH_BASE, sign, 2**32)).cumprod(dtype=np.uint32)
                 for sign in (1, -1)
             )
-        values, joins = (table.take(letters, mode="clip") for table in (self.folded, self.joins))
+        joins = values >= _JOINS
         starts = 1 + np.flatnonzero((values[1:] > 0) & ~(joins[1:] & joins[:-1]))
         # Separators count 0, so a word's sum may run on to the start of the next word.
-        sums = np.cumsum(values * self.powers[: len(values)])
-        hashes = np.diff(sums[starts - 1], append=sums[-1]) * self.inverse_powers[starts - 1]
+        values *= self.powers[: len(values)]
+        hashes = np.add.reduceat(values, starts, dtype=np.uint32) * self.inverse_powers[starts]
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         return Words(hashes, np.searchsorted(starts, text_starts))
 
@@ -92,9 +96,11 @@ class LatentSpace:
         terms, texts, starts = _term_rows(words, STRIDE_WORDS)
         vectors = _sum_rows(self.term_vectors, terms)
         has_next = np.append(texts[1:] == texts[:-1], False)[: len(texts)]
-        vectors[:-1] += vectors[1:] * has_next[:-1, None]
-        kept = has_next | (starts == words.offsets[texts])
-        return Passages(_unit(vectors[kept]), texts[kept], starts[kept])
+        kept = np.flatnonzero(has_next | (starts == words.offsets[texts]))
+        joined = vectors.take(kept + 1, 0, mode="clip")
+        joined[~has_next[kept]] = 0
+        joined += vectors.take(kept, 0)
+        return Passages(_unit(joined), texts[kept], starts[kept])
 
 
 def fit_latent_space(documents: DataFrame, rank: int = RANK, seed: int = 0) -> LatentSpace:
@@ -130,9 +136,9 @@ def _sum_over(texts: DataFrame, hasher: WordHasher, add: Callable, shape: tuple)
     """Add up a matrix over all passages. The tasks' totals are cut in parts and summed apart."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros(shape, np.float32)
         for batch in batches:
-            parts = (hasher(batch["text"][rows].to_pylist()) for rows in chunks(batch["text"]))
+            parts = (hasher(rows["text"].to_pylist()) for rows in in_chunks([batch], CHUNK_BYTES))
             add(total, np.concatenate([_term_rows(part, 2 * STRIDE_WORDS)[0] for part in parts]))
         yield _packed(dict(enumerate(np.array_split(total, _SUM_PARTS))))
 
@@ -163,8 +169,8 @@ def _term_rows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     lengths = np.diff(words.offsets)
     rows = -(-lengths // width)
     terms = np.full(rows.sum() * width, TERMS, np.int32)
-    mixed = (words.hashes ^ words.hashes >> 32) * _HASH_BASE
-    terms[ranges((np.cumsum(rows) - rows) * width, lengths)] = mixed >> 64 - TERM_BITS
+    mixed = (words.hashes ^ words.hashes >> 16) * _HASH_BASE
+    terms[ranges((np.cumsum(rows) - rows) * width, lengths)] = mixed >> 32 - TERM_BITS
     terms = np.sort(terms.reshape(-1, width))
     terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = TERMS
     texts = np.repeat(np.arange(len(rows)), rows)
