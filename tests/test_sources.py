@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from quayline import session
 from quayline.errors import DataContractError
+from quayline.medallion.bronze import parse_records
 from quayline.plans.bronze import bronze_ingest
 from quayline.sources import files
 from quayline.sources.csv_exchange import export_tables, read_csv
-from quayline.sources.landing import read_csv_files, split_record, unescape
+from quayline.sources.landing import join_quoted_breaks, read_csv_files, split_record, unescape
 from tests.awkward import TEXTS
 from tests.compare import assert_same_rows
 from tests.helpers import applied, deliver, frame, settings
@@ -57,6 +58,42 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     )
 
 
+def test_quoted_line_breaks_are_loaded_also_across_splits(spark, tmp_path):
+    texts = ["plain", "two\nlines", '\n"quoted",\n\n', ",\n,", "long\n" * 400]
+    records = [(i, *pair) for i, pair in enumerate(itertools.product(texts, repeat=2))]
+    (tmp_path / "landing").mkdir()
+    with (tmp_path / "landing" / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("Order Item Id", "Product Name", "Product Description")])
+        csv.writer(file).writerows(records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        loaded = bronze_ingest(spark, str(tmp_path))
+        assert loaded.groupBy("outcome").count().collect() == [("loaded", len(records))]
+        parsed = parse_records(read_csv_files(spark, str(tmp_path / "landing")))
+        found = parsed.select("order_item_id", "product_name", "product_description").collect()
+    assert_same_rows(found, records)
+
+
+def test_an_open_quote_swallows_no_other_record(spark, without_broadcasts):
+    # The cut-off records are made up for the test.
+    unchanged = {
+        "good_between": ["id,text", '1,"cut', "2,good", '3,"'],
+        "wrong_width": ["id,text", '1,"cut', 'off",extra'],
+        "never_closed": ["id,text", '1,"cut', '2,"off'],
+        "open_too_long": ["id,text", '1,"a', "b", "c", 'd"'],
+    }
+    contents = unchanged | {"mixed": ["id,text", '1,"cut', '2,"a', 'b"', '3,"c', "", 'd"', "4,e"]}
+
+    def numbered(texts):
+        return [(name, *line) for name, lines in texts.items() for line in enumerate(lines, 1)]
+
+    lines = frame(spark, "file_name string, line_no bigint, line string", numbered(contents))
+    mixed = {1: "id,text", 2: '1,"cut', 3: '2,"a\nb"', 5: '3,"c\n\nd"', 8: "4,e"}
+    assert_same_rows(
+        join_quoted_breaks(lines, max_lines=3).collect(),
+        numbered(unchanged) + [("mixed", *line) for line in mixed.items()],
+    )
+
+
 def test_undecodable_bytes_become_the_replacement_character(spark, tmp_path):
     # The wrongly encoded file is made up for the test.
     (tmp_path / "latin.csv").write_bytes("Berlín".encode("latin-1"))
