@@ -28,9 +28,20 @@ def settled(amount: Column | str) -> Column:
     return F.rint(or_zero(amount) * 1e6) / 1e6 + 0.0
 
 
+def sum_by_cents(amount: Column | str) -> Column:
+    """Aggregate: a sum whose rounding errors don't grow with it; null if there is nothing to sum.
+
+    Whole cents are added apart from fractions of a cent. Doubles add whole numbers exactly and in
+    any order, so totals up to 1e13 are right to the cent, without the cost of wide decimals.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    whole_cents = F.rint(amount * 100)
+    return F.sum(whole_cents) / 100 + F.nanvl(F.sum(amount - whole_cents / 100), F.lit(0.0))
+
+
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: the settled sum of an amount."""
-    return settled(F.sum(amount))
+    return settled(sum_by_cents(amount))
 
 
 def cents(amount: Column | str) -> Column:

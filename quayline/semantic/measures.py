@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayline.functions import tariffs
-from quayline.functions.numbers import or_zero, ratio, settled
+from quayline.functions.numbers import or_zero, ratio, settled, sum_by_cents
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class OverLines:
 
     def merge(self, parts: Column | str) -> Column:
         """The aggregate over the results of disjoint sets of lines."""
-        return {"min": F.min, "max": F.max}.get(self.function, F.sum)(parts)
+        return {"min": F.min, "max": F.max, "money": sum_by_cents}.get(self.function, F.sum)(parts)
 
     def finish(self, total: Column) -> Column:
         """The value to report; sums and counts of nothing are 0."""
@@ -92,7 +92,7 @@ class OverEntities:
 
     def merge(self, parts: Column | str) -> Column:
         """The aggregate over the contributions of different entities."""
-        return F.sum(parts)
+        return sum_by_cents(parts) if self.attribute else F.sum(parts)
 
     def finish(self, total: Column) -> Column:
         """The value to report; 0 if no entity qualifies."""

@@ -94,6 +94,21 @@ def test_amounts_that_cancel_give_no_denominator(spark):
     assert tuple(amounts.agg(total, numbers.ratio(F.lit(1), total)).first()) == (0.0, None)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_small_amounts_add_up_to_the_cent_beside_a_huge_total(spark, partitions):
+    amount = F.when(F.col("id") == 0, 4e12).otherwise(0.07)
+    total = numbers.cents(numbers.money_sum(amount))
+    assert spark.range(0, 100_001, 1, partitions).agg(total).first()[0] == 4_000_000_007_000.0
+
+
+@pytest.mark.parametrize(
+    "values, total", [([0.004] * 5, 0.02), ([None], 0.0), ([1.0, float("inf")], float("inf"))]
+)
+def test_a_sum_keeps_fractions_of_cents_and_infinity(spark, values, total):
+    amounts = frame(spark, "amount double", [[value] for value in values])
+    assert amounts.agg(numbers.money_sum("amount")).first()[0] == total
+
+
 @pytest.mark.parametrize(
     "status, bands",
     [
