@@ -103,7 +103,7 @@ def test_only_touched_months_of_the_summary_are_rewritten(warehouse, tmp_path):
 @pytest.mark.parametrize("name", ["stream_order_risk", "incremental_line_upsert"])
 def test_a_batch_reads_neither_earlier_files_nor_other_ranges_of_ids(name, warehouse, tmp_path):
     deliveries = Deliveries(name, warehouse, tmp_path)
-    for day in range(1, 4):
+    for day in range(1, 11):
         ids = dict.fromkeys(["order_item_id", "order_id", "change_id"], 100 + day << ID_RANGE_BITS)
         deliver(deliveries.data_dir, "order_line_feed", [deliveries.parts[0][0] | ids])
         JOBS[name](warehouse.spark, deliveries.data_dir, warehouse.root)
