@@ -37,7 +37,7 @@ CUES = {
 }
 
 _CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
-_PUNCTUATION = "\"'.,;:!?<>[]{}“”‘’«»"
+_PUNCTUATION = "\"'.,;:!?<>[]{}“”‘’«»#*$%&|"
 # The first two also consume what can't match, which keeps them linear on very long words.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"[0-9]+(?:(?:\.[0-9]+){3})?")

@@ -104,6 +104,7 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, tagger):
         "We met Dr. Ada Quill at 12 Mill Street today": "We met Dr. [NAME] at [ADDRESS] today",
         'so token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" it is': 'so token = "[SECRET]" it is',
         "paid by 1234567812345678 from 10.0.0.1": "paid by [CARD] from [IP]",
+        "win 1234567812345678$$$ or **212-555-0147**": "win [CARD]$$$ or **[PHONE]**",
         "see 10.0.0.1@mail.example now": "see [EMAIL] now",
     }
     clean = [None, "", prose(1, 2000), "New York had 8,336,817 people in 2019, see Version 2.0."]
