@@ -47,7 +47,7 @@ _MATCHES = "doc_id long, text_hash long, item_id long, cosine float, lcs_share d
 class LeakCriteria:
     """When a passage is a candidate, and when it is a leak."""
 
-    min_cosine: float = 0.35
+    min_cosine: float = 0.32
     """Passages this close are checked word by word."""
     min_lcs_share: float = 0.65
     """The share of an item's words that must occur in order, within 1.5 times its length."""

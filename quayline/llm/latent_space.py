@@ -30,6 +30,7 @@ RANK = 112
 OVERSAMPLING = 16
 # The arrays for this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
+SPLITS_PER_TASK = 32
 
 # The weight, in passages, of the prior that keeps the space sound on a tiny corpus.
 _SMOOTHING = 100
@@ -109,9 +110,7 @@ def fit_latent_space(documents: DataFrame, rank: int = RANK, seed: int = 0) -> L
     Passages are folded in as left singular vectors, so all directions weigh the same, and two
     passages aren't close merely for being in one language.
     """
-    # Every task returns a whole sketch, so there are only a few tasks per core.
-    tasks = 2 * documents.sparkSession.sparkContext.defaultParallelism
-    texts = documents.select(text_of("text").alias("text")).coalesce(tasks)
+    texts = in_long_tasks(documents.select(text_of("text").alias("text")))
     sum_over = partial(_sum_over, texts, WordHasher())
     size = rank + OVERSAMPLING
 
@@ -132,6 +131,16 @@ def fit_latent_space(documents: DataFrame, rank: int = RANK, seed: int = 0) -> L
     return LatentSpace(basis @ folding, singular_values)
 
 
+def in_long_tasks(texts: DataFrame) -> DataFrame:
+    """Let each task read several splits, since it returns a whole sketch however little it reads.
+
+    Their number is bounded, and with it the work that a lost executor takes along. The bound also
+    keeps the fit parallel on a cluster whose executors haven't started yet.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(max(2 * cores, -(-texts.rdd.getNumPartitions() // SPLITS_PER_TASK)))
+
+
 def _sum_over(texts: DataFrame, hasher: WordHasher, add: Callable, shape: tuple) -> np.ndarray:
     """Add up a matrix over all passages. The tasks' totals are cut in parts and summed apart."""
 

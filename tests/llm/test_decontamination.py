@@ -7,7 +7,7 @@ import pytest
 
 from quayline.llm import queries
 from quayline.llm.decontamination import flag_contamination
-from quayline.llm.latent_space import WordHasher, fit_latent_space
+from quayline.llm.latent_space import SPLITS_PER_TASK, WordHasher, fit_latent_space, in_long_tasks
 from quayline.llm.tables import read_corpus_table
 from tests.helpers import frame
 from tests.llm.corpus import by_id, documents, prose
@@ -80,3 +80,9 @@ def test_the_singular_values_show_the_topics_of_the_corpus(spark):
     values = fit_latent_space(documents(spark, topics * 3000)).singular_values
     assert np.all(np.diff(values) <= 0)
     assert values[2] > 2 * values[3]
+
+
+def test_the_tasks_of_the_fit_grow_in_number_with_the_corpus(spark):
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    splits = spark.range(0, 10**6, 1, tasks * SPLITS_PER_TASK)
+    assert in_long_tasks(splits).rdd.getNumPartitions() == tasks
