@@ -5,6 +5,8 @@ but the last return the columns that they were given. No stage fails on nulls, r
 extra columns, very long texts or an empty table; the operators that they call state the details.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from quayline.llm.personal_data_examples import labelled_examples
 from quayline.llm.piece_encoding import PieceModel, encode_pieces
 from quayline.llm.quality_rules import drop_low_quality
 from quayline.llm.simhash import drop_near_duplicates
+from quayline.llm.stages import input_version, stored_stage
 from quayline.llm.tables import read_corpus_table
 from quayline.session import fresh_folder, tuned
 
@@ -54,10 +57,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each one's result as Parquet and rereading it.
+
+    The results go to a new place in the shared folder. Given a ``work_folder``, they go there, and
+    the stages that an earlier run finished on the same input files aren't run again. Changes to
+    the code go unnoticed, so take a new folder after one.
+    """
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), fresh_folder(spark)
+    if work_folder:
+        folder = f"{work_folder}/{input_version(spark, sf_dir, ['documents', 'benchmark'])}"
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored_stage(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
