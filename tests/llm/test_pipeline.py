@@ -1,5 +1,8 @@
 """The stages' decisions all take effect in the pipeline's tokens."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quayline.llm.__main__ import main
 from quayline.llm.piece_encoding import decode_pieces
@@ -22,6 +25,34 @@ def test_only_clean_distinct_redacted_texts_are_encoded(spark, tmp_path, piece_m
     ]
 
 
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def appending(name, suffix):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, stage
+
+    def run_with(last_suffix):
+        stages = [appending("first", F.lit("1")), appending("last", last_suffix)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        calls.clear()
+        result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+        return sorted(row.text for row in result.collect()), calls
+
+    documents(spark, ["a"]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(0).write.parquet(str(tmp_path / "benchmark.parquet"))
+    with pytest.raises(Exception, match="stopped midway"):
+        run_with(F.raise_error(F.lit("stopped midway")))
+    assert run_with(F.lit("2")) == (["a12"], ["last"])
+    assert run_with(F.lit("2")) == (["a12"], [])
+
+    documents(spark, ["b"]).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert run_with(F.lit("2")) == (["a12", "b12"], ["first", "last"])
+
+
 def test_the_command_line_saves_a_jobs_result(spark, tmp_path):
     documents(spark, ["two words"]).write.parquet(str(tmp_path / "documents.parquet"))
     main(["word_piece_counts", "--data", str(tmp_path), "--save", str(tmp_path / "counts")])
