@@ -5,53 +5,25 @@ its ratio of text to tags; the ratios are smoothed with a Gaussian and clustered
 sparse (after Weninger et al., "CETR: Content Extraction via Tag Ratios", 2010). The dense lines
 mark the content region, which is then taken whole, short paragraphs and headings included.
 
-Text in links, and in elements that declare themselves menus, adverts and the like, counts as
-markup and not as text.
+Text in links and in the page's furniture, such as adverts and reader comments, counts as markup
+and not as text.
 """
 
-import re
-from collections import Counter
-from html.parser import HTMLParser
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quayline.llm.batches import text_of, text_udf
+from quayline.llm.page_furniture import find_furniture
+from quayline.llm.page_lines import PROSE, Element, Page, read_page, totals
 
 SMOOTHING_SIGMA = 1.0
 # An element is the content region if it holds this share of the dense text.
 REGION_SHARE = 0.7
-FEED_CHARS = 1 << 16
-
-# Elements by their role in HTML.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
-    "nobr q s samp script select small span strike strong style sub sup svg time tt u "
-    "var wbr".split()
-)
-UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
-FURNITURE = set("aside button dialog footer form header menu nav select textarea".split())
-LAYOUT = set("article body center div html main section table tbody td tr".split())
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | {"p", "pre", "blockquote"}
-# A start tag ends an open element of these kinds.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "a": {"a"}}
-ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Words in a class, id or role by which pages name what isn't their article.
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-# Names that describe a page's layout, such as "has-sidebar", and not the element that bears them.
-_LAYOUT_NAME = re.compile(r"\S*(?<![a-z])(?:has|with|no|category|tag)[-_]\S*")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# The elements that stand for the whole page, and those that can be a region.
+WHOLE_PAGE = {"", "html", "body"}
+LAYOUT = set("article body center div form html main section table tbody td tr".split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -71,20 +43,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    reader = _LineReader()
-    for start in range(0, len(html), FEED_CHARS):
-        reader.feed(html[start : start + FEED_CHARS])
-    reader.close()
-    lines = reader.lines
+    page = read_page(html)
+    lines, furniture = page.lines, find_furniture(page)
+    chars = [line.chars * (line.element not in furniture) for line in lines]
     # A page that marks up its article says that the rest is something else.
-    has_article = any(line.chars and line.element.article for line in lines)
-    chars = [line.chars * (not has_article or bool(line.element.article)) for line in lines]
-    if not any(chars):
+    marked = [count * bool(line.element.article) for line, count in zip(lines, chars)]
+    chars = np.array(marked if any(marked) else chars)
+    if not chars.any():
         return ""
-    ratios = np.array(chars) / np.array([line.tags for line in lines])
+    ratios = chars / np.array([line.tags for line in lines])
     smoothed = gaussian_smooth(np.log1p(ratios), SMOOTHING_SIGMA) * (ratios > 0)
-    dense = np.flatnonzero(smoothed >= two_means_threshold(smoothed))
-    return "\n".join(line.text for line in _content(lines, dense.tolist(), reader.elements))
+    is_dense = smoothed >= two_means_threshold(smoothed)
+    region = _Region(page, furniture, (chars * is_dense).tolist())
+    return "\n".join(lines[index].text for index in region.content())
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -102,166 +73,51 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(deviation**2 / (below * below[::-1]))]
 
 
-class _Element:
-    """An open element, with what it inherits from those around it."""
-
-    def __init__(self, tag: str, parent: "_Element | None", attributes: dict[str, str | None]):
-        self.tag, self.parent = tag, parent
-        self.lines = self.dense_chars = 0
-        if parent is None:
-            self.block, self.article = self, None
-            self.is_unseen = self.is_furniture = self.is_link = self.is_title_block = False
-            return
-        words = _naming_words(attributes) if tag not in ("html", "body", "main") else set()
-        declared = (words & FURNITURE_WORDS) | ({tag} & FURNITURE)
-        is_main = tag == "main" or attributes.get("role") == "main"
-        self.block = parent.block if tag in INLINE else self
-        self.article = self if tag == "article" or is_main else parent.article
-        self.is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        self.is_unseen = parent.is_unseen or tag in UNSEEN or _is_hidden(attributes)
-        # An article's own header is furniture, but the headings in it are not.
-        opens_title = declared == {"header"} and parent.article and not parent.is_furniture
-        self.is_title_block = bool(opens_title or (parent.is_title_block and not declared))
-        is_exempt = is_main or (tag in HEADINGS and self.is_title_block)
-        self.is_furniture = (parent.is_furniture or bool(declared)) and not is_exempt
-
-
-class _Line(NamedTuple):
-    text: str
-    chars: int
-    tags: int
-    element: _Element
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines, each with the tags that came since the line before."""
-
-    def __init__(self):
-        super().__init__()
-        self.lines: list[_Line] = []
-        self.elements = [_Element("", None, {})]
-        self._open = self.elements[:]
-        self._open_tags: Counter = Counter()
-        self._parts: list[str] = []
-        self._chars = self._tags = 0
-
-    def handle_starttag(self, tag, attrs):
-        if tag not in INLINE:
-            self._end_line()
-            if tag != "br" and self._open[-1].block.tag == "p" and not self._open[-1].is_unseen:
-                self._leave("p")
-        while self._open[-1].tag in ENDED_BY.get(tag, ()):
-            self._leave(self._open[-1].tag)
-        self._tags += 1
-        if tag not in VOID:
-            self.elements.append(_Element(tag, self._open[-1], dict(attrs)))
-            self._open.append(self.elements[-1])
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        if tag not in INLINE:
-            self._end_line()
-        self._tags += 1
-        if self._open_tags[tag]:
-            self._leave(tag)
-
-    def handle_data(self, data):
-        element = self._open[-1]
-        if element.is_unseen or (element.is_furniture and not element.block.is_furniture):
-            return
-        self._parts.append(data)
-        if not element.is_link and not element.is_furniture:
-            self._chars += len(data.strip())
-
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...>`` as a comment, as browsers do, and not as SGML that may be invalid."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self):
-        super().close()
-        while self._open[-1].is_unseen:
-            self._open.pop()
-        self._end_line()
-
-    def _leave(self, tag: str) -> None:
-        while True:
-            if self._open[-1].tag not in INLINE:
-                self._end_line()
-            left = self._open.pop().tag
-            self._open_tags[left] -= 1
-            if left == tag:
-                return
-
-    def _end_line(self) -> None:
-        if not self._parts or self._open[-1].is_unseen:
-            return
-        if text := " ".join("".join(self._parts).split()):
-            self.lines.append(_Line(text, self._chars, max(self._tags, 1), self._open[-1].block))
-            self._tags = 0
-        self._parts, self._chars = [], 0
-
-
-def _naming_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    if not names:
-        return set()
-    names = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
-    return set(re.findall("[a-z0-9]+", _LAYOUT_NAME.sub("", names)))
-
-
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or bool(style and _HIDDEN_STYLE.search(style))
-
-
-def _content(lines: list[_Line], dense: list[int], elements: list[_Element]) -> list[_Line]:
-    """The lines of the region that the dense ones mark."""
-    for line in lines:
-        line.element.lines += 1
-    for index in dense:
-        lines[index].element.dense_chars += lines[index].chars
-    for element in reversed(elements[1:]):
-        element.parent.lines += element.lines
-        element.parent.dense_chars += element.dense_chars
-
-    region = _region(lines, elements)
-    inside = {region}
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-
-    def belongs(index: int, line: _Line) -> bool:
-        element = line.element
-        if element not in inside or element.is_furniture:
-            return False
-        if element.article and not element.article.dense_chars:
+class _Region:
+    """The part of a page that its dense lines mark."""
+
+    def __init__(self, page: Page, furniture: set[Element], dense_chars: list[int]):
+        self.page, self.furniture = page, furniture
+        self.dense = [index for index, count in enumerate(dense_chars) if count]
+        self.dense_chars = totals(dense_chars)
+        self.element = self._descend()
+
+    def content(self) -> list[int]:
+        """The lines of the region that belong to the article."""
+        return list(filter(self._belongs, range(self.element.first, self.element.stop)))
+
+    def _descend(self) -> Element:
+        """Go down to the element with most of the dense text, but not into an article's parts."""
+        holds_prose = {
+            self._holder(line.element)
+            for line in self.page.lines
+            if line.chars and line.element.tag in PROSE and line.element not in self.furniture
+        }
+        region = self.page.elements[0]
+        needed = REGION_SHARE * self.dense_chars(region)
+        for element in self.page.elements:
+            if element.parent is not region or self.dense_chars(element) < needed:
+                continue
+            is_part = element.tag not in LAYOUT or element.stop - element.first < 2
+            is_beside_prose = region in holds_prose and region.tag not in WHOLE_PAGE
+            is_article = element.article is element
+            if region.tag == "article" or ((is_part or is_beside_prose) and not is_article):
+                break
+            region = element
+        return region
+
+    def _holder(self, prose: Element) -> Element:
+        """The parent; for a title in an article's header, that of the header."""
+        return prose.parent.parent if prose.parent in self.furniture else prose.parent
+
+    def _belongs(self, index: int) -> bool:
+        line = self.page.lines[index]
+        element, is_prose = line.element, line.element.tag in PROSE
+        if element in self.furniture or (element.article and not self.dense_chars(element.article)):
             return False
-        if element.tag not in PROSE and 3 * line.chars < len(line.text):
+        if not is_prose and 3 * line.chars < len(line.text):
             return False
         # Where the page itself is the region, its ends are trimmed up to the prose.
-        is_page = region.tag in ("", "html", "body")
-        return not is_page or dense[0] <= index <= dense[-1] or (
-            element.tag in PROSE and 2 * line.chars > len(line.text)
-        )
-
-    return [line for index, line in enumerate(lines) if belongs(index, line)]
-
-
-def _region(lines: list[_Line], elements: list[_Element]) -> _Element:
-    """Descend to the element with most of the dense text, but not into the parts of an article."""
-    holds_prose = {
-        line.element.parent for line in lines if line.chars and line.element.tag in PROSE
-    }
-    region, needed = elements[0], REGION_SHARE * elements[0].dense_chars
-    for element in elements:
-        if element.parent is not region or element.dense_chars < needed:
-            continue
-        is_page = region.tag in ("", "html", "body")
-        is_article = element.article is element
-        is_part = element.tag not in LAYOUT or element.lines < 2
-        if region.tag == "article" or (
-            not is_article and (is_part or (region in holds_prose and not is_page))
-        ):
-            break
-        region = element
-    return region
+        if self.element.tag in WHOLE_PAGE and not self.dense[0] <= index <= self.dense[-1]:
+            return is_prose and 2 * line.chars > len(line.text)
+        return True

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from quayline.llm import queries
 from quayline.llm.html_extraction import gaussian_smooth, main_text, two_means_threshold
@@ -15,6 +17,11 @@ FIRST, SECOND, OTHER = (" ".join(prose(seed, 60).split()) for seed in range(3))
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 LINKS = "<ul>" + '<li><a href="/x">Section</a></li>' * 8 + "</ul>"
+PARAGRAPHS = BODY.removeprefix("<h1>Title</h1>")
+ANSWERABLE = f'<div><a href="/u">Jo</a> wrote:<p>{OTHER}</p><a href="#">Answer</a></div>' * 3
+TIMED = f"<li><b>Jo</b> <time>Monday</time><p>{OTHER}</p></li>" * 3
+TAGS = "a article b br div form h1 h2 header li main nav p svg td time".split()
+FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<a href>", *[" {} "] * 12]
 
 
 @pytest.mark.parametrize(
@@ -28,7 +35,7 @@ LINKS = "<ul>" + '<li><a href="/x">Section</a></li>' * 8 + "</ul>"
         f"<body><div>Welcome</div>{LINKS}{BODY}{LINKS}<div>Imprint</div></body>",
         f"<article>{BODY}<aside>{OTHER}</aside><form><p>{OTHER}</p></form>{LINKS}</article>",
         f'<article><p hidden>x</p><script>a="</p>"</script><!-- y --><![odd]>{BODY}',
-        "<article><header><h1>Title</h1><p>By someone</p></header>" + BODY[14:],
+        "<article><header><h1>Title</h1><p>By someone</p></header>" + PARAGRAPHS,
         "<div>" * 5000 + BODY,
     ],
     ids=range(10),
@@ -37,6 +44,70 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+MISLEADING_FRAMES = {
+    "page in a form": f"<form>{LINKS}<div>{BODY}</div><div>Imprint</div></form>",
+    "wrapper named after the sidebar": (
+        f'<div class="content-sidebar-wrap"><div>{BODY}</div><div id="sidebar">{OTHER}</div></div>'
+    ),
+    "article named after its options": f'<article class="comments-open">{BODY}</article>',
+    "menu left open": f"<nav>{LINKS}<article>{BODY}</article>",
+    "title in a header of its own": (
+        f'<div><div class="entry-header"><h1>Title</h1>By Jo</div><div>{PARAGRAPHS}</div></div>'
+    ),
+    "hidden paragraph left open": f"<div><h1>Title</h1><p hidden>x{PARAGRAPHS}</div>",
+    "very long class": f'<div class="{"a" * 200_000}">{BODY}</div>',
+}
+UNNAMED_FURNITURE = {
+    "comments with answer links": f"<div>{BODY}</div><div>{ANSWERABLE}</div>",
+    "comments with times": f"<article>{BODY}<ol>{TIMED}</ol></article>",
+    "comments under a heading": f"<main>{BODY}<h2>2 Kommentare</h2><p>{OTHER}<p>{OTHER}</main>",
+    "comments as inner articles": f"<article>{BODY}<article><p>{OTHER}</p></article></article>",
+    "teaser": f'<div>{BODY}</div><article><h3><a href="/x">Next</a></h3><p>{OTHER}</p></article>',
+    "adverts": f'<main>{BODY}<p aria-label="Advertisement">{OTHER}<p id="ad2">{OTHER}</main>',
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING_FRAMES)
+def test_a_misleading_frame_does_not_hide_the_article(layout):
+    assert main_text(MISLEADING_FRAMES[layout]) == ARTICLE
+
+
+@pytest.mark.parametrize("layout", UNNAMED_FURNITURE)
+def test_furniture_is_left_out_without_a_telling_class(layout):
+    assert main_text(UNNAMED_FURNITURE[layout]) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "part, lines",
+    [
+        (f"<h2>Comments</h2><p>{OTHER}<h2>Loops</h2>", ["Comments", OTHER, "Loops"]),
+        (f"<div><b>Why?</b><p>{OTHER}</p></div>" * 2, ["Why?", OTHER] * 2),
+        (f"<div><time>1990</time><p>{OTHER}</p></div>" * 2, ["1990", OTHER] * 2),
+    ],
+    ids=["section on comments", "questions and answers", "timeline"],
+)
+def test_parts_of_an_article_that_resemble_comments_stay(part, lines):
+    assert main_text(f"<article>{BODY}{part}</article>") == "\n".join([ARTICLE, *lines])
+
+
+def test_the_posts_of_a_forum_are_its_article():
+    assert main_text(f"<h1>Title</h1><ol>{TIMED}</ol>").count(OTHER) == 3
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f'<div class="page-header"><h1>Site</h1><p>{OTHER}</p></div>',
+        f"<form><h1>Sign in</h1><p>{OTHER}</p></form>",
+        f'<div class="post-comments"><h2>Readers</h2><p>{OTHER}</p></div>',
+    ],
+    ids=["top bar", "form", "comments"],
+)
+def test_long_furniture_does_not_displace_a_short_article(furniture):
+    assert main_text(f"{furniture}<div><p>Closed today.</p></div>") == "Closed today."
+    assert main_text(furniture) == ""
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -53,6 +124,14 @@ def test_text_is_decoded_and_tidied(page, text):
     assert main_text(page) == text
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
+def test_any_tag_soup_gives_its_words_in_order_or_leaves_them_out(fragments):
+    page = "".join(fragment.format(number) for number, fragment in enumerate(fragments))
+    numbers = [int(word) for word in main_text(page).split()]
+    assert numbers == sorted(set(numbers))
+
+
 def test_smoothing_keeps_the_mass_and_the_threshold_splits_at_the_gap():
     assert gaussian_smooth(np.eye(9)[4], 1.0).sum() == pytest.approx(1)
     assert two_means_threshold(np.array([0.5, 9, 1, 7, 8])) == 7
