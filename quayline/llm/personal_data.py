@@ -136,7 +136,10 @@ def describe(word: str) -> Description:
     shape = "".join(kind for kind, _ in groupby(classes))
     # Letters and digits in turn are typical of keys, whose exact order says nothing.
     shape = re.sub("[a9]{4,}", "x", shape)
-    size = f"{min(classes.count('9'), 24)} digits" if "a" not in classes else f"{len(core) // 8}"
+    digits, letters = classes.count("9"), classes.count("a")
+    size = f"{min(digits, 24)} digits"
+    if letters:
+        size = f"{min(len(core) // 8, 8)}, mostly {'digits' if digits > 2 * letters else 'letters'}"
     marks = re.sub("[a9x]", "", shape)
     if len(marks) > _MOST_MARKS:
         shape = "…" + "".join(sorted(set(marks)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SENTENCES = 3000
 
 # How values look. In a format, 9 is a digit, X a capital, h a hex digit, z a letter or digit,
-# w a lower-case word and W a capitalised one.
+# Z a capital or digit, w a lower-case word and W a capitalised one.
 FORMATS = {
     "email": ["w@w.w", "w.w@w.w", "w99@w.w.w", "W.W@w-w.w", "w_w@w9.w", "w.99@w9.w.w"],
     "ip": ["199.199.9.9", "99.9.9.199", "199.99.199.99", "99.99.99.99", ":".join(["hhhh"] * 8)],
@@ -29,7 +29,10 @@ FORMATS = {
         "+9-999-999-9999",
     ],
     "account": ["999-99-9999", "XX" + "9" * 20, "XX99XXXX" + "9" * 14],
-    "secret": ["h" * 32, "h" * 40, "h" * 64, "z" * 32, "z" * 40, "w_" + "z" * 36, "w-" + "z" * 24],
+    "secret": [
+        *("h" * 32, "h" * 40, "h" * 64, "z" * 32, "z" * 40),
+        *("w_" + "z" * 36, "w-" + "z" * 24, "XXXX" + "Z" * 16),
+    ],
     "name": ["W W"],
     "address": ["99 W Street", "999 W Avenue", "9 W Road", "9999 W Lane", "99 W Boulevard"],
     "other": [
@@ -47,7 +50,7 @@ FRAMES = {
     "card": ["", "", "card number", "paid by card"],
     "phone": ["", "", "call", "Phone:", "Tel."],
     "account": ["", "SSN", "IBAN:", "account"],
-    "secret": ["token =", "secret:", "api key", "password =", "Bearer", "API_KEY =", "key:"],
+    "secret": ["", "token =", "secret:", "api key", "password =", "Bearer", "API_KEY =", "key:"],
     "name": ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "my name is", "Name:"],
     "address": ["", "lives at", "Address:"],
     "other": ["", "", "", "Version", "in", "page"],
@@ -63,6 +66,7 @@ _ALPHABETS = {
     "X": ascii_uppercase,
     "h": digits + "abcdef",
     "z": ascii_letters + digits,
+    "Z": ascii_uppercase + digits,
 }
 
 
@@ -77,7 +81,7 @@ def _sentence(draw: random.Random) -> dict:
     for kind in draw.choices([*FORMATS, *["other"] * 6], k=draw.randint(1, 2)):
         text += f" {draw.choice(FRAMES[kind])} "
         opening, closing = draw.choice([("", ""), ("", ""), ("", ""), ("", ","), ("", "."), '""'])
-        value = re.sub("[9XhzwW]", lambda slot: _fill(slot[0], draw), draw.choice(FORMATS[kind]))
+        value = re.sub("[9XhzZwW]", lambda slot: _fill(slot[0], draw), draw.choice(FORMATS[kind]))
         text += opening
         if kind != "other":
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})

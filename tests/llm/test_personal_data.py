@@ -105,6 +105,8 @@ def test_redaction_replaces_personal_data_and_nothing_else(spark, tagger):
         'so token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" it is': 'so token = "[SECRET]" it is',
         "paid by 1234567812345678 from 10.0.0.1": "paid by [CARD] from [IP]",
         "win 1234567812345678$$$ or **212-555-0147**": "win [CARD]$$$ or **[PHONE]**",
+        "use QZXW7K2M9PLD4TT6RB1C for it": "use [SECRET] for it",
+        "pay into XY12ABCD34567890123456 today": "pay into [ACCOUNT] today",
         "see 10.0.0.1@mail.example now": "see [EMAIL] now",
     }
     clean = [None, "", prose(1, 2000), "New York had 8,336,817 people in 2019, see Version 2.0."]
