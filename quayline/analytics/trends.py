@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import year_month
-from quayline.functions.numbers import growth, or_zero, ratio, settled
+from quayline.functions.numbers import growth, or_zero, ratio, settled, sum_by_cents
 from quayline.operators.calendar import fill_periods
 from quayline.operators.joins import join_groups
 from quayline.operators.reshape import spread_rows
@@ -43,7 +43,7 @@ def to_date(lines: DataFrame) -> DataFrame:
         firsts.withColumn("first_in_year", first_in_year)
         .groupBy("market", F.col("day").alias("order_date"))
         .agg(
-            F.sum("net_sales").alias("net_sales"),
+            sum_by_cents("net_sales").alias("net_sales"),
             *(
                 F.count_if(F.isnotnull(key) & counts).alias(f"{name}_{span}")
                 for name, key in entities.items()

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.numbers import money_sum, or_zero
+from quayline.functions.numbers import money_sum, or_zero, sum_by_cents
 from quayline.functions.text import access_key
 from quayline.operators.joins import Lookup, join_groups, lookup
 from quayline.operators.reshape import constant_rows, stack
@@ -94,7 +94,7 @@ def user_totals(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
 def coverage_audit(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
     """Per market, whether it has both data and a manager who sees it."""
     sales = lines.groupBy("market").agg(
-        F.count("*").alias("lines"), F.sum("net_sales").alias("net_sales")
+        F.count("*").alias("lines"), sum_by_cents("net_sales").alias("net_sales")
     )
     both = stack(
         [
