@@ -7,7 +7,7 @@ they collide.
 
 Variants travel in bundles. They are shuffled on their *route*, an XOR fold of their bits, and one
 row stands for all variants of a fingerprint that share a route: at radius 4, 137 rows for 2,081
-variants. The receiving task spells them out again.
+variants, rising to 407 rows in a corpus of 100 billion. The receiving task spells them out again.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from quayline.llm.batches import bytes_of, ranges, run_starts, text_udf, whole_groups
 from quayline.operators.components import connected_components
-from quayline.operators.joins import skew_join
+from quayline.operators.joins import Lookup, skew_join
 from quayline.session import materialise, measured
 
 SHINGLE_WORDS = 4
@@ -74,10 +74,12 @@ def drop_near_duplicates(
         F.xxhash64(F.struct("*").cast("string")).alias("content"),
     )
     keyed = documents.select(identity.alias("doc_id"), "text", F.struct("*").alias("row"))
-    members = _members(_stored_prints(keyed, shingle_words), max_distance)
+    prints = _stored_prints(keyed, shingle_words)
+    members = _members(prints, max_distance)
     survivors = members.groupBy("component").agg(F.min("first").alias("doc_id"))
-    rows = keyed.groupBy("doc_id").agg(F.first("row").alias("row"))
-    return rows.join(survivors, "doc_id").select("row.*")
+    rows = _without_repeats(keyed.drop("text"), prints)
+    # A partition's keys are hashed and its texts stream past them, so no text is held or sorted.
+    return rows.join(survivors.hint("shuffle_hash"), "doc_id", "semi").select("row.*")
 
 
 def hamming_links(prints: DataFrame, count: int, max_distance: int) -> DataFrame:
@@ -105,6 +107,14 @@ def _stored_prints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return materialise(documents.select("doc_id", prints))
 
 
+def _without_repeats(rows: DataFrame, prints: DataFrame) -> DataFrame:
+    """One ``row`` per ``doc_id``. Only the rows of keys that recur in ``prints`` are grouped."""
+    counts = prints.groupBy("doc_id").count()
+    repeated = Lookup(counts.where("count > 1").select("doc_id"), ["doc_id"])
+    once = repeated.join(rows, "semi").groupBy("doc_id").agg(F.first("row").alias("row"))
+    return repeated.join(rows, "anti").unionByName(once)
+
+
 def _members(prints: DataFrame, max_distance: int) -> DataFrame:
     """One row per distinct ``fingerprint``, with its ``first`` document and its ``component``."""
     distinct, stats = measured(
