@@ -10,6 +10,7 @@ from quayline.functions import alerts
 from quayline.operators.reshape import spread_rows, stack
 from quayline.semantic.groups import evaluate
 from quayline.semantic.measures import BASE_CASE, Scenario
+from quayline.semantic.sharing import distinct_rows
 
 # The measures that each page shows as cards.
 PAGE_CARDS = {
@@ -48,7 +49,7 @@ def page_cards(
     """One row per page and card, with its value and, where the KPI has one, its alert band."""
     measures = list(dict.fromkeys(chain(*PAGE_CARDS.values())))
     # An aggregate of text makes Spark sort its input, so the title is found apart from the lines.
-    title = evaluate(lines.select(*per, "market").distinct(), ["market_title"], per)
+    title = evaluate(distinct_rows(lines, [*per, "market"]), ["market_title"], per)
     totals = (
         stack([evaluate(lines, measures, per, scenario=scenario), title])
         .groupBy(*per)

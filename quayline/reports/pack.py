@@ -15,13 +15,22 @@ from pyspark.sql import functions as F
 
 from quayline.functions.text import access_key
 from quayline.medallion.quality import GOLD_CHECKS
-from quayline.operators.joins import lookup
+from quayline.operators.joins import Lookup, join_groups, lookup
 from quayline.operators.reshape import stack
 from quayline.reports import cards, discounts, executive, operations, retention, revenue, trust
 from quayline.reports.selection import filter_domains, is_reported, reported
 from quayline.semantic.attributes import with_attributes
+from quayline.semantic.audiences import number_audiences, viewers_of
+from quayline.semantic.overlap import BLOCK
 from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User, market_rights
-from quayline.session import concurrently
+from quayline.semantic.sharing import (
+    AUDIENCE_BLOCK,
+    AUDIENCE_MASK,
+    AUDIENCE_NO,
+    each_audience,
+    shared,
+)
+from quayline.session import concurrently, materialise
 from quayline.sources import files
 from quayline.sources.warehouse import Warehouse
 
@@ -63,30 +72,44 @@ def _portfolios(user_markets: DataFrame) -> DataFrame:
     )
 
 
-def _per_audience(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
-    """Repeat each line for the executives, its market and each combination that holds it."""
+def _market_audiences(lines: DataFrame, user_markets: DataFrame) -> DataFrame:
+    """Who sees each market: the executives, its managers and each combination that holds it."""
     combinations = (
         _portfolios(user_markets)
         .select(F.explode("markets").alias("access_market"), "audience_market")
         .groupBy("access_market")
         .agg(F.collect_set("audience_market").alias("shared"))
     )
-    keyed = lookup(with_attributes(lines, ["access_market"]), combinations, ["access_market"])
+    keyed = lookup(lines.select("access_market").distinct(), combinations, ["access_market"])
     own = F.array(F.lit(None), "access_market")
     audiences = F.array_union(own, F.coalesce("shared", F.array()))
     role = F.when(F.isnull("audience_market"), EXECUTIVE).otherwise(MARKET_MANAGER)
-    repeated = keyed.select(*lines.columns, F.explode(audiences).alias("audience_market"))
+    repeated = keyed.select("access_market", F.explode(audiences).alias("audience_market"))
     return repeated.withColumn("user_role", role)
 
 
+def _shared_lines(lines: DataFrame, user_markets: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The lines with masks of the audiences that see them, and those audiences by number."""
+    lines = with_attributes(lines, ["access_market"])
+    visible = materialise(_market_audiences(lines, user_markets))
+    audiences = number_audiences(visible.select(*AUDIENCE).distinct())
+    viewers = viewers_of(join_groups(visible, audiences, AUDIENCE, "inner").drop(*AUDIENCE))
+    masked = viewers.join(lines, "inner").drop("access_market")
+    return (
+        shared(masked.withColumnsRenamed({BLOCK: AUDIENCE_BLOCK, "seen": AUDIENCE_MASK})),
+        Lookup(audiences.withColumnRenamed("slot", AUDIENCE_NO), [AUDIENCE_NO]),
+    )
+
+
 def pages(seen: DataFrame) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """How to compute each page's datasets, from the lines of all audiences at once."""
+    """How to compute each page's datasets, from the lines that all audiences share."""
     lines = reported(seen)
-    all_months = retention.customer_months(seen, ["customer_segment", *AUDIENCE])
+    by = ["customer_segment", AUDIENCE_BLOCK, AUDIENCE_MASK]
+    all_months = each_audience(retention.customer_months(seen, by))
     months = all_months.where(is_reported(F.col("order_year")))
 
     def visual(compute: Callable[..., DataFrame], *inputs: DataFrame) -> Callable[[], DataFrame]:
-        return partial(compute, *(inputs or [lines]), per=AUDIENCE)
+        return partial(compute, *(inputs or [lines]), per=[AUDIENCE_NO])
 
     return {
         "executive": {
@@ -130,6 +153,7 @@ def publish(warehouse: Warehouse, lines: DataFrame, user_markets: DataFrame) ->
     spark = warehouse.spark
     now = datetime.datetime.now(datetime.timezone.utc)
     snapshot = f"{now:%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+    seen, audiences = _shared_lines(lines.select(*PACK_COLUMNS), user_markets)
 
     def stored(rows: DataFrame, folder: str) -> DataFrame:
         rows.write.parquet(folder)
@@ -139,7 +163,10 @@ def publish(warehouse: Warehouse, lines: DataFrame, user_markets: DataFrame) ->
         return stored(rows, warehouse.path(f"report_pack.{snapshot}.{name}"))
 
     def add_dataset(page: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        rows = add(name, compute())
+        rows = compute()
+        if AUDIENCE_NO in rows.columns:
+            rows = audiences.join(rows).select(*AUDIENCE, *rows.drop(AUDIENCE_NO).columns)
+        rows = add(name, rows)
         return rows.select(F.lit(page).alias("page"), F.lit(name).alias("dataset"), *AUDIENCE)
 
     def gold_checks() -> DataFrame:
@@ -149,10 +176,10 @@ def publish(warehouse: Warehouse, lines: DataFrame, user_markets: DataFrame) ->
 
     with files.scratch_folder(spark) as scratch:
         # All pages read one frozen copy, so they agree even if silver is refreshed meanwhile.
-        frozen = stored(lines.select(*PACK_COLUMNS), f"{scratch}/lines")
+        frozen = stored(seen, f"{scratch}/lines")
         writes = {
             name: partial(add_dataset, page, name, compute)
-            for page, datasets in pages(_per_audience(frozen, user_markets)).items()
+            for page, datasets in pages(frozen).items()
             for name, compute in datasets.items()
         }
         if warehouse.exists(GOLD_CHECKS):

@@ -16,6 +16,7 @@ from quayline.operators.joins import join_groups, lookup
 from quayline.reports.selection import HIDDEN_YEARS, average_line, is_reported, reported
 from quayline.semantic.attributes import purchases, with_attributes
 from quayline.semantic.groups import evaluate
+from quayline.semantic.sharing import stored_keys
 
 CARDS = (
     "active_customers",
@@ -51,8 +52,9 @@ def cards(
     bought = reported(with_first_year(lines), hidden_years)
     years = F.sequence(bought.agg(F.min("order_year")).scalar(), "order_year")
     is_returning = F.col("first_year") < F.col("from_year")
+    keys = stored_keys(lines, per)
     selections = (
-        bought.select(*per, "customer_id", "order_id", "first_year", years.alias("years"))
+        bought.select(*keys, "customer_id", "order_id", "first_year", years.alias("years"))
         .withColumn("from_year", F.explode("years"))
         .withColumns({"is_returning": is_returning, "is_new": ~is_returning})
     )

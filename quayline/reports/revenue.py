@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from quayline.functions.alerts import cost_ratio_status
 from quayline.functions.numbers import cents
-from quayline.operators.joins import lookup
 from quayline.operators.ranking import top_ranked
 from quayline.reports.selection import AXES, average_line
 from quayline.semantic.groups import evaluate, evaluate_axes
 from quayline.semantic.measures import BASE_CASE, Scenario
+from quayline.semantic.sharing import matching
 
 BEST_SELLERS = 10
 
@@ -39,7 +39,7 @@ def top_categories(
     sales = evaluate(lines, ["net_sales"], keys)
     best = top_ranked(sales, "sales_rank", cents("net_sales"), BEST_SELLERS, per).select(*keys)
     measures = ["net_sales", "gross_margin_ratio", "commercial_margin_ratio"]
-    return evaluate_axes(lookup(lines, best, keys, "semi"), measures, AXES, per, scenario)
+    return evaluate_axes(matching(lines, best), measures, AXES, per, scenario)
 
 
 def dimension_switch(

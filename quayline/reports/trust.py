@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.alerts import exposure_status
+from quayline.functions.numbers import or_zero
+from quayline.operators.reshape import stack
+from quayline.semantic.sharing import distinct_counts, each_audience, stored_keys
 
 FOREIGN_KEYS = ("customer_id", "product_card_id", "category_id", "department_id")
 
@@ -18,15 +21,19 @@ def load_indicators(
 ) -> DataFrame:
     """Count what a load holds, and turn red on repeats of ``identity`` or on missing keys."""
     missing = sum(F.count_if(F.isnull(key)) for key in FOREIGN_KEYS)
-    counts = rows.groupBy(*per).agg(
+    totals = rows.groupBy(*stored_keys(rows, per)).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("order_item_id").alias("order_items"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("active_customers"),
-        (F.count("*") - F.count_distinct(identity)).alias("repeated_rows"),
         missing.alias("missing_keys"),
         F.max(loaded_at).alias("last_refresh"),
     )
+    ids = {"order_items": "order_item_id", "orders": "order_id", "active_customers": "customer_id"}
+    parts = stack([each_audience(totals), distinct_counts(rows, per, ids | {"unique": identity})])
+    counts = parts.groupBy(*per).agg(
+        *(or_zero(F.sum(name)).alias(name) for name in ("row_count", *ids)),
+        (or_zero(F.sum("row_count")) - or_zero(F.sum("unique"))).alias("repeated_rows"),
+        or_zero(F.sum("missing_keys")).alias("missing_keys"),
+        F.max("last_refresh").alias("last_refresh"),
+    )
     return counts.withColumns(
         {
             "row_status": exposure_status(F.col("repeated_rows")),

@@ -26,6 +26,7 @@ from quayline.semantic.measures import (
     aggregates_for,
     measure_columns,
 )
+from quayline.semantic.sharing import adds_up, distinct_rows, each_audience, is_shared, stored_keys
 
 Levels = Mapping[str, Sequence[str]]
 
@@ -45,15 +46,9 @@ def evaluate(
     """
     aggregates = aggregates_for(measures)
     level_keys = _level_keys(levels)
-    lines = with_inputs(lines, aggregates, scenario, [*by, *level_keys])
+    lines = with_inputs(lines, aggregates, scenario, [*stored_keys(lines, by), *level_keys])
 
-    parts = []
-    if others := {name: a for name, a in aggregates.items() if name != "order_items"}:
-        parts.append(_contributions(lines, others, by, levels))
-    if "order_items" in aggregates:
-        # Copies of a line share all attributes, so they are removed once and not once per level.
-        items = lines.select(*dict.fromkeys([*by, *level_keys, "order_item_id"])).distinct()
-        parts.append(_contributions(items, {"order_items": MEASURES["lines"]}, by, levels))
+    parts = (_shared_parts if is_shared(lines) else _parts)(lines, aggregates, by, levels)
     if not by and (overall := [name for name, keys in (levels or {}).items() if not keys]):
         # A row that adds nothing, so that even a selection without lines has its total.
         parts.append(constant_rows(lines.sparkSession, "level string", zip(overall)))
@@ -97,6 +92,41 @@ def _level_keys(levels: Levels | None) -> list[str]:
     return list(dict.fromkeys(chain(*(levels or {}).values())))
 
 
+def _parts(
+    lines: DataFrame, aggregates: Mapping[str, Aggregate], by: Sequence[str], levels: Levels | None
+) -> list[DataFrame]:
+    """Frames whose columns ``_<aggregate>`` merge into the totals of each group."""
+    parts = []
+    if others := {name: a for name, a in aggregates.items() if name != "order_items"}:
+        parts.append(_contributions(lines, others, by, levels))
+    if "order_items" in aggregates:
+        # Copies of a line share all attributes, so they are removed once and not once per level.
+        keys = dict.fromkeys([*by, *_level_keys(levels), "order_item_id"])
+        items = lines.select(*keys).distinct()
+        parts.append(_contributions(items, {"order_items": MEASURES["lines"]}, by, levels))
+    return parts
+
+
+def _shared_parts(
+    lines: DataFrame, aggregates: Mapping[str, Aggregate], by: Sequence[str], levels: Levels | None
+) -> list[DataFrame]:
+    """Like :func:`_parts` for shared lines, which are reduced before each audience gets a copy."""
+    parts, within, level_keys = [], stored_keys(lines, by), _level_keys(levels)
+    if additive := {name: a for name, a in aggregates.items() if adds_up(a)}:
+        keys = [*within, "level", *level_keys] if levels else within
+        totals = (a.merge(f"_{name}").alias(f"_{name}") for name, a in additive.items())
+        per_mask = stack(_parts(lines, additive, within, levels)).groupBy(*keys).agg(*totals)
+        parts.append(each_audience(per_mask))
+    if others := {name: a for name, a in aggregates.items() if name not in additive}:
+        if any(a.attribute for a in others.values()):
+            seen = each_audience(lines)
+        else:
+            inputs = (n for a in others.values() for n in (a.entity, a.where, a.repeating) if n)
+            seen = distinct_rows(lines, list(dict.fromkeys([*by, *level_keys, *inputs])))
+        parts += _parts(seen, others, by, levels)
+    return parts
+
+
 def _contributions(
     lines: DataFrame, aggregates: Mapping[str, Aggregate], by: Sequence[str], levels: Levels | None
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from quayline.semantic.measures import (
     aggregates_for,
     measure_columns,
 )
+from quayline.semantic.sharing import adds_up, each_audience, stored_keys
 
 BLOCK = "_block"
 SLOTS_PER_BLOCK = 64
@@ -67,8 +68,10 @@ def evaluate_slots(
     and not in the next. A further mask, named by :func:`condition_mask`, then says in which.
     """
     aggregates = aggregates_for([*measures, "lines"])
-    lines = with_inputs(lines, aggregates, scenario, by)
-    keys = [*by, BLOCK]
+    if not all(map(adds_up, aggregates.values())):
+        lines = each_audience(lines)
+    keys = [*stored_keys(lines, by), BLOCK]
+    lines = with_inputs(lines, aggregates, scenario, keys)
 
     parts, simple = [], {}
     for name, aggregate in aggregates.items():
@@ -86,6 +89,7 @@ def evaluate_slots(
         stack(parts)
         .groupBy(*keys, *reaches)
         .agg(*(a.merge(f"_{name}").alias(f"_{name}") for name, a in aggregates.items()))
+        .transform(each_audience)
         .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_BLOCK - 1))))
         .where(F.getbit(in_any, "_bit") == 1)
         .groupBy(*by, (F.col(BLOCK) * SLOTS_PER_BLOCK + F.col("_bit")).alias("slot"))

@@ -1,14 +1,19 @@
 """The published report pack. The e-mail addresses are made up for the tests."""
 
+from collections import ChainMap
+from itertools import combinations
+
 import pytest
 
 from quayline import cli
+from quayline.operators.reshape import stack
 from quayline.plans import cross_checks, gold, reports
-from quayline.reports import executive, pack
+from quayline.reports import executive, operations, pack, retention, revenue, trust
 from quayline.reports.selection import reported
 from quayline.semantic.security import EXECUTIVE, MARKET_MANAGER, User
 from quayline.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.helpers import frame, silver_lines
 
 SAME_AS_A_JOB = {
     "overview": "report_executive_overview",
@@ -87,3 +92,60 @@ def test_a_failed_publication_stays_invisible(spark, awkward_dir, snapshot, monk
 def test_there_is_nothing_to_read_before_the_first_publication(warehouse):
     with pytest.raises(LookupError):
         pack.Snapshot(warehouse)
+
+
+def test_pages_read_a_line_once_per_block_of_audiences(spark, warehouse, monkeypatch):
+    def one_page(seen):
+        sizes.append(seen.count())
+        return {"data_trust": all_pages(seen)["data_trust"]}
+
+    sizes, all_pages, markets = [], pack.pages, "abcdefg"
+    monkeypatch.setattr(pack, "pages", one_page)
+    held = [some for size in (2, 3, 4) for some in combinations(markets, size)]
+    rights = [("".join(some), market) for some in held for market in some]
+    lines = silver_lines(spark, *({"market": market, "customer_id": 7} for market in markets))
+    pack.publish(warehouse, lines, frame(spark, "user_email string, market string", rights))
+
+    # The 99 audiences fill two blocks, and 43 of them see each line.
+    assert sizes == [2 * len(markets)]
+    counts = warehouse.read(f"report_pack.{pack.Snapshot(warehouse).name}.load_indicators")
+    assert_same_rows(
+        counts.select("audience_market", "orders", "active_customers").collect(),
+        [(None, 7, 1), *((" + ".join(some), len(some), 1) for some in (*markets, *held))],
+    )
+
+
+def test_orders_and_customers_that_span_markets_count_once(spark, warehouse, monkeypatch):
+    def line(i):
+        return {
+            "order_id": i % 11 or None,
+            "customer_id": i % 7 or None,
+            "market": ("a", "b", "c", None)[i * i % 13 % 4],
+            "category_name": ("x", "y", None)[i % 3],
+            "order_date_dateorders": f"{i % 4 + 1}/1/{2016 + i // 20} 0:00",
+            "order_item_total": float(i * i % 17),
+            "late_delivery_risk": int(i % 5 == 0),
+        }
+
+    def some_pages(seen):
+        datasets = ChainMap(*all_pages(seen).values())
+        return {"some": {name: datasets[name] for name in visuals}}
+
+    visuals = {
+        "risk_exposure": operations.risk_exposure,
+        "late_trend": operations.late_trend,
+        "top_categories": revenue.top_categories,
+        "retention_cards": retention.cards,
+        "load_indicators": trust.load_indicators,
+    }
+    all_pages, lines = pack.pages, silver_lines(spark, *map(line, range(40))).checkpoint()
+    monkeypatch.setattr(pack, "pages", some_pages)
+    monkeypatch.setattr(revenue, "BEST_SELLERS", 2)
+    rights = [(" + ".join(some), market) for some in ("a", "b", "c", "ab", "bc") for market in some]
+    pack.publish(warehouse, lines, frame(spark, "user_email string, market string", rights))
+
+    managed = lines.join(frame(spark, "audience_market string, market string", rights), "market")
+    for name, visual in visuals.items():
+        found = warehouse.read(f"report_pack.{pack.Snapshot(warehouse).name}.{name}")
+        expected = visual(stack([lines, managed]), ["audience_market"])
+        assert_same_rows(found.drop("user_role").collect(), expected.collect())
