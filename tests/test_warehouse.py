@@ -9,9 +9,10 @@ from quayline.errors import DataContractError
 from quayline.medallion import dimensions
 from quayline.plans import exports, gold, incremental, refresh, reports, silver, storing
 from quayline.plans.view import View
+from quayline.sources.csv_exchange import PLAIN_LIMIT_SETTING, read_csv
 from quayline.sources.releases import Release
 from tests.compare import assert_same_rows
-from tests.helpers import deliver, plan_of, write_tables
+from tests.helpers import deliver, plan_of, settings, write_tables
 
 FIX = {"field": "city", "bad_value": "Berl�n", "good_value": "Berlín"}
 BY_MONTH = (storing.CORRECTED_TABLE, "gold.fact_sales", "gold.fact_fulfilment")
@@ -188,3 +189,14 @@ def test_a_release_is_invisible_until_it_is_published(spark, warehouse):
     second.publish()
     in_catalog = spark.table(warehouse.catalog_name("gold.things"))
     assert sorted(in_catalog.collect()) == [(0, 0), (1, 1), (2, 0)]
+
+
+def test_a_bulky_daily_run_stores_and_exports_compactly(spark, raw, warehouse):
+    with settings(spark, {PLAIN_LIMIT_SETTING: "4"}):
+        refresh.warehouse_daily_run(spark, raw, warehouse.root)
+    assert all(path.endswith(".zstd.parquet") for path in stored_files(warehouse))
+
+    folder = warehouse.path(storing.GOLD_EXPORT)
+    assert {part.suffix for part in Path(folder.removeprefix("file:")).glob("*/part-*")} == {".gz"}
+    sales = read_csv(spark, f"{folder}/fact_sales", {"net_sales": "double"})
+    assert sorted(row.net_sales for row in sales.collect()) == [1, 2, 4, 8, 16]
