@@ -137,11 +137,11 @@ def correction_backfill(spark: SparkSession, data_dir: str, output: str | None =
         _publish_first_load(warehouse, bronze_lines(spark, data_dir), seed)
     merged = changes.merge_fixes(warehouse, seed, read_table(spark, data_dir, "text_fix_batches"))
 
-    release = Release(warehouse)
+    release, fixes = Release(warehouse), Corrections(merged)
     before, applied = release.find(CORRECTED_TABLE), [f"{name}_fix" for name in CORRECTED_LABELS]
-    restated = silver.corrected(before.withColumn("was", F.array(*applied)), Corrections(merged))
+    restated = silver.corrected(before.withColumn("was", F.array(*applied)), fixes)
     if months := current.months_of(restated.where(F.col("was") != F.array(*applied))):
-        due = restated.where(F.col(MONTH_KEY).isin(months)).drop("was")
+        due = silver.corrected(before.where(F.col(MONTH_KEY).isin(months)), fixes)
         release.stage(CORRECTED_TABLE, due, MONTH_KEY, months)
         require_same_rows(before=before, after=release.find(CORRECTED_TABLE))
         release.publish()
