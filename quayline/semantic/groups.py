@@ -5,6 +5,9 @@ are first reduced to one row per group and order (or customer), and those rows a
 Both steps combine on the map side, and the first is spread by the order id. A group with a
 third of the rows is therefore shared by all tasks, and one enormous order arrives as one row
 per task. Any mix of measures takes one scan and two shuffles.
+
+With many levels, those rows would outnumber the lines several times. Where only the number of
+orders is needed, a second scan therefore counts them apart, with one row per order for all levels.
 """
 
 import operator
@@ -30,6 +33,9 @@ from quayline.semantic.sharing import adds_up, distinct_rows, each_audience, is_
 
 Levels = Mapping[str, Sequence[str]]
 
+# From this many levels on, a second scan costs less than one row per level and order.
+MANY_LEVELS = 4
+
 
 def evaluate(
     lines: DataFrame,
@@ -97,7 +103,13 @@ def _parts(
 ) -> list[DataFrame]:
     """Frames whose columns ``_<aggregate>`` merge into the totals of each group."""
     parts = []
-    if others := {name: a for name, a in aggregates.items() if name != "order_items"}:
+    others = {name: a for name, a in aggregates.items() if name != "order_items"}
+    sums = {name: a for name, a in others.items() if not isinstance(a, OverEntities)}
+    if len(levels or {}) >= MANY_LEVELS and others.keys() - sums.keys() == {"orders"}:
+        parts.append(_order_counts(lines, by, levels))
+        if sums:
+            parts.append(_line_totals(lines, sums, by, levels))
+    elif others:
         parts.append(_contributions(lines, others, by, levels))
     if "order_items" in aggregates:
         # Copies of a line share all attributes, so they are removed once and not once per level.
@@ -127,6 +139,38 @@ def _shared_parts(
     return parts
 
 
+def _line_totals(
+    lines: DataFrame, aggregates: Mapping[str, Aggregate], by: Sequence[str], levels: Levels
+) -> DataFrame:
+    """The totals of each cell, which is a combination of all level keys, once for every level."""
+    keys = _level_keys(levels)
+    totals = {f"_{name}": a.of_lines() for name, a in aggregates.items()}
+    cells = lines.groupBy(*by, *keys).agg(*(total.alias(name) for name, total in totals.items()))
+    groups = F.array(*(_group_of(F.struct(*keys), level, levels) for level in levels))
+    return cells.select(*by, *totals, F.inline(groups))
+
+
+def _order_counts(lines: DataFrame, by: Sequence[str], levels: Levels) -> DataFrame:
+    """A 1 for each order and group. An order is shuffled once, with the set of its cells."""
+    keys = _level_keys(levels)
+    cells = F.collect_set(F.struct(*keys)).alias("_cells")
+    known = lines.where(MEASURES["orders"].line_qualifies())
+    orders = known.groupBy(*by, F.col("order_id").alias("_order")).agg(cells)
+
+    def groups(level: str) -> Column:
+        found = F.transform("_cells", lambda cell: _group_of(cell, level, levels))
+        return found if {*levels[level]} == {*keys} else F.array_distinct(found)
+
+    return orders.select(*by, F.lit(1).alias("_orders"), F.inline(F.concat(*map(groups, levels))))
+
+
+def _group_of(cell: Column, level: str, levels: Levels) -> Column:
+    """The group of a level to which a cell belongs."""
+    kept = levels[level]
+    keys = (F.when(F.lit(key in kept), cell[key]).alias(key) for key in _level_keys(levels))
+    return F.struct(F.lit(level).alias("level"), *keys)
+
+
 def _contributions(
     lines: DataFrame, aggregates: Mapping[str, Aggregate], by: Sequence[str], levels: Levels | None
 ) -> DataFrame:

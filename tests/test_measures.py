@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from quayline.medallion.star import FACTS, build_facts
+from quayline.operators.reshape import stack
 from quayline.plans import reports
 from quayline.reports.cards import page_cards
 from quayline.semantic.groups import evaluate
@@ -253,3 +254,16 @@ def test_a_selection_without_lines_still_has_its_total(ask):
     nothing = {"market": ["Atlantis"]}
     result = ask(["net_sales", "late_rate"], by=["market"], subtotals=True, include=nothing)
     assert result == [("total", None, 0.0, None)]
+
+
+def test_many_levels_shuffle_an_order_once_and_without_amounts(awkward_lines):
+    measures, cell = ["orders", "lines", "net_sales"], ["category_name", "shipping_mode"]
+    levels = {"cell": cell, "category": cell[:1], "mode": cell[1:], "total": []}
+    together = evaluate(awkward_lines, measures, levels=levels)
+    steps = plan_of(together).split("\n\n")
+    by_order = [step for step in steps if ") Exchange" in step and "order_id" in step]
+    assert len(by_order) == 1 and "sum#" not in by_order[0]
+    assert not any(") Expand" in step for step in steps)
+
+    apart = stack(evaluate(awkward_lines, measures, levels={n: levels[n]}) for n in levels)
+    assert_same_rows(together.collect(), apart.collect())
